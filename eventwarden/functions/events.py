@@ -41,8 +41,13 @@ def is_misnamed(deprecated: Sequence[str] = DEPRECATED_EVENTS) -> Column:
     return named(*deprecated) | breaks_snake_case("event_name")
 
 
+def session_columns() -> list[Column | str]:
+    """The columns that identify an event's session."""
+    return ["user_pseudo_id", param("session_id").alias("session_id")]
+
+
 def in_session() -> Column:
-    """True if both the device and the extracted ``session_id`` column are filled."""
+    """True if both of the :func:`session_columns` are filled."""
     return is_filled("user_pseudo_id") & is_filled("session_id")
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from eventwarden.functions.logic import record
 from eventwarden.functions.numbers import MONEY
 from eventwarden.functions.text import is_filled
 
@@ -26,6 +27,16 @@ def param(key: Column | str, value_type: str = "string") -> Column:
     return F.get(f"event_params.value.{SLOTS[value_type]}", position - 1)
 
 
+def unpacked_params() -> Column:
+    """The list of entries as a struct of lists: one of keys and one per slot.
+
+    Its fields have the same paths, so every function of this module also reads it. Code that looks
+    up many keys takes the list apart once this way, and not for each key.
+    """
+    slots = (F.col(f"event_params.value.{slot}").alias(slot) for slot in SLOTS.values())
+    return record(key=F.col("event_params.key"), value=F.struct(*slots)).alias("event_params")
+
+
 def string_params(*keys: str) -> list[Column]:
     """One string column per key, named after it."""
     return [param(key).alias(key) for key in keys]
@@ -33,9 +44,8 @@ def string_params(*keys: str) -> list[Column]:
 
 def has_value(key: Column | str) -> Column:
     """True if the parameter holds a non-empty string or a number, in whichever slot."""
-    return (
-        is_filled(param(key)) | param(key, "integer").isNotNull() | param(key, "float").isNotNull()
-    )
+    text, integer, double = (param(key, value_type) for value_type in SLOTS)
+    return is_filled(text) | integer.isNotNull() | double.isNotNull()
 
 
 def number_param(key: str) -> Column:
@@ -45,8 +55,5 @@ def number_param(key: str) -> Column:
 
 def amount_param() -> Column:
     """The ``amount`` parameter in cents precision; null if it is NaN or too large for money."""
-    as_double = param("amount", "float")
-    as_integer = param("amount", "integer")
-    return F.when(as_double.isNull(), as_integer.try_cast(MONEY)).otherwise(
-        as_double.try_cast(MONEY)
-    )
+    double, integer = param("amount", "float"), param("amount", "integer")
+    return F.when(double.isNull(), integer.try_cast(MONEY)).otherwise(double.try_cast(MONEY))

@@ -23,4 +23,5 @@ def blank_to_null(value: Column | str) -> Column:
 
 def breaks_snake_case(name: Column | str) -> Column:
     """True if the name holds any character outside ASCII a-z, 0-9 and underscore."""
-    return F.rlike(name, F.lit("[^a-z0-9_]"))
+    # One anchored match is several times faster than a search for an offending character.
+    return ~F.rlike(name, F.lit(r"\A[a-z0-9_]*+\z"))

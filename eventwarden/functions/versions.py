@@ -5,27 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAJOR, MINOR = 1, 2
 
-
-def version_piece(version: Column, position: int) -> Column:
-    """The text of one dot-separated piece, empty if the version has too few."""
-    return F.split_part(version, F.lit("."), F.lit(position))
+def major_minor(version: Column) -> Column:
+    """The first two dot-separated pieces as one text, null if there is only one."""
+    return F.when(version.contains("."), F.substring_index(version, ".", 2))
 
 
-def version_number(version: Column, position: int, max_digits: int = 18) -> Column:
-    """One piece as a number; null unless it is 1 to ``max_digits`` ASCII digits."""
-    piece = version_piece(version, position)
-    return F.when(piece.rlike(rf"\A[0-9]{{1,{max_digits}}}\z"), piece.try_cast("long"))
+def version_pieces(version: Column) -> list[Column]:
+    """The texts of the first and the second piece."""
+    return [F.substring_index(version, ".", 1), F.substring_index(major_minor(version), ".", -1)]
 
 
-def major_minor(version: Column) -> Column:
-    """The first two pieces as text, null if there is only one."""
-    return F.when(version.contains("."), F.substring_index(version, ".", 2))
+def version_numbers(version: Column, max_digits: int = 18) -> list[Column]:
+    """Major and minor as numbers, each null unless it is 1 to ``max_digits`` ASCII digits."""
+    digits = rf"\A[0-9]{{1,{max_digits}}}\z"
+    return [F.when(piece.rlike(digits), piece.try_cast("long")) for piece in version_pieces(version)]
 
 
 def release_number(version: Column) -> Column:
     """Major and minor as one number that sorts like them, so that 4.9 comes before 4.12."""
     digits = 9
-    major, minor = (version_number(version, position, digits) for position in (MAJOR, MINOR))
+    major, minor = version_numbers(version, digits)
     return major * 10**digits + minor

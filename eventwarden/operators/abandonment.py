@@ -17,7 +17,7 @@ from eventwarden.functions.events import EVENT_ORDER, SESSION, in_session, named
 from eventwarden.functions.logic import holds
 from eventwarden.functions.params import param, string_params
 from eventwarden.functions.text import is_filled
-from eventwarden.operators.events import filter_events
+from eventwarden.operators.events import extract_params, filter_events, select_once
 from eventwarden.operators.keyed import first_per_key, lookup
 from eventwarden.operators.rules import CLAIM_TYPES
 from eventwarden.operators.sessions import NOTIFICATION_OPENS
@@ -58,7 +58,8 @@ def claim_features(events: DataFrame) -> DataFrame:
     can give the outcome away.
     """
     submitted = named(*CLAIM_SUBMISSIONS)
-    claim_events = filter_events(events, ["claim_started", *CLAIM_SUBMISSIONS]).select(
+    claim_events = select_once(
+        filter_events(events, ["claim_started", *CLAIM_SUBMISSIONS]),
         *string_params("claim_id", "session_id", "claim_type"),
         *EVENT_ORDER,
         "event_name",
@@ -73,9 +74,9 @@ def claim_features(events: DataFrame) -> DataFrame:
         abandoned=~F.bool_or(submitted),
     ).where(~submitted)
 
+    signals = filter_events(events, [name for names in SESSION_SIGNALS.values() for name in names])
     first_signals = (
-        filter_events(events, [name for names in SESSION_SIGNALS.values() for name in names])
-        .withColumn("session_id", param("session_id"))
+        extract_params(signals, {"session_id": "string"})
         .where(in_session())
         .groupBy(*SESSION)
         .agg(

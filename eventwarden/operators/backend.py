@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventwarden.functions.dates import HOUR, SECOND
 from eventwarden.functions.events import EVENT_ORDER, app_version, count_devices, named
 from eventwarden.functions.logic import as_rows, first_match, holds, record, translate
-from eventwarden.functions.params import amount_param, param
+from eventwarden.functions.params import amount_param, string_params
 from eventwarden.functions.text import is_filled
 from eventwarden.operators.conversions import CONVERSION_KEY, conversion_rows
 from eventwarden.operators.keyed import first_per_key, lookup, stack
@@ -148,8 +148,12 @@ def match_confirmations(paid: DataFrame, successes: DataFrame, within: int = HOU
 
 def unknown_business_ids(events: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Transaction and claim ids, on events of any name, that the backend never issued."""
-    ids = as_rows(record(id_kind=key, business_id=param(key)) for key in BUSINESS_KEYS.values())
-    carried = events.select(*EVENT_ORDER, "user_pseudo_id", ids).where(is_filled("business_id"))
+    keys, origin = BUSINESS_KEYS.values(), (*EVENT_ORDER, "user_pseudo_id")
+    carried = (
+        events.select(*origin, *string_params(*keys))
+        .select(*origin, as_rows(record(id_kind=key, business_id=F.col(key)) for key in keys))
+        .where(is_filled("business_id"))
+    )
     issued = outcomes.select(
         translate("event_name", BUSINESS_KEYS).alias("id_kind"),
         F.col("business_key").alias("business_id"),

@@ -15,7 +15,7 @@ from eventwarden.functions.logic import all_hold, first_match, holds, rank_of
 from eventwarden.functions.numbers import percent, quotient
 from eventwarden.functions.params import string_params
 from eventwarden.operators.events import authenticated_only, exclude_versions
-from eventwarden.operators.funnels import CLAIM_STAGES, Stage, staged_events
+from eventwarden.operators.funnels import CLAIM_STAGES, Stage, events_of, with_stage
 from eventwarden.vocabulary import PRIORITIES
 
 SEGMENT = ("platform", "claim_type")
@@ -85,13 +85,15 @@ def funnel_attempts(events: DataFrame, stages: Sequence[Stage] = CLAIM_STAGES) -
 
     Android builds whose claim tracking is known to be faulty are left out.
     """
-    steps = staged_events(exclude_versions(authenticated_only(events)), stages).select(
+    steps = with_stage(
+        authenticated_only(exclude_versions(events_of(events, stages))),
+        stages,
         "user_pseudo_id",
+        "user_id",
         "event_timestamp",
         "platform",
         app_version(),
-        *string_params("user_id", "claim_id", "claim_type"),
-        "stage",
+        *string_params("claim_id", "claim_type"),
     )
     at_stage = [F.col("stage") == number for number in range(1, len(stages) + 1)]
     return steps.groupBy(attempt_key()).agg(

@@ -15,15 +15,19 @@ from eventwarden.functions.events import (
 )
 from eventwarden.functions.logic import first_match, translate
 from eventwarden.functions.numbers import floor_div, percent
-from eventwarden.functions.params import SLOTS, has_value, param
+from eventwarden.functions.params import SLOTS, param
 from eventwarden.functions.text import breaks_snake_case, is_blank
 from eventwarden.operators.catalog import attach_catalog, is_system_event
 from eventwarden.operators.dictionary import (
     attach_definition,
     attach_expectations,
+    breaks_enum,
+    is_missing,
     is_unlisted,
+    keys_where,
     param_entries,
 )
+from eventwarden.operators.events import extract_params
 from eventwarden.operators.keyed import lookup, stack
 from eventwarden.sources.scratch import materialize
 from eventwarden.vocabulary import CONVERSIONS, MOBILE_PLATFORMS, NON_PRODUCTION, RENAMED_PARAMS
@@ -35,7 +39,7 @@ def missing_required_params(events: DataFrame, dictionary: DataFrame) -> DataFra
         attach_expectations(events, dictionary)
         .select("*", F.explode("required_params").alias("param"))
         .groupBy("event_name", "platform", "param")
-        .agg(F.count("*").alias("total"), F.count_if(~has_value(F.col("param"))).alias("missing"))
+        .agg(F.count("*").alias("total"), F.count_if(is_missing(F.col("param"))).alias("missing"))
         .where(F.col("missing") > 0)
         .withColumn("missing_pct", percent("missing", "total"))
     )
@@ -80,12 +84,20 @@ def param_value_violations(events: DataFrame, dictionary: DataFrame) -> DataFram
     }
     by_type = {value_type: first_match(tests) for value_type, tests in problems.items()}
     bad_value = F.when(F.col("problem") == "not_allowed", text)
+    # Keys with limits have few values, so each value is counted first and then tested once.
+    is_limited = F.col("allowed").isNotNull() | (F.col("value_type") != "string")
+    values = (
+        param_entries(events, "event_name")
+        .join(keys_where(dictionary, is_limited), "param", "left_semi")
+        .groupBy("event_name", "param", *SLOTS.values())
+        .count()
+    )
     return (
-        attach_definition(param_entries(events, "event_name"), dictionary)
+        attach_definition(values, dictionary)
         .withColumn("problem", translate("definition.value_type", by_type))
         .dropna(subset="problem")
         .groupBy("event_name", "param", "problem", bad_value.alias("bad_value"))
-        .agg(F.count("*").alias("entries"))
+        .agg(F.sum("count").alias("entries"))
     )
 
 
@@ -125,11 +137,13 @@ def param_platform_parity(events: DataFrame, dictionary: DataFrame) -> DataFrame
     on_both = (ios > 0) & (android > 0)
 
     # Only enumerated values are kept apart, so identifiers do not inflate the shuffle.
-    enum_value = F.when(F.col("definition.allowed").isNotNull(), F.col("string_value"))
-    entries = param_entries(mobile, "event_name", "platform").dropna(subset=["event_name", "param"])
+    enums = keys_where(dictionary, F.col("allowed").isNotNull()).withColumn("is_enum", F.lit(True))
+    enum_value = F.when(F.col("is_enum"), F.col("string_value")).alias("param_value")
     values = materialize(
-        attach_definition(entries, dictionary)
-        .groupBy("event_name", "param", enum_value.alias("param_value"))
+        param_entries(mobile, "event_name", "platform")
+        .dropna(subset=["event_name", "param"])
+        .join(enums, "param", "left")
+        .groupBy("event_name", "param", enum_value)
         .agg(*counts)
     )
     keys = values.groupBy("event_name", "param").agg(
@@ -139,7 +153,9 @@ def param_platform_parity(events: DataFrame, dictionary: DataFrame) -> DataFrame
 
     lone_keys = lookup(keys.where(~on_both), shared_events, ["event_name"], "left_semi")
     lone_values = lookup(
-        values.dropna(subset="param_value").where(~on_both),
+        attach_definition(values.where(~on_both), dictionary).dropna(
+            subset=["param_value", "definition.allowed"]
+        ),
         keys.where(on_both),
         ["event_name", "param"],
         "left_semi",
@@ -156,7 +172,7 @@ def param_platform_parity(events: DataFrame, dictionary: DataFrame) -> DataFrame
 def non_production_events(events: DataFrame) -> DataFrame:
     """Debug and staging traffic in the production export, per date and build."""
     return (
-        events.withColumn("environment", param("environment"))
+        extract_params(events, {"environment": "string"})
         .where(F.col("environment").isin(*NON_PRODUCTION))
         .groupBy(event_date(), "platform", app_version(), "environment")
         .agg(
@@ -190,10 +206,8 @@ def payload_qa(
         "unapproved": ~F.col("in_catalog") & ~is_system_event(),
         "not_snake_case": breaks_snake_case("event_name"),
         "deprecated": F.col("deprecated"),
-        "missing_required": F.exists("required_params", lambda key: ~has_value(key)),
-        "bad_enum": F.exists(
-            "enum_params", lambda rule: is_unlisted(param(rule.param), rule.allowed)
-        ),
+        "missing_required": F.exists("required_params", is_missing),
+        "bad_enum": F.exists("enum_params", breaks_enum),
     }
     width = window_minutes * MINUTE
     window_start = floor_div(F.col("event_timestamp"), width) * width

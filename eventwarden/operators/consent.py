@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventwarden.functions.events import last_time, named
@@ -16,12 +16,17 @@ from eventwarden.functions.logic import holds
 from eventwarden.functions.params import param
 from eventwarden.functions.text import is_filled
 from eventwarden.operators.events import filter_events
-from eventwarden.operators.keyed import stack
+from eventwarden.operators.keyed import lookup, stack
 from eventwarden.operators.timeline import Measure, running
+from eventwarden.sources.scratch import materialize
 from eventwarden.vocabulary import CONSENT_EVENTS
 
 PURPOSES = ("analytics", "marketing", "personalization")
 
+# A device with more choices than this is busy: too many to compare each of its events with.
+BUSY_ABOVE = 128
+MAX_BUSY_DEVICES = 10_000
+
 SNAPSHOT_SCHEMA = """
     user_pseudo_id string, analytics boolean, marketing boolean, personalization boolean,
     choice_micros bigint
@@ -50,22 +55,34 @@ def consent_choices(events: DataFrame) -> DataFrame:
     )
 
 
-def attach_consent(
-    rows: DataFrame, choices: DataFrame, purposes: Sequence[str] = ("analytics",)
-) -> DataFrame:
-    """Add the purposes that each row's device had granted at its timestamp.
+def _attach_by_period(rows: DataFrame, choices: DataFrame, purposes: Sequence[str]) -> DataFrame:
+    """For devices with few choices: join each row to the period of validity that contains it."""
+    moment = F.col("event_timestamp")
+    in_order = Window.partitionBy("user_pseudo_id").orderBy(moment)
+    periods = choices.select(
+        "user_pseudo_id",
+        moment.alias("choice_micros"),
+        F.lead(moment).over(in_order).alias("replaced_micros"),
+        *(F.bool_and(name).over(in_order.rangeBetween(0, 0)).alias(name) for name in purposes),
+    )
+    in_force = (moment >= F.col("choice_micros")) & ~holds(moment >= F.col("replaced_micros"))
+    return lookup(rows, periods, ["user_pseudo_id"], where=in_force).select(
+        *rows.columns,
+        *(holds(name).alias(name) for name in purposes),
+        "choice_micros",
+        F.lit(1).cast("long").alias("copies"),
+    )
 
-    ``choice_micros`` is the time of the choice in force, null if there was none. Equal rows come
-    back as one, with their number in ``copies``. Choices may repeat or contradict each other.
-    """
+
+def _attach_by_timeline(rows: DataFrame, choices: DataFrame, purposes: Sequence[str]) -> DataFrame:
+    """For any device: sort rows and choices together, and carry the latest choice forward."""
     chosen_at = F.when(F.col("is_choice"), F.col("event_timestamp"))
     denials = {
         f"{purpose}_denied": Measure(F.max, F.when(~F.col(purpose), chosen_at))
         for purpose in purposes
     }
-    marks = choices.select("user_pseudo_id", "event_timestamp", *purposes)
     timeline = running(
-        stack([rows, marks.withColumn("is_choice", F.lit(True))]),
+        stack([rows, choices.withColumn("is_choice", F.lit(True))]),
         ["user_pseudo_id"],
         {"choice_micros": Measure(F.max, chosen_at), **denials},
     )
@@ -79,9 +96,39 @@ def attach_consent(
     )
 
 
+def attach_consent(
+    rows: DataFrame,
+    choices: DataFrame,
+    purposes: Sequence[str] = ("analytics",),
+    *,
+    busy_above: int = BUSY_ABOVE,
+    max_busy: int = MAX_BUSY_DEVICES,
+) -> DataFrame:
+    """Add the purposes that each row's device had granted at its timestamp.
+
+    ``choice_micros`` is the time of the choice in force, null if there was none. Equal rows may
+    come back as one, with their number in ``copies``. Choices may repeat or contradict each other.
+
+    Nearly all devices make a handful of choices, and a single join serves them. The few busy ones
+    take the costlier timeline, which has no limit; if they are too many to list, all devices do.
+    """
+    device = F.col("user_pseudo_id")
+    choices = materialize(choices.select(device, "event_timestamp", *purposes))
+    crowded = choices.groupBy(device).count().where(F.col("count") > busy_above)
+    busy = [row.user_pseudo_id for row in crowded.take(max_busy + 1)]
+    if len(busy) > max_busy:
+        return _attach_by_timeline(rows, choices, purposes)
+    if not busy:
+        return _attach_by_period(rows, choices, purposes)
+    is_busy = holds(device.isin(busy))
+    return _attach_by_period(rows.where(~is_busy), choices.where(~is_busy), purposes).unionByName(
+        _attach_by_timeline(rows.where(is_busy), choices.where(is_busy), purposes)
+    )
+
+
 def consent_state(events: DataFrame) -> DataFrame:
     """For every event, the three purposes and the time of the choice that was in force."""
-    moments = events.select("event_id", "user_pseudo_id", "event_timestamp")
+    moments = events.select("event_id", "user_pseudo_id", "event_timestamp").distinct()
     attached = attach_consent(moments, consent_choices(events), PURPOSES)
     return attached.select("event_id", *PURPOSES, "choice_micros")
 
@@ -112,12 +159,10 @@ def current_consent(choices: DataFrame) -> DataFrame:
     return choices.groupBy("user_pseudo_id").agg(*granted, latest.alias("choice_micros"))
 
 
-def consent_changes(stored: DataFrame, events: DataFrame) -> DataFrame:
-    """The rows of a :func:`current_consent` table that newly arrived events add or alter.
+def consent_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The rows of a stored :func:`current_consent` table that the one of a new load adds or alters.
 
     A choice that is older than the stored one, or that was merged before, alters nothing.
     """
-    arrived = consent_choices(events).select("user_pseudo_id", "event_timestamp", *PURPOSES)
-    touched = stored.join(arrived.select("user_pseudo_id").distinct(), "user_pseudo_id")
-    known = touched.withColumnRenamed("choice_micros", "event_timestamp")
-    return current_consent(arrived.unionByName(known)).join(touched, stored.columns, "left_anti")
+    choices = stored.unionByName(arrived).withColumnRenamed("choice_micros", "event_timestamp")
+    return current_consent(choices).join(stored, stored.columns, "left_anti")

@@ -21,8 +21,8 @@ from eventwarden.functions.logic import first_match, translate
 from eventwarden.functions.numbers import MONEY_TOTAL, money_total, percent
 from eventwarden.functions.params import amount_param, param, string_params
 from eventwarden.functions.text import blank_to_null, is_blank, is_filled
-from eventwarden.operators.events import filter_events
-from eventwarden.operators.keyed import first_per_key, lookup
+from eventwarden.operators.events import filter_events, select_once
+from eventwarden.operators.keyed import first_per_key, lookup, stack
 from eventwarden.operators.timeline import Measure, running
 from eventwarden.vocabulary import CLAIM, CLAIM_SUBMISSIONS, CONVERSIONS, PAYMENT
 
@@ -44,30 +44,22 @@ FACT_SCHEMA = """
 
 def conversion_rows(events: DataFrame, *columns: Column | str) -> DataFrame:
     """The rows of both conversions with their business key, narrowed to ``columns``."""
-    return filter_events(events, CONVERSIONS).select(
-        *EVENT_ORDER, "event_name", business_key(), *columns
-    )
+    conversions = filter_events(events, CONVERSIONS)
+    return select_once(conversions, *EVENT_ORDER, "event_name", business_key(), *columns)
 
 
 def keyed_conversions(events: DataFrame, *columns: Column | str) -> DataFrame:
     """Conversions that have a key, retired names included, under ``kind`` and ``business_key``."""
-    return (
-        filter_events(events, list(KINDS))
-        .select(
-            translate("event_name", KINDS).alias("kind"),
-            business_key(KIND_KEYS),
-            *EVENT_ORDER,
-            *columns,
-        )
-        .where(is_filled("business_key"))
-    )
+    key = translate("event_name", KINDS).alias("kind"), business_key(KIND_KEYS)
+    narrow = select_once(filter_events(events, list(KINDS)), *key, *EVENT_ORDER, *columns)
+    return narrow.where(is_filled("business_key"))
 
 
 def _carrying(
     events: DataFrame, names: Sequence[str], key: str, *columns: Column | str
 ) -> DataFrame:
     """The named events on which the parameter ``key`` is filled."""
-    narrow = filter_events(events, names).select(*string_params(key), *EVENT_ORDER, *columns)
+    narrow = select_once(filter_events(events, names), *string_params(key), *EVENT_ORDER, *columns)
     return narrow.where(is_filled(key))
 
 
@@ -122,25 +114,25 @@ def payment_facts(events: DataFrame) -> DataFrame:
     )
 
 
-def conversion_fact_changes(stored: DataFrame, events: DataFrame) -> DataFrame:
-    """The rows of a conversion fact table that whole, newly arrived shards add or alter.
+def shard_facts(events: DataFrame) -> DataFrame:
+    """Each conversion's earliest event and number of firings within each shard."""
+    return first_per_key(
+        keyed_conversions(events, "platform", *string_params("user_id"), "shard_date"),
+        [*FACT_KEY, "shard_date"],
+        firings=F.count_distinct("event_id"),
+    )
+
+
+def conversion_fact_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The rows of a conversion fact table that the :func:`shard_facts` of a load add or alter.
 
     Copies of an event share its shard, so a key's firings are the sum over its shards. A shard
     that is merged again replaces its own share: nothing changes unless the shard has grown.
     """
-    details = ("event_id", "event_timestamp", "platform", "user_id")
-    shard_key = [*FACT_KEY, "shard_date"]
-    arrived = first_per_key(
-        keyed_conversions(events, "platform", *string_params("user_id"), "shard_date"),
-        shard_key,
-        firings=F.count_distinct("event_id"),
-    )
-    known = stored.join(arrived, list(FACT_KEY), "left_semi").select(
-        *FACT_KEY, *details, F.inline("shard_firings")
-    )
+    known = stored.select(*FACT_KEY, *EVENT_ORDER, "platform", "user_id", F.inline("shard_firings"))
     shares = first_per_key(
-        arrived.unionByName(known.withColumn("stored", F.col("firings")), allowMissingColumns=True),
-        shard_key,
+        stack([arrived, known.withColumn("stored", F.col("firings"))]),
+        [*FACT_KEY, "shard_date"],
         share=F.max("firings"),
         has_grown=~F.max("firings").eqNullSafe(F.max("stored")),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventwarden.functions.events import is_custom
 from eventwarden.functions.logic import holds
-from eventwarden.functions.params import SLOTS
+from eventwarden.functions.params import SLOTS, has_value, param, unpacked_params
 from eventwarden.operators.keyed import broadcast_if_small
 
 
@@ -38,6 +38,11 @@ def attach_definition(entries: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
+def keys_where(dictionary: DataFrame, condition: Column) -> DataFrame:
+    """The keys that have, on any event, a definition that meets the condition."""
+    return broadcast_if_small(dictionary.where(condition).select("param")).distinct()
+
+
 def _with_universal(rows: DataFrame, by_name: DataFrame, column: str) -> DataFrame:
     """Add ``universal``: for custom events, ``column`` of the row of ``by_name`` with no name."""
     is_universal = F.col("event_name").isNull()
@@ -65,14 +70,28 @@ def attach_expectations(events: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add what the dictionary demands of each event, without multiplying rows. Works on a stream.
 
     ``required_params`` lists keys, and ``enum_params`` lists ``param`` with its ``allowed``
-    values. Both are null for an event to which no definition applies.
+    values. Both are null for an event to which no definition applies. :func:`is_missing` and
+    :func:`breaks_enum` test the event against their elements, for which its parameters come back
+    unpacked.
     """
     by_name = broadcast_if_small(_expectations(dictionary))
     matched = _with_universal(events.join(by_name, "event_name", "left"), by_name, "expected")
     resolved = matched.withColumn("expected", F.coalesce("expected", "universal"))
-    return resolved.select(*events.columns, "expected.*")
+    return resolved.select(*events.columns, "expected.*").withColumn(
+        "event_params", unpacked_params()
+    )
+
+
+def is_missing(key: Column) -> Column:
+    """True if the event has no value for an element of ``required_params``."""
+    return ~has_value(key)
+
+
+def breaks_enum(rule: Column) -> Column:
+    """True if the event's string for an element of ``enum_params`` is not an allowed one."""
+    return is_unlisted(param(rule.param), rule.allowed)
 
 
 def is_unlisted(value: Column, allowed: Column) -> Column:
     """True if there are a value and a list of allowed values, and the list lacks the value."""
-    return allowed.isNotNull() & value.isNotNull() & ~holds(F.array_contains(allowed, value))
+    return allowed.isNotNull() & ~holds(F.array_contains(allowed, value)) & value.isNotNull()

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventwarden.functions.events import app_version, business_key, event_date, named
-from eventwarden.functions.params import amount_param, param
-from eventwarden.functions.versions import MAJOR, MINOR, major_minor, version_number, version_piece
-
-STAGED_PARAMS = {"session_id": "string", "user_id": "string", "step_index": "integer"}
+from eventwarden.functions.params import amount_param, param, string_params
+from eventwarden.functions.versions import major_minor, version_numbers, version_pieces
 
 
 def filter_events(
@@ -25,9 +23,35 @@ def filter_events(
     return events
 
 
+def drop_redeliveries(events: DataFrame) -> DataFrame:
+    """One row per ``event_id``.
+
+    Spark applies the limit of one in each task before the shuffle, and unlike ``dropDuplicates``
+    it does not copy the nested columns through aggregation buffers.
+    """
+    delivery = F.row_number().over(Window.partitionBy("event_id").orderBy("event_id"))
+    return events.withColumn("_delivery", delivery).where("_delivery = 1").drop("_delivery")
+
+
+def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """A ``select`` whose expressions are evaluated exactly once per row.
+
+    Spark copies an expression into every later filter on its result, including those it infers
+    from joins. For a parameter that means searching the list again each time, and gains nothing
+    as such a filter cannot reach Parquet. Filters stop at a generator, here one of a single row.
+    Columns given by name stay outside it, so filters on them still reach the scan.
+    """
+    selected = rows.select(*columns)
+    names = selected.columns
+    plain = [name for name, column in zip(names, columns, strict=True) if isinstance(column, str)]
+    computed = F.struct(*(name for name in names if name not in plain))
+    return selected.select(*plain, F.inline(F.array(computed))).select(*names)
+
+
 def extract_params(events: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Add one column per parameter key, read as ``string``, ``integer`` or ``float``."""
-    return events.withColumns({key: param(key, value_type) for key, value_type in types.items()})
+    values = (param(key, value_type).alias(key) for key, value_type in types.items())
+    return select_once(events, *(name for name in events.columns if name not in types), *values)
 
 
 def normalize_events(events: DataFrame) -> DataFrame:
@@ -37,18 +61,15 @@ def normalize_events(events: DataFrame) -> DataFrame:
 
 def parse_app_version(events: DataFrame) -> DataFrame:
     """Add ``version_major``, ``version_minor`` and their text ``major_minor``."""
+    major, minor = version_numbers(app_version())
     return events.withColumns(
-        {
-            "version_major": version_number(app_version(), MAJOR),
-            "version_minor": version_number(app_version(), MINOR),
-            "major_minor": major_minor(app_version()),
-        }
+        {"version_major": major, "version_minor": minor, "major_minor": major_minor(app_version())}
     )
 
 
 def authenticated_only(events: DataFrame) -> DataFrame:
-    """Keep events that carry a ``user_id`` parameter, even an empty one."""
-    return events.where(param("user_id").isNotNull())
+    """Keep events that carry a ``user_id`` parameter, even an empty one, and add it as a column."""
+    return extract_params(events, {"user_id": "string"}).dropna(subset="user_id")
 
 
 def exclude_versions(
@@ -58,9 +79,7 @@ def exclude_versions(
 
     An event whose platform or version leaves the question open is dropped with them.
     """
-    sent_major, sent_minor = (
-        version_piece(app_version(), position).try_cast("long") for position in (MAJOR, MINOR)
-    )
+    sent_major, sent_minor = (piece.try_cast("long") for piece in version_pieces(app_version()))
     return events.where(
         (F.upper("platform") != platform) | (sent_major != major) | (sent_minor >= below_minor)
     )
@@ -68,8 +87,7 @@ def exclude_versions(
 
 def flatten_events(events: DataFrame) -> DataFrame:
     """One flat, typed row per event, for tools that cannot read nested data."""
-    widened = parse_app_version(extract_params(normalize_events(events), STAGED_PARAMS))
-    return widened.select(
+    return parse_app_version(normalize_events(events)).select(
         "event_id",
         "event_date",
         "event_name",
@@ -80,7 +98,8 @@ def flatten_events(events: DataFrame) -> DataFrame:
         "version_major",
         "version_minor",
         "major_minor",
-        *STAGED_PARAMS,
+        *string_params("session_id", "user_id"),
+        param("step_index", "integer").alias("step_index"),
         amount_param().alias("amount"),
         business_key(),
         "shard_date",

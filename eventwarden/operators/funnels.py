@@ -17,13 +17,14 @@ from eventwarden.functions.events import (
     in_session,
     last_time,
     named,
+    session_columns,
     upper_platform,
 )
 from eventwarden.functions.logic import as_rows, first_match, record
 from eventwarden.functions.numbers import percent
-from eventwarden.functions.params import param, string_params
+from eventwarden.functions.params import param
 from eventwarden.functions.text import is_filled
-from eventwarden.operators.events import filter_events
+from eventwarden.operators.events import filter_events, select_once
 from eventwarden.operators.keyed import first_per_key, lookup, stack
 from eventwarden.sources.scratch import materialize
 from eventwarden.vocabulary import CLAIM, PAYMENT
@@ -38,10 +39,10 @@ class Stage:
     step: int | None = None
 
     def matches(self) -> Column:
-        """True for the events of this stage."""
+        """True for the events of this stage, given the extracted column ``step_index``."""
         if self.step is None:
             return named(self.event)
-        return named(self.event) & (param("step_index", "integer") == self.step)
+        return named(self.event) & (F.col("step_index") == self.step)
 
 
 def form_steps(event: str, steps: int) -> list[Stage]:
@@ -72,19 +73,23 @@ PAYMENT_STAGES = (
 )
 
 
-def staged_events(events: DataFrame, stages: Sequence[Stage]) -> DataFrame:
-    """The events named by the stages, with ``stage`` counted from 1; null for an unlisted step."""
+def events_of(events: DataFrame, stages: Sequence[Stage]) -> DataFrame:
+    """The events whose names the stages use."""
+    return filter_events(events, sorted({stage.event for stage in stages}))
+
+
+def with_stage(events: DataFrame, stages: Sequence[Stage], *columns: Column | str) -> DataFrame:
+    """The chosen columns and ``stage``, counted from 1 and null for an event of no stage."""
     numbers = {number: stage.matches() for number, stage in enumerate(stages, start=1)}
-    names = sorted({stage.event for stage in stages})
-    return filter_events(events, names).withColumn("stage", first_match(numbers))
+    step = param("step_index", "integer").alias("step_index")
+    narrow = select_once(events, *columns, "event_name", step)
+    return narrow.withColumn("stage", first_match(numbers)).drop("event_name", "step_index")
 
 
 def _unit_events(events: DataFrame, stages: Sequence[Stage], unit: Column) -> DataFrame:
-    return (
-        staged_events(events, stages)
-        .select(unit.alias("unit"), "stage", *EVENT_ORDER, upper_platform())
-        .where(is_filled("unit") & F.col("stage").isNotNull())
-    )
+    columns = (unit.alias("unit"), *EVENT_ORDER, upper_platform())
+    staged = with_stage(events_of(events, stages), stages, *columns)
+    return staged.where(is_filled("unit")).dropna(subset="stage")
 
 
 def _pct_of_previous(number: int) -> Column:
@@ -174,18 +179,14 @@ def payment_funnel(events: DataFrame) -> DataFrame:
 
     ``completed_uninitiated`` exposes builds that lose the top of the funnel.
     """
-    steps = (
-        filter_events(events, [stage.event for stage in PAYMENT_STAGES])
-        .select(
-            "user_pseudo_id",
-            *string_params("session_id"),
-            "event_name",
-            *EVENT_ORDER,
-            upper_platform(),
-            app_version(),
-        )
-        .where(in_session())
-    )
+    steps = select_once(
+        events_of(events, PAYMENT_STAGES),
+        *session_columns(),
+        "event_name",
+        *EVENT_ORDER,
+        upper_platform(),
+        app_version(),
+    ).where(in_session())
     flags = {stage.name: F.bool_or(stage.matches()) for stage in PAYMENT_STAGES}
     flags["recovered"] = last_time(named(PAYMENT)) > first_time(named("payment_failed"))
     flags["completed_uninitiated"] = flags["completed"] & ~flags["initiated"]

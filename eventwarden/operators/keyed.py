@@ -19,16 +19,27 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
     return F.broadcast(table) if (size or 0) <= max_bytes else table
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows, which may have hot keys, to a table of any size with one row per key.
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    where: Column | None = None,
+) -> DataFrame:
+    """Join rows, which may have hot keys, to a table of any size with one or a few rows per key.
+
+    ``where`` is a further condition on a match.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle,
     and a table that was just aggregated by the join keys does not. Joining on the keys' hash as
     well gives it that shuffle.
     """
-    key_hash = F.xxhash64(*keys)
-    hashed_rows, hashed_table = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
-    return hashed_rows.join(hashed_table, ["_key_hash", *keys], how).drop("_key_hash")
+    table_keys = {key: f"_table_{key}" for key in keys}
+    matches = [F.xxhash64(*keys) == F.xxhash64(*table_keys.values())]
+    matches += [F.col(key) == F.col(table_key) for key, table_key in table_keys.items()]
+    if where is not None:
+        matches.append(where)
+    return rows.join(table.withColumnsRenamed(table_keys), matches, how).drop(*table_keys.values())
 
 
 def first_per_key(

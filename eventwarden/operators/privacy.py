@@ -16,13 +16,14 @@ from eventwarden.functions.events import (
     in_session,
     is_custom,
     named,
+    session_columns,
 )
 from eventwarden.functions.logic import as_rows, first_match, holds, record, translate
 from eventwarden.functions.numbers import percent
-from eventwarden.functions.params import param, string_params
+from eventwarden.functions.params import param
 from eventwarden.functions.text import is_filled
 from eventwarden.operators.consent import attach_consent, consent_choices
-from eventwarden.operators.events import filter_events
+from eventwarden.operators.events import filter_events, select_once
 from eventwarden.operators.keyed import first_per_key, lookup
 from eventwarden.operators.rules import NEVER_TOLERATED, WARN_ON_ANY, Severity
 from eventwarden.vocabulary import AUTOMATIC_EVENTS, CONSENT_EVENTS, PROMPT_ANSWERS
@@ -77,8 +78,7 @@ def _device_examinations(events: DataFrame) -> DataFrame:
     sessions = (
         events.where(is_filled("user_pseudo_id"))
         .select(
-            "user_pseudo_id",
-            *string_params("session_id"),
+            *session_columns(),
             *EVENT_ORDER,
             is_custom().alias("tracked"),
             is_filled(param("user_id")).alias("identified"),
@@ -161,11 +161,8 @@ def events_without_consent(events: DataFrame) -> DataFrame:
 
 def session_consent_coverage(events: DataFrame) -> DataFrame:
     """Per date and platform, the sessions whose device had chosen by their first custom event."""
-    tracked = (
-        events.where(is_custom())
-        .select("user_pseudo_id", *string_params("session_id"), *EVENT_ORDER, "platform")
-        .where(in_session())
-    )
+    custom = events.where(is_custom())
+    tracked = select_once(custom, *session_columns(), *EVENT_ORDER, "platform").where(in_session())
     first_choices = (
         filter_events(events, CONSENT_EVENTS)
         .groupBy("user_pseudo_id")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventwarden.functions.events import event_date
@@ -14,25 +14,21 @@ from eventwarden.operators.keyed import lookup
 # keep the smallest hashes, so neither the order of rows nor repeats can change an estimate.
 SKETCH_LOG_SIZE = 13
 
+DISTINCT_STRINGS_ERROR = 0.02
 NUMBER_PERCENTILES = {"p50_number": 0.5, "p99_number": 0.99}
 
 
-def _distinct_sketch(column: str) -> Column:
-    # Sketches skip empty strings, but not their hashes.
-    fingerprint = F.when(F.col(column).isNotNull(), F.xxhash64(column))
-    return F.theta_sketch_agg(fingerprint, SKETCH_LOG_SIZE)
-
-
 def approx_event_reach(events: DataFrame, days: int = 7) -> DataFrame:
     """Per date and event, its rows and the devices that sent it that day and in a trailing window.
 
     Each day is sketched once. The trailing figure merges daily sketches, so device ids are never
     shuffled.
     """
+    sketch = F.theta_sketch_agg("user_pseudo_id", SKETCH_LOG_SIZE)
     daily = (
         events.where(F.col("event_name").isNotNull() & is_filled("user_pseudo_id"))
         .groupBy(event_date(), "event_name")
-        .agg(F.count("*").alias("events"), _distinct_sketch("user_pseudo_id").alias("sketch"))
+        .agg(F.count("*").alias("events"), sketch.alias("sketch"))
         .withColumn("devices", F.theta_sketch_estimate("sketch"))
     )
     own_day = F.col("offset") == 0
@@ -49,21 +45,29 @@ def approx_event_reach(events: DataFrame, days: int = 7) -> DataFrame:
 
 
 def approx_param_profile(events: DataFrame) -> DataFrame:
-    """Per event and key: the slots in use, the number of distinct strings and typical numbers."""
-    number = F.nanvl(F.coalesce("double_value", "int_value"), F.lit(None))
-    percentiles = F.percentile_approx(number, list(NUMBER_PERCENTILES.values()))
-    return (
-        param_entries(events, "event_name")
-        .groupBy("event_name", "param")
-        .agg(
-            F.count("*").alias("entries"),
-            F.count("string_value").alias("string_entries"),
-            F.count("int_value").alias("int_entries"),
-            F.count("double_value").alias("double_entries"),
-            F.theta_sketch_estimate(_distinct_sketch("string_value")).alias("distinct_strings"),
-            *(percentiles[index].alias(name) for index, name in enumerate(NUMBER_PERCENTILES)),
-        )
+    """Per event and key: the slots in use, the number of distinct strings and typical numbers.
+
+    Percentile sketches make an aggregation sort its input, so they get one of their own over the
+    few entries that are numbers. The counters and the HyperLogLog hash all others.
+    """
+    group = ["event_name", "param"]
+    entries = param_entries(events, "event_name")
+    counts = entries.groupBy(*group).agg(
+        F.count("*").alias("entries"),
+        F.count("string_value").alias("string_entries"),
+        F.count("int_value").alias("int_entries"),
+        F.count("double_value").alias("double_entries"),
+        F.approx_count_distinct("string_value", DISTINCT_STRINGS_ERROR).alias("distinct_strings"),
+    )
+    sketch = F.percentile_approx("number", list(NUMBER_PERCENTILES.values()))
+    numbers = (
+        entries.withColumn("number", F.coalesce("double_value", "int_value"))
+        .dropna(subset="number")
+        .groupBy(F.struct(*group).alias("group"))
+        .agg(*(sketch[index].alias(name) for index, name in enumerate(NUMBER_PERCENTILES)))
     )
+    # Within a struct, null names and keys equal each other.
+    return counts.join(numbers, F.struct(*group) == F.col("group"), "left").drop("group")
 
 
 def frequent_param_values(events: DataFrame, one_in: int = 1000, min_count: int = 10) -> DataFrame:

@@ -20,7 +20,7 @@ from eventwarden.functions.numbers import percent, ratio_shift_pct
 from eventwarden.functions.params import param
 from eventwarden.functions.text import blank_to_null
 from eventwarden.operators.consent import consent_choices
-from eventwarden.operators.events import filter_events
+from eventwarden.operators.events import extract_params, filter_events
 from eventwarden.operators.keyed import broadcast_if_small
 from eventwarden.operators.reconciliation import SIGNAL_EVENTS, reconciliation_checks
 from eventwarden.operators.validity import inspect_context, inspect_payloads
@@ -128,11 +128,12 @@ def release_event_rates(events: DataFrame, releases: DataFrame, catalog: DataFra
     build = ["app_version", "platform"]
     released = (
         _of_releases(events, releases)
-        .withColumns({"platform": upper_platform(), "session_id": param("session_id")})
+        .withColumn("platform", upper_platform())
         .where(F.col("platform").isin(*MOBILE_PLATFORMS))
     )
     builds = (
-        released.where(in_session())
+        extract_params(released, {"session_id": "string"})
+        .where(in_session())
         .groupBy(*build, "rollout_micros")
         .agg(F.count_distinct(*SESSION).alias("sessions"))
     )

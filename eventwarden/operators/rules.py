@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventwarden.functions.events import EVENT_ORDER, event_date, named
-from eventwarden.functions.logic import all_hold, as_rows, first_match, holds, record, translate
+from eventwarden.functions.logic import as_rows, first_match, holds, record, translate
 from eventwarden.functions.numbers import percent
-from eventwarden.functions.params import number_param, param
-from eventwarden.functions.text import is_blank, is_filled
+from eventwarden.functions.params import number_param, param, unpacked_params
+from eventwarden.functions.text import is_blank
 from eventwarden.operators.alerts import as_alerts
-from eventwarden.operators.events import filter_events
+from eventwarden.operators.events import filter_events, select_once
 from eventwarden.operators.keyed import stack
 from eventwarden.vocabulary import CLAIM, DEPRECATED_EVENTS, MOBILE_PLATFORMS, PAYMENT
 
@@ -40,6 +40,10 @@ ERROR_TYPES = (
 
 GROUP = ("event_date", "platform", "event_name")
 
+# With more rules than this, one generated method for the scan and the rules grows too long for
+# the JVM to compile. Unpacking the parameters in a step of their own splits it.
+MAX_INLINE_RULES = 7
+
 
 @dataclass(frozen=True)
 class Severity:
@@ -86,13 +90,17 @@ class UniqueRule:
     key: Sequence[Column]
     event: str
 
+    def key_parts(self) -> Column:
+        """The key as a list of texts, null for events of other names."""
+        return F.when(named(self.event), F.array(*(part.cast("string") for part in self.key)))
+
 
 Rule = RowRule | UniqueRule
 
 
 def completeness_rules() -> list[RowRule]:
     """Identifiers, amounts, step numbers and metadata are populated where they are expected."""
-    amount = number_param("amount")
+    amount = F.nanvl(number_param("amount"), F.lit(0))
     return [
         RowRule(
             "C-01",
@@ -112,7 +120,7 @@ def completeness_rules() -> list[RowRule]:
             is_blank(param("claim_id")),
             [CLAIM, "claim_approved", "claim_rejected"],
         ),
-        RowRule("C-04", NEVER_TOLERATED, ~holds(amount > 0) | F.isnan(amount), [PAYMENT]),
+        RowRule("C-04", NEVER_TOLERATED, ~holds(amount > 0), [PAYMENT]),
         RowRule(
             "C-05",
             Severity("P1", warning_above=2, critical_above=5),
@@ -151,7 +159,7 @@ def uniqueness_rules() -> list[UniqueRule]:
 def conformity_rules() -> list[RowRule]:
     """Names, enumerated values and platforms follow the taxonomy. Null values are not judged."""
     return [
-        RowRule("CF-01", WARN_ON_ANY, F.col("event_name").rlike("[A-Z -]")),
+        RowRule("CF-01", WARN_ON_ANY, ~F.col("event_name").rlike(r"\A[^A-Z -]*+\z")),
         RowRule("CF-02", WARN_ON_ANY, named(*DEPRECATED_EVENTS)),
         RowRule("CF-03", WARN_ON_ANY, ~param("auth_method").isin(*AUTH_METHODS)),
         RowRule("CF-04", Severity("P2", warning_above=5), ~param("error_type").isin(*ERROR_TYPES)),
@@ -180,6 +188,8 @@ def _tally_row_rules(events: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
         record(check_id=rule.rule_id, total=F.count(verdict), anomaly_count=F.count_if(verdict))
         for verdict, rule in verdicts.items()
     )
+    if len(rules) > MAX_INLINE_RULES:
+        events = select_once(events, *events.drop("event_params").columns, unpacked_params())
     return (
         events.withColumn("event_date", event_date())
         .select(*GROUP, *(rule.verdict().alias(name) for name, rule in verdicts.items()))
@@ -196,23 +206,15 @@ def _tally_unique_rules(events: DataFrame, rules: Sequence[UniqueRule]) -> DataF
     Rows are first folded per key and reporting group. The window then sees a key once per date
     and platform, however often it was sent, and only has to find the group of its first row.
     """
-    keys = as_rows(
-        record(
-            check_id=rule.rule_id,
-            key=F.array(*(part.cast("string") for part in rule.key)),
-            judged=all_hold(
-                [named(rule.event), *(is_filled(part.cast("string")) for part in rule.key)]
-            ),
-        )
-        for rule in rules
-    )
     by_first_row = Window.partitionBy("check_id", "key").orderBy("first_row")
     originals = (F.row_number().over(by_first_row) == 1).cast("long")
+    keys = as_rows(record(check_id=rule.rule_id, key=rule.key_parts()) for rule in rules)
     return (
         filter_events(events, [rule.event for rule in rules])
         .withColumn("event_date", event_date())
         .select(*GROUP, *EVENT_ORDER, keys)
-        .where("judged")
+        # The test is unknown, and so fails, if the key or one of its parts is null.
+        .where(~F.array_contains("key", ""))
         .groupBy("check_id", "key", *GROUP)
         .agg(F.count("*").alias("rows"), F.min(F.struct(*EVENT_ORDER)).alias("first_row"))
         .withColumn("repeats", F.col("rows") - originals)

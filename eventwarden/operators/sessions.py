@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventwarden.functions.dates import SECOND
-from eventwarden.functions.events import EVENT_ORDER, SESSION, in_session, named
+from eventwarden.functions.events import EVENT_ORDER, SESSION, in_session, named, session_columns
 from eventwarden.functions.logic import holds, record, translate
 from eventwarden.functions.numbers import quotient
-from eventwarden.functions.params import param, string_params
+from eventwarden.functions.params import param
 from eventwarden.functions.text import blank_to_null
 from eventwarden.operators.conversions import FACT_KEY, keyed_conversions
-from eventwarden.operators.events import extract_params, filter_events
+from eventwarden.operators.events import filter_events
 from eventwarden.operators.keyed import first_per_key, stack
 from eventwarden.operators.timeline import Measure, running
 from eventwarden.vocabulary import CLAIM, CONVERSIONS, PAYMENT
@@ -36,15 +36,14 @@ def _session_milestones(events: DataFrame) -> DataFrame:
             named(CLAIM), param("time_to_submit_seconds", "integer")
         ),
         "sent_step_count": F.when(named(CLAIM), param("step_count", "integer")),
-        "sent_is_retry": F.when(
-            named(PAYMENT), translate("is_retry", {"true": True, "false": False})
-        ),
+        "sent_is_retry": F.when(named(PAYMENT), param("is_retry")),
     }
     return (
-        extract_params(filter_events(events, names), {"session_id": "string", "is_retry": "string"})
+        filter_events(events, names)
         .withColumns(fields)
-        .groupBy(*SESSION, "event_name", *fields)
+        .groupBy(*session_columns(), "event_name", *fields)
         .agg(F.min("event_timestamp").alias("event_timestamp"))
+        .withColumn("sent_is_retry", translate("sent_is_retry", {"true": True, "false": False}))
     )
 
 
@@ -83,7 +82,7 @@ def session_measures(events: DataFrame) -> DataFrame:
 def push_attribution(events: DataFrame) -> DataFrame:
     """Per campaign, its opens and the conversions whose session it was the last to touch."""
     campaign = F.coalesce(blank_to_null(param("campaign_id")), blank_to_null(param("notif_id")))
-    session = ["user_pseudo_id", *string_params("session_id")]
+    session = session_columns()
     opens = filter_events(events, NOTIFICATION_OPENS).select(
         F.col("event_name").alias("kind"), *session, *EVENT_ORDER, campaign.alias("campaign_id")
     )

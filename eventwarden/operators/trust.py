@@ -12,6 +12,7 @@ from eventwarden.functions.text import is_blank
 from eventwarden.operators.catalog import attach_catalog, is_system_event, migrate_event_names
 from eventwarden.operators.consent import attach_consent, consent_choices
 from eventwarden.operators.conversions import CONVERSION_KEY
+from eventwarden.operators.events import drop_redeliveries, select_once
 from eventwarden.operators.keyed import flag_first
 from eventwarden.sources.scratch import materialize
 from eventwarden.vocabulary import CONSENT_EVENTS, CONVERSIONS, NON_PRODUCTION
@@ -26,7 +27,8 @@ def is_non_production() -> Column:
 
 def _rejections(events: DataFrame, choices: DataFrame, catalog: DataFrame) -> DataFrame:
     """The id and verdict of every event that is not trusted, worked out on a few narrow columns."""
-    facts = attach_catalog(events, catalog, "deprecated").select(
+    facts = select_once(
+        attach_catalog(events, catalog, "deprecated"),
         *EVENT_ORDER,
         "user_pseudo_id",
         "event_name",
@@ -53,7 +55,7 @@ def _rejections(events: DataFrame, choices: DataFrame, catalog: DataFrame) -> Da
         .where(~F.col("is_first"))
         .select("event_id", F.lit("duplicate").alias("verdict"))
     )
-    return suspects.where(rejected).select("event_id", "verdict").unionByName(repeats)
+    return suspects.where(rejected).select("event_id", "verdict").unionByName(repeats).distinct()
 
 
 def judge_events(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -65,8 +67,5 @@ def judge_events(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     current = migrate_event_names(events, catalog).drop("original_name")
     rejections = _rejections(current, consent_choices(events), catalog)
-    return (
-        current.dropDuplicates(["event_id"])
-        .join(rejections, "event_id", "left")
-        .fillna({"verdict": TRUSTED})
-    )
+    judged = drop_redeliveries(current).join(rejections, "event_id", "left")
+    return judged.fillna({"verdict": TRUSTED})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventwarden.functions.events import SESSION, in_session, named
 from eventwarden.functions.logic import all_hold, holds
-from eventwarden.functions.params import has_value, param, string_params
+from eventwarden.functions.params import param, string_params
 from eventwarden.functions.text import is_blank, is_filled
 from eventwarden.operators.backend import (
     backend_outcomes,
@@ -17,7 +17,7 @@ from eventwarden.operators.backend import (
 )
 from eventwarden.operators.consent import attach_consent, consent_choices
 from eventwarden.operators.conversions import CONVERSION_KEY, conflicting_outcomes, conversion_rows
-from eventwarden.operators.dictionary import attach_expectations
+from eventwarden.operators.dictionary import attach_expectations, is_missing
 from eventwarden.operators.events import filter_events
 from eventwarden.operators.keyed import flag_first, lookup, stack
 from eventwarden.operators.reconciliation import revenue_gap, revenue_gap_streaks
@@ -39,7 +39,7 @@ def inspect_payloads(events: DataFrame, dictionary: DataFrame, *columns: Column
 
     ``user_ok``: there is an account id. ``params_ok``: every other required parameter has a value.
     """
-    lacking = F.exists(F.array_remove("required_params", "user_id"), lambda key: ~has_value(key))
+    lacking = F.exists(F.array_remove("required_params", "user_id"), is_missing)
     return conversion_rows(
         attach_expectations(events, dictionary),
         "user_pseudo_id",
@@ -54,7 +54,7 @@ def inspect_context(conversions: DataFrame, choices: DataFrame, outcomes: DataFr
 
     ``timing_ok``: the backend had confirmed it by then. ``consent_ok``: consent was granted then.
     """
-    consented = attach_consent(conversions, choices)
+    consented = attach_consent(conversions.distinct(), choices)
     return lookup(consented, outcomes, CONVERSION_KEY).select(
         *conversions.columns,
         holds(F.col("confirmed_micros") <= F.col("event_timestamp")).alias("timing_ok"),

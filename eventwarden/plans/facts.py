@@ -41,7 +41,8 @@ def conversion_facts_upsert(
     path = output_path(spark, output, "conversion_facts")
     table = UpsertTable(spark, path, conversions.FACT_SCHEMA, conversions.FACT_KEY)
     for shards in loads:
-        table.merge(scan_events(spark, source, shards), conversions.conversion_fact_changes)
+        arrived = conversions.shard_facts(scan_events(spark, source, shards))
+        table.merge(arrived, conversions.conversion_fact_changes)
     return table.read().drop("shard_firings")
 
 

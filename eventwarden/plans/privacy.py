@@ -62,7 +62,8 @@ def consent_snapshot_upsert(
     path = output_path(spark, output, "consent_snapshot")
     table = UpsertTable(spark, path, consent.SNAPSHOT_SCHEMA, ["user_pseudo_id"])
     for shards in loads:
-        table.merge(scan_events(spark, source, shards), consent.consent_changes)
+        choices = consent.consent_choices(scan_events(spark, source, shards))
+        table.merge(consent.current_consent(choices), consent.consent_changes)
     return table.read()
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,10 +99,8 @@ def alert_history_backfill(
     wanted, stored = date_range(first_run, last_run), set(history.run_dates())
     missing = [run_date for run_date in wanted if run_date not in stored]
     repeated = [run_date for run_date in wanted if run_date in rerun]
-    for pending in (missing, repeated):
-        for start in range(0, len(pending), BACKFILL_STRIDE):
-            run_dates = pending[start : start + BACKFILL_STRIDE]
-            history.append_alerts(checks.run_checks(events, run_dates), run_dates)
+    for run_dates in [*batched(missing, BACKFILL_STRIDE), *batched(repeated, BACKFILL_STRIDE)]:
+        history.append_alerts(checks.run_checks(events, run_dates), run_dates)
     return history.read()
 
 

@@ -15,7 +15,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept per event name and date or key. Beyond this many groups a task sorts.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Folding the case of platform names does not need ICU, whose tables take seconds to build.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 

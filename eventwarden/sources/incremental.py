@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventwarden.sources.filesystem import complete_partitions, is_complete, join_path
+from eventwarden.sources.scratch import materialize
 from eventwarden.sources.tables import empty_table
 
 
@@ -91,31 +92,29 @@ class UpsertTable:
     def merge(
         self, arrived: DataFrame, changes: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
-        """Upsert ``changes(current rows, arrived)`` as the next batch."""
-        self.upsert(changes(self.read(), arrived), self.next_batch())
+        """As the next batch, upsert ``changes(stored rows with the keys of arrived, arrived)``."""
+        arrived = materialize(arrived)
+        stored = self.read(matching=arrived.select(*self.keys))
+        self.upsert(changes(stored, arrived), self.next_batch())
 
-    def read(self, through: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood after batch ``through``."""
+    def read(self, through: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood after batch ``through``.
+
+        With ``matching``, only rows that agree with one of its rows in all its columns are
+        resolved. Those must be columns that never change for a key.
+        """
         snapshot, changes = self._layers(through)
-        base = self._snapshots.read_batches(snapshot).drop("batch")
-        if not changes:
-            return base
-        values = [name for name in base.columns if name not in self.keys]
-        latest = (
-            self._changes.read_batches(changes)
-            .groupBy(*self.keys)
-            .agg(*(F.max_by(name, "batch").alias(name) for name in values))
-        )
-        return self._overlay(base, latest)
+        versions = self._snapshots.read_batches(snapshot).union(self._changes.read_batches(changes))
+        columns = versions.drop("batch").columns
+        if matching is not None:
+            versions = versions.join(matching, matching.columns, "left_semi")
+        if changes:
+            newest = F.max_by(F.struct(*columns), "batch").alias("newest")
+            return versions.groupBy(*self.keys).agg(newest).select("newest.*")
+        return versions.select(*columns)
 
     def _layers(self, through: int | None = None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if there is one, and the batches of changes that follow it."""
         snapshot = self._snapshots.batches(through)[-1:]
         changes = self._changes.batches(through)
         return snapshot, [batch for batch in changes if snapshot and batch > snapshot[0]]
-
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        # Keys are compared as one struct, in which nulls equal each other.
-        key = F.struct(*self.keys)
-        replaced = newer.select(key.alias("replaced_key"))
-        return older.join(replaced, key == F.col("replaced_key"), "left_anti").unionByName(newer)

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,8 @@ from eventwarden.sources.filesystem import join_path, resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_made_here: list[str] = []
+# The folders made in the innermost scratch scope. Each thread, and so each stream, has its own.
+_scope: ContextVar[list[str]] = ContextVar("scratch_scope")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -30,7 +32,7 @@ def _shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """A new, unused path in the cluster's shared folder."""
     folder = join_path(_shared_folder(spark), f"eventwarden-{uuid.uuid4().hex}")
-    _made_here.append(folder)
+    _scope.get([]).append(folder)
     return folder
 
 
@@ -54,10 +56,12 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove the scratch folders made inside. Use results before then."""
-    made_before = len(_made_here)
+    made: list[str] = []
+    outer = _scope.set(made)
     try:
         yield
     finally:
-        while len(_made_here) > made_before:
-            file_system, folder = resolve(spark, _made_here.pop())
+        _scope.reset(outer)
+        for path in made:
+            file_system, folder = resolve(spark, path)
             file_system.delete(folder, True)

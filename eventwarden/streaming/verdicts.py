@@ -24,6 +24,7 @@ from eventwarden.operators.events import filter_events
 from eventwarden.operators.keyed import lookup, stack
 from eventwarden.operators.sequences import FLOW, closing_events, first_openings, flag_orphans
 from eventwarden.sources.incremental import BatchLog, UpsertTable
+from eventwarden.sources.scratch import materialize, scratch_scope
 from eventwarden.streaming.job import StreamJob
 from eventwarden.vocabulary import CONSENT_EVENTS, OPENING_EVENTS, PAYMENT
 
@@ -45,12 +46,13 @@ class RevisingStream(StreamJob):
         """Bring the stored tables up to date with one micro-batch."""
 
     def writer(self, *inputs: DataFrame) -> DataStreamWriter:
-        return self.select(*inputs).writeStream.foreachBatch(self._process_once_read)
+        return self.select(*inputs).writeStream.foreachBatch(self._process_batch)
 
-    def _process_once_read(self, arrived: DataFrame, batch: int) -> None:
+    def _process_batch(self, arrived: DataFrame, batch: int) -> None:
         arrived.persist()
         try:
-            self.process(arrived, batch)
+            with scratch_scope(self.spark):
+                self.process(arrived, batch)
         finally:
             arrived.unpersist()
 
@@ -97,14 +99,25 @@ class ConsentGateStream(RevisingStream):
             chosen.select("user_pseudo_id", "event_timestamp", grant.alias("analytics")).distinct(),
             batch,
         )
-        choices = self.choices.read(through=batch)
-        self._gate(arrived.where(grant.isNull()).drop("grant"), choices, batch)
-        self._revise(new_choices, choices, batch)
+        events = arrived.where(grant.isNull()).drop("grant")
+        rows = stack([events, self._governed_by(new_choices, through=batch - 1)]).drop("event_name")
+        choices = _sharing_keys(self.choices.read(through=batch), arrived, "user_pseudo_id")
+
+        # Only the exceptions are kept: new events that are refused, and overturned verdicts.
+        is_new = F.col("accepted").isNull().alias("is_new")
+        exceptions = materialize(
+            attach_consent(rows, choices)
+            .where(F.col("analytics") != F.coalesce("accepted", F.lit(True)))
+            .select("event_id", F.col("analytics").alias("accepted"), is_new)
+            .distinct()
+        )
+        verdict = first_match({"blocked": F.col("is_new")}, "accepted").alias("first_verdict")
+        gated = lookup(events, exceptions.where("is_new"), ["event_id"])
+        self.corrections.upsert(exceptions.where(~F.col("is_new")).drop("is_new"), batch)
+        self.events.append(gated.select(*self.COLUMNS, verdict), batch)
 
-    def result(self, through: int | None = None) -> DataFrame:
-        verdict = F.coalesce("accepted", F.col("first_verdict") == "accepted")
-        corrected = lookup(self.events.read(through), self.corrections.read(through), ["event_id"])
-        return corrected.select(*self.COLUMNS, verdict.alias("accepted"))
+    def result(self) -> DataFrame:
+        return self._corrected(self.events.read())
 
     def accepted(self) -> DataFrame:
         """The events that had consent, by all that is known now."""
@@ -114,24 +127,16 @@ class ConsentGateStream(RevisingStream):
         """The events that had no consent, by all that is known now."""
         return self.result().where(~F.col("accepted"))
 
-    def _gate(self, events: DataFrame, choices: DataFrame, batch: int) -> None:
-        moments = events.drop("event_name")
-        judged = attach_consent(moments, _sharing_keys(choices, moments, "user_pseudo_id"))
-        refused = judged.where(~F.col("analytics")).select("event_id", F.lit(True).alias("refused"))
-        verdict = first_match({"blocked": F.col("refused")}, "accepted").alias("first_verdict")
-        gated = lookup(events, refused, ["event_id"]).select(*self.COLUMNS, verdict)
-        self.events.append(gated, batch)
-
-    def _revise(self, new_choices: DataFrame, choices: DataFrame, batch: int) -> None:
-        since = new_choices.groupBy("user_pseudo_id").agg(F.min("event_timestamp").alias("since"))
-        governed = lookup(self.result(through=batch - 1), since, ["user_pseudo_id"], "inner").where(
-            F.col("event_timestamp") >= F.col("since")
-        )
-        judged = attach_consent(governed, _sharing_keys(choices, new_choices, "user_pseudo_id"))
-        overturned = judged.where(F.col("analytics") != F.col("accepted"))
-        self.corrections.upsert(
-            overturned.select("event_id", F.col("analytics").alias("accepted")), batch
-        )
+    def _corrected(self, stored: DataFrame, through: int | None = None) -> DataFrame:
+        verdict = F.coalesce("accepted", F.col("first_verdict") == "accepted")
+        corrected = lookup(stored, self.corrections.read(through), ["event_id"])
+        return corrected.select(*self.COLUMNS, verdict.alias("accepted"))
+
+    def _governed_by(self, choices: DataFrame, through: int) -> DataFrame:
+        """The stored events, with their current verdicts, that these choices may overturn."""
+        since = choices.groupBy("user_pseudo_id").agg(F.min("event_timestamp").alias("since"))
+        on_devices = lookup(self.events.read(through), since, ["user_pseudo_id"], "inner")
+        return self._corrected(on_devices.where("event_timestamp >= since"), through)
 
 
 class PaymentConfirmationStream(RevisingStream):
@@ -167,7 +172,7 @@ class PaymentConfirmationStream(RevisingStream):
         new_successes = self.successes.append(
             arrived.where(~is_event).select(*self.SUCCESS_COLUMNS).distinct(), batch
         )
-        reopened = _sharing_keys(self.verdicts.read(batch - 1), new_successes, "transaction_id")
+        reopened = self.verdicts.read(batch - 1, matching=new_successes.select("transaction_id"))
         paid = stack([arrived.where(is_event), reopened]).select(*self.PAYMENT_COLUMNS)
         successes = _sharing_keys(self.successes.read(through=batch), arrived, "transaction_id")
         self.verdicts.upsert(match_confirmations(paid, successes), batch)

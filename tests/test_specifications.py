@@ -12,8 +12,9 @@ JOBS = list_jobs()
 SPECIFIED = [name for name in JOBS if name in specified_names()]
 
 
-def test_only_models_heuristics_and_arrival_order_lack_a_specification():
+def test_only_estimates_heuristics_and_arrival_order_lack_a_specification():
     assert set(JOBS) - set(SPECIFIED) == {
+        "approx_param_profile",
         "claim_abandonment_model",
         "volume_forecast",
         "pii_in_free_text",
