@@ -7,8 +7,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +34,8 @@ SESSION_SIGNALS = {
 }
 FEATURES = (*SESSION_SIGNALS, *(f"is_{kind}" for kind in CLAIM_TYPES), "on_ios", "signed_in")
 
-# The L2 penalty, as a number of imaginary claims in which no feature matters.
-PRIOR_CLAIMS = 2
+# The lasso penalty drops features whose effect is within about this many standard errors of none.
+NOISE_DEVIATIONS = 2
 
 
 @dataclass(frozen=True)
@@ -104,24 +104,25 @@ def fit_abandonment(claims: DataFrame) -> AbandonmentModel:
     """Fit the model to claims with known outcomes.
 
     Claims with equal features are counted together first. The fit is the same as on single
-    claims, but its iterations read a few thousand rows at most, however large the log is.
+    claims, but its iterations read a few thousand rows at most, however large the log is. Those
+    are summed in a fixed order, so that reruns agree to the last digit.
     """
-    cells = materialize(
-        claims.groupBy(*FEATURES, F.col("abandoned").cast("double").alias("label")).count()
-    )
+    counts = claims.groupBy(*FEATURES, F.col("abandoned").cast("double").alias("label")).count()
+    cells = materialize(counts.repartition(1).sortWithinPartitions(*counts.columns))
     outcomes = dict(cells.groupBy("label").sum("count").collect())
     abandoned, submitted = outcomes.get(1, 0), outcomes.get(0, 0)
     if not abandoned or not submitted:
         return AbandonmentModel(math.log((abandoned + 1) / (submitted + 1)), {})
 
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="count", regParam=PRIOR_CLAIMS / (abandoned + submitted)
+    claims_seen = abandoned + submitted
+    standard_error = math.sqrt(abandoned * submitted / claims_seen**3)
+    regression = LogisticRegression(
+        weightCol="count", regParam=NOISE_DEVIATIONS * standard_error, elasticNetParam=1.0
     )
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     fitted = regression.fit(assembler.transform(cells))
-    # The last digits depend on the order in which tasks finish, so they are dropped.
-    weights = (round(float(weight), 6) for weight in fitted.coefficients)
-    return AbandonmentModel(round(fitted.intercept, 6), dict(zip(FEATURES, weights, strict=True)))
+    weights = dict(zip(FEATURES, map(float, fitted.coefficients.toArray()), strict=True))
+    return AbandonmentModel(fitted.intercept, weights)
 
 
 def score_abandonment(events: DataFrame, first_scored: date) -> DataFrame:

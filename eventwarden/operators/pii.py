@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventwarden.functions.events import shard_span
-from eventwarden.functions.logic import first_match, holds
+from eventwarden.functions.logic import as_rows, holds, record
 from eventwarden.functions.params import param
 from eventwarden.functions.text import is_filled
 from eventwarden.operators.dictionary import param_entries
@@ -16,11 +16,16 @@ from eventwarden.operators.keyed import lookup, stack
 from eventwarden.sources.scratch import materialize
 
 # Keys that are meant for personal data and must not be sent at all.
-NAME_KEYS = ("name", "full_name")
-ADDRESS_KEYS = ("address",)
-SEARCH_KEYS = ("query", "search_query")
-DENIED_KEYS = (*NAME_KEYS, "email", "phone", *ADDRESS_KEYS, *SEARCH_KEYS)
+DENIED_KEYS = ("name", "full_name", "email", "phone", "address", "query", "search_query")
 
+# Those among them whose values are examples of each kind of free text.
+DECLARING_KEYS = {
+    "person_name": ("name", "full_name"),
+    "postal_address": ("address",),
+    "search_text": ("query", "search_query"),
+}
+
+WORD = r"[\p{L}\p{N}]+"
 EMAIL = r"[A-Za-z0-9]@[A-Za-z0-9.-]+\.[A-Za-z]{2}"
 PHONE = r"\+[0-9](?:[ -]?[0-9]){7}"
 
@@ -93,54 +98,65 @@ def _free_texts(events: DataFrame) -> DataFrame:
     )
 
 
+def _shapes() -> dict[str, Column]:
+    prose = F.regexp_replace("text", f"{POSTAL_ADDRESS}|{_START}(?:{INTERFACE_WORDS}){_END}", "#")
+    return {
+        "person_name": prose.rlike(PERSON_NAME),
+        "postal_address": F.col("text").rlike(POSTAL_ADDRESS),
+        "search_text": F.col("fits_query"),
+    }
+
+
+def _examine(texts: DataFrame) -> DataFrame:
+    """Replace each text by hashes and one row per kind, so that no value reaches scratch space.
+
+    ``phrases`` is what can give the text away if the log declares it elsewhere: the whole text
+    and, for names, any two adjacent words. Case and punctuation are ignored.
+    """
+    words = F.col("words")
+    whole = F.array(F.when(F.size(words) > 0, F.array_join(words, " ")))
+    following = F.slice(words, 2, F.size(words))
+    pairs = F.zip_with(words, following, lambda one, two: F.concat(one, F.lit(" "), two))
+
+    def hashed(phrases: Column) -> Column:
+        return F.transform(F.array_compact(phrases), lambda phrase: F.xxhash64(phrase))
+
+    kinds = as_rows(
+        record(
+            kind=kind,
+            has_shape=has_shape,
+            is_declared=_has_key(DECLARING_KEYS[kind]),
+            phrases=hashed(F.array_union(whole, pairs) if kind == "person_name" else whole),
+        )
+        for kind, has_shape in _shapes().items()
+    )
+    return (
+        texts.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))
+        .select("*", F.sha2("text", 256).alias("digest"), kinds)
+        .drop("text", "words")
+    )
+
+
 def pii_in_free_text(events: DataFrame) -> DataFrame:
     """Names, postal addresses and search text under keys that do not announce them.
 
     A value of several words is suspect on two kinds of evidence. Its shape: a street with a house
     number, two capitalized words, or exactly the length of the search that its event reports. Or
     what the log gives away elsewhere: it repeats a value sent under a key such as ``full_name``
-    or ``search_query``, or holds two adjacent words of such a name, in any case.
+    or ``search_query``, or holds two adjacent words of such a name.
     """
-    texts = materialize(_free_texts(events))
-    declared = {
-        "person_name": _has_key(NAME_KEYS),
-        "postal_address": _has_key(ADDRESS_KEYS),
-        "search_text": _has_key(SEARCH_KEYS),
-    }
-    words = F.col("words")
-    whole = F.array(F.array_join(words, " "))
-    pairs = F.zip_with(
-        words, F.slice(words, 2, F.size(words)), lambda one, two: F.concat(one, F.lit(" "), two)
-    )
-    worded = texts.withColumn(
-        "words", F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
-    ).where(F.size("words") > 0)
-    phrases = F.array_union(whole, F.array_compact(pairs))
-    known = (
-        worded.select(
-            first_match(declared).alias("kind"),
-            F.explode(F.when(declared["person_name"], phrases).otherwise(whole)).alias("phrase"),
-        )
-        .dropna()
-        .groupBy("phrase")
-        .agg(F.collect_set("kind").alias("kinds"))
+    examined = materialize(_examine(_free_texts(events)))
+    phrase = F.explode("phrases").alias("phrase")
+    declared = examined.where("is_declared").select("kind", phrase).distinct()
+    suspects = examined.where(~_has_key(DENIED_KEYS))
+    repeating = lookup(
+        suspects.where(~F.col("has_shape")).select("*", phrase),
+        declared,
+        declared.columns,
+        "left_semi",
     )
-
-    suspects = worded.where(~_has_key(DENIED_KEYS)).withColumn("digest", F.sha2("text", 256))
-    value = ["event_name", "param", "digest", "fits_query", "entries", "first_shard", "last_shard"]
-    prose = F.regexp_replace("text", f"{POSTAL_ADDRESS}|{_START}(?:{INTERFACE_WORDS}){_END}", "#")
-    shapes = {
-        "person_name": prose.rlike(PERSON_NAME),
-        "postal_address": F.col("text").rlike(POSTAL_ADDRESS),
-        "search_text": F.col("fits_query"),
-    }
-    by_shape = suspects.select(*value, _kinds(shapes))
-    by_repetition = lookup(
-        suspects.select(*value, F.explode(phrases).alias("phrase")), known, ["phrase"], "inner"
-    ).select(*value, F.explode("kinds").alias("kind"))
     return (
-        stack([by_shape, by_repetition])
-        .distinct()
+        stack([suspects.where("has_shape"), repeating.drop("phrases", "phrase").distinct()])
         .groupBy("event_name", "param", "kind")
         .agg(
             F.sum("entries").alias("entries"),

@@ -113,6 +113,28 @@ def event(
     }
 
 
+def claim_call(call_id: int, **changes) -> dict:
+    """A tracker call for a claim that passes every gate, unless changed."""
+    arguments = {"user_id": "u", "claim_id": "c", "claim_type": "health"}
+    return _call(call_id, "claim_submitted") | arguments | changes
+
+
+def payment_call(call_id: int, **changes) -> dict:
+    """A tracker call for a payment that passes every gate, unless changed."""
+    arguments = {"user_id": "u", "transaction_id": "t", "currency": "EUR", "payment_method": "card"}
+    return _call(call_id, "payment_completed") | arguments | {"amount": 5.0} | changes
+
+
+def _call(call_id: int, name: str) -> dict:
+    return {"call_id": call_id, "event_name": name, "called_micros": 0, "analytics_consent": True}
+
+
+def backend_row(key, at, *, day=YESTERDAY, status="succeeded", amount=None) -> dict:
+    """A state of a transaction, reached ``at`` seconds after noon or at an unknown time."""
+    micros = None if at is None else moment(at, day)
+    return {"transaction_id": key, "status": status, "amount": amount, "confirmed_micros": micros}
+
+
 def arrow_table(rows, table="app_events") -> pa.Table:
     return pa.Table.from_pylist(list(rows), schema=pa.schema(SCHEMAS[table]))
 
@@ -130,7 +152,9 @@ def write_tables(folder: Path, **rows) -> str:
 
 
 def deliver(folder: Path, rows, table="app_events") -> None:
-    """Add one file to a table that a stream watches."""
+    """Add one file to a table that a stream watches. It stays hidden until it is complete."""
     inbox = folder / f"{table}.parquet"
     inbox.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, table), inbox / f"part-{len(list(inbox.iterdir()))}.parquet")
+    name = f"part-{len(list(inbox.iterdir()))}.parquet"
+    pq.write_table(arrow_table(rows, table), inbox / f"_{name}")
+    (inbox / f"_{name}").rename(inbox / name)

@@ -48,10 +48,11 @@ def run_sql(source, statement):
         return list(relation.columns), relation.fetchall()
 
 
-def assert_as_specified(result, name, source) -> None:
-    """The result has the specification's columns and exactly its rows, to the last digit."""
+def assert_as_specified(result, name, source) -> int:
+    """Check for the specification's columns and rows, to the last digit; return how many rows."""
     columns, rows = run_sql(source, specification(name))
     assert result.columns == columns
     actual, expected = bag(result), _as_bag(rows)
     surplus, lacking = list(actual - expected), list(expected - actual)
     assert (sorted(surplus, key=str)[:3], sorted(lacking, key=str)[:3]) == ([], [])
+    return len(rows)

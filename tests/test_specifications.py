@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from eventwarden.cli import list_jobs
 from eventwarden.plans.sql import specified_names
+from eventwarden.sources.scratch import scratch_scope
+from tests.building import write_tables
 from tests.comparing import assert_as_specified
 
 JOBS = list_jobs()
@@ -23,12 +27,28 @@ def test_only_estimates_heuristics_and_arrival_order_lack_a_specification():
     }
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_sample_tables(spark, samples, name):
-    source = str(samples / "sf0.01")
-    assert_as_specified(JOBS[name](spark, source), name, source)
+@pytest.fixture(scope="module")
+def comparisons(request, session, samples, unruly, tmp_path_factory):
+    """The selected comparisons, run a few at a time since a small job keeps only one core busy."""
+    sources = {
+        "sample": str(samples / "sf0.01"),
+        "unruly": unruly,
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
+
+    def compare(name, tables):
+        with scratch_scope(session):
+            return assert_as_specified(JOBS[name](session, sources[tables]), name, sources[tables])
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "unruly", "empty"])
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_on_unruly_tables(spark, unruly, name):
-    assert_as_specified(JOBS[name](spark, unruly), name, unruly)
+def test_job_returns_what_its_specification_returns(comparisons, name, tables):
+    rows_compared = comparisons[name, tables].result()
+    assert rows_compared > 0 or tables == "empty"

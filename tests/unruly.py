@@ -126,6 +126,20 @@ def _event(random: Random, event_id: int) -> dict:
     }
 
 
+def _floods(random: Random, first_id: int) -> list[dict]:
+    """One event a day that is delivered over and over, with one day far out of line."""
+    rows = []
+    for age, copies in enumerate([130, 20, 150, 110, 120, 140, 100, 125, 135], start=1):
+        flooded = {
+            "event_name": "payment_completed",
+            "event_timestamp": midnight_micros(days_ago(age)) + HOUR,
+            "platform": None,
+            "shard_date": days_ago(age),
+        }
+        rows += [_event(random, first_id + age) | flooded] * copies
+    return rows
+
+
 def _call(random: Random, call_id: int) -> dict:
     pools = {
         "event_name": ["claim_submitted", "payment_completed"] * 5 + ["logout"],
@@ -217,12 +231,12 @@ def _with_copies(random: Random, rows: list[dict]) -> list[dict]:
 def write_unruly_tables(folder: Path, seed: int, events: int = 6000) -> str:
     """Write all input tables, and return the folder."""
     random = Random(seed)
-    event_ids = random.sample(range(-events, events), events)
+    log = [_event(random, number) for number in random.sample(range(-events, events), events)]
     noon = midnight_micros(days_ago(3)) + 12 * HOUR
     rollouts = [noon - 5 * DAY, noon, noon, noon + DAY + 1, noon + 90 * DAY]
     return write_tables(
         folder,
-        app_events=_with_copies(random, [_event(random, number) for number in event_ids]),
+        app_events=_with_copies(random, log + _floods(random, first_id=events)),
         tracker_calls=_with_copies(random, [_call(random, number) for number in range(400)]),
         backend_payments=_with_copies(
             random, [_backend_row(random, "transaction_id", TRANSACTIONS) for _ in range(700)]
