@@ -9,6 +9,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
@@ -68,13 +69,16 @@ def list_jobs() -> dict[str, Job]:
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, hint: Any, default: Any) -> None:
-    value_type = next(iter(get_args(hint)), hint)
+    if isinstance(hint, UnionType):
+        hint = get_args(hint)[0]
+    is_list = get_origin(hint) is Sequence
+    value_type = get_args(hint)[0] if is_list else hint
     # A scheduled run must not fall back on a fixed date or on scratch space.
     required = hint is date or name in ("output", "loads")
     command.add_argument(
         f"--{name.replace('_', '-')}",
         type=PARSERS.get(value_type, value_type),
-        nargs="*" if get_origin(hint) is Sequence else None,
+        nargs="*" if is_list else None,
         required=required,
         default=argparse.SUPPRESS,
         help="required" if required else f"default: {default}",

@@ -16,6 +16,7 @@ from eventwarden.vocabulary import (
     AUTOMATIC_EVENTS,
     BUSINESS_KEYS,
     DEPRECATED_EVENTS,
+    MOBILE_PLATFORMS,
     PROMPT_ANSWERS,
 )
 
@@ -97,6 +98,14 @@ def count_devices() -> Column:
     return F.count_distinct(blank_to_null("user_pseudo_id")).alias("devices")
 
 
+def platform_counts(pattern: str = "{}") -> list[Column]:
+    """Aggregates: the iOS and the Android rows, named by ``ios`` and ``android`` in the pattern."""
+    return [
+        F.count_if(F.upper("platform") == platform).alias(pattern.format(platform.lower()))
+        for platform in MOBILE_PLATFORMS
+    ]
+
+
 def shard_span() -> list[Column]:
     """Aggregates: the first and the last shard that hold a row of the group."""
     return [F.min("shard_date").alias("first_shard"), F.max("shard_date").alias("last_shard")]

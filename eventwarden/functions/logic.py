@@ -1,9 +1,9 @@
-"""Building blocks for verdicts and labels."""
+"""Building blocks for verdicts, labels and lists of columns."""
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
@@ -41,6 +41,16 @@ def rank_of(label: Column | str, order: Sequence[str]) -> Column:
     return first_match({rank: label == name for rank, name in enumerate(order)}, len(order))
 
 
+def aliased(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns, each under its key as its name."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def each(function: Callable[[str], Column], names: Iterable[str]) -> list[Column]:
+    """A function or aggregate applied to each named column, with the names kept."""
+    return [function(name).alias(name) for name in names]
+
+
 def record(**fields: Any) -> Column:
     """A struct with the given fields, each a column or a literal."""
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))

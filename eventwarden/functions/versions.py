@@ -19,7 +19,7 @@ def version_pieces(version: Column) -> list[Column]:
 def version_numbers(version: Column, max_digits: int = 18) -> list[Column]:
     """Major and minor as numbers, each null unless it is 1 to ``max_digits`` ASCII digits."""
     digits = rf"\A[0-9]{{1,{max_digits}}}\z"
-    return [F.when(piece.rlike(digits), piece.try_cast("long")) for piece in version_pieces(version)]
+    return [F.when(text.rlike(digits), text.try_cast("long")) for text in version_pieces(version)]
 
 
 def release_number(version: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventwarden.functions.events import event_date, last_time, named
-from eventwarden.functions.logic import first_match, holds
+from eventwarden.functions.logic import aliased, each, first_match, holds
 from eventwarden.functions.params import param
 from eventwarden.functions.text import is_filled
 from eventwarden.operators.catalog import migrate_param_keys
@@ -57,13 +57,13 @@ def _reachable_activity(events: DataFrame) -> DataFrame:
     per_device = (
         attach_consent(actions.where(is_filled("user_pseudo_id") & is_filled("user_id")), choices)
         .groupBy("user_id", "user_pseudo_id")
-        .agg(*(value.alias(name) for name, value in latest.items()))
+        .agg(*aliased(latest))
     )
     permitted = holds(F.col("analytics") & F.col("marketing"))
     return (
         lookup(per_device, current_consent(choices), ["user_pseudo_id"])
         .groupBy("user_id")
-        .agg(F.bool_and(permitted).alias("permitted"), *(F.max(name).alias(name) for name in latest))
+        .agg(F.bool_and(permitted).alias("permitted"), *each(F.max, latest))
         .where("permitted")
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventwarden.functions.dates import HOUR, SECOND
 from eventwarden.functions.events import EVENT_ORDER, app_version, count_devices, named
-from eventwarden.functions.logic import as_rows, first_match, holds, record, translate
+from eventwarden.functions.logic import as_rows, first_match, record, translate
 from eventwarden.functions.params import amount_param, string_params
 from eventwarden.functions.text import is_filled
 from eventwarden.operators.conversions import CONVERSION_KEY, conversion_rows
@@ -105,8 +105,9 @@ def confirmation_lag_quantiles(events: DataFrame, outcomes: DataFrame) -> DataFr
     lag = F.try_subtract("event_timestamp", "confirmed_micros") / SECOND
     sketch = F.percentile_approx("lag", list(LAG_COLUMNS.values()))
     build = ("event_name", "platform", "app_version")
+    confirmed = outcomes.dropna(subset="confirmed_micros")
     return (
-        _with_outcomes(events, outcomes.dropna(subset="confirmed_micros"), "platform", app_version())
+        _with_outcomes(events, confirmed, "platform", app_version())
         .select("event_id", *build, lag.alias("lag"))
         .distinct()
         .groupBy(*build)
@@ -205,7 +206,7 @@ def minor_unit_amounts(
     lowest, highest = (F.col("backend_amount") * factor for factor in factor_range)
     return (
         lookup(sent, settled.where(F.col("backend_amount") > 0), ["transaction_id"], "inner")
-        .where(holds(F.col("event_amount").between(lowest, highest)))
+        .where(F.col("event_amount").between(lowest, highest))
         .select(
             "event_id",
             "transaction_id",

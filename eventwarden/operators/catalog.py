@@ -62,10 +62,12 @@ def unapproved_events(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def migrate_event_names(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Replace retired names by their successors, and keep the name as sent in ``original_name``."""
-    renamed = attach_catalog(events, catalog, "replaced_by").withColumns(
-        {"event_name": F.coalesce("replaced_by", "event_name"), "original_name": F.col("event_name")}
+    return (
+        attach_catalog(events, catalog, "replaced_by")
+        .withColumn("original_name", F.col("event_name"))
+        .withColumn("event_name", F.coalesce("replaced_by", "event_name"))
+        .drop("in_catalog", "replaced_by")
     )
-    return renamed.drop("in_catalog", "replaced_by")
 
 
 def migrate_param_keys(events: DataFrame, renamed: Mapping[str, str] = RENAMED_PARAMS) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventwarden.functions.dates import MINUTE
 from eventwarden.functions.events import app_version, first_time, upper_platform
-from eventwarden.functions.logic import all_hold, first_match, holds, rank_of
+from eventwarden.functions.logic import aliased, all_hold, each, first_match, holds, rank_of
 from eventwarden.functions.numbers import percent, quotient
 from eventwarden.functions.params import string_params
 from eventwarden.operators.events import authenticated_only, exclude_versions
@@ -35,41 +35,29 @@ DURATION_COLUMNS = {"p25_minutes": 0.25, "p50_minutes": 0.5, "p90_minutes": 0.9}
 
 @dataclass(frozen=True)
 class Limit:
-    """A bound on one figure of the report, with the figure's usual value."""
+    """The range in which one figure of the report should stay, and the label shown outside it."""
 
-    priority: str
-    subject: str
     column: str
-    bound: float
-    baseline: float
-    unit: str = "%"
-
-    @property
-    def is_floor(self) -> bool:
-        """A bound under the usual value guards against falls, one over it against rises."""
-        return self.bound < self.baseline
-
-    @property
-    def label(self) -> str:
-        """The text shown when the bound is crossed."""
-        side = "below" if self.is_floor else "above"
-        bound, baseline = f"{self.bound:g}{self.unit}", f"{self.baseline:g}{self.unit}"
-        return f"{self.priority} — {self.subject} {side} {bound} (baseline {baseline})"
+    label: str
+    lowest: float = float("-inf")
+    highest: float = float("inf")
 
     def crossed(self) -> Column:
-        """True if the figure is strictly beyond the bound."""
-        figure = F.col(self.column)
-        return figure < self.bound if self.is_floor else figure > self.bound
+        """True if the figure is strictly outside the range."""
+        return ~F.col(self.column).between(self.lowest, self.highest)
 
 
-# The funnel's alert limits and validated baselines, most serious first.
-CONVERSION_LIMIT = Limit("P0", "overall conversion", "overall_cvr", 55, 64)
+# The validated overall conversion, in percent.
+BASELINE_CONVERSION = 64
+
+# The funnel's alert limits and their labels, most serious first.
+CONVERSION_LIMIT = Limit("overall_cvr", "P0 — overall conversion below 55% (baseline 64%)", 55)
 LIMITS = (
     CONVERSION_LIMIT,
-    Limit("P1", "step 2→3 drop-off", "cvr_s2_to_s3", 72, 82),
-    Limit("P1", "step 3→4 drop-off", "cvr_s3_to_s4", 74, 84),
-    Limit("P1", "upload→submit drop", "cvr_upload_to_submit", 85, 93),
-    Limit("P2", "p90 time-to-submit", "p90_minutes", 45, 28, unit=" min"),
+    Limit("cvr_s2_to_s3", "P1 — step 2→3 drop-off below 72% (baseline 82%)", 72),
+    Limit("cvr_s3_to_s4", "P1 — step 3→4 drop-off below 74% (baseline 84%)", 74),
+    Limit("cvr_upload_to_submit", "P1 — upload→submit drop below 85% (baseline 93%)", 85),
+    Limit("p90_minutes", "P2 — p90 time-to-submit above 45 min (baseline 28 min)", highest=45),
 )
 
 
@@ -97,7 +85,7 @@ def funnel_attempts(events: DataFrame, stages: Sequence[Stage] = CLAIM_STAGES) -
     )
     at_stage = [F.col("stage") == number for number in range(1, len(stages) + 1)]
     return steps.groupBy(attempt_key()).agg(
-        *(F.max(name).alias(name) for name in ("user_id", "platform", "claim_id")),
+        *each(F.max, ("user_id", "platform", "claim_id")),
         F.coalesce(F.max("claim_type"), F.lit("unknown")).alias("claim_type"),
         F.max("app_version").alias("app_version"),
         *(
@@ -114,10 +102,6 @@ def _started_by(attempts: DataFrame, by: Sequence[str]) -> GroupedData:
     return started.withColumn("platform", upper_platform()).groupBy(*by)
 
 
-def _named(columns: dict[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]
-
-
 def _rate(part: Column | str, whole: Column | str) -> Column:
     return F.round(percent(part, whole), 1)
 
@@ -147,17 +131,17 @@ def _durations() -> dict[str, Column]:
 
 def funnel_counts(attempts: DataFrame, by: Sequence[str] = SEGMENT) -> DataFrame:
     """Per segment, how many of the started attempts have each stage."""
-    return _started_by(attempts, by).agg(*_named(_counts()))
+    return _started_by(attempts, by).agg(*aliased(_counts()))
 
 
 def funnel_rates(attempts: DataFrame, by: Sequence[str] = SEGMENT) -> DataFrame:
     """Per segment, each stage as a percentage of the one before, which can exceed 100."""
-    return _started_by(attempts, by).agg(*_named(_rates() | _documented()))
+    return _started_by(attempts, by).agg(*aliased(_rates() | _documented()))
 
 
 def funnel_durations(attempts: DataFrame, by: Sequence[str] = SEGMENT) -> DataFrame:
     """Per segment, percentiles of the minutes from start to submission, from a mergeable sketch."""
-    return _started_by(attempts, by).agg(*_named(_durations()))
+    return _started_by(attempts, by).agg(*aliased(_durations()))
 
 
 def funnel_alerts(funnel: DataFrame, limits: Sequence[Limit] = LIMITS) -> DataFrame:
@@ -169,7 +153,7 @@ def funnel_alerts(funnel: DataFrame, limits: Sequence[Limit] = LIMITS) -> DataFr
 def funnel_report(attempts: DataFrame, by: Sequence[str] = SEGMENT) -> DataFrame:
     """Counts, rates, durations and the alert flag per segment, from a single aggregation."""
     figures = _counts() | _rates() | _durations() | _documented()
-    return funnel_alerts(_started_by(attempts, by).agg(*_named(figures)))
+    return funnel_alerts(_started_by(attempts, by).agg(*aliased(figures)))
 
 
 def rank_funnel(report: DataFrame, by: Sequence[str] = SEGMENT) -> DataFrame:
@@ -178,7 +162,7 @@ def rank_funnel(report: DataFrame, by: Sequence[str] = SEGMENT) -> DataFrame:
 
 
 def funnel_sanity(
-    attempts: DataFrame, conversion: Limit = CONVERSION_LIMIT, tolerance: float = 5
+    attempts: DataFrame, baseline: float = BASELINE_CONVERSION, tolerance: float = 5
 ) -> DataFrame:
     """Whether the funnel is believable, overall and per platform.
 
@@ -192,12 +176,12 @@ def funnel_sanity(
         .rollup("platform")
         .agg(
             first_match({"all": F.grouping("platform") == 1}, "platform").alias("scope"),
-            *(F.sum(name).alias(name) for name in COUNT_COLUMNS),
-            F.bool_or(conversion.crossed()).alias("any_crossed"),
+            *each(F.sum, COUNT_COLUMNS),
+            F.bool_or(CONVERSION_LIMIT.crossed()).alias("any_crossed"),
         )
     )
     verdicts = {
-        "near_baseline": F.abs(overall - conversion.baseline) <= tolerance,
+        "near_baseline": F.abs(overall - baseline) <= tolerance,
         "no_p0_alert": ~F.col("any_crossed"),
         "upstream_ok": F.col("submitted") <= F.least(*COUNT_COLUMNS[:-1]),
     }
@@ -206,5 +190,5 @@ def funnel_sanity(
         "platform",
         "started",
         "submitted",
-        *_named({"overall_cvr": overall, **verdicts, "passed": all_hold(verdicts.values())}),
+        *aliased({"overall_cvr": overall, **verdicts, "passed": all_hold(verdicts.values())}),
     )

@@ -11,9 +11,9 @@ from eventwarden.functions.events import (
     count_devices,
     event_date,
     named,
-    upper_platform,
+    platform_counts,
 )
-from eventwarden.functions.logic import first_match, translate
+from eventwarden.functions.logic import each, first_match, translate
 from eventwarden.functions.numbers import floor_div, percent
 from eventwarden.functions.params import SLOTS, param
 from eventwarden.functions.text import breaks_snake_case, is_blank
@@ -129,11 +129,8 @@ def param_platform_parity(events: DataFrame, dictionary: DataFrame) -> DataFrame
 
     Values are compared only for keys that both platforms send.
     """
-    mobile = events.withColumn("platform", upper_platform()).where(
-        F.col("platform").isin(*MOBILE_PLATFORMS)
-    )
-    counts = [F.count_if(F.col("platform") == name).alias(name) for name in MOBILE_PLATFORMS]
-    ios, android = map(F.col, MOBILE_PLATFORMS)
+    mobile = events.where(F.upper("platform").isin(*MOBILE_PLATFORMS))
+    ios, android = F.col("ios"), F.col("android")
     on_both = (ios > 0) & (android > 0)
 
     # Only enumerated values are kept apart, so identifiers do not inflate the shuffle.
@@ -144,12 +141,10 @@ def param_platform_parity(events: DataFrame, dictionary: DataFrame) -> DataFrame
         .dropna(subset=["event_name", "param"])
         .join(enums, "param", "left")
         .groupBy("event_name", "param", enum_value)
-        .agg(*counts)
-    )
-    keys = values.groupBy("event_name", "param").agg(
-        *(F.sum(name).alias(name) for name in MOBILE_PLATFORMS)
+        .agg(*platform_counts())
     )
-    shared_events = mobile.groupBy("event_name").agg(*counts).where(on_both)
+    keys = values.groupBy("event_name", "param").agg(*each(F.sum, ["ios", "android"]))
+    shared_events = mobile.groupBy("event_name").agg(*platform_counts()).where(on_both)
 
     lone_keys = lookup(keys.where(~on_both), shared_events, ["event_name"], "left_semi")
     lone_values = lookup(
@@ -164,7 +159,7 @@ def param_platform_parity(events: DataFrame, dictionary: DataFrame) -> DataFrame
         "event_name",
         "param",
         "param_value",
-        first_match({name: F.col(name) > 0 for name in MOBILE_PLATFORMS}).alias("only_on"),
+        first_match({"IOS": ios > 0}, "ANDROID").alias("only_on"),
         (ios + android).alias("entries"),
     )
 
@@ -194,7 +189,7 @@ def envelope_consistency(events: DataFrame) -> DataFrame:
     return (
         events.withColumns(mismatches)
         .groupBy("platform", app_version())
-        .agg(F.count("*").alias("events"), *(F.count_if(name).alias(name) for name in mismatches))
+        .agg(F.count("*").alias("events"), *each(F.count_if, mismatches))
     )
 
 
@@ -215,5 +210,5 @@ def payload_qa(
         attach_expectations(attach_catalog(events, catalog, "deprecated"), dictionary)
         .withColumns(failures)
         .groupBy(window_start.alias("window_start_micros"))
-        .agg(F.count("*").alias("events"), *(F.count_if(name).alias(name) for name in failures))
+        .agg(F.count("*").alias("events"), *each(F.count_if, failures))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventwarden.functions.events import last_time, named
-from eventwarden.functions.logic import holds
+from eventwarden.functions.logic import each, holds
 from eventwarden.functions.params import param
 from eventwarden.functions.text import is_filled
 from eventwarden.operators.events import filter_events
@@ -68,7 +68,7 @@ def _attach_by_period(rows: DataFrame, choices: DataFrame, purposes: Sequence[st
     in_force = (moment >= F.col("choice_micros")) & ~holds(moment >= F.col("replaced_micros"))
     return lookup(rows, periods, ["user_pseudo_id"], where=in_force).select(
         *rows.columns,
-        *(holds(name).alias(name) for name in purposes),
+        *each(holds, purposes),
         "choice_micros",
         F.lit(1).cast("long").alias("copies"),
     )
@@ -120,8 +120,9 @@ def attach_consent(
         return _attach_by_timeline(rows, choices, purposes)
     if not busy:
         return _attach_by_period(rows, choices, purposes)
-    is_busy = holds(device.isin(busy))
-    return _attach_by_period(rows.where(~is_busy), choices.where(~is_busy), purposes).unionByName(
+    is_busy = device.isin(busy)
+    is_quiet = ~holds(is_busy)
+    return _attach_by_period(rows.where(is_quiet), choices.where(is_quiet), purposes).unionByName(
         _attach_by_timeline(rows.where(is_busy), choices.where(is_busy), purposes)
     )
 

@@ -24,6 +24,7 @@ from eventwarden.functions.text import blank_to_null, is_blank, is_filled
 from eventwarden.operators.events import filter_events, select_once
 from eventwarden.operators.keyed import first_per_key, lookup, stack
 from eventwarden.operators.timeline import Measure, running
+from eventwarden.sources.scratch import materialize
 from eventwarden.vocabulary import CLAIM, CLAIM_SUBMISSIONS, CONVERSIONS, PAYMENT
 
 # One conversion, however often it was fired.
@@ -69,24 +70,20 @@ def earliest_payments(events: DataFrame, *columns: Column | str, **totals: Colum
     return first_per_key(payments, ["transaction_id"], **totals)
 
 
-def earliest_claims(events: DataFrame, *columns: Column | str, **totals: Column) -> DataFrame:
-    """The first submission of every claim, under either name, with the chosen columns."""
-    submissions = _carrying(events, CLAIM_SUBMISSIONS, "claim_id", *columns)
-    return first_per_key(submissions, ["claim_id"], **totals)
-
-
 def _origin() -> list[Column]:
     return [F.col("user_pseudo_id"), *string_params("user_id"), F.col("platform"), app_version()]
 
 
 def claim_facts(events: DataFrame) -> DataFrame:
     """One row per claim, from its earliest submission, with the number of times it fired."""
-    facts = earliest_claims(
+    submissions = _carrying(
         events,
+        CLAIM_SUBMISSIONS,
+        "claim_id",
         F.col("event_name").alias("source_name"),
         F.struct(*_origin(), *string_params("claim_type", "has_documents")).alias("details"),
-        firings=F.count_distinct("event_id"),
     )
+    facts = first_per_key(submissions, ["claim_id"], firings=F.count_distinct("event_id"))
     return facts.select(
         "claim_id",
         "event_id",
@@ -152,12 +149,21 @@ def conversion_fact_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 
 def link_payments_to_claims(events: DataFrame) -> DataFrame:
     """Every payment with the submitted claim that it names, or the reason it has none."""
-    payments = earliest_payments(
-        events, *string_params("claim_id"), blank_to_null(param("user_id")).alias("payer")
-    ).select("transaction_id", "claim_id", "payer", F.col("event_timestamp").alias("paid_micros"))
-    claims = earliest_claims(
-        events, *string_params("claim_type"), blank_to_null(param("user_id")).alias("claimant")
-    ).withColumnRenamed("event_timestamp", "submitted_micros")
+    user = blank_to_null(param("user_id")).alias("user")
+    firings = keyed_conversions(events, *string_params("claim_id", "claim_type"), user)
+    facts = materialize(first_per_key(firings, FACT_KEY))
+    payments = facts.where(F.col("kind") == "payment").select(
+        F.col("business_key").alias("transaction_id"),
+        "claim_id",
+        F.col("event_timestamp").alias("paid_micros"),
+        F.col("user").alias("payer"),
+    )
+    claims = facts.where(F.col("kind") == "claim").select(
+        "claim_id",
+        "claim_type",
+        F.col("event_timestamp").alias("submitted_micros"),
+        F.col("user").alias("claimant"),
+    )
     status = first_match(
         {"no_claim_id": is_blank("claim_id"), "linked": F.col("submitted_micros").isNotNull()},
         "claim_not_found",

@@ -20,7 +20,7 @@ from eventwarden.functions.events import (
     session_columns,
     upper_platform,
 )
-from eventwarden.functions.logic import as_rows, first_match, record
+from eventwarden.functions.logic import as_rows, each, first_match, record
 from eventwarden.functions.numbers import percent
 from eventwarden.functions.params import param
 from eventwarden.functions.text import is_filled
@@ -128,6 +128,10 @@ def unordered_funnel(events: DataFrame, stages: Sequence[Stage], unit: Column) -
     return totals.select("platform", per_stage)
 
 
+def _mean_seconds(number: int) -> Column:
+    return F.try_divide(f"waited_{number}", F.col(f"reached_{number}") * float(SECOND))
+
+
 def _advance(arrivals: DataFrame, candidates: DataFrame) -> DataFrame:
     """Move each unit on to its earliest candidate event that is strictly later, or drop it."""
     previous = arrivals.select("unit", "platform", F.col("arrived").alias("departed"))
@@ -167,7 +171,7 @@ def ordered_funnel(events: DataFrame, stages: Sequence[Stage], unit: Column) ->
             stage=number,
             reached=F.col(f"reached_{number}"),
             pct_of_previous=_pct_of_previous(number),
-            avg_seconds=F.try_divide(f"waited_{number}", F.col(f"reached_{number}") * float(SECOND)),
+            avg_seconds=_mean_seconds(number),
         )
         for number in numbers
     )
@@ -193,5 +197,5 @@ def payment_funnel(events: DataFrame) -> DataFrame:
     return (
         first_per_key(steps, SESSION, **flags)
         .groupBy("platform", "app_version")
-        .agg(F.count("*").alias("sessions"), *(F.count_if(name).alias(name) for name in flags))
+        .agg(F.count("*").alias("sessions"), *each(F.count_if, flags))
     )

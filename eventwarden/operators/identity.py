@@ -27,10 +27,10 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Point each node at the lowest-ranked of itself and its neighbours, then one step further."""
-    one, other = F.col("one"), F.col("other")
-    lower_end = F.least(*(record(rank=F.xxhash64(F.lit(seed), end), id=end) for end in (one, other)))
+    ends = F.col("one"), F.col("other")
+    lower_end = F.least(*(record(rank=F.xxhash64(F.lit(seed), end), id=end) for end in ends))
     nearest = (
-        edges.select(as_rows(record(node=end, candidate=lower_end) for end in (one, other)))
+        edges.select(as_rows(record(node=end, candidate=lower_end) for end in ends))
         .groupBy("node")
         .agg(F.min("candidate").id.alias("leader"))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventwarden.functions.events import EVENT_ORDER
+from eventwarden.functions.logic import aliased
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
@@ -55,8 +56,7 @@ def first_per_key(
     """
     others = [name for name in rows.columns if name not in keys]
     first = F.min_by(F.struct(*others), F.struct(*order))
-    named_totals = (total.alias(name) for name, total in totals.items())
-    picked = rows.groupBy(*keys).agg(first.alias("_first"), *named_totals)
+    picked = rows.groupBy(*keys).agg(first.alias("_first"), *aliased(totals))
     return picked.select(*keys, "_first.*", *totals)
 
 

@@ -18,7 +18,7 @@ from eventwarden.functions.events import (
     named,
     session_columns,
 )
-from eventwarden.functions.logic import as_rows, first_match, holds, record, translate
+from eventwarden.functions.logic import as_rows, each, first_match, holds, record, translate
 from eventwarden.functions.numbers import percent
 from eventwarden.functions.params import param
 from eventwarden.functions.text import is_filled
@@ -94,7 +94,7 @@ def _device_examinations(events: DataFrame) -> DataFrame:
     )
     session = F.when(is_filled("session_id"), F.struct("start", "answered"))
     devices = sessions.groupBy("user_pseudo_id").agg(
-        *(F.min(name).alias(name) for name in ("tracked", "identified", "granted")),
+        *each(F.min, ("tracked", "identified", "granted")),
         F.min(session).alias("first_session"),
     )
 

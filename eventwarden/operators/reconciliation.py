@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventwarden.functions.dates import utc_date
 from eventwarden.functions.events import event_date, named
-from eventwarden.functions.logic import as_rows, holds, record, translate
+from eventwarden.functions.logic import as_rows, each, holds, record, translate
 from eventwarden.functions.numbers import MONEY_TOTAL, money_total, percent
 from eventwarden.functions.params import amount_param, string_params
 from eventwarden.functions.text import is_filled
@@ -115,7 +115,7 @@ def revenue_gap(
         stack([logged, settled])
         .select("*", periods)
         .groupBy("grain", "period_start", "currency")
-        .agg(*(money_total(side).alias(side) for side in ("analytics_amount", "backend_amount")))
+        .agg(*each(money_total, ("analytics_amount", "backend_amount")))
         .withColumns({"gap_amount": gap, "gap_pct": percent(gap, F.abs("backend_amount"))})
     )
 

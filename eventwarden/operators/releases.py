@@ -13,9 +13,10 @@ from eventwarden.functions.events import (
     event_date,
     in_session,
     named,
+    platform_counts,
     upper_platform,
 )
-from eventwarden.functions.logic import all_hold, as_rows, holds, record, translate
+from eventwarden.functions.logic import all_hold, as_rows, each, holds, record, translate
 from eventwarden.functions.numbers import percent, ratio_shift_pct
 from eventwarden.functions.params import param
 from eventwarden.functions.text import blank_to_null
@@ -61,11 +62,6 @@ def release_events(events: DataFrame, releases: DataFrame) -> DataFrame:
     return _of_releases(events, releases).where(_since_rollout(0, OBSERVATION))
 
 
-def _platform_counts(prefix: str) -> list[Column]:
-    platform = F.upper("platform")
-    return [F.count_if(platform == name).alias(prefix + name.lower()) for name in MOBILE_PLATFORMS]
-
-
 def _baselines(events: DataFrame, releases: DataFrame) -> DataFrame:
     """Per release, the traffic of all versions before its rollout.
 
@@ -79,7 +75,7 @@ def _baselines(events: DataFrame, releases: DataFrame) -> DataFrame:
         .join(covered, "event_date")
         .where(_since_rollout(-BASELINE, 0))
         .groupBy("app_version")
-        .agg(*_platform_counts("base_"))
+        .agg(*platform_counts("base_{}"))
     )
 
 
@@ -98,7 +94,7 @@ def post_release_checks(
         .agg(
             F.count("*").alias("rows"),
             F.count_if(param("environment") == "debug").alias("debug"),
-            *_platform_counts(""),
+            *platform_counts(),
         )
     )
     rows, keyed = F.col("rows"), F.col("business_key").isNotNull()
@@ -108,16 +104,17 @@ def post_release_checks(
         faults[DUPLICATE_CHECKS[name]] = F.when(named(name) & keyed, rows - 1).otherwise(0)
     totals = per_key.groupBy("app_version").agg(
         *(F.sum(count).cast("double").alias(check) for check, count in faults.items()),
-        *(F.sum(platform).alias(platform) for platform in ("ios", "android")),
+        *each(F.sum, ("ios", "android")),
     )
 
     shift = ratio_shift_pct(("ios", "android"), ("base_ios", "base_android"))
     verdicts = [
-        *(record(check_name=name, observed=F.col(name), passed=F.col(name) == 0) for name in faults),
-        record(check_name=PARITY_CHECK, observed=shift, passed=holds(shift < parity_below_pct)),
+        record(check_name=check, observed=F.col(check), passed=F.col(check) == 0)
+        for check in faults
     ]
+    parity = record(check_name=PARITY_CHECK, observed=shift, passed=holds(shift < parity_below_pct))
     compared = totals.join(_baselines(events, releases), "app_version", "left")
-    return compared.select("app_version", as_rows(verdicts))
+    return compared.select("app_version", as_rows([*verdicts, parity]))
 
 
 def release_event_rates(events: DataFrame, releases: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -194,10 +191,10 @@ def event_signoff(
         inspect_context(payloads, consent_choices(relevant), outcomes)
         .withColumn("payload_ok", F.col("params_ok") & F.col("user_ok"))
         .groupBy(*release, event_date())
-        .agg(F.count("*").alias("events"), *(F.bool_and(flag).alias(flag) for flag in event_flags))
+        .agg(F.count("*").alias("events"), *each(F.bool_and, event_flags))
         .join(reconciled, ["event_name", "event_date"])
         .join(_release_verdicts(post_release_checks(events, releases)), release)
         .groupBy(*release)
-        .agg(F.sum("events").alias("events"), *(F.bool_and(flag).alias(flag) for flag in flags))
+        .agg(F.sum("events").alias("events"), *each(F.bool_and, flags))
         .withColumn("signed_off", all_hold(flags))
     )

@@ -13,9 +13,10 @@ from eventwarden.functions.events import (
     happened_between,
     is_misnamed,
     named,
+    platform_counts,
     upper_platform,
 )
-from eventwarden.functions.logic import all_hold, as_rows, first_match, holds, record
+from eventwarden.functions.logic import all_hold, each, first_match, holds, record
 from eventwarden.functions.numbers import percent
 from eventwarden.functions.params import param
 from eventwarden.functions.text import blank_to_null, is_blank
@@ -62,16 +63,14 @@ def before_after_scorecard(events: DataFrame, before: Period, after: Period) ->
         )
         .groupBy(*series)
         .agg(
-            *(F.sum(name).alias(name) for name in ("rows", "no_transaction", "no_user")),
+            *each(F.sum, ("rows", "no_transaction", "no_user")),
             F.sum(F.when(has_claim, F.col("rows"))).alias("keyed"),
             F.sum(F.when(has_claim, F.col("rows") - 1)).alias("repeats"),
         )
     )
-    earlier, later = map(_scorecard_metrics, periods)
-    metrics = F.array(
-        *(record(metric=name, before_value=earlier[name], after_value=later[name]) for name in later)
-    )
-    scored = tallies.groupBy("platform").agg(metrics.alias("metrics"))
+    old, new = map(_scorecard_metrics, periods)
+    metrics = (record(metric=name, before_value=old[name], after_value=new[name]) for name in new)
+    scored = tallies.groupBy("platform").agg(F.array(*metrics).alias("metrics"))
     return scored.select("platform", F.inline("metrics"))
 
 
@@ -89,22 +88,19 @@ def audit_exposure(events: DataFrame, findings: DataFrame) -> DataFrame:
         F.explode(platforms).alias("platform"),
         release_number(F.regexp_replace("fix_version", r"\Av", "")).alias("fixed_in"),
     )
-    exposure = first_match(
-        {"unknown_version": F.col("build").isNull(), "after_fix": F.col("build") >= F.col("fixed_in")},
-        "before_fix",
-    )
-    exposed_device = F.when(F.col("exposure") == "before_fix", blank_to_null("user_pseudo_id"))
+    build = F.col("build")
+    is_fixed = holds(build >= F.col("fixed_in"))
+    is_exposed = build.isNotNull() & ~is_fixed
+    exposed_device = F.when(is_exposed, blank_to_null("user_pseudo_id"))
     counts = (
         events.select("event_name", upper_platform(), app_version(), "user_pseudo_id")
         .join(broadcast_if_small(scopes), ["event_name", "platform"])
         .withColumn("build", release_number(F.col("app_version")))
-        .withColumn("exposure", exposure)
         .groupBy("finding_id")
         .agg(
-            *(
-                F.count_if(F.col("exposure") == name).alias(name)
-                for name in ("before_fix", "after_fix", "unknown_version")
-            ),
+            F.count_if(is_exposed).alias("before_fix"),
+            F.count_if(is_fixed).alias("after_fix"),
+            F.count_if(build.isNull()).alias("unknown_version"),
             F.count_distinct(exposed_device).alias("exposed_devices"),
         )
     )
@@ -118,12 +114,7 @@ def event_parity_coverage(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     for_both = all_hold(F.array_contains(approved_platforms(), name) for name in MOBILE_PLATFORMS)
     expected = catalog.where(for_both & ~F.col("deprecated") & F.col("priority").isin("P0", "P1"))
-    sent = events.groupBy("event_name").agg(
-        *(
-            F.count_if(F.upper("platform") == name).alias(f"{name.lower()}_events")
-            for name in MOBILE_PLATFORMS
-        )
-    )
+    sent = events.groupBy("event_name").agg(*platform_counts("{}_events"))
     ios, android = F.col("ios_events") > 0, F.col("android_events") > 0
     seen_on = {"both": ios & android, "ios_only": ios, "android_only": android}
     coverage = (

@@ -6,14 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventwarden.functions.dates import SECOND
-from eventwarden.functions.events import EVENT_ORDER, SESSION, in_session, named, session_columns
-from eventwarden.functions.logic import holds, record, translate
+from eventwarden.functions.events import (
+    EVENT_ORDER,
+    SESSION,
+    business_key,
+    in_session,
+    named,
+    session_columns,
+)
+from eventwarden.functions.logic import aliased, holds, record, translate
 from eventwarden.functions.numbers import quotient
 from eventwarden.functions.params import param
-from eventwarden.functions.text import blank_to_null
-from eventwarden.operators.conversions import FACT_KEY, keyed_conversions
-from eventwarden.operators.events import filter_events
-from eventwarden.operators.keyed import first_per_key, stack
+from eventwarden.functions.text import blank_to_null, is_filled
+from eventwarden.operators.conversions import KINDS, KIND_KEYS
+from eventwarden.operators.events import filter_events, select_once
+from eventwarden.operators.keyed import first_per_key
 from eventwarden.operators.timeline import Measure, running
 from eventwarden.vocabulary import CLAIM, CONVERSIONS, PAYMENT
 
@@ -43,15 +50,14 @@ def _session_milestones(events: DataFrame) -> DataFrame:
         .withColumns(fields)
         .groupBy(*session_columns(), "event_name", *fields)
         .agg(F.min("event_timestamp").alias("event_timestamp"))
-        .withColumn("sent_is_retry", translate("sent_is_retry", {"true": True, "false": False}))
     )
 
 
 def session_measures(events: DataFrame) -> DataFrame:
     """Recompute time to submit, step count and the retry flag for every conversion.
 
-    ``mismatch`` says that the app reported something else. A conversion without a session has no
-    measures.
+    ``mismatch`` says that the app reported anything else, be it a malformed retry flag. A
+    conversion without a session has no measures.
     """
     earlier = running(
         _session_milestones(events),
@@ -70,24 +76,36 @@ def session_measures(events: DataFrame) -> DataFrame:
         "step_count": F.when(claim, F.coalesce("steps", F.lit(0))),
         "is_retry": F.when(payment, holds("failed")),
     }
-    differs = (holds(value != F.col(f"sent_{name}")) for name, value in measures.items())
+    differs = (
+        holds(value.cast("string") != F.col(f"sent_{name}").cast("string"))
+        for name, value in measures.items()
+    )
     return earlier.where(named(*CONVERSIONS)).select(
         "event_id",
         "event_name",
-        *(value.alias(name) for name, value in measures.items()),
+        *aliased(measures),
         F.greatest(*differs).alias("mismatch"),
     )
 
 
-def push_attribution(events: DataFrame) -> DataFrame:
-    """Per campaign, its opens and the conversions whose session it was the last to touch."""
+def _opens_and_conversions(events: DataFrame) -> DataFrame:
+    """Every notification open, and the earliest firing of every conversion, from one scan."""
+    is_open = named(*NOTIFICATION_OPENS)
     campaign = F.coalesce(blank_to_null(param("campaign_id")), blank_to_null(param("notif_id")))
-    session = session_columns()
-    opens = filter_events(events, NOTIFICATION_OPENS).select(
-        F.col("event_name").alias("kind"), *session, *EVENT_ORDER, campaign.alias("campaign_id")
+    identity = F.when(is_open, F.col("event_id").cast("string")).otherwise(business_key(KIND_KEYS))
+    firings = select_once(
+        filter_events(events, [*NOTIFICATION_OPENS, *KINDS]),
+        F.coalesce(translate("event_name", KINDS), "event_name").alias("kind"),
+        identity.alias("identity"),
+        F.when(is_open, campaign).alias("campaign_id"),
+        *session_columns(),
+        *EVENT_ORDER,
     )
-    conversions = first_per_key(keyed_conversions(events, *session), FACT_KEY).where(in_session())
+    return first_per_key(firings.where(is_filled("identity")), ["kind", "identity"])
 
+
+def push_attribution(events: DataFrame) -> DataFrame:
+    """Per campaign, its opens and the conversions whose session it was the last to touch."""
     kind = F.col("kind")
     is_open = kind.isin(*NOTIFICATION_OPENS)
     # The greatest touch is the latest one, and among simultaneous ones that with the lowest id.
@@ -97,7 +115,7 @@ def push_attribution(events: DataFrame) -> DataFrame:
         campaign_id=F.col("campaign_id"),
     )
     timeline = running(
-        stack([opens, conversions.drop("business_key")]),
+        _opens_and_conversions(events).where(is_open | in_session()),
         SESSION,
         {"touch": Measure(F.max, F.when(is_open, touch))},
         strict=True,

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventwarden.functions.dates import MINUTE
+from eventwarden.functions.logic import aliased
 from eventwarden.functions.numbers import floor_div
 
 SLICE_MICROS = 5 * MINUTE
@@ -62,14 +63,13 @@ def running(
     earlier_slices = (
         Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     )
-    # Seeds are marked by negative copies. As they need all that the timeline computes, Spark
-    # feeds both from one scan and one shuffle.
+    # A seed has no time, so it sorts first, and is marked by negative copies. That way it needs
+    # all that the timeline computes, and Spark feeds both from one scan and one shuffle.
     seeds = (
         timeline.groupBy(*slice_keys)
-        .agg((-F.sum("copies")).alias("copies"), *(c.alias(name) for name, c in combined.items()))
+        .agg((-F.sum("copies")).alias("copies"), *aliased(combined))
         .withColumns({name: column.over(earlier_slices) for name, column in combined.items()})
         .dropna(how="all", subset=list(measures))
-        .withColumn(time, F.col("_slice") * slice_micros - 1)
     )
 
     in_slice = Window.partitionBy(*slice_keys)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventwarden.functions.events import SESSION, in_session, named
-from eventwarden.functions.logic import all_hold, holds
+from eventwarden.functions.logic import all_hold, as_rows, holds, record
 from eventwarden.functions.params import param, string_params
 from eventwarden.functions.text import is_blank, is_filled
 from eventwarden.operators.backend import (
@@ -101,10 +101,12 @@ def event_contract_qa(events: DataFrame, payments: DataFrame, claims: DataFrame)
         "exclusive_outcome": about(PAYMENT, conflicting_outcomes(relevant)),
         "revenue_tolerance": about(PAYMENT, revenue_gap_streaks(revenue_gap(relevant, payments))),
     }
-    every_rule = events.sparkSession.createDataFrame(
-        [(name, rule, 0) for name, rules in QA_RULES.items() for rule in rules],
-        "event_name string, rule string, failures int",
+    zeros = as_rows(
+        record(event_name=name, rule=rule, failures=0)
+        for name, rules in QA_RULES.items()
+        for rule in rules
     )
+    every_rule = events.sparkSession.range(0, 1, numPartitions=1).select(zeros)
     failures = (
         rows.select("event_name", F.lit(rule).alias("rule"), F.lit(1).alias("failures"))
         for rule, rows in offenders.items()

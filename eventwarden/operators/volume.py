@@ -12,21 +12,21 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from eventwarden.functions.events import assign_priority, event_date, named
+from eventwarden.functions.events import assign_priority, event_date, named, platform_counts
 from eventwarden.functions.logic import first_match, holds, rank_of
 from eventwarden.functions.numbers import percent
 from eventwarden.operators.events import filter_events
-from eventwarden.vocabulary import (
-    CLAIM,
-    MOBILE_PLATFORMS,
-    PAYMENT,
-    PRIORITIES,
-    STATUSES,
-    SYSTEM_EVENTS,
-)
+from eventwarden.vocabulary import CLAIM, PAYMENT, PRIORITIES, STATUSES
 
 # Background traffic whose swings say nothing about tracking quality.
-UNMONITORED_EVENTS = (*SYSTEM_EVENTS, "app_open", "session_start", "screen_view")
+UNMONITORED_EVENTS = (
+    "user_engagement",
+    "screen_view",
+    "session_start",
+    "app_open",
+    "os_update",
+    "app_update",
+)
 
 # How urgent a change in volume is, by event. All others are P2.
 VOLUME_PRIORITIES = {
@@ -52,11 +52,9 @@ def daily_volume(events: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
 
 def platform_pivot(events: DataFrame) -> DataFrame:
     """Rows per UTC date and event, with the platforms side by side. Also works on a stream."""
-    platform = F.upper("platform")
-    return events.groupBy(event_date(), "event_name").agg(
-        *(F.count_if(platform == name).alias(name.lower()) for name in MOBILE_PLATFORMS),
-        F.count_if(~holds(platform.isin(*MOBILE_PLATFORMS))).alias("other_platforms"),
-    )
+    ios, android = platform_counts()
+    others = (F.count("*") - ios - android).alias("other_platforms")
+    return events.groupBy(event_date(), "event_name").agg(ios, android, others)
 
 
 def _along_series() -> WindowSpec:

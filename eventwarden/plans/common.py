@@ -18,7 +18,8 @@ def bootstrap_loads(run_date: date) -> tuple[Shards, ...]:
     """The loads that build a merged table from nothing and leave it current at ``run_date``.
 
     History comes in one piece, then the last two closed shards as daily runs would merge them:
-    each in turn, and the older one again in case it was still being written. The open shard is last.
+    each in turn, and the older one again in case it was still being written. The open shard comes
+    last.
     """
     older, newer = (run_date - timedelta(days=age) for age in (2, 1))
     daily = (Shards(day, day) for day in (older, newer, older))

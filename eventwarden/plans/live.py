@@ -1,8 +1,8 @@
 """The streaming jobs, fed from the files of a source folder.
 
-By default a job works through what has arrived, in about ``batches`` micro-batches, and returns
-its stored result. Called again with the same ``output`` it takes up only what is new. With an
-``interval`` such as ``1 minute`` it keeps running.
+By default a job works through what has arrived and returns its stored result. Called again with
+the same ``output`` it takes up only what is new. With an ``interval`` such as ``1 minute`` it keeps
+running.
 """
 
 from __future__ import annotations
@@ -11,14 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventwarden.operators.gates import VERDICT
 from eventwarden.sources.scratch import output_path
-from eventwarden.sources.tables import (
-    APP_EVENTS,
-    BACKEND_PAYMENTS,
-    EVENT_CATALOG,
-    PARAM_DICTIONARY,
-    TRACKER_CALLS,
-)
-from eventwarden.streaming.arrivals import open_stream
 from eventwarden.streaming.counts import PayloadQaStream, PlatformVolumeStream
 from eventwarden.streaming.routing import AdmissionStream, DedupeStream
 from eventwarden.streaming.verdicts import (
@@ -27,110 +19,69 @@ from eventwarden.streaming.verdicts import (
     PaymentConfirmationStream,
 )
 
-BATCHES = 3
-
 
 def stream_admit(
-    spark: SparkSession,
-    source: str,
-    *,
-    output: str | None = None,
-    batches: int = BATCHES,
-    interval: str | None = None,
+    spark: SparkSession, source: str, *, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Gate tracker calls as they arrive; return the accepted and the quarantined ones together."""
     job = AdmissionStream(spark, output_path(spark, output, "stream_admit"))
-    job.run(open_stream(spark, source, TRACKER_CALLS, job.folder, batches), interval=interval)
-    return job.result().select(
-        "call_id", "event", "business_key", "environment", "page_name", *VERDICT
-    )
+    job.run(source, interval)
+    payload = ("call_id", "event", "business_key", "environment", "page_name")
+    return job.result().select(*payload, *VERDICT)
 
 
 def stream_dedupe(
-    spark: SparkSession,
-    source: str,
-    *,
-    output: str | None = None,
-    batches: int = BATCHES,
-    interval: str | None = None,
+    spark: SparkSession, source: str, *, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Pass each conversion on once, however far apart its taps, retries and redeliveries are."""
     job = DedupeStream(spark, output_path(spark, output, "stream_dedupe"))
-    job.run(open_stream(spark, source, APP_EVENTS, job.folder, batches), interval=interval)
+    job.run(source, interval)
     return job.accepted().select(
         "event_name", "business_key", "event_id", "event_timestamp", "user_pseudo_id"
     )
 
 
 def stream_consent_gate(
-    spark: SparkSession,
-    source: str,
-    *,
-    output: str | None = None,
-    batches: int = BATCHES,
-    interval: str | None = None,
+    spark: SparkSession, source: str, *, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Pass or block custom events by their device's consent, revising verdicts on late choices."""
     job = ConsentGateStream(spark, output_path(spark, output, "stream_consent_gate"))
-    job.run(open_stream(spark, source, APP_EVENTS, job.folder, batches), interval=interval)
+    job.run(source, interval)
     return job.result()
 
 
 def stream_orphan_events(
-    spark: SparkSession,
-    source: str,
-    *,
-    output: str | None = None,
-    batches: int = BATCHES,
-    interval: str | None = None,
+    spark: SparkSession, source: str, *, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep a live list of conversions without an opening event on their device and day."""
     job = OrphanStream(spark, output_path(spark, output, "stream_orphan_events"))
-    job.run(open_stream(spark, source, APP_EVENTS, job.folder, batches), interval=interval)
+    job.run(source, interval)
     return job.result()
 
 
 def stream_payment_confirmation(
-    spark: SparkSession,
-    source: str,
-    *,
-    output: str | None = None,
-    batches: int = BATCHES,
-    interval: str | None = None,
+    spark: SparkSession, source: str, *, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Match arriving payment events with arriving confirmations, exposing early and lone ones."""
-    job = PaymentConfirmationStream(spark, output_path(spark, output, "stream_payment_confirmation"))
-    events = open_stream(spark, source, APP_EVENTS, job.folder, batches)
-    payments = open_stream(spark, source, BACKEND_PAYMENTS, job.folder, batches)
-    job.run(events, payments, interval=interval)
+    folder = output_path(spark, output, "stream_payment_confirmation")
+    job = PaymentConfirmationStream(spark, folder)
+    job.run(source, interval)
     return job.result()
 
 
 def stream_platform_volume(
-    spark: SparkSession,
-    source: str,
-    *,
-    output: str | None = None,
-    batches: int = BATCHES,
-    interval: str | None = None,
+    spark: SparkSession, source: str, *, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep the daily iOS and Android counts per event current as events arrive."""
     job = PlatformVolumeStream(spark, output_path(spark, output, "stream_platform_volume"))
-    job.run(open_stream(spark, source, APP_EVENTS, job.folder, batches), interval=interval)
+    job.run(source, interval)
     return job.result()
 
 
 def stream_payload_qa(
-    spark: SparkSession,
-    source: str,
-    *,
-    output: str | None = None,
-    batches: int = BATCHES,
-    interval: str | None = None,
+    spark: SparkSession, source: str, *, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Run the QA checklist on arriving events and keep its failure counts per half hour current."""
     job = PayloadQaStream(spark, output_path(spark, output, "stream_payload_qa"))
-    events = open_stream(spark, source, APP_EVENTS, job.folder, batches)
-    catalog, dictionary = EVENT_CATALOG.read(spark, source), PARAM_DICTIONARY.read(spark, source)
-    job.run(events, catalog, dictionary, interval=interval)
+    job.run(source, interval)
     return job.result()

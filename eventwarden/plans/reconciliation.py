@@ -15,7 +15,7 @@ from eventwarden.sources.tables import BACKEND_CLAIMS, BACKEND_PAYMENTS, PARAM_D
 def reconciliation_checks(
     spark: SparkSession, source: str, *, output: str | None = None
 ) -> DataFrame:
-    """Compare daily payment and claim counts, and transaction ids, and store the results by date."""
+    """Compare daily payment counts, claim counts and transaction ids; store the results by date."""
     events, outcomes = scan_events(spark, source), read_outcomes(spark, source)
     results = reconciliation.reconciliation_checks(events, outcomes)
     return replace_table(results, output_path(spark, output, "reconciliation"), "event_date")

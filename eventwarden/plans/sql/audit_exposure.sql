@@ -16,7 +16,8 @@ matched AS (
         END AS era
     FROM findings AS f
     LEFT JOIN traffic AS t
-        ON t.event_name = f.event_name AND if(f.platform = 'both', t.os IN ('IOS', 'ANDROID'), t.os = upper(f.platform))
+        ON t.event_name = f.event_name
+        AND if(f.platform = 'both', t.os IN ('IOS', 'ANDROID'), t.os = upper(f.platform))
 )
 SELECT
     finding_id, event_name,

@@ -12,7 +12,8 @@ WITH choices AS (
 SELECT
     device AS user_pseudo_id, ts AS valid_from_micros,
     lead(ts) OVER (PARTITION BY device ORDER BY ts) AS valid_to_micros,
-    min(if(event_name = 'consent_updated', on_analytics = 'granted', event_name = 'consent_granted') IS TRUE) AS analytics,
+    min(if(event_name = 'consent_updated', on_analytics = 'granted', event_name = 'consent_granted') IS TRUE)
+        AS analytics,
     min((on_marketing = 'granted') IS TRUE) AS marketing,
     min((on_personalization = 'granted') IS TRUE) AS personalization,
     min(origin) AS consent_source

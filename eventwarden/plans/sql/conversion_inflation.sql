@@ -1,6 +1,8 @@
 -- uses: event_rows
 WITH claims AS (
-    SELECT os, event_name = 'claim_started' AS is_start, if(claim_id <> '', 'claim ' || claim_id, 'event ' || event_id) AS identity
+    SELECT
+        os, event_name = 'claim_started' AS is_start,
+        if(claim_id <> '', 'claim ' || claim_id, 'event ' || event_id) AS identity
     FROM event_rows
     WHERE event_name IN ('claim_started', 'claim_submitted')
 )

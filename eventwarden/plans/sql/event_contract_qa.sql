@@ -2,12 +2,16 @@
 -- uses: payment_facts, conflicting_outcomes, revenue_gap_streaks
 WITH names(name) AS (VALUES ('claim_submitted'), ('payment_completed')),
 counts(event_name, rule, failures) AS (
-    SELECT name, 'key_populated', (SELECT count(*) FROM unique_events WHERE event_name = name AND coalesce(business_key, '') = '')
+    SELECT
+        name, 'key_populated',
+        (SELECT count(*) FROM unique_events WHERE event_name = name AND coalesce(business_key, '') = '')
     FROM names
     UNION ALL
-    SELECT name, 'after_confirmation', (SELECT count(*) FROM fired_before_confirmation WHERE event_name = name) FROM names
+    SELECT name, 'after_confirmation', (SELECT count(*) FROM fired_before_confirmation WHERE event_name = name)
+    FROM names
     UNION ALL
-    SELECT name, 'only_on_success', (SELECT count(*) FROM fired_without_success WHERE event_name = name) FROM names
+    SELECT name, 'only_on_success', (SELECT count(*) FROM fired_without_success WHERE event_name = name)
+    FROM names
     UNION ALL
     SELECT 'claim_submitted', 'user_populated', count(*)
     FROM unique_events

@@ -5,7 +5,9 @@ WITH judged AS (
         NOT EXISTS (
             FROM post_release_checks AS c
             WHERE c.app_version = e.app_version AND NOT c.passed
-                AND NOT regexp_matches(c.check_name, if(e.event_name = 'claim_submitted', 'transaction|payment', 'claim'))
+                AND NOT regexp_matches(
+                    c.check_name, if(e.event_name = 'claim_submitted', 'transaction|payment', 'claim')
+                )
         ) AS release_ok,
         NOT EXISTS (
             FROM reconciliation_checks AS r

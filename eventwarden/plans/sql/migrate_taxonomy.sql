@@ -1,5 +1,6 @@
 WITH renaming AS (
-    SELECT MAP {'uid': 'user_id', 'txn': 'transaction_id', 'step': 'step_index', 'notif_id': 'campaign_id'} AS successors
+    SELECT MAP {'uid': 'user_id', 'txn': 'transaction_id', 'step': 'step_index', 'notif_id': 'campaign_id'}
+        AS successors
 ),
 migrated AS (
     SELECT

@@ -14,7 +14,9 @@ WITH devices AS (
     GROUP BY device
 ),
 totals AS (
-    SELECT platform, stage::INTEGER AS stage, count(*) FILTER (list_contains(stages, stage)) AS devices, count(*) AS entered
+    SELECT
+        platform, stage::INTEGER AS stage,
+        count(*) FILTER (list_contains(stages, stage)) AS devices, count(*) AS entered
     FROM devices, range(1, 11) AS numbers(stage)
     WHERE list_contains(stages, 1)
     GROUP BY 1, 2

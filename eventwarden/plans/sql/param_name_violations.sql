@@ -1,7 +1,8 @@
 -- uses: defined_entries
 WITH keys AS (
     SELECT
-        *, MAP {'uid': 'user_id', 'txn': 'transaction_id', 'step': 'step_index', 'notif_id': 'campaign_id'}[param] AS replaced_by
+        *, MAP {'uid': 'user_id', 'txn': 'transaction_id', 'step': 'step_index', 'notif_id': 'campaign_id'}[param]
+            AS replaced_by
     FROM defined_entries
 )
 SELECT

@@ -18,7 +18,8 @@ credited AS (
     QUALIFY row_number() OVER (PARTITION BY f.event_id ORDER BY o.ts DESC, o.event_id) = 1
 )
 SELECT
-    campaign_id, count(*) FILTER (kind LIKE 'notif%') AS opens, count(*) FILTER (kind = 'notif_clicked') AS legacy_opens,
+    campaign_id, count(*) FILTER (kind LIKE 'notif%') AS opens,
+    count(*) FILTER (kind = 'notif_clicked') AS legacy_opens,
     count(*) FILTER (kind = 'claim') AS claims, count(*) FILTER (kind = 'payment') AS payments
 FROM (FROM credited UNION ALL SELECT campaign_id, event_name FROM opens)
 GROUP BY campaign_id

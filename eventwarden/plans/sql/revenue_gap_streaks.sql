@@ -11,7 +11,9 @@ runs AS (
             AS start_date
     FROM breaches
 )
-SELECT currency, start_date, max(period_start) AS end_date, count(*) AS days, sum(gap_amount)::DECIMAL(28, 2) AS gap_amount
+SELECT
+    currency, start_date, max(period_start) AS end_date,
+    count(*) AS days, sum(gap_amount)::DECIMAL(28, 2) AS gap_amount
 FROM runs
 GROUP BY 1, 2
 HAVING count(*) >= 3

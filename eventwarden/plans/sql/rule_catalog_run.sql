@@ -17,14 +17,16 @@ verdicts AS (
         event_date, platform, event_name,
         if(is_conversion OR event_name IN ('login_success', 'logout'), coalesce(user_id, '') = '', NULL) AS "C-01",
         if(event_name IN ('payment_completed', 'payment_refunded'), coalesce(transaction_id, '') = '', NULL) AS "C-02",
-        if(event_name IN ('claim_submitted', 'claim_approved', 'claim_rejected'), coalesce(claim_id, '') = '', NULL) AS "C-03",
+        if(event_name IN ('claim_submitted', 'claim_approved', 'claim_rejected'), coalesce(claim_id, '') = '', NULL)
+            AS "C-03",
         if(event_name = 'payment_completed', number IS NULL OR isnan(number) OR number <= 0, NULL) AS "C-04",
         if(event_name = 'onboarding_step_completed', coalesce(step_index, 0) NOT BETWEEN 1 AND 6, NULL) AS "C-05",
         if(event_name IN ('login_success', 'signup_completed'), auth_method IS NULL, NULL) AS "C-06",
         if(event_name = 'document_uploaded', document_type IS NULL, NULL) AS "C-07",
         if(event_name = 'payment_completed' AND business_key <> '', nth_of_key > 1, NULL) AS "U-01",
         if(event_name = 'claim_submitted' AND business_key <> '', nth_of_key > 1, NULL) AS "U-02",
-        if(event_name = 'onboarding_step_completed' AND device <> '' AND step_index IS NOT NULL, nth_of_step > 1, NULL) AS "U-03",
+        if(event_name = 'onboarding_step_completed' AND device <> '' AND step_index IS NOT NULL, nth_of_step > 1, NULL)
+            AS "U-03",
         regexp_matches(event_name, '[[:upper:]]| |-') AS "CF-01",
         event_name IN (
             'submit_claim', 'notif_clicked', 'documentUploaded', 'payment_screen_view', 'user_registered', 'step_done'

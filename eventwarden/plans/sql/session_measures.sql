@@ -17,7 +17,7 @@ SELECT
     coalesce(
         time_to_submit_seconds <> [p.value.int_value FOR p IN event_params IF p.key = 'time_to_submit_seconds'][1]
         OR step_count <> [p.value.int_value FOR p IN event_params IF p.key = 'step_count'][1]
-        OR (NOT is_retry)::VARCHAR = [p.value.string_value FOR p IN event_params IF p.key = 'is_retry'][1],
+        OR is_retry::VARCHAR <> [p.value.string_value FOR p IN event_params IF p.key = 'is_retry'][1],
         false
     ) AS mismatch
 FROM unique_events

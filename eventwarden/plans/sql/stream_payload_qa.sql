@@ -2,8 +2,9 @@
 SELECT
     event_timestamp - (event_timestamp % 1800000000 + 1800000000) % 1800000000 AS window_start_micros,
     count(*) AS events,
-    count(*) FILTER (c.event_name IS NULL AND coalesce(e.event_name, '') NOT IN ('user_engagement', 'os_update', 'app_update'))
-        AS unapproved,
+    count(*) FILTER (
+        c.event_name IS NULL AND coalesce(e.event_name, '') NOT IN ('user_engagement', 'os_update', 'app_update')
+    ) AS unapproved,
     count(*) FILTER (NOT regexp_full_match(e.event_name, '[a-z0-9_]*')) AS not_snake_case,
     count(*) FILTER (c.deprecated) AS deprecated,
     count(*) FILTER (lacks_value) AS missing_required,

@@ -2,9 +2,12 @@
 -- uses: daily_volume
 SELECT
     event_date, platform, event_name,
-    coalesce(
-        if(event_name IN ('payment_completed', 'claim_submitted', 'login_success', 'signup_completed', 'consent_granted'), 'P0', NULL),
-        if(event_name IN ('purchase_initiated', 'payment_failed', 'onboarding_step_completed', 'claim_started', 'document_uploaded'), 'P1', 'P2')
+    if(
+        event_name IN ('payment_completed', 'claim_submitted', 'login_success', 'signup_completed', 'consent_granted'),
+        'P0',
+        if(event_name IN (
+            'purchase_initiated', 'payment_failed', 'onboarding_step_completed', 'claim_started', 'document_uploaded'
+        ), 'P1', 'P2')
     ) AS event_priority,
     daily_count,
     v.rolling_avg::VARCHAR::DECIMAL(18, 1)::DOUBLE AS rolling_avg_7d,
@@ -15,4 +18,4 @@ SELECT
     ['DROP', 'STABLE', 'SPIKE'][2 + sign(daily_count - rolling_avg)::INTEGER] AS direction
 FROM daily_volume AS v
 WHERE event_date >= '2026-03-09' AND rolling_avg >= 100
-    AND event_name NOT IN ('user_engagement', 'os_update', 'app_update', 'app_open', 'session_start', 'screen_view')
+    AND event_name NOT IN ('user_engagement', 'screen_view', 'session_start', 'app_open', 'os_update', 'app_update')

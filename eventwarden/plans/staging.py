@@ -41,7 +41,7 @@ def load_daily_shards(
 def flatten_events(
     spark: SparkSession, source: str, *, output: str | None = None, shards: Shards = ALL_SHARDS
 ) -> DataFrame:
-    """Write a flat, typed staging table by day of arrival, replacing only the days that are read."""
+    """Write a flat, typed staging table by day of arrival, replacing only the days it reads."""
     flat = events.flatten_events(scan_events(spark, source, shards))
     stored = replace_partitions(flat, output_path(spark, output, "flat_events"), "shard_date")
     return stored.drop("shard_date")
@@ -50,7 +50,7 @@ def flatten_events(
 def migrate_taxonomy(
     spark: SparkSession, source: str, *, output: str | None = None, shards: Shards = ALL_SHARDS
 ) -> DataFrame:
-    """Write a copy of the log under current names and keys, and return what migration can affect."""
+    """Write a copy of the log under current names and keys, and return the affected fields."""
     renamed = catalog.migrate_event_names(
         scan_events(spark, source, shards), EVENT_CATALOG.read(spark, source)
     )

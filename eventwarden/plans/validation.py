@@ -21,6 +21,9 @@ from eventwarden.sources.tables import AUDIT_FINDINGS, EVENT_CATALOG
 # A backfill computes this many run dates from one reading of the log, then stores them.
 BACKFILL_STRIDE = 7
 
+# Exports may restate a shard for this many days, so a run of this age is worth repeating.
+RESTATEMENT_DAYS = 3
+
 
 class AlertHistory(RunHistory):
     """The alerts of all validation runs under one output folder."""
@@ -86,14 +89,17 @@ def alert_history_backfill(
     output: str | None = None,
     first_run: date = DEFAULT_RUN_DATE - timedelta(days=6),
     last_run: date = DEFAULT_RUN_DATE,
-    rerun: Sequence[date] = (DEFAULT_RUN_DATE - timedelta(days=3),),
+    rerun: Sequence[date] | None = None,
     platform_column: str = "platform",
 ) -> DataFrame:
     """Fill in the run dates that the alert history lacks, and return the whole history.
 
-    Complete runs are skipped, so the same call finishes a backfill that was stopped. Dates of the
-    range that are listed in ``rerun`` are then computed again in any case.
+    Complete runs are skipped, so the same call finishes a backfill that was stopped. The dates of
+    the range that ``rerun`` lists, by default the one three days before its end, are then computed
+    again in any case.
     """
+    if rerun is None:
+        rerun = [last_run - timedelta(days=RESTATEMENT_DAYS)]
     events = scan_events(spark, source, platform_column=platform_column)
     history = AlertHistory(spark, output)
     wanted, stored = date_range(first_run, last_run), set(history.run_dates())

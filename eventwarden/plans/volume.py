@@ -79,5 +79,5 @@ def volume_forecast(
 
 
 def approx_event_reach(spark: SparkSession, source: str) -> DataFrame:
-    """Devices per event by day and trailing week, to tell a broad change from one looping device."""
+    """Devices per event by day and trailing week, to tell broad changes from a looping device."""
     return profiling.approx_event_reach(scan_events(spark, source))

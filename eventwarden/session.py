@@ -16,6 +16,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept per event name and date or key. Beyond this many groups a task sorts.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # The deduplicating stream remembers every key, which must not have to fit in memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Folding the case of platform names does not need ICU, whose tables take seconds to build.
     "spark.sql.icu.caseMappings.enabled": "false",
 }

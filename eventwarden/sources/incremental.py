@@ -94,20 +94,22 @@ class UpsertTable:
     ) -> None:
         """As the next batch, upsert ``changes(stored rows with the keys of arrived, arrived)``."""
         arrived = materialize(arrived)
-        stored = self.read(matching=arrived.select(*self.keys))
+        stored = self.read(only=lambda rows: rows.join(arrived, self.keys, "left_semi"))
         self.upsert(changes(stored, arrived), self.next_batch())
 
-    def read(self, through: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, through: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
         """The current rows, or the rows as they stood after batch ``through``.
 
-        With ``matching``, only rows that agree with one of its rows in all its columns are
-        resolved. Those must be columns that never change for a key.
+        ``only`` picks stored rows before their versions are resolved, which spares resolving the
+        rest. It must pick by columns that never change for a key.
         """
         snapshot, changes = self._layers(through)
         versions = self._snapshots.read_batches(snapshot).union(self._changes.read_batches(changes))
         columns = versions.drop("batch").columns
-        if matching is not None:
-            versions = versions.join(matching, matching.columns, "left_semi")
+        if only:
+            versions = only(versions)
         if changes:
             newest = F.max_by(F.struct(*columns), "batch").alias("newest")
             return versions.groupBy(*self.keys).agg(newest).select("newest.*")

@@ -37,6 +37,9 @@ class Shards:
         first, last = (date.fromisoformat(end) if end else None for end in ends)
         return cls(first, last)
 
+    def __str__(self) -> str:
+        return f"{self.first or ''}..{self.last or ''}"
+
     def of(self, events: DataFrame) -> DataFrame:
         """The events in these shards."""
         if self.first is not None:

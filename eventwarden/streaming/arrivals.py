@@ -10,28 +10,31 @@ from eventwarden.sources.filesystem import is_complete, is_folder, join_path
 from eventwarden.sources.tables import Table
 
 MAX_FILES_PER_BATCH = 2000
-REPLAY_FILES_PER_BATCH = 8
+REPLAY_PARTS = 24
 
 
 def open_stream(
-    spark: SparkSession, source: str, table: Table, folder: str, batches: int
+    spark: SparkSession, source: str, table: Table, folder: str, min_batches: int | None = None
 ) -> DataFrame:
-    """Read a table as a stream, its present content spread over about ``batches`` micro-batches.
+    """Read a table as a stream of bounded micro-batches.
 
     A table that is a folder is watched in place, and files added later are picked up. A single
     file can only be read in one go, so it is first cut into parts under the job's ``folder``.
+    ``min_batches`` spreads even a small backlog over that many batches, if it has enough files.
     """
     path = table.path(source)
     if not is_folder(spark, path):
         path = join_path(folder, "arrivals", table.name)
         if not is_complete(spark, path):
-            _cut_into_parts(table.read(spark, source), path, batches * REPLAY_FILES_PER_BATCH)
-    waiting = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    per_batch = min(math.ceil(waiting / batches), MAX_FILES_PER_BATCH) or MAX_FILES_PER_BATCH
+            _cut_into_parts(table.read(spark, source), path)
+    per_batch = MAX_FILES_PER_BATCH
+    if min_batches:
+        files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
+        per_batch = min(per_batch, math.ceil(files / min_batches) or 1)
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
     return reader.parquet(path)
 
 
-def _cut_into_parts(rows: DataFrame, path: str, parts: int) -> None:
-    rows_per_part = math.ceil(rows.count() / parts)
+def _cut_into_parts(rows: DataFrame, path: str) -> None:
+    rows_per_part = math.ceil(rows.count() / REPLAY_PARTS)
     rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_part).parquet(path)

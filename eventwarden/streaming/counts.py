@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from eventwarden.operators.conformance import payload_qa
 from eventwarden.operators.volume import platform_pivot
 from eventwarden.sources.incremental import UpsertTable
+from eventwarden.sources.tables import EVENT_CATALOG, PARAM_DICTIONARY
 from eventwarden.streaming.job import StreamJob
 
 
@@ -43,7 +44,9 @@ class CountingStream(StreamJob):
 class PlatformVolumeStream(CountingStream):
     """Daily counts per event and platform, on which parity and volume alerts rest."""
 
-    schema = "event_date date, event_name string, ios bigint, android bigint, other_platforms bigint"
+    schema = """
+        event_date date, event_name string, ios bigint, android bigint, other_platforms bigint
+    """
     keys = ("event_date", "event_name")
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
@@ -53,6 +56,7 @@ class PlatformVolumeStream(CountingStream):
 class PayloadQaStream(CountingStream):
     """Failures of the QA checklist per half hour."""
 
+    static = (EVENT_CATALOG, PARAM_DICTIONARY)
     schema = """
         window_start_micros bigint, events bigint, unapproved bigint, not_snake_case bigint,
         deprecated bigint, missing_required bigint, bad_enum bigint

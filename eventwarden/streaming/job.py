@@ -8,10 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventwarden.sources.filesystem import join_path
+from eventwarden.sources.tables import APP_EVENTS, Table
+from eventwarden.streaming.arrivals import open_stream
+
+# A backlog is worked off in at least this many batches, so that a stop does not lose all of it.
+BACKLOG_BATCHES = 3
 
 
 class StreamJob(ABC):
-    """A streaming query whose checkpoint and tables lie in ``folder``."""
+    """A streaming query whose checkpoint and tables lie in ``folder``.
+
+    Its inputs are the ``streamed`` tables followed by the ``static`` ones.
+    """
+
+    streamed: tuple[Table, ...] = (APP_EVENTS,)
+    static: tuple[Table, ...] = ()
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -30,13 +41,21 @@ class StreamJob(ABC):
         """The stored result as it stands. It can be read while the query runs."""
 
     def start(self, *inputs: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop or, given an interval like ``1 minute``, keep going."""
+        """Start on any streams with the inputs' schemas, such as ones parsed from Kafka.
+
+        The query processes what has arrived and stops or, given an interval, keeps going.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(*inputs).option("checkpointLocation", self.path("checkpoint"))
         return writer.trigger(**trigger).start()
 
-    def run(self, *inputs: DataFrame, interval: str | None = None) -> None:
-        """Start the query and wait for its end."""
+    def run(self, source: str, interval: str | None = None) -> None:
+        """Start on the files of a source folder, and wait for the query's end."""
+        batches = None if interval else BACKLOG_BATCHES
+        inputs = [
+            open_stream(self.spark, source, table, self.folder, batches) for table in self.streamed
+        ]
+        inputs += [table.read(self.spark, source) for table in self.static]
         query = self.start(*inputs, interval=interval)
         try:
             query.awaitTermination()

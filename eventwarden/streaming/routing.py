@@ -15,7 +15,7 @@ from eventwarden.functions.text import is_filled
 from eventwarden.operators.conversions import CONVERSION_KEY
 from eventwarden.operators.events import filter_events
 from eventwarden.operators.gates import ACCEPTED, QUARANTINE, admit_calls, with_route
-from eventwarden.sources.tables import APP_EVENTS
+from eventwarden.sources.tables import APP_EVENTS, TRACKER_CALLS
 from eventwarden.streaming.job import StreamJob
 from eventwarden.vocabulary import CONVERSIONS
 
@@ -48,6 +48,7 @@ class RoutingStream(StreamJob):
 class AdmissionStream(RoutingStream):
     """Applies the tracker's gates to calls as they arrive."""
 
+    streamed = (TRACKER_CALLS,)
     schema = """
         call_id bigint, event string, business_key string, environment string, page_name string,
         called_micros bigint, user_pseudo_id string, user_id string, claim_id string,
@@ -63,8 +64,8 @@ class AdmissionStream(RoutingStream):
 class DedupeStream(RoutingStream):
     """Passes on the first arrival of each conversion, and quarantines those without a key.
 
-    Keys stay in the state store for good, because a retry can come at any time. Use the RocksDB
-    state store once they outgrow the executors' memory.
+    Keys stay in the state store for good, because a retry can come at any time. The session's
+    settings therefore choose RocksDB, which keeps them on disk.
     """
 
     schema = f"{APP_EVENTS.schema}, business_key string"

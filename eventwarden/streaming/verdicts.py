@@ -10,30 +10,48 @@ from __future__ import annotations
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from eventwarden.functions.events import is_custom, named
+from eventwarden.functions.events import event_date, is_custom, named
 from eventwarden.functions.logic import first_match
 from eventwarden.functions.params import string_params
 from eventwarden.functions.text import is_filled
 from eventwarden.operators.backend import dated_successes, match_confirmations
 from eventwarden.operators.consent import attach_consent, grants
-from eventwarden.operators.events import filter_events
+from eventwarden.operators.events import filter_events, select_once
 from eventwarden.operators.keyed import lookup, stack
 from eventwarden.operators.sequences import FLOW, closing_events, first_openings, flag_orphans
 from eventwarden.sources.incremental import BatchLog, UpsertTable
 from eventwarden.sources.scratch import materialize, scratch_scope
+from eventwarden.sources.tables import APP_EVENTS, BACKEND_PAYMENTS
 from eventwarden.streaming.job import StreamJob
 from eventwarden.vocabulary import CONSENT_EVENTS, OPENING_EVENTS, PAYMENT
 
+MAX_LISTED_DAYS = 1000
+
 
 def _sharing_keys(stored: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
     """The stored rows whose key occurs in ``rows``."""
     return lookup(stored, rows.select(*keys).distinct(), keys, "left_semi")
 
 
+def _days_in(arrived: DataFrame) -> list[int] | None:
+    """The UTC dates of a batch as days since 1970, or ``None`` if they are too many to list."""
+    days = arrived.select(F.unix_date(event_date())).distinct().take(MAX_LISTED_DAYS + 1)
+    return [day for (day,) in days] if len(days) <= MAX_LISTED_DAYS else None
+
+
+def _near(days: list[int] | None, margin: int = 0) -> Column:
+    """A filter on ``event_date`` with which Parquet skips the history that a batch cannot touch."""
+    if days is None:
+        return F.lit(True)
+    wanted = {day + offset for day in days for offset in range(-margin, margin + 1)}
+    dates = ", ".join(f"date_from_unix_date({day})" for day in sorted(wanted))
+    return F.expr(f"event_date IN ({dates})") if dates else F.lit(False)
+
+
 class RevisingStream(StreamJob):
     """A stream that handles each micro-batch with batch joins against its stored tables."""
 
@@ -89,17 +107,15 @@ class ConsentGateStream(RevisingStream):
 
     def select(self, events: DataFrame) -> DataFrame:
         is_choice = named(*CONSENT_EVENTS)
-        relevant = events.where(F.when(is_choice, is_filled("user_pseudo_id")).otherwise(is_custom()))
-        return relevant.select(*self.COLUMNS, F.when(is_choice, grants("analytics")).alias("grant"))
+        matters = F.when(is_choice, is_filled("user_pseudo_id")).otherwise(is_custom())
+        analytics = F.when(is_choice, grants("analytics")).alias("analytics")
+        return events.where(matters).select(*self.COLUMNS, analytics)
 
     def process(self, arrived: DataFrame, batch: int) -> None:
-        grant = F.col("grant")
-        chosen = arrived.where(grant.isNotNull())
-        new_choices = self.choices.append(
-            chosen.select("user_pseudo_id", "event_timestamp", grant.alias("analytics")).distinct(),
-            batch,
-        )
-        events = arrived.where(grant.isNull()).drop("grant")
+        is_choice = F.col("analytics").isNotNull()
+        chosen = arrived.where(is_choice).drop("event_id", "event_name").distinct()
+        new_choices = self.choices.append(chosen, batch)
+        events = arrived.where(~is_choice).drop("analytics")
         rows = stack([events, self._governed_by(new_choices, through=batch - 1)]).drop("event_name")
         choices = _sharing_keys(self.choices.read(through=batch), arrived, "user_pseudo_id")
 
@@ -134,51 +150,67 @@ class ConsentGateStream(RevisingStream):
 
     def _governed_by(self, choices: DataFrame, through: int) -> DataFrame:
         """The stored events, with their current verdicts, that these choices may overturn."""
-        since = choices.groupBy("user_pseudo_id").agg(F.min("event_timestamp").alias("since"))
-        on_devices = lookup(self.events.read(through), since, ["user_pseudo_id"], "inner")
-        return self._corrected(on_devices.where("event_timestamp >= since"), through)
+        moment = F.col("event_timestamp")
+        (earliest,) = choices.agg(F.min(moment)).first()
+        since = choices.groupBy("user_pseudo_id").agg(F.min(moment).alias("since"))
+        stored = self.events.read(through).where(moment >= F.lit(earliest))
+        on_devices = lookup(stored, since, ["user_pseudo_id"], "inner", moment >= F.col("since"))
+        return self._corrected(on_devices, through)
 
 
 class PaymentConfirmationStream(RevisingStream):
     """Matches payment events with backend successes, whichever of the two arrives first."""
 
-    PAYMENT_COLUMNS = ("event_id", "transaction_id", "event_timestamp")
-    SUCCESS_COLUMNS = ("transaction_id", "confirmed_micros")
+    streamed = (APP_EVENTS, BACKEND_PAYMENTS)
+
+    PAYMENT_COLUMNS = ("event_id", "transaction_id", "event_timestamp", "event_date")
+    SUCCESS_COLUMNS = ("transaction_id", "confirmed_micros", "event_date")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.successes = BatchLog(
-            spark, self.path("successes"), "transaction_id string, confirmed_micros bigint"
+            spark,
+            self.path("successes"),
+            "transaction_id string, confirmed_micros bigint, event_date date",
         )
         self.verdicts = UpsertTable(
             spark,
             self.path("verdicts"),
             """
-            event_id bigint, transaction_id string, event_timestamp bigint,
+            event_id bigint, transaction_id string, event_timestamp bigint, event_date date,
             confirmed_micros bigint, verdict string
             """,
             ["event_id"],
         )
 
     def select(self, events: DataFrame, payments: DataFrame) -> DataFrame:
-        paid = events.where(named(PAYMENT)).select(
-            "event_id", *string_params("transaction_id"), "event_timestamp"
+        sent = events.where(named(PAYMENT))
+        paid = select_once(sent, "event_id", *string_params("transaction_id"), "event_timestamp")
+        successes = dated_successes(payments).select(
+            "transaction_id", "confirmed_micros", F.col("confirmed_micros").alias("event_timestamp")
         )
-        successes = dated_successes(payments).select(*self.SUCCESS_COLUMNS)
-        return stack([paid.where(is_filled("transaction_id")), successes])
+        both = stack([paid.where(is_filled("transaction_id")), successes])
+        return both.withColumn("event_date", event_date())
 
     def process(self, arrived: DataFrame, batch: int) -> None:
+        days = _days_in(arrived)
         is_event = F.col("event_id").isNotNull()
-        new_successes = self.successes.append(
-            arrived.where(~is_event).select(*self.SUCCESS_COLUMNS).distinct(), batch
-        )
-        reopened = self.verdicts.read(batch - 1, matching=new_successes.select("transaction_id"))
+        confirmed = arrived.where(~is_event).select(*self.SUCCESS_COLUMNS).distinct()
+        new_successes = self.successes.append(confirmed, batch)
+
+        # A match may cross midnight: a new success reopens events of the neighbouring days, and
+        # those in turn are matched with successes of theirs.
+        def concerned(stored: DataFrame) -> DataFrame:
+            return _sharing_keys(stored.where(_near(days, 1)), new_successes, "transaction_id")
+
+        reopened = self.verdicts.read(through=batch - 1, only=concerned)
         paid = stack([arrived.where(is_event), reopened]).select(*self.PAYMENT_COLUMNS)
-        successes = _sharing_keys(self.successes.read(through=batch), arrived, "transaction_id")
+        in_reach = self.successes.read(through=batch).where(_near(days, 2))
+        successes = _sharing_keys(in_reach, arrived, "transaction_id")
         self.verdicts.upsert(match_confirmations(paid, successes), batch)
 
     def result(self) -> DataFrame:
-        return self.verdicts.read()
+        return self.verdicts.read().drop("event_date")
 
 
 class OrphanStream(RevisingStream):
@@ -207,17 +239,18 @@ class OrphanStream(RevisingStream):
         )
 
     def process(self, arrived: DataFrame, batch: int) -> None:
+        in_reach = _near(_days_in(arrived))
         new_openings = self.openings.append(first_openings(arrived), batch)
         closing = closing_events(arrived)
         openings = (
-            _sharing_keys(self.openings.read(through=batch), closing, *FLOW)
+            _sharing_keys(self.openings.read(through=batch).where(in_reach), closing, *FLOW)
             .groupBy(*FLOW)
             .agg(F.min("opened_micros").alias("opened_micros"))
         )
         found = flag_orphans(closing, openings).where("is_orphan").distinct()
-        listed = self.orphans.read(through=batch - 1).where("is_orphan").drop("is_orphan")
-        cleared = flag_orphans(listed, new_openings).where(~F.col("is_orphan"))
-        self.orphans.upsert(found.unionByName(cleared), batch)
+        listed = self.orphans.read(through=batch - 1, only=lambda rows: rows.where(in_reach))
+        reviewed = flag_orphans(listed.where("is_orphan").drop("is_orphan"), new_openings)
+        self.orphans.upsert(found.unionByName(reviewed.where(~F.col("is_orphan"))), batch)
 
     def result(self) -> DataFrame:
         current = self.orphans.read().where("is_orphan").drop("is_orphan", "event_timestamp")

@@ -23,7 +23,9 @@ def test_features_use_only_what_preceded_the_start_in_its_session(spark):
     }
 
 
-@pytest.mark.parametrize(("abandoned", "submitted", "expected"), [(0, 0, 0.5), (3, 0, 0.8), (1, 1, 0.5)])
+@pytest.mark.parametrize(
+    ("abandoned", "submitted", "expected"), [(0, 0, 0.5), (3, 0, 0.8), (1, 1, 0.5)]
+)
 def test_scanty_history_gives_the_base_rate(spark, abandoned, submitted, expected):
     old = [f"old {number}" for number in range(abandoned + submitted)]
     rows = [event("claim_started", day=days_ago(9), claim_id=claim) for claim in old]

@@ -42,7 +42,9 @@ def test_nobody_is_contacted_without_current_consent_on_every_device(spark):
     users = ("reachable", "withdrew", "second device", "not in crm")
     accounts = {user: account(user, ("logout", 20, {})) for user in users}
     accounts["no marketing"] = account("no marketing", ("logout", 20, {}), marketing="denied")
-    withdrawal = event("consent_updated", day=RUN_DATE, device="withdrew", consent_analytics="granted")
+    withdrawal = event(
+        "consent_updated", day=RUN_DATE, device="withdrew", consent_analytics="granted"
+    )
     unasked = event("logout", day=days_ago(25), device="tablet", user_id="second device")
     assert column(audience(spark, accounts, withdrawal, unasked), "user_id") == ["reachable"]
 

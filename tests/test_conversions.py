@@ -47,7 +47,8 @@ def test_session_measures_see_only_strictly_earlier_events_of_the_session(spark)
         event("claim_submitted", 4000.9, session_id="s", time_to_submit_seconds=1),
         event("claim_submitted", 4000, session_id="s", device="other"),
         event("claim_submitted", 4000, step_count=2),
-        event("payment_completed", 5000, session_id="s", is_retry="True"),
+        event("payment_completed", 5000, session_id="s", is_retry="false"),
+        event("payment_completed", 5000, session_id="s", is_retry=""),
         event("payment_completed", 5001, session_id="s", is_retry="false"),
     ]
     result = sessions.session_measures(frame(spark, history + measured))
@@ -57,6 +58,7 @@ def test_session_measures_see_only_strictly_earlier_events_of_the_session(spark)
         (None, 0, None, False),
         (None, None, None, False),
         (None, None, False, False),
+        (None, None, False, True),
         (None, None, True, True),
     ]
 

@@ -14,7 +14,7 @@ def usual_count(age):
 
 
 def series(name, counts):
-    return [row for age, count in counts.items() for row in [event(name, day=days_ago(age))] * count]
+    return [event(name, day=days_ago(age)) for age, count in counts.items() for _ in range(count)]
 
 
 def test_trend_and_weekdays_are_learned_despite_an_outage_in_training(spark):

@@ -97,7 +97,11 @@ def test_an_ordered_funnel_takes_the_earliest_strictly_later_event(spark):
     rows = [event(name, at, key=key) for key, steps in timelines.items() for name, at in steps]
     stages = [Stage(name, name) for name in "abc"]
     funnel = funnels.ordered_funnel(frame(spark, rows), stages, param("key"))
-    assert keyed(funnel, "stage", "reached", "avg_seconds") == {1: (3, None), 2: (2, 15), 3: (1, 20)}
+    assert keyed(funnel, "stage", "reached", "avg_seconds") == {
+        1: (3, None),
+        2: (2, 15),
+        3: (1, 20),
+    }
 
 
 def test_a_unit_belongs_to_the_platform_on_which_it_entered(spark):

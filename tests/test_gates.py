@@ -23,7 +23,8 @@ def test_the_first_failing_gate_gives_the_reason(spark):
 
 
 def test_payloads_get_their_defaults(spark):
-    calls = frame(spark, [claim_call(1, environment="", amount=-1.0), payment_call(2)], "tracker_calls")
+    rows = [claim_call(1, environment="", amount=-1.0), payment_call(2)]
+    calls = frame(spark, rows, "tracker_calls")
     claim = bag(gates.admit_claims(calls), "environment", "page_name", "has_documents", "accepted")
     assert claim == {("production", "", "false", True): 1}
     assert column(gates.admit_payments(calls), "claim_id") == [""]

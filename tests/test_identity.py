@@ -29,7 +29,8 @@ def test_only_crm_accounts_link_devices(spark):
     sign_ins = [("b", "u1"), ("c", "u1"), ("c", "u2"), ("a", "u2"), ("d", "anonymous")]
     sign_ins += [("e", "anonymous"), ("e", "a"), ("u1", None), ("", "u1"), ("d", ""), ("b", "")]
     events = frame(spark, [event("x", device=device, user_id=user) for device, user in sign_ins])
-    accounts = frame(spark, [{"user_id": user} for user in ("u1", "u1", "u2", "a", "")], "crm_users")
+    listed = [{"user_id": user} for user in ("u1", "u1", "u2", "a", "")]
+    accounts = frame(spark, listed, "crm_users")
     assert set(bag(identity_stitching(events, accounts))) == {
         *((device, "a", 3, 2) for device in "abc"),
         ("d", "d", 1, 0),

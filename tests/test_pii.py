@@ -70,4 +70,5 @@ def test_text_as_long_as_the_reported_search_is_search_text(spark):
 def test_only_the_free_text_key_of_the_samples_is_reported(spark, samples):
     found = privacy.pii_in_free_text(spark, str(samples / "sf0.01"))
     assert set(bag(found, "param", "kind")) == {("note", "person_name"), ("note", "postal_address")}
-    assert [name for name, kind in found.dtypes if kind == "string"] == ["event_name", "param", "kind"]
+    texts = [name for name, data_type in found.dtypes if data_type == "string"]
+    assert texts == ["event_name", "param", "kind"]

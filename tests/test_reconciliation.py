@@ -25,7 +25,7 @@ def test_early_unsuccessful_and_unknown_conversions_are_told_apart(spark):
         *(backend_row("unsuccessful", 5, status=s) for s in ("pending", "SUCCEEDED", None)),
     ]
     outcomes = backend.backend_outcomes(payments(spark, records))
-    events = frame(spark, [paid(key) for key in ("early", "on time", "undated", "unsuccessful", "new")])
+    events = frame(spark, map(paid, ["early", "on time", "undated", "unsuccessful", "new"]))
     early = backend.fired_before_confirmation(events, outcomes)
     unsuccessful = backend.fired_without_success(events, outcomes)
     assert keyed(early, "business_key", "early_micros") == {"early": 1_000_000}

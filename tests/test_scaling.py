@@ -51,9 +51,9 @@ def test_a_hot_timeline_is_spread_over_all_tasks(skewed, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     counted = running(skewed, ["key"], {"seen": Measure(F.sum, F.lit(1))})
     hot = counted.withColumn("task", F.spark_partition_id()).where("key = 0")
-    tasks = hot.groupBy("task").agg(F.count("*").alias("rows"), F.max("seen").alias("seen")).collect()
-    assert max(task.seen for task in tasks) == 30_000
-    assert max(task.rows for task in tasks) < 30_000 / 4
+    tasks = hot.groupBy("task").agg(F.count("*"), F.max("seen")).collect()
+    assert max(seen for _, _, seen in tasks) == 30_000
+    assert max(rows for _, rows, _ in tasks) < 30_000 / 4
 
 
 def test_a_table_is_broadcast_only_if_it_measures_small(spark, skewed, configure):

@@ -80,7 +80,8 @@ def test_privacy_results_replace_only_their_own_weeks(spark, tmp_path, output):
 
 def test_reloading_a_shard_replaces_only_that_shard(spark, tmp_path, output):
     def export(name, ages):
-        return write_tables(tmp_path / name, app_events=[event(name, day=days_ago(a)) for a in ages])
+        rows = [event(name, day=days_ago(age)) for age in ages]
+        return write_tables(tmp_path / name, app_events=rows)
 
     land_shards(spark, export("first", [1, 2, 2]), output)
     land_shards(spark, export("second", [1, 1, 2]), output, shard(1))

@@ -1,5 +1,6 @@
 """Streams across late arrivals, restarts and replayed batches."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from eventwarden.plans.sql import specification
 from eventwarden.sources.tables import APP_EVENTS
 from eventwarden.streaming.arrivals import open_stream
 from eventwarden.streaming.counts import PlatformVolumeStream
+from eventwarden.streaming.job import BACKLOG_BATCHES
 from eventwarden.streaming.routing import DedupeStream
 from eventwarden.streaming.verdicts import ConsentGateStream
 from tests.building import backend_row, deliver, event, moment
@@ -35,11 +37,14 @@ def lose_last_commit(output) -> None:
         live.stream_admit,
         live.stream_consent_gate,
         live.stream_orphan_events,
+        live.stream_payload_qa,
         live.stream_payment_confirmation,
         live.stream_platform_volume,
     ],
 )
 def test_a_crash_and_restart_neither_lose_nor_double_rows(spark, unruly, tmp_path, output, job):
+    for name in ("event_catalog", "param_dictionary"):
+        shutil.copy(f"{unruly}/{name}.parquet", tmp_path)
     rows = {name: pq.read_table(f"{unruly}/{name}.parquet").to_pylist() for name in STREAMED_TABLES}
     for name in STREAMED_TABLES:
         deliver(tmp_path, rows[name][0::3], name)
@@ -55,14 +60,15 @@ def test_dedupe_passes_one_real_event_per_key_over_several_batches(spark, unruly
     _, firings = run_sql(
         unruly,
         f"""
-        SELECT event_name, business_key, event_id, ts, device FROM ({specification("unique_events")})
+        SELECT event_name, business_key, event_id, ts, device
+        FROM ({specification("unique_events")})
         WHERE is_conversion
         """,
     )
     keyed_firings = {firing for firing in firings if firing[1]}
     for _ in range(2):
         passed = live.stream_dedupe(spark, unruly, output=output).collect()
-        assert len(commits(output)) == live.BATCHES
+        assert len(commits(output)) == BACKLOG_BATCHES
         assert set(passed) <= keyed_firings
         assert sorted(row[:2] for row in passed) == sorted({row[:2] for row in keyed_firings})
     quarantined = DedupeStream(spark, f"{output}/stream_dedupe").quarantined()
@@ -114,10 +120,19 @@ def test_confirmations_match_within_an_hour_either_way(spark, tmp_path):
     ]
 
 
+def test_a_reopened_verdict_keeps_its_match_from_across_midnight(spark, tmp_path, output):
+    midnight = -12 * 3600
+    deliver(tmp_path, [event("payment_completed", midnight + 60, transaction_id="t")])
+    for at in (midnight + 120, midnight - 60, midnight + 30 * 3600):
+        deliver(tmp_path, [backend_row("t", at)], "backend_payments")
+        verdicts = live.stream_payment_confirmation(spark, str(tmp_path), output=output)
+    assert bag(verdicts, "confirmed_micros", "verdict") == {(moment(midnight - 60), "confirmed"): 1}
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path, output):
     deliver(tmp_path, [event("x")])
     job = PlatformVolumeStream(spark, output)
-    query = job.start(open_stream(spark, str(tmp_path), APP_EVENTS, output, 1), interval="1 second")
+    query = job.start(open_stream(spark, str(tmp_path), APP_EVENTS, output), interval="1 second")
     try:
         query.processAllAvailable()
         deliver(tmp_path, [event("x", on="android"), event("x", on=None)])

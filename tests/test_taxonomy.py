@@ -14,7 +14,7 @@ def listed(name, deprecated=False, replaced_by=None):
 
 
 def defined(name, key, value_type="string", required=False, **limits):
-    return {"event_name": name, "param": key, "value_type": value_type, "required": required, **limits}
+    return dict(event_name=name, param=key, value_type=value_type, required=required, **limits)
 
 
 CATALOG = [

@@ -32,7 +32,8 @@ def test_running_equals_looking_at_every_earlier_row(spark, rows, slice_micros,
             if other[1] == row[1] and other[3] is not None
             if position(other) < position(row) or (position(other) == position(row) and not strict)
         ]
-        expected[row[0]] = (sum(values) if values else None, min(values, default=None), rows.count(row))
+        measures = (sum(values), min(values)) if values else (None, None)
+        expected[row[0]] = (*measures, rows.count(row))
 
     result = running(
         spark.createDataFrame(rows, "id bigint, key string, event_timestamp bigint, value bigint"),

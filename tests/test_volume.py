@@ -60,8 +60,8 @@ def test_published_alerts_are_ranked(spark, samples):
 
 @pytest.mark.parametrize(("payments", "review"), [(17, False), (16, True), (0, True)])
 def test_a_drop_of_more_than_15_percent_calls_a_review(spark, payments, review):
-    counts = {**dict.fromkeys(range(2, 9), 20), 1: payments}
-    rows = [event("payment_completed", day=days_ago(age)) for age in counts for _ in range(counts[age])]
+    ages = [*range(2, 9)] * 20 + [1] * payments
+    rows = [event("payment_completed", day=days_ago(age)) for age in ages]
     drops = volume.volume_drop(frame(spark, rows), YESTERDAY)
     assert keyed(drops, "event_date", "daily_count", "baseline_avg", "p0_review") == {
         YESTERDAY: (payments, 20.0, review)

@@ -39,6 +39,7 @@ STATUSES = ["succeeded"] * 5 + ["failed", "pending", "SUCCEEDED", "", None]
 CURRENCIES = ["EUR"] * 6 + ["GBP", "eur", "", None]
 AMOUNTS = [10.0, 10, 990.0, 1000, 1010.0, 1010.01, 1.005, 2.675, 0.0, -5.5, 1e16, 10**17, "12"]
 AMOUNTS += [float("nan"), float("inf"), None]
+SETTLED_AMOUNTS = [Decimal(10)] * 4 + [Decimal("9.99"), Decimal(0), Decimal(-3), None]
 CHOICES = ["granted"] * 4 + ["denied", "GRANTED", "", None]
 PARAMS = {
     "session_id": ["s1", "s1", "s2", "s3", *BLANKS, 7],
@@ -164,7 +165,7 @@ def _backend_row(random: Random, key: str, ids: list) -> dict:
     return {
         key: random.choice(ids) or "",
         "status": random.choice(STATUSES),
-        "amount": random.choice([Decimal(10)] * 4 + [Decimal("9.99"), Decimal(0), Decimal(-3), None]),
+        "amount": random.choice(SETTLED_AMOUNTS),
         "currency": random.choice(CURRENCIES),
         "confirmed_micros": random.choice([_time(random)] * 9 + [None]),
     }
