@@ -127,16 +127,13 @@ def match_confirmations(paid: DataFrame, successes: DataFrame, within: int = HOU
     event's range is the only one that can match, so events and successes are never paired up.
     """
     sent_at, confirmed_at = F.col("event_timestamp"), F.col("confirmed_micros")
+    ranges = paid.withColumn("moment", sent_at - within)
     timeline = running(
-        stack(
-            [
-                paid.withColumn("reversed_time", within - sent_at),
-                successes.withColumn("reversed_time", -confirmed_at),
-            ]
-        ),
+        stack([ranges, successes.withColumn("moment", confirmed_at)]),
         ["transaction_id"],
         {"candidate": Measure(F.min, confirmed_at)},
-        time="reversed_time",
+        backwards=True,
+        time="moment",
     )
     match = F.when(F.col("candidate") <= sent_at + within, F.col("candidate"))
     verdicts = {"unconfirmed": match.isNull(), "early": sent_at < match}

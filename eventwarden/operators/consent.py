@@ -136,13 +136,12 @@ def consent_state(events: DataFrame) -> DataFrame:
 
 def consent_history(events: DataFrame) -> DataFrame:
     """The audit trail: each choice, valid from its own time until the device's next one."""
-    # Looking back along reversed time finds the next choice.
     periods = running(
-        consent_choices(events).withColumn("reversed_time", -F.col("event_timestamp")),
+        consent_choices(events),
         ["user_pseudo_id"],
         {"valid_to_micros": Measure(F.min, F.col("event_timestamp"))},
         strict=True,
-        time="reversed_time",
+        backwards=True,
     )
     return periods.select(
         "user_pseudo_id",

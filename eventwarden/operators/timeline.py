@@ -1,10 +1,11 @@
-"""Running aggregates along each key's timeline, without putting a key into one task.
+"""Running aggregates along each key's timeline, without putting a hot key into one task.
 
 "What was this device's consent at that moment?" and "which event came before this one?" are
 running aggregates over a window partitioned by key. Such a window sorts all of a key's rows in a
-single task, which a cloned device or a placeholder id would overwhelm. Here each timeline is cut
-into short time slices that are sorted independently, and every slice starts from a seed row that
-sums up the slices before it. The result is exactly that of the plain window.
+single task, which a cloned device or a placeholder id would overwhelm. So keys are counted first.
+Ordinary ones take the plain window. The timelines of hot ones are cut into slices of equal size,
+which are sorted independently, each starting from a seed row that sums up the slices before it.
+Both ways give the same result.
 """
 
 from __future__ import annotations
@@ -12,18 +13,21 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from eventwarden.functions.dates import MINUTE
-from eventwarden.functions.logic import aliased
-from eventwarden.functions.numbers import floor_div
+from eventwarden.functions.logic import aliased, all_hold
+from eventwarden.operators.keyed import stack
+from eventwarden.sources.scratch import materialize
 
-SLICE_MICROS = 5 * MINUTE
+# Of the keys with more distinct rows than this, the largest are sliced. Any that is left out
+# therefore holds less than one in MAX_HOT_KEYS of all rows.
+HOT_ABOVE = 50_000
+MAX_HOT_KEYS = 10_000
 
 
 class Measure(NamedTuple):
-    """What a row contributes, null for nothing, and how contributions combine.
+    """How contributions combine, and what a row contributes; null for nothing.
 
     ``combine`` must give the same result when applied in parts, as ``max``, ``min`` and ``sum`` do.
     """
@@ -38,49 +42,69 @@ def running(
     measures: Mapping[str, Measure],
     *,
     strict: bool = False,
-    tiebreak: str | None = None,
+    backwards: bool = False,
     time: str = "event_timestamp",
-    slice_micros: int = SLICE_MICROS,
+    tiebreak: str | None = None,
+    hot_above: int = HOT_ABOVE,
 ) -> DataFrame:
     """Give each distinct row the measures, combined over its key's rows up to its time.
 
-    With ``strict``, only rows before it count. Rows with equal times are simultaneous unless
-    ``tiebreak`` names a column that tells all of them apart. Times must not be null.
+    With ``strict``, only rows before it count. With ``backwards``, time runs the other way, so the
+    later rows count. Rows with equal times are simultaneous unless ``tiebreak`` names a column
+    that tells all of them apart. Times must not be null.
 
     Equal rows are folded into one before any shuffle, and contribute once. The added column
     ``copies`` says how many there were.
     """
-    slice_keys = [*keys, "_slice"]
-    timeline = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("_slice", floor_div(F.col(time), slice_micros))
-        .withColumns({name: measure.value for name, measure in measures.items()})
-    )
-    combined = {name: measure.combine(name) for name, measure in measures.items()}
+    distinct = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
+    timeline = distinct.withColumns({name: measure.value for name, measure in measures.items()})
+    totals = {name: measure.combine(name) for name, measure in measures.items()}
+    order = [F.desc(name) if backwards else F.asc(name) for name in (time, tiebreak) if name]
+
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    frame = in_order.rowsBetween if tiebreak else in_order.rangeBetween
+    so_far = frame(Window.unboundedPreceding, -1 if strict else Window.currentRow)
+
+    key_hash = F.xxhash64(*keys)
+    sizes = distinct.groupBy(key_hash).count().where(F.col("count") > hot_above)
+    hot = [key for key, _ in sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    ordinary = _accumulate(timeline.where(~key_hash.isin(hot)), totals, so_far)
+    if not hot:
+        return ordinary
+    sliced = _accumulate_in_slices(timeline.where(key_hash.isin(hot)), keys, totals, order, strict)
+    return ordinary.unionByName(sliced)
 
-    # A key has one row per slice here, so this window is bounded by the calendar.
-    earlier_slices = (
-        Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    # A seed has no time, so it sorts first, and is marked by negative copies. That way it needs
-    # all that the timeline computes, and Spark feeds both from one scan and one shuffle.
-    seeds = (
-        timeline.groupBy(*slice_keys)
-        .agg((-F.sum("copies")).alias("copies"), *aliased(combined))
-        .withColumns({name: column.over(earlier_slices) for name, column in combined.items()})
-        .dropna(how="all", subset=list(measures))
-    )
 
-    in_slice = Window.partitionBy(*slice_keys)
-    frame = (Window.unboundedPreceding, -1 if strict else Window.currentRow)
-    if tiebreak:
-        so_far = in_slice.orderBy(time, tiebreak).rowsBetween(*frame)
-    else:
-        so_far = in_slice.orderBy(time).rangeBetween(*frame)
-    return (
-        timeline.unionByName(seeds, allowMissingColumns=True)
-        .withColumns({name: column.over(so_far) for name, column in combined.items()})
-        .where(F.col("copies") > 0)
-        .drop("_slice")
+def _accumulate(rows: DataFrame, totals: Mapping[str, Column], window: WindowSpec) -> DataFrame:
+    return rows.withColumns({name: total.over(window) for name, total in totals.items()})
+
+
+def _accumulate_in_slices(
+    timeline: DataFrame,
+    keys: Sequence[str],
+    totals: Mapping[str, Column],
+    order: Sequence[Column],
+    strict: bool,
+) -> DataFrame:
+    # A row's contribution becomes a row of its own, sorted before or after all simultaneous rows
+    # that ask. Ties then mean nothing, and even a single instant can be cut into slices.
+    gives = F.col("_gives")
+    only_asks = all_hold(F.isnull(name) for name in totals)
+    roles = F.when(only_asks, F.lit([False])).otherwise(F.lit([False, True]))
+    order = [*order, gives.asc() if strict else gives.desc()]
+    # Storing the slices fixes their sampled bounds for the two readers below.
+    slices = materialize(
+        timeline.withColumn("_gives", F.explode(roles))
+        .withColumns({name: F.when(gives, F.col(name)) for name in totals})
+        .repartitionByRange(*keys, *order, F.xxhash64(*timeline.columns))
+        .withColumn("_slice", F.spark_partition_id())
     )
+
+    before = (Window.unboundedPreceding, -1)
+    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*before)
+    summaries = slices.groupBy(*keys, "_slice").agg(*aliased(totals))
+    seeds = _accumulate(summaries, totals, earlier_slices)
+
+    seed_first = Window.partitionBy(*keys, "_slice").orderBy(gives.isNotNull(), *order)
+    accumulated = _accumulate(stack([slices, seeds]), totals, seed_first.rowsBetween(*before))
+    return accumulated.where(~gives).select(*timeline.columns)

@@ -9,6 +9,7 @@ from eventwarden.functions.dates import SECOND
 from eventwarden.operators.keyed import broadcast_if_small, lookup
 from eventwarden.operators.timeline import Measure, running
 from eventwarden.plans import facts, funnels, privacy, rules, validation, volume
+from eventwarden.sources.scratch import materialize
 
 
 def final_plan(result) -> str:
@@ -47,9 +48,16 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(skewed, c
     assert "skew=true" not in final_plan(skewed.join(per_key, "key", "left"))
 
 
-def test_a_hot_timeline_is_spread_over_all_tasks(skewed, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    counted = running(skewed, ["key"], {"seen": Measure(F.sum, F.lit(1))})
+@pytest.mark.parametrize("clock", ["event_timestamp", "0L"], ids=["ticking", "stuck"])
+def test_a_hot_timeline_is_spread_over_many_tasks(skewed, configure, clock):
+    configure(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": "32",
+        }
+    )
+    timed = skewed.withColumn("event_timestamp", F.expr(clock))
+    counted = running(timed, ["key"], {"seen": Measure(F.sum, F.lit(1))}, hot_above=1000)
     hot = counted.withColumn("task", F.spark_partition_id()).where("key = 0")
     tasks = hot.groupBy("task").agg(F.count("*"), F.max("seen")).collect()
     assert max(seen for _, _, seen in tasks) == 30_000
@@ -81,20 +89,27 @@ def test_counting_jobs_push_their_lookback_down_and_skip_the_parameters(plan_of,
 
 
 @pytest.mark.parametrize(
-    "job",
-    [
-        rules.completeness_rules,
-        rules.uniqueness_rules,
-        funnels.funnel_sanity,
-        funnels.session_measures,
-        facts.duplicate_gaps,
-    ],
+    "job", [rules.completeness_rules, rules.uniqueness_rules, funnels.funnel_sanity]
 )
 def test_jobs_with_many_parts_scan_once_for_the_names_they_need(plan_of, job):
     (scan,) = re.findall("FileScan.*", plan_of(job))
     assert "In(event_name" in scan
 
 
+@pytest.mark.parametrize("job", [funnels.session_measures, facts.duplicate_gaps])
+def test_timeline_jobs_scan_once_for_the_names_they_need(plan_of, monkeypatch, job):
+    plans = []
+
+    def recording_materialize(rows):
+        plans.append(final_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("eventwarden.operators.timeline.materialize", recording_materialize)
+    plans.append(plan_of(job))
+    (scan,) = re.findall("FileScan.*app_events.*", "\n".join(plans))
+    assert "In(event_name" in scan
+
+
 def test_a_string_parameter_is_searched_for_once_and_reads_only_its_slot(plan_of):
     plan = plan_of(facts.conflicting_outcomes)
     assert plan.count("array_position") == 1

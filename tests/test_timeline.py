@@ -9,20 +9,24 @@ from tests.comparing import keyed
 
 @pytest.fixture
 def rows():
+    """Rows of id, key, time and value. Half of them are at time 0, and key ``b`` is small."""
     random = Random(5)
+    keys = ["a"] * 5 + [None] * 4 + ["b"]
     distinct = [
-        (number, random.choice(["a", "a", "b", None]), random.randint(-25, 25), value)
+        (number, random.choice(keys), random.choice([0, random.randint(-25, 25)]), value)
         for number, value in enumerate(random.choices([None, None, None, -4, 1, 9], k=300))
     ]
     return distinct + random.choices(distinct, k=60)
 
 
-@pytest.mark.parametrize("slice_micros", [1, 7, 1000])
+@pytest.mark.parametrize("hot_above", [60, 1000], ids=["hot keys", "no hot key"])
 @pytest.mark.parametrize("strict", [False, True])
-@pytest.mark.parametrize("tiebreak", [None, "id"])
-def test_running_equals_looking_at_every_earlier_row(spark, rows, slice_micros, strict, tiebreak):
+@pytest.mark.parametrize(("tiebreak", "backwards"), [(None, False), (None, True), ("id", False)])
+def test_running_equals_looking_at_every_earlier_row(
+    spark, configure, rows, hot_above, strict, tiebreak, backwards
+):
     def position(row):
-        return (row[2], row[0] if tiebreak else 0)
+        return (-row[2] if backwards else row[2], row[0] if tiebreak else 0)
 
     expected = {}
     for row in set(rows):
@@ -35,12 +39,14 @@ def test_running_equals_looking_at_every_earlier_row(spark, rows, slice_micros,
         measures = (sum(values), min(values)) if values else (None, None)
         expected[row[0]] = (*measures, rows.count(row))
 
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     result = running(
         spark.createDataFrame(rows, "id bigint, key string, event_timestamp bigint, value bigint"),
         ["key"],
         {"total": Measure(F.sum, F.col("value")), "lowest": Measure(F.min, F.col("value"))},
         strict=strict,
+        backwards=backwards,
         tiebreak=tiebreak,
-        slice_micros=slice_micros,
+        hot_above=hot_above,
     )
     assert keyed(result, "id", "total", "lowest", "copies") == expected
