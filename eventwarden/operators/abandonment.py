@@ -17,7 +17,8 @@ from eventwarden.functions.events import EVENT_ORDER, SESSION, in_session, named
 from eventwarden.functions.logic import holds
 from eventwarden.functions.params import param, string_params
 from eventwarden.functions.text import is_filled
-from eventwarden.operators.events import extract_params, filter_events, select_once
+from eventwarden.operators.events import extract_params, filter_events
+from eventwarden.operators.fences import select_once
 from eventwarden.operators.keyed import first_per_key, lookup
 from eventwarden.operators.rules import CLAIM_TYPES
 from eventwarden.operators.sessions import NOTIFICATION_OPENS

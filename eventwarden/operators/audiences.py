@@ -13,7 +13,7 @@ from eventwarden.functions.params import param
 from eventwarden.functions.text import is_filled
 from eventwarden.operators.catalog import migrate_param_keys
 from eventwarden.operators.consent import attach_consent, consent_choices, current_consent
-from eventwarden.operators.events import select_once
+from eventwarden.operators.fences import select_once
 from eventwarden.operators.keyed import first_per_key, lookup
 from eventwarden.operators.trust import is_non_production
 from eventwarden.sources.scratch import materialize

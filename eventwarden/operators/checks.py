@@ -1,14 +1,14 @@
 """The five daily data-quality checks.
 
-Each takes the event log and one or more run dates, and returns alerts behind a ``run_date``
-column. Healthy data gives no rows. Lookbacks of neighbouring run dates overlap almost entirely,
-so catching up several runs costs about as much reading as one.
+Each takes the event log, or just its :func:`shard_volumes`, and one or more run dates. It returns
+alerts behind a ``run_date`` column, and no rows for healthy data. Lookbacks of neighbouring run
+dates overlap almost entirely, so catching up several runs costs about as much reading as one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,6 @@ from eventwarden.functions.events import (
     event_date,
     is_misnamed,
     named,
-    upper_platform,
 )
 from eventwarden.functions.logic import first_match, translate
 from eventwarden.functions.numbers import percent, ratio_shift_pct
@@ -28,8 +27,10 @@ from eventwarden.functions.params import param
 from eventwarden.functions.text import is_blank
 from eventwarden.operators.alerts import BOTH_PLATFORMS, ORPHAN_LABELS, as_alerts
 from eventwarden.operators.events import filter_events
+from eventwarden.operators.fences import shared
 from eventwarden.operators.keyed import stack
 from eventwarden.operators.sequences import orphan_events
+from eventwarden.sources.shards import Shards
 from eventwarden.vocabulary import (
     CLAIM,
     CONVERSIONS,
@@ -53,20 +54,34 @@ OTHER_SIGNED_IN_EVENTS = (
 # Events whose loss on one platform is a P0 incident.
 PARITY_P0_EVENTS = (PAYMENT, CLAIM, "login_success", "signup_completed")
 
+# The parity check compares the last week with the month before. No check looks back further.
+RECENT_DAYS = 7
+BASELINE_DAYS = 30
+
 RUN_SERIES = ("run_date", "event_date", "platform", "event_name")
 
 
+def lookback(run_dates: Sequence[date], days: int) -> Shards:
+    """The shards that any of the runs reads."""
+    return Shards(Shards.before(min(run_dates), days).first, Shards.before(max(run_dates)).last)
+
+
 def per_run(events: DataFrame, run_dates: Sequence[date], days: int) -> DataFrame:
     """Add ``run_date``: each row appears once for every run that has its shard in the lookback."""
     runs = sorted(set(run_dates))
-    oldest, newest = runs[0] - timedelta(days=days), runs[-1] - timedelta(days=1)
-    seen = events.where(F.col("shard_date").between(oldest, newest))
+    seen = lookback(runs, days).of(events)
     if len(runs) == 1:
         return seen.withColumn("run_date", F.lit(runs[0]))
     repeated = seen.withColumn("run_date", F.explode(F.lit(runs)))
     return repeated.where(F.datediff("run_date", "shard_date").between(1, days))
 
 
+def shard_volumes(events: DataFrame) -> DataFrame:
+    """Row counts per shard, date, platform and name: all that the naming and parity checks need."""
+    series = events.groupBy("shard_date", event_date(), "platform", "event_name")
+    return series.agg(F.count("*").alias("rows"))
+
+
 def _anomaly_rate() -> Column:
     return percent("anomaly_count", "total")
 
@@ -140,31 +155,30 @@ def check_duplicate_conversions(
 
 
 def check_naming(
-    events: DataFrame,
+    volumes: DataFrame,
     run_dates: Sequence[date],
     *,
     days: int = 30,
     deprecated: Sequence[str] = DEPRECATED_EVENTS,
 ) -> DataFrame:
     """Traffic under retired names, or under names that are not snake case."""
-    offending = events.where(is_misnamed(deprecated)).withColumn("event_date", event_date())
+    offending = per_run(volumes.where(is_misnamed(deprecated)), run_dates, days)
     return as_alerts(
-        per_run(offending, run_dates, days).groupBy(*RUN_SERIES).count(),
+        offending.groupBy(*RUN_SERIES).agg(F.sum("rows").alias("total")),
         "run_date",
         check_id="CHECK_03_NAMING_COMPLIANCE",
         priority="P1",
-        total=F.col("count"),
-        anomaly_count=F.col("count"),
+        anomaly_count=F.col("total"),
         alert_status="WARNING",
     )
 
 
 def parity_ratios(
-    events: DataFrame,
+    volumes: DataFrame,
     run_dates: Sequence[date],
     *,
-    baseline_days: int = 30,
-    recent_days: int = 7,
+    baseline_days: int = BASELINE_DAYS,
+    recent_days: int = RECENT_DAYS,
     min_baseline: int = 200,
 ) -> DataFrame:
     """Each event's iOS to Android ratio in the recent days, beside that of the days before.
@@ -173,23 +187,18 @@ def parity_ratios(
     baseline rows can be compared.
     """
     days = baseline_days + recent_days
-    mobile = (
-        filter_events(events, exclude=SYSTEM_EVENTS)
-        .select("shard_date", event_date(), upper_platform(), "event_name")
-        .where(F.col("platform").isin(*MOBILE_PLATFORMS))
-    )
     age = F.datediff("run_date", "event_date")
     periods = {"base": age.between(recent_days + 1, days), "recent": age <= recent_days}
-    counts = [
-        F.count_if(in_period & (F.col("platform") == platform)).alias(f"{name}_{platform.lower()}")
-        for name, in_period in periods.items()
-        for platform in MOBILE_PLATFORMS
-    ]
+
+    def total(period: str, platform: str) -> Column:
+        rows = F.when(periods[period] & (F.upper("platform") == platform), F.col("rows"))
+        return F.sum(rows.otherwise(0)).alias(f"{period}_{platform.lower()}")
+
     base, recent = ("base_ios", "base_android"), ("recent_ios", "recent_android")
     return (
-        per_run(mobile, run_dates, days)
+        per_run(filter_events(volumes, exclude=SYSTEM_EVENTS), run_dates, days)
         .groupBy("run_date", "event_name")
-        .agg(*counts)
+        .agg(*(total(period, platform) for period in periods for platform in MOBILE_PLATFORMS))
         .where(F.col("base_android") > 0)
         .where(F.col("base_ios") + F.col("base_android") > min_baseline)
         .where(F.col("recent_ios") + F.col("recent_android") > 0)
@@ -204,7 +213,7 @@ def parity_ratios(
 
 
 def check_platform_parity(
-    events: DataFrame,
+    volumes: DataFrame,
     run_dates: Sequence[date],
     *,
     warning_pct: float = 30,
@@ -227,7 +236,7 @@ def check_platform_parity(
         }
     )
     return as_alerts(
-        parity_ratios(events, run_dates).where(status.isNotNull()),
+        parity_ratios(volumes, run_dates).where(status.isNotNull()),
         "run_date",
         check_id="CHECK_04_PLATFORM_PARITY",
         event_date=F.col("run_date"),
@@ -255,15 +264,19 @@ def check_sequence(events: DataFrame, run_dates: Sequence[date], *, days: int =
     )
 
 
-CHECKS = (
-    check_null_identifiers,
-    check_duplicate_conversions,
-    check_naming,
-    check_platform_parity,
-    check_sequence,
-)
-
-
 def run_checks(events: DataFrame, run_dates: Sequence[date]) -> DataFrame:
-    """The alerts of all five checks."""
-    return stack(check(events, run_dates) for check in CHECKS)
+    """The alerts of all five checks.
+
+    The two that look at every event share one count. The others each read a few names from a
+    shorter lookback.
+    """
+    volumes = shared(shard_volumes(lookback(run_dates, BASELINE_DAYS + RECENT_DAYS).of(events)))
+    return stack(
+        [
+            check_null_identifiers(events, run_dates),
+            check_duplicate_conversions(events, run_dates),
+            check_naming(volumes, run_dates),
+            check_platform_parity(volumes, run_dates),
+            check_sequence(events, run_dates),
+        ]
+    )

@@ -21,7 +21,8 @@ from eventwarden.functions.logic import first_match, translate
 from eventwarden.functions.numbers import MONEY_TOTAL, money_total, percent
 from eventwarden.functions.params import amount_param, param, string_params
 from eventwarden.functions.text import blank_to_null, is_blank, is_filled
-from eventwarden.operators.events import filter_events, select_once
+from eventwarden.operators.events import filter_events
+from eventwarden.operators.fences import select_once
 from eventwarden.operators.keyed import first_per_key, lookup, stack
 from eventwarden.operators.timeline import Measure, running
 from eventwarden.sources.scratch import materialize

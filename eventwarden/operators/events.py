@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventwarden.functions.events import app_version, business_key, event_date, named
 from eventwarden.functions.params import amount_param, param, string_params
 from eventwarden.functions.versions import major_minor, version_numbers, version_pieces
+from eventwarden.operators.fences import select_once
 
 
 def filter_events(
@@ -33,21 +34,6 @@ def drop_redeliveries(events: DataFrame) -> DataFrame:
     return events.withColumn("_delivery", delivery).where("_delivery = 1").drop("_delivery")
 
 
-def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """A ``select`` whose expressions are evaluated exactly once per row.
-
-    Spark copies an expression into every later filter on its result, including those it infers
-    from joins. For a parameter that means searching the list again each time, and gains nothing
-    as such a filter cannot reach Parquet. Filters stop at a generator, here one of a single row.
-    Columns given by name stay outside it, so filters on them still reach the scan.
-    """
-    selected = rows.select(*columns)
-    names = selected.columns
-    plain = [name for name, column in zip(names, columns, strict=True) if isinstance(column, str)]
-    computed = F.struct(*(name for name in names if name not in plain))
-    return selected.select(*plain, F.inline(F.array(computed))).select(*names)
-
-
 def extract_params(events: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Add one column per parameter key, read as ``string``, ``integer`` or ``float``."""
     values = (param(key, value_type).alias(key) for key, value_type in types.items())

@@ -24,7 +24,8 @@ from eventwarden.functions.logic import as_rows, each, first_match, record
 from eventwarden.functions.numbers import percent
 from eventwarden.functions.params import param
 from eventwarden.functions.text import is_filled
-from eventwarden.operators.events import filter_events, select_once
+from eventwarden.operators.events import filter_events
+from eventwarden.operators.fences import select_once
 from eventwarden.operators.keyed import first_per_key, lookup, stack
 from eventwarden.sources.scratch import materialize
 from eventwarden.vocabulary import CLAIM, PAYMENT

@@ -23,7 +23,8 @@ from eventwarden.functions.numbers import percent
 from eventwarden.functions.params import param
 from eventwarden.functions.text import is_filled
 from eventwarden.operators.consent import attach_consent, consent_choices
-from eventwarden.operators.events import filter_events, select_once
+from eventwarden.operators.events import filter_events
+from eventwarden.operators.fences import select_once
 from eventwarden.operators.keyed import first_per_key, lookup
 from eventwarden.operators.rules import NEVER_TOLERATED, WARN_ON_ANY, Severity
 from eventwarden.vocabulary import AUTOMATIC_EVENTS, CONSENT_EVENTS, PROMPT_ANSWERS

@@ -18,7 +18,8 @@ from eventwarden.functions.numbers import percent
 from eventwarden.functions.params import number_param, param, unpacked_params
 from eventwarden.functions.text import is_blank
 from eventwarden.operators.alerts import as_alerts
-from eventwarden.operators.events import filter_events, select_once
+from eventwarden.operators.events import filter_events
+from eventwarden.operators.fences import select_once
 from eventwarden.operators.keyed import stack
 from eventwarden.vocabulary import CLAIM, DEPRECATED_EVENTS, MOBILE_PLATFORMS, PAYMENT
 

@@ -19,7 +19,8 @@ from eventwarden.functions.numbers import quotient
 from eventwarden.functions.params import param
 from eventwarden.functions.text import blank_to_null, is_filled
 from eventwarden.operators.conversions import KINDS, KIND_KEYS
-from eventwarden.operators.events import filter_events, select_once
+from eventwarden.operators.events import filter_events
+from eventwarden.operators.fences import select_once
 from eventwarden.operators.keyed import first_per_key
 from eventwarden.operators.timeline import Measure, running
 from eventwarden.vocabulary import CLAIM, CONVERSIONS, PAYMENT

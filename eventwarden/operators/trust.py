@@ -12,7 +12,8 @@ from eventwarden.functions.text import is_blank
 from eventwarden.operators.catalog import attach_catalog, is_system_event, migrate_event_names
 from eventwarden.operators.consent import attach_consent, consent_choices
 from eventwarden.operators.conversions import CONVERSION_KEY
-from eventwarden.operators.events import drop_redeliveries, select_once
+from eventwarden.operators.events import drop_redeliveries
+from eventwarden.operators.fences import select_once
 from eventwarden.operators.keyed import flag_first
 from eventwarden.sources.scratch import materialize
 from eventwarden.vocabulary import CONSENT_EVENTS, CONVERSIONS, NON_PRODUCTION

@@ -44,12 +44,9 @@ class AlertHistory(RunHistory):
 
 
 def _one_run(
-    check: Callable[[DataFrame, Sequence[date]], DataFrame],
-    spark: SparkSession,
-    source: str,
-    run_date: date,
+    check: Callable[[DataFrame, Sequence[date]], DataFrame], rows: DataFrame, run_date: date
 ) -> DataFrame:
-    return check(scan_events(spark, source), [run_date]).drop("run_date")
+    return check(rows, [run_date]).drop("run_date")
 
 
 def validation_suite(
@@ -115,7 +112,7 @@ def alert_triage(
 ) -> DataFrame:
     """The day's alerts as incidents, each with its owning team and known audit findings."""
     return triage_alerts(
-        _one_run(checks.run_checks, spark, source, run_date),
+        _one_run(checks.run_checks, scan_events(spark, source), run_date),
         EVENT_CATALOG.read(spark, source),
         AUDIT_FINDINGS.read(spark, source),
     )
@@ -125,42 +122,45 @@ def check_null_identifiers(
     spark: SparkSession, source: str, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Builds that sent key events without their identifiers in the last 14 days."""
-    return _one_run(checks.check_null_identifiers, spark, source, run_date)
+    return _one_run(checks.check_null_identifiers, scan_events(spark, source), run_date)
 
 
 def check_duplicate_conversions(
     spark: SparkSession, source: str, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Days of the last week on which conversions outnumber their business keys."""
-    return _one_run(checks.check_duplicate_conversions, spark, source, run_date)
+    return _one_run(checks.check_duplicate_conversions, scan_events(spark, source), run_date)
 
 
 def check_naming(
     spark: SparkSession, source: str, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Traffic under retired or badly formed event names in the last 30 days."""
-    return _one_run(checks.check_naming, spark, source, run_date)
+    volumes = checks.shard_volumes(scan_events(spark, source))
+    return _one_run(checks.check_naming, volumes, run_date)
 
 
 def check_platform_parity(
     spark: SparkSession, source: str, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Events whose iOS to Android ratio in the last week has left its 30-day baseline."""
-    return _one_run(checks.check_platform_parity, spark, source, run_date)
+    volumes = checks.shard_volumes(scan_events(spark, source))
+    return _one_run(checks.check_platform_parity, volumes, run_date)
 
 
 def check_sequence(
     spark: SparkSession, source: str, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Counts of last week's conversions that no opening event preceded."""
-    return _one_run(checks.check_sequence, spark, source, run_date)
+    return _one_run(checks.check_sequence, scan_events(spark, source), run_date)
 
 
 def parity_ratios(
     spark: SparkSession, source: str, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """The counts and ratios behind the parity check, also for events that raise no alert."""
-    return _one_run(checks.parity_ratios, spark, source, run_date)
+    volumes = checks.shard_volumes(scan_events(spark, source))
+    return _one_run(checks.parity_ratios, volumes, run_date)
 
 
 def orphan_events(

@@ -16,6 +16,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept per event name and date or key. Beyond this many groups a task sorts.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # One micro-batch generates more classes than the default of 100, and would compile all anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # The deduplicating stream remembers every key, which must not have to fit in memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -20,7 +20,8 @@ from eventwarden.functions.params import string_params
 from eventwarden.functions.text import is_filled
 from eventwarden.operators.backend import dated_successes, match_confirmations
 from eventwarden.operators.consent import attach_consent, grants
-from eventwarden.operators.events import filter_events, select_once
+from eventwarden.operators.events import filter_events
+from eventwarden.operators.fences import select_once
 from eventwarden.operators.keyed import lookup, stack
 from eventwarden.operators.sequences import FLOW, closing_events, first_openings, flag_orphans
 from eventwarden.sources.incremental import BatchLog, UpsertTable

@@ -10,6 +10,10 @@ def run(spark, check, rows):
     return check(frame(spark, rows), [RUN_DATE])
 
 
+def run_on_volumes(spark, check, rows):
+    return check(checks.shard_volumes(frame(spark, rows)), [RUN_DATE])
+
+
 def test_healthy_data_raises_no_alert(spark):
     rows = [
         event("purchase_initiated", 0, user_id="u"),
@@ -49,7 +53,7 @@ def test_null_keys_are_duplicates_but_repeats_on_another_day_are_not(spark):
 def test_retired_and_badly_formed_names_offend(spark):
     offending = {"step_done", "Pay-Now", "déclaré", "logout\n"}
     rows = [event(name) for name in [*offending, "9_lives", "", None]]
-    assert set(column(run(spark, checks.check_naming, rows), "event_name")) == offending
+    assert set(column(run_on_volumes(spark, checks.check_naming, rows), "event_name")) == offending
 
 
 def test_parity_levels_outages_and_floors(spark):
@@ -73,7 +77,8 @@ def test_parity_levels_outages_and_floors(spark):
         for (day, platform), count in zip(cells, counts, strict=True)
         for _ in range(count)
     ]
-    assert keyed(run(spark, checks.check_platform_parity, rows), "event_name", *FINDING) == {
+    alerts = run_on_volumes(spark, checks.check_platform_parity, rows)
+    assert keyed(alerts, "event_name", *FINDING) == {
         "at_40": (120, 20, 40.0, "WARNING"),
         "at_50": (125, 25, 50.0, "WARNING"),
         "at_60": (130, 30, 60.0, "CRITICAL"),

@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventwarden.functions.dates import SECOND
+from eventwarden.operators.checks import run_checks
 from eventwarden.operators.keyed import broadcast_if_small, lookup
 from eventwarden.operators.timeline import Measure, running
 from eventwarden.plans import facts, funnels, privacy, rules, validation, volume
 from eventwarden.sources.scratch import materialize
+from eventwarden.sources.shards import scan_events
+from tests.building import RUN_DATE
 
 
 def final_plan(result) -> str:
@@ -110,6 +113,10 @@ def test_timeline_jobs_scan_once_for_the_names_they_need(plan_of, monkeypatch, j
     assert "In(event_name" in scan
 
 
+def test_the_naming_and_parity_checks_share_one_count(spark, unruly):
+    assert "ReusedExchange" in final_plan(run_checks(scan_events(spark, unruly), [RUN_DATE]))
+
+
 def test_a_string_parameter_is_searched_for_once_and_reads_only_its_slot(plan_of):
     plan = plan_of(facts.conflicting_outcomes)
     assert plan.count("array_position") == 1
