@@ -127,7 +127,7 @@ def match_confirmations(paid: DataFrame, successes: DataFrame, within: int = HOU
     event's range is the only one that can match, so events and successes are never paired up.
     """
     sent_at, confirmed_at = F.col("event_timestamp"), F.col("confirmed_micros")
-    ranges = paid.withColumn("moment", sent_at - within)
+    ranges = paid.withColumn("moment", F.try_subtract(sent_at, F.lit(within)))
     timeline = running(
         stack([ranges, successes.withColumn("moment", confirmed_at)]),
         ["transaction_id"],
@@ -135,7 +135,7 @@ def match_confirmations(paid: DataFrame, successes: DataFrame, within: int = HOU
         backwards=True,
         time="moment",
     )
-    match = F.when(F.col("candidate") <= sent_at + within, F.col("candidate"))
+    match = F.when(F.try_subtract("candidate", sent_at) <= within, F.col("candidate"))
     verdicts = {"unconfirmed": match.isNull(), "early": sent_at < match}
     return timeline.where(sent_at.isNotNull()).select(
         *paid.columns,

@@ -205,7 +205,7 @@ def payload_qa(
         "bad_enum": F.exists("enum_params", breaks_enum),
     }
     width = window_minutes * MINUTE
-    window_start = floor_div(F.col("event_timestamp"), width) * width
+    window_start = F.try_multiply(floor_div(F.col("event_timestamp"), width), F.lit(width))
     return (
         attach_expectations(attach_catalog(events, catalog, "deprecated"), dictionary)
         .withColumns(failures)

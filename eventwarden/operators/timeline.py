@@ -25,6 +25,9 @@ from eventwarden.sources.scratch import materialize
 HOT_ABOVE = 50_000
 MAX_HOT_KEYS = 10_000
 
+# Sentinel times at the very ends of a bigint are moved in by a step, or a frame would overflow.
+LATEST_TIME = 2**63 - 2
+
 
 class Measure(NamedTuple):
     """How contributions combine, and what a row contributes; null for nothing.
@@ -59,7 +62,9 @@ def running(
     distinct = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
     timeline = distinct.withColumns({name: measure.value for name, measure in measures.items()})
     totals = {name: measure.combine(name) for name, measure in measures.items()}
-    order = [F.desc(name) if backwards else F.asc(name) for name in (time, tiebreak) if name]
+    moment = F.greatest(F.least(time, F.lit(LATEST_TIME)), F.lit(-LATEST_TIME))
+    direction = F.desc if backwards else F.asc
+    order = [direction(moment), direction(tiebreak)] if tiebreak else [direction(moment)]
 
     in_order = Window.partitionBy(*keys).orderBy(*order)
     frame = in_order.rowsBetween if tiebreak else in_order.rangeBetween

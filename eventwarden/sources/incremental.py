@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from eventwarden.sources.filesystem import complete_partitions, is_complete, join_path
 from eventwarden.sources.scratch import materialize
+from eventwarden.sources.sinks import marked_writer
 from eventwarden.sources.tables import empty_table
 
 
@@ -36,7 +37,7 @@ class BatchLog:
         """Store a batch unless it is stored already, and return it as stored."""
         folder = self._folder(batch)
         if not is_complete(self.spark, folder):
-            rows.write.mode("overwrite").partitionBy(*self.partition_by).parquet(folder)
+            marked_writer(rows).partitionBy(*self.partition_by).parquet(folder)
         return self.spark.read.schema(self.schema).parquet(folder)
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:

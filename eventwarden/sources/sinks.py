@@ -6,13 +6,22 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from eventwarden.sources.filesystem import complete_partitions, join_path
 from eventwarden.sources.tables import empty_table
 
 
+def marked_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces a whole folder and marks it complete, whatever the session says."""
+    options = {
+        "partitionOverwriteMode": "static",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    }
+    return rows.write.mode("overwrite").options(**options)
+
+
 def _overwrite(
     rows: DataFrame, path: str, mode: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -56,8 +65,7 @@ class RunHistory:
 
     def write(self, rows: DataFrame, run_date: date) -> None:
         """Store one run in place of any earlier attempt at it."""
-        results = rows.drop("run_date").hint("rebalance")
-        results.write.mode("overwrite").parquet(self._folder(run_date))
+        marked_writer(rows.drop("run_date").hint("rebalance")).parquet(self._folder(run_date))
 
     def read_run(self, run_date: date) -> DataFrame:
         """The rows of one run."""

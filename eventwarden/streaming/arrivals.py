@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from eventwarden.sources.filesystem import is_complete, is_folder, join_path
+from eventwarden.sources.sinks import marked_writer
 from eventwarden.sources.tables import Table
 
 MAX_FILES_PER_BATCH = 2000
@@ -37,4 +38,4 @@ def open_stream(
 
 def _cut_into_parts(rows: DataFrame, path: str) -> None:
     rows_per_part = math.ceil(rows.count() / REPLAY_PARTS)
-    rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_part).parquet(path)
+    marked_writer(rows).option("maxRecordsPerFile", rows_per_part).parquet(path)
