@@ -160,7 +160,7 @@ def current_consent(choices: DataFrame) -> DataFrame:
 
 
 def consent_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The rows of a stored :func:`current_consent` table that the one of a new load adds or alters.
+    """The devices that a new load adds or alters. Both sides are :func:`current_consent` tables.
 
     A choice that is older than the stored one, or that was merged before, alters nothing.
     """

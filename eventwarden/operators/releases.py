@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +35,8 @@ from eventwarden.vocabulary import CLAIM, CONSENT_EVENTS, CONVERSIONS, MOBILE_PL
 OBSERVATION = 48 * HOUR
 BASELINE = 720 * HOUR
 
+MAX_LISTED_RELEASES = 50
+
 # The names of the post-release checks: per conversion, and for the release as a whole.
 NULL_KEY_CHECKS = {PAYMENT: "null_transaction_id", CLAIM: "null_claim_id"}
 DUPLICATE_CHECKS = {PAYMENT: "duplicate_payments", CLAIM: "duplicate_claims"}
@@ -44,12 +49,14 @@ def _since_rollout(start: int, end: int) -> Column:
     return (moment >= rollout + start) & (moment < rollout + end)
 
 
-def _near_rollouts(events: DataFrame, releases: DataFrame) -> DataFrame:
-    """Narrow the scan to the time that these releases can be judged on."""
-    first, last = releases.agg(F.min("rollout_micros"), F.max("rollout_micros")).first()
-    if first is None:
-        return events.where(F.lit(False))
-    return events.where(F.col("event_timestamp").between(first - BASELINE, last + OBSERVATION))
+def _near_rollouts(events: DataFrame, releases: DataFrame, start: int, end: int) -> DataFrame:
+    """Narrow the scan to a period around each rollout, unless there are too many to list."""
+    rollouts = releases.select("rollout_micros").take(MAX_LISTED_RELEASES + 1)
+    if len(rollouts) > MAX_LISTED_RELEASES:
+        return events
+    moment = F.col("event_timestamp")
+    periods = (moment.between(rollout + start, rollout + end) for (rollout,) in rollouts)
+    return events.where(reduce(operator.or_, periods, F.lit(False)))
 
 
 def _of_releases(events: DataFrame, releases: DataFrame) -> DataFrame:
@@ -59,7 +66,8 @@ def _of_releases(events: DataFrame, releases: DataFrame) -> DataFrame:
 
 def release_events(events: DataFrame, releases: DataFrame) -> DataFrame:
     """The events that each release sent in its first two days."""
-    return _of_releases(events, releases).where(_since_rollout(0, OBSERVATION))
+    observed = _near_rollouts(events, releases, 0, OBSERVATION)
+    return _of_releases(observed, releases).where(_since_rollout(0, OBSERVATION))
 
 
 def _baselines(events: DataFrame, releases: DataFrame) -> DataFrame:
@@ -71,7 +79,8 @@ def _baselines(events: DataFrame, releases: DataFrame) -> DataFrame:
     dates = F.sequence(utc_date(rollout - BASELINE), utc_date(rollout))
     covered = broadcast_if_small(releases.withColumn("event_date", F.explode(dates)))
     return (
-        events.select("platform", "event_timestamp", event_date())
+        _near_rollouts(events, releases, -BASELINE, 0)
+        .select("platform", "event_timestamp", event_date())
         .join(covered, "event_date")
         .where(_since_rollout(-BASELINE, 0))
         .groupBy("app_version")
@@ -87,7 +96,6 @@ def post_release_checks(
     Missing keys, duplicates and debug events are counts that pass at 0. Platform parity is the
     shift of the iOS to Android ratio from its baseline, and fails if it cannot be computed.
     """
-    events = _near_rollouts(events, releases)
     per_key = (
         release_events(events, releases)
         .groupBy("app_version", "event_name", blank_to_null(business_key()).alias("business_key"))

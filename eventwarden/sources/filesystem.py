@@ -35,15 +35,11 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
-def complete_partitions(spark: SparkSession, table: str, column: str) -> list[str]:
-    """The values of the table's ``column=value`` folders whose writes have committed."""
+def partition_values(spark: SparkSession, table: str, column: str) -> list[str]:
+    """The values of a table's ``column=value`` folders."""
     file_system, location = resolve(spark, table)
     if not file_system.exists(location):
         return []
     prefix = f"{column}="
     names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return [
-        name.removeprefix(prefix)
-        for name in names
-        if name.startswith(prefix) and is_complete(spark, join_path(table, name))
-    ]
+    return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]

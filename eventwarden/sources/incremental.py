@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventwarden.sources.filesystem import complete_partitions, is_complete, join_path
+from eventwarden.sources.filesystem import is_complete, join_path, partition_values
 from eventwarden.sources.scratch import materialize
 from eventwarden.sources.sinks import marked_writer
 from eventwarden.sources.tables import empty_table
@@ -29,9 +29,13 @@ class BatchLog:
     partition_by: Sequence[str] = ()
 
     def batches(self, through: int | None = None) -> list[int]:
-        """The numbers of the complete batches, at most ``through``, in order."""
-        stored = sorted(map(int, complete_partitions(self.spark, self.path, "batch")))
-        return [batch for batch in stored if through is None or batch <= through]
+        """The batch numbers in order, up to the last complete one that is at most ``through``."""
+        begun = map(int, partition_values(self.spark, self.path, "batch"))
+        stored = sorted(batch for batch in begun if through is None or batch <= through)
+        # Batches are written in order, so only the newest need a look at their commit marker.
+        while stored and not is_complete(self.spark, self._folder(stored[-1])):
+            stored.pop()
+        return stored
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch unless it is stored already, and return it as stored."""
@@ -61,7 +65,7 @@ class UpsertTable:
 
     A batch stores only the rows it changes, so its cost follows the batch and not the table.
     Once ``snapshot_every`` batches have piled up, the whole table is stored afresh, which keeps
-    reads short. Folders older than the newest snapshot are not read again and may be archived.
+    reads short. Folders older than the last two snapshots are not read again and may be archived.
     """
 
     def __init__(

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from eventwarden.sources.filesystem import complete_partitions, join_path
+from eventwarden.sources.filesystem import is_complete, join_path, partition_values
 from eventwarden.sources.tables import empty_table
 
 
@@ -60,11 +60,14 @@ class RunHistory:
 
     def run_dates(self) -> list[date]:
         """The runs that are stored completely, oldest first."""
-        stored = complete_partitions(self.spark, self.path, "run_date")
-        return sorted(map(date.fromisoformat, stored))
+        begun = map(date.fromisoformat, partition_values(self.spark, self.path, "run_date"))
+        return sorted(day for day in begun if is_complete(self.spark, self._folder(day)))
 
     def write(self, rows: DataFrame, run_date: date) -> None:
-        """Store one run in place of any earlier attempt at it."""
+        """Store one run in place of any earlier attempt at it.
+
+        The rebalance makes Spark compute all rows before it touches the folder.
+        """
         marked_writer(rows.drop("run_date").hint("rebalance")).parquet(self._folder(run_date))
 
     def read_run(self, run_date: date) -> DataFrame:

@@ -1,8 +1,6 @@
 from eventwarden.operators.audiences import reengagement_audience
-from eventwarden.plans import lifecycle
-from eventwarden.plans.sql import specification
 from tests.building import RUN_DATE, days_ago, event, frame
-from tests.comparing import column, keyed, run_sql
+from tests.comparing import column, keyed
 
 
 def account(user, *actions, marketing="granted"):
@@ -47,13 +45,3 @@ def test_nobody_is_contacted_without_current_consent_on_every_device(spark):
     )
     unasked = event("logout", day=days_ago(25), device="tablet", user_id="second device")
     assert column(audience(spark, accounts, withdrawal, unasked), "user_id") == ["reachable"]
-
-
-def test_every_device_of_the_sample_audience_allows_marketing(spark, samples):
-    source = str(samples / "sf0.01")
-    triggers = keyed(lifecycle.reengagement_audience(spark, source), "user_id", "trigger")
-    _, states = run_sql(source, specification("consent_snapshot_upsert"))
-    allowing = {device for device, analytics, marketing, *_ in states if analytics and marketing}
-    _, sign_ins = run_sql(source, f"SELECT user_id, device FROM ({specification('event_rows')})")
-    assert {device for user, device in sign_ins if user in triggers and device} <= allowing
-    assert set(triggers.values()) == {"claim_unfinished", "onboarding_stalled", "dormant"}

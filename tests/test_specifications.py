@@ -22,7 +22,6 @@ def test_only_estimates_heuristics_and_arrival_order_lack_a_specification():
         "claim_abandonment_model",
         "volume_forecast",
         "pii_in_free_text",
-        "reengagement_audience",
         "stream_dedupe",
     }
 

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from eventwarden.plans import facts, privacy, rules, staging, validation
 from eventwarden.plans.validation import AlertHistory
 from eventwarden.sources.incremental import UpsertTable
-from eventwarden.sources.scratch import materialize, output_path, scratch_scope
+from eventwarden.sources.scratch import materialize, output_path, scratch_folder, scratch_scope
 from eventwarden.sources.shards import Shards, land_shards, scan_events
+from eventwarden.sources.sinks import RunHistory
 from eventwarden.sources.tables import APP_EVENTS, SchemaError
 from tests.building import RUN_DATE, arrow_table, days_ago, event, moment, write_tables
 from tests.comparing import assert_as_specified, bag, column, keyed
@@ -37,6 +39,14 @@ def test_a_rerun_without_alerts_clears_its_own_run_date_and_no_other(spark, tmp_
     assert column(spark.read.parquet(history.path), "run_date") == [days_ago(1)]
 
 
+def test_a_rerun_that_fails_while_computing_leaves_the_earlier_run(spark, output):
+    history = RunHistory(spark, output, "id bigint")
+    history.write(spark.range(1), RUN_DATE)
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        history.write(spark.range(1).where(F.raise_error("stopped").isNull()), RUN_DATE)
+    assert bag(history.read()) == {(RUN_DATE, 0): 1}
+
+
 def test_the_priorities_of_a_stored_run_are_separate_feeds(spark, tmp_path, output):
     source = write_tables(tmp_path, app_events=[event("step_done"), event("login_success")])
     validation.validation_suite(spark, source, output=output)
@@ -154,6 +164,15 @@ def test_upserts_survive_replays_and_snapshots(spark, table):
     assert folders == {"snapshots/batch=3", "changes/batch=4"}
 
 
+def test_a_snapshot_that_was_stopped_is_never_read(spark, table, output):
+    for number in range(5):
+        table.upsert(spark.sql(f"SELECT 'key {number}' AS key, {number} AS value"), number)
+        if number == 3:
+            for written in Path(output, "snapshots", "batch=3").iterdir():
+                written.unlink()
+    assert [table.read(through=number).count() for number in (3, 4)] == [4, 5]
+
+
 def test_a_failed_upsert_leaves_the_last_complete_table(spark, table):
     row = spark.range(1).select(F.lit("a").alias("key"))
     table.upsert(row.withColumn("value", F.lit(1)), 0)
@@ -164,6 +183,13 @@ def test_a_failed_upsert_leaves_the_last_complete_table(spark, table):
     assert column(table.read(), "value") == [2]
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster)
+
+
 def test_scratch_lies_in_the_shared_folder_and_only_scratch_is_removed(spark, output):
     shared = spark.conf.get("spark.checkpoint.dir")
     outer = materialize(spark.range(3))

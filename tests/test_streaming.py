@@ -8,6 +8,7 @@ import pytest
 
 from eventwarden.plans import live
 from eventwarden.plans.sql import specification
+from eventwarden.sources.shards import land_shards
 from eventwarden.sources.tables import APP_EVENTS
 from eventwarden.streaming.arrivals import open_stream
 from eventwarden.streaming.counts import PlatformVolumeStream
@@ -129,6 +130,12 @@ def test_a_reopened_verdict_keeps_its_match_from_across_midnight(spark, tmp_path
     assert bag(verdicts, "confirmed_micros", "verdict") == {(moment(midnight - 60), "confirmed"): 1}
 
 
+def test_landed_shards_can_be_streamed_in_place(spark, unruly, tmp_path):
+    land_shards(spark, unruly, str(tmp_path))
+    counts = live.stream_platform_volume(spark, str(tmp_path))
+    assert_as_specified(counts, "stream_platform_volume", unruly)
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path, output):
     deliver(tmp_path, [event("x")])
     job = PlatformVolumeStream(spark, output)

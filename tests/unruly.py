@@ -33,6 +33,7 @@ VERSIONS = RELEASES * 4 + ["3.9", "4", "4.", ".13", "4.x", "x.12", "4.012.1", "1
 VERSIONS += ["-4.1", "4.1234567890", "9" * 19 + ".1", "٤.١٢", *BLANKS]
 DEVICES = ["hot"] * 12 + [f"d{number}" for number in range(24)] + BLANKS
 USERS = [f"u{number}" for number in range(40)] + ["d1", "anonymous", *BLANKS]
+VISITORS = [f"v{number}" for number in range(60)]
 CLAIMS = ["undefined"] * 25 + [f"c{number}" for number in range(90)] + BLANKS * 4
 TRANSACTIONS = ["undefined"] * 60 + [f"t{number}" for number in range(400)] + BLANKS * 10
 STATUSES = ["succeeded"] * 5 + ["failed", "pending", "SUCCEEDED", "", None]
@@ -141,6 +142,18 @@ def _floods(random: Random, first_id: int) -> list[dict]:
     return rows
 
 
+def _visitors(random: Random, first_id: int) -> list[dict]:
+    """Accounts with one device and a few events, whose story the busy ones would drown out."""
+    rows = []
+    for visitor in VISITORS:
+        for name in ["consent_granted", *random.choices(COMMON_NAMES + RARE_NAMES[12:15], k=3)]:
+            row = _event(random, first_id + len(rows))
+            params = [entry("user_id", visitor), *(row["event_params"] or [])]
+            row.update(event_name=name, user_pseudo_id=visitor, event_params=params)
+            rows.append(row)
+    return rows
+
+
 def _call(random: Random, call_id: int) -> dict:
     pools = {
         "event_name": ["claim_submitted", "payment_completed"] * 5 + ["logout"],
@@ -233,11 +246,13 @@ def write_unruly_tables(folder: Path, seed: int, events: int = 6000) -> str:
     """Write all input tables, and return the folder."""
     random = Random(seed)
     log = [_event(random, number) for number in random.sample(range(-events, events), events)]
+    log += _floods(random, first_id=events) + _visitors(random, first_id=2 * events)
+    accounts = [user or "" for user in USERS + VISITORS if user not in ("anonymous", " ")]
     noon = midnight_micros(days_ago(3)) + 12 * HOUR
     rollouts = [noon - 5 * DAY, noon, noon, noon + DAY + 1, noon + 90 * DAY]
     return write_tables(
         folder,
-        app_events=_with_copies(random, log + _floods(random, first_id=events)),
+        app_events=_with_copies(random, log),
         tracker_calls=_with_copies(random, [_call(random, number) for number in range(400)]),
         backend_payments=_with_copies(
             random, [_backend_row(random, "transaction_id", TRANSACTIONS) for _ in range(700)]
@@ -246,9 +261,8 @@ def write_unruly_tables(folder: Path, seed: int, events: int = 6000) -> str:
             random, [_backend_row(random, "claim_id", CLAIMS + ["unseen"] * 5) for _ in range(150)]
         ),
         crm_users=[
-            {"user_id": user or "", "segment": random.choice(["family", "student", None])}
-            for user in random.choices([user for user in USERS if user != "anonymous"], k=60)
-            if user != " "
+            {"user_id": user, "segment": random.choice(["family", "student", None])}
+            for user in random.choices(accounts, k=200)
         ],
         event_catalog=_catalog(random),
         param_dictionary=_dictionary(),
