@@ -101,6 +101,15 @@ def test_reloading_a_shard_replaces_only_that_shard(spark, tmp_path, output):
     }
 
 
+def test_landing_keeps_every_row_and_sorts_each_file_by_name(spark, unruly, output):
+    land_shards(spark, unruly, output)
+    raw, landed = scan_events(spark, unruly), scan_events(spark, output)
+    assert raw.exceptAll(landed).union(landed.exceptAll(raw)).isEmpty()
+    for part in files_under(output):
+        names = pq.ParquetFile(part).read(["event_name"])[0].drop_null().to_pylist()
+        assert names == sorted(names)
+
+
 def test_a_lookback_does_not_open_other_shards(spark, tmp_path, output):
     rows = [event("x", day=days_ago(age)) for age in (0, 1, 2)]
     land_shards(spark, write_tables(tmp_path, app_events=rows), output)
