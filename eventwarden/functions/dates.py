@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from eventwarden.functions.numbers import floor_div
@@ -26,6 +27,14 @@ def week_start(day: Column) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
+def streak_id(day: str, series: Sequence[str]) -> Column:
+    """A value shared by each run of consecutive dates in a series that has one row per date.
+
+    Within a run, the date and the row number advance together, so their difference is constant.
+    """
+    return F.date_sub(day, F.row_number().over(Window.partitionBy(*series).orderBy(day)))
+
+
 def midnight_micros(day: date) -> int:
     """The epoch time at which a UTC date begins."""
     return (day - date(1970, 1, 1)).days * DAY

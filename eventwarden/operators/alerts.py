@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventwarden.functions.dates import streak_id
 from eventwarden.functions.logic import first_match, rank_of, translate
 from eventwarden.vocabulary import CLAIM, PAYMENT, PRIORITIES, STATUSES
 
@@ -30,6 +32,10 @@ BOTH_PLATFORMS = "IOS+ANDROID"
 # The event names under which conversions without an opening event are reported.
 ORPHAN_LABELS = {PAYMENT: "payment_completed_no_initiation", CLAIM: "claim_submitted_no_start"}
 
+# The alerts of one incident, and within how many days an incident of each priority must be fixed.
+INCIDENT = ("check_id", "event_name", "platform", "priority")
+DAYS_TO_FIX = {"P0": 1, "P1": 7}
+
 
 def as_alerts(findings: DataFrame, *leading: str, **values: Any) -> DataFrame:
     """Shape findings as alerts, behind any ``leading`` columns.
@@ -58,7 +64,7 @@ def triage_alerts(alerts: DataFrame, catalog: DataFrame, findings: DataFrame) ->
     that event and platform, so that a known fault is not investigated twice.
     """
     critical = F.bool_or(F.col("alert_status") == "CRITICAL")
-    incidents = alerts.groupBy("check_id", "event_name", "platform", "priority").agg(
+    incidents = alerts.groupBy(*INCIDENT).agg(
         first_match({"CRITICAL": critical}, "WARNING").alias("alert_status"),
         F.count("*").alias("alerts"),
         F.sum("anomaly_count").alias("anomaly_count"),
@@ -82,3 +88,27 @@ def triage_alerts(alerts: DataFrame, catalog: DataFrame, findings: DataFrame) ->
         .groupBy(*incidents.columns, "owner_team")
         .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("known_findings"))
     )
+
+
+def incident_durations(alerts: DataFrame, run_date: date) -> DataFrame:
+    """Each unbroken run of dates on which an incident had alerts, and whether it is overdue.
+
+    Overlapping lookbacks report one date many times, so the alerts of any number of runs may be
+    given. An incident is open if it reaches the last closed day.
+    """
+    days = F.count("*")
+    return (
+        alerts.select(*INCIDENT, "event_date")
+        .where(F.col("event_date") <= run_date)
+        .distinct()
+        .withColumn("streak", streak_id("event_date", INCIDENT))
+        .groupBy(*INCIDENT, "streak")
+        .agg(
+            F.min("event_date").alias("first_date"),
+            F.max("event_date").alias("last_date"),
+            days.alias("days"),
+            (F.max("event_date") >= run_date - timedelta(days=1)).alias("is_open"),
+            (days > translate("priority", DAYS_TO_FIX)).alias("is_overdue"),
+        )
+        .drop("streak")
+    )

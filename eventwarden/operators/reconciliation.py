@@ -8,14 +8,14 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventwarden.functions.dates import utc_date
+from eventwarden.functions.dates import streak_id, utc_date
 from eventwarden.functions.events import event_date, named
 from eventwarden.functions.logic import as_rows, each, holds, record, translate
 from eventwarden.functions.numbers import MONEY_TOTAL, money_total, percent
 from eventwarden.functions.params import amount_param, string_params
 from eventwarden.functions.text import is_filled
 from eventwarden.operators.backend import settled_payments
-from eventwarden.operators.conversions import conversion_rows, earliest_payments
+from eventwarden.operators.conversions import CONVERSION_KEY, conversion_rows, earliest_payments
 from eventwarden.operators.events import filter_events
 from eventwarden.operators.keyed import stack
 from eventwarden.vocabulary import CLAIM, PAYMENT
@@ -91,6 +91,64 @@ def reconciliation_checks(events: DataFrame, outcomes: DataFrame) -> DataFrame:
     return reconcile_counts(events, outcomes).unionByName(transaction_match_rate(events, outcomes))
 
 
+def _key_days(events: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """One row per key and date it was logged on, and one for its backend record.
+
+    Each knows when its key was first logged and when it was confirmed. Rows are counted first, so
+    the window holds a key at most once per date.
+    """
+    logged = (
+        conversion_rows(events)
+        .groupBy(*CONVERSION_KEY, event_date())
+        .agg(F.count("*").alias("rows"), F.count_distinct("event_id").alias("firings"))
+    )
+    recorded = outcomes.select(*CONVERSION_KEY, _confirmation_date())
+    day, is_record = F.col("event_date"), F.col("rows").isNull()
+    same_key = Window.partitionBy(*CONVERSION_KEY)
+    return stack([logged, recorded]).withColumns(
+        {
+            "is_record": is_record,
+            "is_known": F.bool_or(is_record).over(same_key),
+            "logged_on": F.min(F.when(~is_record, day)).over(same_key),
+            "confirmed_on": F.min(F.when(is_record, day)).over(same_key),
+        }
+    )
+
+
+def count_gap_causes(events: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per conversion and date, the causes that lead from the logged count to the backend's.
+
+    Take from ``analytics_count`` the ``redelivered`` rows, events with a ``missing_key``, repeats
+    of a key (``fired_again``), and first firings that are ``unknown`` to the backend,
+    ``unconfirmed`` by it or ``confirmed_other_day``. Add the successes that were
+    ``logged_other_day`` or ``never_logged``. The result is exactly ``backend_count``, so this also
+    shows faults that cancel out in the totals.
+    """
+    day, logged_on, confirmed_on = map(F.col, ("event_date", "logged_on", "confirmed_on"))
+    rows, firings, is_record = map(F.col, ("rows", "firings", "is_record"))
+    keyed = is_filled("business_key")
+    is_first = keyed & ~is_record & (day == logged_on)
+    shares = {
+        "analytics_count": rows,
+        "redelivered": rows - firings,
+        "missing_key": F.when(~keyed, firings),
+        "fired_again": F.when(keyed, firings - is_first.cast("long")),
+        "unknown": is_first & ~F.col("is_known"),
+        "unconfirmed": is_first & F.col("is_known") & confirmed_on.isNull(),
+        "confirmed_other_day": is_first & (confirmed_on != day),
+        "logged_other_day": is_record & (logged_on != day),
+        "never_logged": is_record & logged_on.isNull(),
+        "backend_count": is_record,
+    }
+    return (
+        _key_days(events, outcomes)
+        .dropna(subset="event_date")
+        .groupBy("event_name", "event_date")
+        .agg(*(F.sum(share.cast("long")).alias(name) for name, share in shares.items()))
+        .fillna(0)
+    )
+
+
 def revenue_gap(
     events: DataFrame, payments: DataFrame, grains: Sequence[str] = ("day", "month")
 ) -> DataFrame:
@@ -123,11 +181,9 @@ def revenue_gap(
 def revenue_gap_streaks(gaps: DataFrame, above_pct: float = 2, min_days: int = 3) -> DataFrame:
     """Runs of consecutive days on which a currency's :func:`revenue_gap` exceeds ``above_pct``."""
     tolerated = F.abs("backend_amount") * F.lit(Decimal(str(above_pct)))
-    # Within a run, the date and the row number advance together, so their difference names it.
-    position = F.row_number().over(Window.partitionBy("currency").orderBy("period_start"))
     return (
         gaps.where((F.col("grain") == "day") & (F.col("gap_amount") * 100 > tolerated))
-        .withColumn("run", F.date_sub("period_start", position))
+        .withColumn("run", streak_id("period_start", ["currency"]))
         .groupBy("currency", "run")
         .agg(
             F.min("period_start").alias("start_date"),

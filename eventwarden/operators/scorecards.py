@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventwarden.functions.events import (
+    EVENT_ORDER,
     app_version,
     event_date,
     happened_between,
@@ -18,12 +19,20 @@ from eventwarden.functions.events import (
 )
 from eventwarden.functions.logic import all_hold, each, first_match, holds, record
 from eventwarden.functions.numbers import percent
-from eventwarden.functions.params import param
-from eventwarden.functions.text import blank_to_null, is_blank
+from eventwarden.functions.params import param, string_params
+from eventwarden.functions.text import blank_to_null, is_blank, is_filled
 from eventwarden.functions.versions import release_number
 from eventwarden.operators.catalog import approved_platforms
-from eventwarden.operators.keyed import broadcast_if_small
-from eventwarden.vocabulary import CLAIM, CORE_SIGNED_IN_EVENTS, MOBILE_PLATFORMS, PAYMENT
+from eventwarden.operators.events import filter_events
+from eventwarden.operators.fences import select_once
+from eventwarden.operators.keyed import broadcast_if_small, first_per_key
+from eventwarden.vocabulary import (
+    CLAIM,
+    CLAIM_SUBMISSIONS,
+    CORE_SIGNED_IN_EVENTS,
+    MOBILE_PLATFORMS,
+    PAYMENT,
+)
 
 # The first and the last UTC date of a period.
 Period = tuple[date, date]
@@ -127,6 +136,40 @@ def event_parity_coverage(events: DataFrame, catalog: DataFrame) -> DataFrame:
     return coverage.withColumn("coverage_pct", overall.scalar())
 
 
+def upload_coverage(events: DataFrame) -> DataFrame:
+    """Per build, the share of claims submitted with documents whose upload was tracked.
+
+    A claim belongs to the build of its earliest submission. Uploads that came only under the
+    retired name are counted apart, since reports do not see them.
+    """
+    submitted = named(*CLAIM_SUBMISSIONS)
+    claim_events = select_once(
+        filter_events(events, [*CLAIM_SUBMISSIONS, "document_uploaded", "documentUploaded"]),
+        *string_params("claim_id", "has_documents"),
+        *EVENT_ORDER,
+        "event_name",
+        upper_platform(),
+        app_version(),
+    )
+    claims = first_per_key(
+        claim_events.where(is_filled("claim_id")),
+        ["claim_id"],
+        order=[~submitted, *EVENT_ORDER],
+        has_upload=F.bool_or(named("document_uploaded")),
+        has_retired_upload=F.bool_or(named("documentUploaded")),
+    )
+    return (
+        claims.where(submitted & (F.col("has_documents") == "true"))
+        .groupBy("platform", "app_version")
+        .agg(
+            F.count("*").alias("claims"),
+            F.count_if("has_upload").alias("tracked"),
+            F.count_if(F.col("has_retired_upload") & ~F.col("has_upload")).alias("retired_only"),
+        )
+        .withColumn("coverage_pct", percent("tracked", "claims"))
+    )
+
+
 def crm_match_rate(events: DataFrame, crm_users: DataFrame) -> DataFrame:
     """Per date and platform, the share of logins whose account the CRM knows."""
     # Counting first leaves a placeholder id one row per date and platform for the join.

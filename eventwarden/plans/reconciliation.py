@@ -21,6 +21,11 @@ def reconciliation_checks(
     return replace_table(results, output_path(spark, output, "reconciliation"), "event_date")
 
 
+def count_gap_causes(spark: SparkSession, source: str) -> DataFrame:
+    """Why each day's conversion count differs from the backend's, with nothing left unexplained."""
+    return reconciliation.count_gap_causes(scan_events(spark, source), read_outcomes(spark, source))
+
+
 def revenue_gap(spark: SparkSession, source: str) -> DataFrame:
     """Analytics revenue against the payment export per currency, by day and by month."""
     events, payments = scan_events(spark, source), BACKEND_PAYMENTS.read(spark, source)

@@ -39,6 +39,11 @@ def event_parity_coverage(
     return scorecards.event_parity_coverage(events, EVENT_CATALOG.read(spark, source))
 
 
+def upload_coverage(spark: SparkSession, source: str) -> DataFrame:
+    """Per build, the share of claims with documents for which the upload event arrived."""
+    return scorecards.upload_coverage(scan_events(spark, source))
+
+
 def crm_match_rate(spark: SparkSession, source: str, *, shards: Shards = ALL_SHARDS) -> DataFrame:
     """The daily share of logins whose account id is found in the CRM."""
     events = scan_events(spark, source, shards)

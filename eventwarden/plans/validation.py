@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventwarden.functions.dates import date_range
-from eventwarden.operators import checks, sequences
-from eventwarden.operators.alerts import ALERT_SCHEMA, rank_alerts, triage_alerts
+from eventwarden.operators import alerts, checks, sequences
 from eventwarden.plans.common import DEFAULT_RUN_DATE
 from eventwarden.sources.scratch import materialize, output_path
 from eventwarden.sources.shards import Shards, scan_events
@@ -29,18 +28,18 @@ class AlertHistory(RunHistory):
     """The alerts of all validation runs under one output folder."""
 
     def __init__(self, spark: SparkSession, output: str | None) -> None:
-        super().__init__(spark, output_path(spark, output, "alert_history"), ALERT_SCHEMA)
+        super().__init__(spark, output_path(spark, output, "alert_history"), alerts.ALERT_SCHEMA)
 
-    def append_alerts(self, alerts: DataFrame, run_dates: Sequence[date]) -> None:
+    def append_alerts(self, found: DataFrame, run_dates: Sequence[date]) -> None:
         """Store each run date's alerts in place of its earlier ones, even if it now has none."""
         if len(run_dates) > 1:
-            alerts = materialize(alerts.hint("rebalance"))
+            found = materialize(found.hint("rebalance"))
         for run_date in run_dates:
-            self.write(alerts.where(F.col("run_date") == run_date), run_date)
+            self.write(found.where(F.col("run_date") == run_date), run_date)
 
     def feed(self, run_date: date, priority: str) -> DataFrame:
         """One run's alerts of one priority, most urgent first."""
-        return rank_alerts(self.read_run(run_date).where(F.col("priority") == priority))
+        return alerts.rank_alerts(self.read_run(run_date).where(F.col("priority") == priority))
 
 
 def _one_run(
@@ -61,7 +60,7 @@ def validation_suite(
     events = scan_events(spark, source, platform_column=platform_column)
     history = AlertHistory(spark, output)
     history.append_alerts(checks.run_checks(events, [run_date]), [run_date])
-    return rank_alerts(history.read_run(run_date))
+    return alerts.rank_alerts(history.read_run(run_date))
 
 
 def alert_feed(
@@ -111,13 +110,32 @@ def alert_triage(
     spark: SparkSession, source: str, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """The day's alerts as incidents, each with its owning team and known audit findings."""
-    return triage_alerts(
+    return alerts.triage_alerts(
         _one_run(checks.run_checks, scan_events(spark, source), run_date),
         EVENT_CATALOG.read(spark, source),
         AUDIT_FINDINGS.read(spark, source),
     )
 
 
+def incident_durations(
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    runs: int = 7,
+) -> DataFrame:
+    """How long each incident in the alert history lasted, against the time allowed to fix it.
+
+    Any of the last ``runs`` daily runs that the history lacks are filled in first.
+    """
+    first_run = run_date - timedelta(days=runs - 1)
+    history = alert_history_backfill(
+        spark, source, output=output, first_run=first_run, last_run=run_date, rerun=[]
+    )
+    return alerts.incident_durations(history, run_date)
+
+
 def check_null_identifiers(
     spark: SparkSession, source: str, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:

@@ -1,4 +1,5 @@
 from eventwarden.operators import checks
+from eventwarden.operators.alerts import incident_durations
 from eventwarden.plans import validation
 from tests.building import RUN_DATE, days_ago, event, frame, write_tables
 from tests.comparing import bag, column, keyed
@@ -104,6 +105,16 @@ def test_the_suite_puts_the_most_urgent_alerts_first(spark, samples):
     assert len({row.check_id for row in alerts}) == 5
 
 
+def test_a_clean_day_ends_an_incident_and_a_second_day_makes_a_p0_overdue(spark):
+    rows = [event("login_success", day=days_ago(age)) for age in (1, 3, 3, 4)]
+    found = checks.check_null_identifiers(frame(spark, rows), [days_ago(1), RUN_DATE])
+    durations = incident_durations(found, RUN_DATE)
+    assert keyed(durations, "first_date", "days", "is_open", "is_overdue") == {
+        days_ago(4): (2, False, True),
+        days_ago(1): (1, True, False),
+    }
+
+
 def test_the_suite_can_take_the_platform_from_the_device(spark, tmp_path):
     row = {**event("step_done", on="Android"), "platform": None}
     source = write_tables(tmp_path, app_events=[row])

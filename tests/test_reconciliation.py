@@ -2,7 +2,7 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 from eventwarden.operators import backend, reconciliation, releases
-from eventwarden.plans import releases as release_jobs
+from eventwarden.plans import reconciliation as reconciliation_jobs, releases as release_jobs
 from tests.building import backend_row, days_ago, event, frame, moment, write_tables
 from tests.comparing import bag, column, keyed
 
@@ -54,6 +54,17 @@ def test_a_gap_on_the_threshold_fails(spark):
     }
 
 
+def test_the_causes_account_for_the_whole_count_gap(spark, unruly):
+    causes = reconciliation_jobs.count_gap_causes(spark, unruly)
+    excess = "redelivered + missing_key + fired_again + unknown + unconfirmed + confirmed_other_day"
+    bridged = f"analytics_count - ({excess}) + logged_other_day + never_logged"
+    assert causes.where(f"{bridged} <> backend_count").isEmpty()
+
+    checked = reconciliation_jobs.reconciliation_checks(spark, unruly).where("signal LIKE '%count'")
+    counts = ("event_date", "analytics_count", "backend_count")
+    assert bag(causes, *counts) == bag(checked, *counts)
+
+
 def test_a_streak_needs_three_consecutive_days_strictly_above_two_percent(spark):
     logged = [103, 103, 102, 103, 97, 103, None, 103, 103]
     first = date(2026, 2, 24)
