@@ -23,8 +23,9 @@ from eventwarden.vocabulary import CONSENT_EVENTS
 
 PURPOSES = ("analytics", "marketing", "personalization")
 
-# A device with more choices than this is busy: too many to compare each of its events with.
-BUSY_ABOVE = 128
+# A device with more choices than this is busy: sorting them in with its events is cheaper than
+# comparing each event with all of them.
+BUSY_ABOVE = 512
 MAX_BUSY_DEVICES = 10_000
 
 SNAPSHOT_SCHEMA = """

@@ -11,6 +11,9 @@ from eventwarden.functions.text import is_filled
 from eventwarden.operators.keyed import lookup
 from eventwarden.sources.scratch import materialize
 
+# How far a node looks for its leader. Two steps already merge a hub with all of its spokes.
+HOPS_PER_PASS = 4
+
 
 def _simplify(edges: DataFrame) -> DataFrame:
     """Each connection once, and none from a node to itself."""
@@ -26,21 +29,26 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 
 def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Point each node at the lowest-ranked of itself and its neighbours, then one step further."""
-    ends = F.col("one"), F.col("other")
-    lower_end = F.least(*(record(rank=F.xxhash64(F.lit(seed), end), id=end) for end in ends))
-    nearest = (
-        edges.select(as_rows(record(node=end, candidate=lower_end) for end in ends))
-        .groupBy("node")
-        .agg(F.min("candidate").id.alias("leader"))
-    )
-    return _follow(nearest, "leader", nearest)
+    """Point each node at the one with the lowest hash within a few hops, itself included."""
+    one, other = F.col("one"), F.col("other")
+    both_ways = as_rows([record(node=one, neighbour=other), record(node=other, neighbour=one)])
+    adjacent = edges.select(both_ways)
+
+    def spread(offers: DataFrame) -> DataFrame:
+        recipient = F.explode(F.array("node", "neighbour")).alias("node")
+        return offers.select(recipient, "best").groupBy("node").agg(F.min("best").alias("best"))
+
+    itself = record(rank=F.xxhash64(F.lit(seed), "node"), id=F.col("node"))
+    nearby = spread(adjacent.withColumn("best", itself))
+    for _ in range(HOPS_PER_PASS - 1):
+        nearby = spread(lookup(adjacent, nearby, ["node"]))
+    return nearby.select("node", F.col("best.id").alias("leader"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` of the edges ``one``-``other`` a ``leader`` that names its component.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): nodes merge into a neighbour
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020): nodes merge into a nearby one
     picked by a hash that changes with each pass, until no edge is left. A pass removes a constant
     share of the nodes whatever the graph's shape, so the number of passes is logarithmic even for
     long chains, and each is smaller than the last. Nodes that only link to themselves get no row.

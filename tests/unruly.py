@@ -12,6 +12,7 @@ from pathlib import Path
 from random import Random
 
 from eventwarden.functions.dates import DAY, HOUR, MINUTE, SECOND, midnight_micros
+from eventwarden.operators.consent import BUSY_ABOVE
 from tests.building import days_ago, entry, write_tables
 
 BLANKS = [None, "", " "]
@@ -142,14 +143,31 @@ def _floods(random: Random, first_id: int) -> list[dict]:
     return rows
 
 
+def _changes_of_mind(random: Random, first_id: int) -> list[dict]:
+    """Enough consent choices, a few minutes apart, to make the hot device a busy one."""
+    start = midnight_micros(days_ago(3))
+    choice = {"event_name": "consent_updated", "user_pseudo_id": "hot"}
+    return [
+        _event(random, first_id + step) | choice | {"event_timestamp": start + 5 * step * MINUTE}
+        for step in range(BUSY_ABOVE + 1)
+    ]
+
+
 def _visitors(random: Random, first_id: int) -> list[dict]:
-    """Accounts with one device and a few events, whose story the busy ones would drown out."""
+    """Accounts that consent on one device, do a few things and fall silent."""
+    actions = ["claim_started", "submit_claim", "step_done", "onboarding_completed"]
     rows = []
     for visitor in VISITORS:
-        for name in ["consent_granted", *random.choices(COMMON_NAMES + RARE_NAMES[12:15], k=3)]:
+        day = days_ago(random.choice([1, 2, 13, 14]))
+        for name in ["consent_granted", *random.choices([*actions, "consent_updated"], k=3)]:
             row = _event(random, first_id + len(rows))
-            params = [entry("user_id", visitor), *(row["event_params"] or [])]
-            row.update(event_name=name, user_pseudo_id=visitor, event_params=params)
+            row.update(
+                event_name=name,
+                event_timestamp=midnight_micros(day) + random.randint(1, 2) * (name in actions),
+                user_pseudo_id=visitor,
+                event_params=[entry("user_id", visitor), *(row["event_params"] or [])],
+                shard_date=day,
+            )
             rows.append(row)
     return rows
 
@@ -246,7 +264,8 @@ def write_unruly_tables(folder: Path, seed: int, events: int = 6000) -> str:
     """Write all input tables, and return the folder."""
     random = Random(seed)
     log = [_event(random, number) for number in random.sample(range(-events, events), events)]
-    log += _floods(random, first_id=events) + _visitors(random, first_id=2 * events)
+    for extra_events in (_floods, _changes_of_mind, _visitors):
+        log += extra_events(random, first_id=events + len(log))
     accounts = [user or "" for user in USERS + VISITORS if user not in ("anonymous", " ")]
     noon = midnight_micros(days_ago(3)) + 12 * HOUR
     rollouts = [noon - 5 * DAY, noon, noon, noon + DAY + 1, noon + 90 * DAY]
