@@ -7,6 +7,7 @@ campaign day in the training period from bending the forecast.
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,6 +33,9 @@ REFITS = 2
 DEVIATION_PER_MEDIAN = 1.4826
 Z_95 = 1.96
 
+# The half-width when the deviation is itself estimated, by a median over a few weeks.
+T_95 = 2.2
+
 
 def _calendar_counts(
     events: DataFrame, first: date, last_training: date, last: date, min_active_days: int
@@ -61,7 +65,10 @@ def _calendar_counts(
 
 
 def _with_weekday_factor(days: DataFrame) -> DataFrame:
-    """Add ``factor``: the weekday's usual share of its week, shrunk towards that of all series."""
+    """Add ``factor``: the weekday's usual share of its week, shrunk towards that of all series.
+
+    ``factor_variance`` is its uncertainty, as a share of a single day's variance.
+    """
     week = Window.partitionBy(*SERIES).orderBy("day").rowsBetween(-3, 3)
     whole_week = F.count("observed").over(week) == 7
     days = days.withColumn("week_total", F.when(whole_week, F.sum("observed").over(week)))
@@ -74,10 +81,13 @@ def _with_weekday_factor(days: DataFrame) -> DataFrame:
     same_weekday = Window.partitionBy(*SERIES, "weekday")
     own = F.median(F.try_divide(7 * F.col("observed"), F.col("week_total"))).over(same_weekday)
     evidence = F.sum("week_total").over(same_weekday) / 7
-    pull = (own - F.col("shared_factor")) * evidence / (evidence + WEEKDAY_EVIDENCE)
-    factor = F.col("shared_factor") + F.coalesce(pull, F.lit(0))
-    return days.join(shared, "weekday", "left").withColumn(
-        "factor", F.greatest(factor, F.lit(MIN_WEEKDAY_FACTOR))
+    own_weight = evidence / (evidence + WEEKDAY_EVIDENCE)
+    pull = F.coalesce((own - F.col("shared_factor")) * own_weight, F.lit(0))
+    return days.join(shared, "weekday", "left").withColumns(
+        {
+            "factor": F.greatest(F.col("shared_factor") + pull, F.lit(MIN_WEEKDAY_FACTOR)),
+            "factor_variance": own_weight**2 / F.count("week_total").over(same_weekday),
+        }
     )
 
 
@@ -92,8 +102,9 @@ def _series_sum(value: Column) -> Column:
 def _fit_trend(days: DataFrame) -> DataFrame:
     """Fit each series' line by weighted least squares, and update how far each day is trusted.
 
-    ``noise`` is the scatter as a multiple of a pure count's, and ``leverage`` the uncertainty of
-    the line itself, which grows with the distance from the training days.
+    ``noise`` is the scatter as a multiple of a pure count's. It is taken from misses one week
+    apart, whose difference no fitted weekday factor can hide. ``line_variance`` is the uncertainty
+    of the line itself, which grows with the distance from the training days.
     """
     day, weight, level = F.col("day"), F.col("weight"), F.col("observed") / F.col("factor")
     recency = F.when(day <= 0, F.pow(2, day / HALF_LIFE_DAYS))
@@ -112,14 +123,36 @@ def _fit_trend(days: DataFrame) -> DataFrame:
     )
     offset, spread, expected = F.col("offset"), F.col("spread"), F.col("expected_count")
     line = F.col("mean_level") + offset * F.col("covariance") / spread
-    miss = F.abs(F.col("observed") - expected) / F.sqrt(F.greatest(expected, F.lit(1)))
-    typical_miss = DEVIATION_PER_MEDIAN * F.median(miss).over(Window.partitionBy(*SERIES))
-    excess = F.greatest(miss / (OUTLIER_DEVIATIONS * F.col("noise")), F.lit(1))
+    miss, series = F.col("miss"), Window.partitionBy(*SERIES)
+    scatter = F.abs(miss - F.lag(miss, 7).over(series.orderBy("day"))) / math.sqrt(2)
+    usual_miss = OUTLIER_DEVIATIONS * F.greatest("noise", F.lit(1))
     return (
         fitted.withColumn("expected_count", F.greatest(line * F.col("factor"), F.lit(0)))
-        .withColumn("leverage", F.col("concentration") * (1 + offset * offset / spread))
-        .withColumn("noise", F.greatest(typical_miss, F.lit(1)))
-        .withColumn("trust", 1 / (excess * excess))
+        .withColumn("line_variance", F.col("concentration") * (1 + offset * offset / spread))
+        .withColumn("miss", (F.col("observed") - expected) / F.sqrt(F.greatest(expected, F.lit(1))))
+        .withColumn("scatter", scatter)
+        .withColumn("noise", DEVIATION_PER_MEDIAN * F.median("scatter").over(series))
+        .withColumn("trust", F.greatest(F.abs(miss) / usual_miss, F.lit(1)) ** -2)
+    )
+
+
+def _with_range(days: DataFrame) -> DataFrame:
+    """Add the bounds of the 95% range.
+
+    On the square-root scale a pure count's deviation is one half, whatever its size. Any scatter
+    beyond that is taken to be proportional, so it grows with the series.
+    """
+    expected = F.col("expected_count")
+    trained_on = F.median("observed").over(Window.partitionBy(*SERIES))
+    growth = expected / F.greatest(trained_on, F.lit(1))
+    excess = F.greatest((T_95 * F.col("noise")) ** 2 - Z_95**2, F.lit(0))
+    uncertainty = 1 + F.col("line_variance") + F.col("factor_variance")
+    margin = F.sqrt((Z_95**2 + excess * growth) * uncertainty) / 2
+    return days.withColumns(
+        {
+            "lower_count": F.greatest(F.sqrt(expected) - margin, F.lit(0)) ** 2,
+            "upper_count": (F.sqrt(expected) + margin) ** 2,
+        }
     )
 
 
@@ -147,18 +180,7 @@ def volume_forecast(
     days = _with_weekday_factor(days).withColumn("trust", F.lit(1.0))
     for _ in range(1 + REFITS):
         days = _fit_trend(days)
-
-    # On the square-root scale a count's deviation is one half, whatever its size.
-    expected = F.col("expected_count")
-    margin = Z_95 * F.col("noise") * F.sqrt(1 + F.col("leverage")) / 2
-    lower = F.pow(F.greatest(F.sqrt(expected) - margin, F.lit(0)), 2)
-    upper = F.pow(F.sqrt(expected) + margin, 2)
-    return days.where(F.col("day") > 0).select(
-        "event_date",
-        *SERIES,
-        "actual_count",
-        expected,
-        lower.alias("lower_count"),
-        upper.alias("upper_count"),
-        (~F.col("actual_count").between(lower, upper)).alias("is_anomaly"),
-    )
+    in_range = F.col("actual_count").between(F.col("lower_count"), F.col("upper_count"))
+    counts = ("actual_count", "expected_count", "lower_count", "upper_count")
+    forecast = _with_range(days).where(F.col("day") > 0)
+    return forecast.select("event_date", *SERIES, *counts, (~in_range).alias("is_anomaly"))

@@ -1,9 +1,10 @@
+import numpy as np
 import pytest
 
 from eventwarden.operators.forecast import volume_forecast
 from eventwarden.plans import volume
-from tests.building import days_ago, event, frame
-from tests.comparing import bag, keyed, run_sql
+from tests.building import days_ago, event, frame, moment
+from tests.comparing import bag, column, keyed, run_sql
 
 FIRST_FORECAST = days_ago(7)
 
@@ -39,6 +40,20 @@ def test_a_fading_series_stays_above_zero_and_ignores_what_follows_training(spar
     assert all(0 <= lower <= expected <= upper for _, lower, expected, upper in alone)
 
 
+@pytest.mark.parametrize(("scale", "swing"), [(0.1, 0), (3, 0.1)], ids=["counts", "daily swings"])
+def test_about_one_ordinary_day_in_twenty_is_flagged(spark, scale, swing):
+    random = np.random.default_rng(4)
+    rows = [
+        (f"series {number}", moment(day=days_ago(age)), int(random.poisson(mean)))
+        for age in range(1, 44)
+        for number, mean in enumerate(scale * usual_count(age) * random.normal(1, swing, 150))
+    ]
+    counts = spark.createDataFrame(rows, "event_name string, event_timestamp bigint, rows int")
+    events = counts.selectExpr("*", "'IOS' AS platform", "explode(array_repeat(0, rows))")
+    flags = column(volume_forecast(events, FIRST_FORECAST), "is_anomaly")
+    assert 0.02 < sum(flags) / len(flags) < 0.09
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_forecast_beats_the_training_mean_on_a_held_out_week(spark, samples, scale):
     source = str(samples / scale)
