@@ -12,7 +12,7 @@ from eventwarden.plans.common import DEFAULT_LOADS, DEFAULT_RUN_DATE
 from eventwarden.sources.incremental import UpsertTable
 from eventwarden.sources.scratch import output_path
 from eventwarden.sources.shards import Shards, scan_events
-from eventwarden.sources.sinks import replace_partitions, replace_table
+from eventwarden.sources.sinks import gathered, replace_partitions, replace_table
 
 
 def consent_audit(
@@ -32,7 +32,7 @@ def first_open_milestones(
 
 def privacy_rules(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Evaluate the four consent rules and store the results by week, replacing those weeks."""
-    results = privacy.privacy_rules(scan_events(spark, source))
+    results = gathered(privacy.privacy_rules(scan_events(spark, source)), "week_start")
     return replace_partitions(results, output_path(spark, output, "privacy_rules"), "week_start")
 
 

@@ -8,7 +8,7 @@ from eventwarden.operators import backend, reconciliation, validity
 from eventwarden.plans.common import read_outcomes
 from eventwarden.sources.scratch import output_path
 from eventwarden.sources.shards import scan_events
-from eventwarden.sources.sinks import replace_table
+from eventwarden.sources.sinks import gathered, replace_table
 from eventwarden.sources.tables import BACKEND_CLAIMS, BACKEND_PAYMENTS, PARAM_DICTIONARY
 
 
@@ -17,7 +17,7 @@ def reconciliation_checks(
 ) -> DataFrame:
     """Compare daily payment counts, claim counts and transaction ids; store the results by date."""
     events, outcomes = scan_events(spark, source), read_outcomes(spark, source)
-    results = reconciliation.reconciliation_checks(events, outcomes)
+    results = gathered(reconciliation.reconciliation_checks(events, outcomes), "event_date")
     return replace_table(results, output_path(spark, output, "reconciliation"), "event_date")
 
 

@@ -12,7 +12,7 @@ from eventwarden.operators.gates import with_route
 from eventwarden.plans.common import DEFAULT_RUN_DATE
 from eventwarden.sources.scratch import output_path, scratch_folder
 from eventwarden.sources.shards import ALL_SHARDS, Shards, land_shards, scan_events
-from eventwarden.sources.sinks import replace_partitions, replace_table
+from eventwarden.sources.sinks import gathered, replace_partitions, replace_table
 from eventwarden.sources.tables import EVENT_CATALOG
 
 MIGRATED_PARAMS = {
@@ -85,5 +85,5 @@ def trusted_events(spark: SparkSession, source: str, *, output: str | None = Non
     judged = trust.judge_events(scan_events(spark, source), EVENT_CATALOG.read(spark, source))
     routed = with_route(judged, F.col("verdict") == trust.TRUSTED)
     path = output_path(spark, output, "trusted_events")
-    stored = replace_table(routed, path, "route", "shard_date")
+    stored = replace_table(gathered(routed, "route", "shard_date"), path, "route", "shard_date")
     return stored.select("event_id", "event_name", "verdict")

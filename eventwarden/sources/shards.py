@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventwarden.sources.filesystem import same_path
-from eventwarden.sources.sinks import replace_partitions
+from eventwarden.sources.sinks import gathered, replace_partitions
 from eventwarden.sources.tables import APP_EVENTS
 
 
@@ -72,4 +72,5 @@ def land_shards(spark: SparkSession, source: str, target: str, shards: Shards =
     if same_path(spark, source, target):
         raise ValueError("The shards must be landed outside the folder of the raw export.")
     events = shards.of(APP_EVENTS.read_checked(spark, source))
-    replace_partitions(events, APP_EVENTS.path(target), "shard_date", sort_by=["event_name"])
+    arranged = gathered(events, "shard_date").sortWithinPartitions("shard_date", "event_name")
+    replace_partitions(arranged, APP_EVENTS.path(target), "shard_date")

@@ -1,4 +1,8 @@
-"""Writing result tables. Every writer can be rerun without doubling rows."""
+"""Writing result tables. Every writer can be rerun without doubling rows.
+
+Rows that still lie as they were read from daily shards are written without a shuffle. Rows that a
+shuffle has scattered over many partitions should be :func:`gathered` first.
+"""
 
 from __future__ import annotations
 
@@ -22,14 +26,13 @@ def marked_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("overwrite").options(**options)
 
 
-def _overwrite(
-    rows: DataFrame, path: str, mode: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()
-) -> DataFrame:
-    # A rebalance gathers each partition's rows into few files, yet splits a heavy partition.
-    arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
-    if sort_by:
-        arranged = arranged.sortWithinPartitions(*partition_by, *sort_by)
-    writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", mode)
+def gathered(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Bring each partition's rows together, so that it gets few files, yet split a heavy one."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
+def _overwrite(rows: DataFrame, path: str, mode: str, partition_by: Sequence[str]) -> DataFrame:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
     writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
@@ -39,11 +42,9 @@ def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return _overwrite(rows, path, "static", partition_by)
 
 
-def replace_partitions(
-    rows: DataFrame, path: str, *partition_by: str, sort_by: Sequence[str] = ()
-) -> DataFrame:
+def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the partitions that occur in ``rows``, keep the others, and return the table."""
-    return _overwrite(rows, path, "dynamic", partition_by, sort_by)
+    return _overwrite(rows, path, "dynamic", partition_by)
 
 
 @dataclass(frozen=True)

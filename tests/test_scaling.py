@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventwarden.functions.dates import SECOND
 from eventwarden.operators.checks import run_checks
+from eventwarden.operators.events import drop_redeliveries
 from eventwarden.operators.keyed import broadcast_if_small, lookup
 from eventwarden.operators.timeline import Measure, running
 from eventwarden.plans import facts, funnels, privacy, rules, validation, volume
@@ -67,6 +68,11 @@ def test_a_hot_timeline_is_spread_over_many_tasks(skewed, configure, clock):
     assert max(rows for _, rows, _ in tasks) < 30_000 / 4
 
 
+def test_redeliveries_are_dropped_before_the_shuffle(spark, unruly):
+    plan = final_plan(drop_redeliveries(scan_events(spark, unruly)))
+    assert re.search("WindowGroupLimit.*Partial", plan.split("Exchange")[-1])
+
+
 def test_a_table_is_broadcast_only_if_it_measures_small(spark, skewed, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     table = spark.range(100).toDF("key")
