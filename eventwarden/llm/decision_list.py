@@ -78,7 +78,8 @@ def _best_condition(examples: pd.DataFrame, is_bad: np.ndarray) -> Condition | N
             cut = gains.argmax()
             merit = gains[cut], (values[cut + 1] - values[cut]) / (values[-1] - values[0])
             if merit > best_merit:
-                best, best_merit = Condition(name, above, float(values[cut : cut + 2].mean())), merit
+                best = Condition(name, above, float(values[cut : cut + 2].mean()))
+                best_merit = merit
     return best
 
 

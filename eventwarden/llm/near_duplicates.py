@@ -227,5 +227,6 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     repeated = affected.where("NOT goes").select("doc_id")
     if not repeated.isEmpty():
         rows = join_ids(docs, repeated, "left_semi").groupBy("doc_id")
-        kept = kept.union(rows.agg(F.min_by(F.struct("*"), F.struct("text")).alias("row")).select("row.*"))
+        least = F.min_by(F.struct("*"), F.struct("text")).alias("row")
+        kept = kept.union(rows.agg(least).select("row.*"))
     return kept.select(*docs.columns)

@@ -19,12 +19,14 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 SYMBOLS = "#*$%&|<>"
+ODD_MARKS = SYMBOLS + "!^~{}\\"
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 RATIOS = (
     "mean_word_length",
     "symbols_per_word",
-    "punctuation_share",
+    "odd_marks_per_word",
+    "stops_per_word",
     "upper_case_share",
     "digit_share",
     "short_word_share",
@@ -89,7 +91,8 @@ def _measure(texts: pa.Array) -> pa.Array:
         "n_repeat_words": repeat_words,
         "mean_word_length": share(chars, n_words),
         "symbols_per_word": share(symbols, n_words),
-        "punctuation_share": share(_count_characters(words, string.punctuation), chars),
+        "odd_marks_per_word": share(_count_characters(words, ODD_MARKS), n_words),
+        "stops_per_word": share(_count_characters(words, ".,;"), n_words),
         "upper_case_share": share(_count_characters(words, string.ascii_uppercase), chars),
         "digit_share": share(_count_characters(words, string.digits), chars),
         "short_word_share": share(per_text(lengths <= 3), n_words),
@@ -118,7 +121,8 @@ def learn_quality_rules(
     """Learn which ratios mark the documents labelled ``quality`` 0, from at most so many of them.
 
     Labels without a value or a document are ignored, and of conflicting ones the lowest holds.
-    Without both good and bad examples the list is empty.
+    Texts too short for the fixed rules teach nothing, as their ratios are noise. Without both good
+    and bad examples the list is empty.
     """
     judged = labels.groupBy("doc_id").agg((F.min("quality") == 0).alias("is_bad")).dropna()
     chosen = bounded_sample(judged.join(docs.select("doc_id"), "doc_id", "left_semi"), max_examples)
@@ -128,6 +132,7 @@ def learn_quality_rules(
         .groupBy("doc_id", "is_bad")
         .agg(F.min("statistics").alias("statistics"))
         .select(F.xxhash64("doc_id").alias("lot"), "is_bad", "statistics.*")
+        .where(F.col("n_words") >= MIN_WORDS)
     )
     table = examples.toArrow().sort_by("lot").to_pandas()
     return learn_rules(table[list(RATIOS)], table["is_bad"].to_numpy(bool))
