@@ -97,7 +97,7 @@ def _token_graph(words: Words, lexicon: pd.Index) -> tuple[TokenGraph, int]:
     next_word, next_shape = after(word) * joined_to_next, after(shape)
     earlier_word = before(2 * last_word + joined_to_last) * joined_to_last
     templates = (
-        ((LENGTH_CLASSES[np.minimum(lengths, LONG_TOKEN)], LENGTH_CLASSES[-1] + 1), (is_stammer, 2)),
+        ((LENGTH_CLASSES[lengths.clip(max=LONG_TOKEN)], LENGTH_CLASSES[-1] + 1), (is_stammer, 2)),
         ((word, known),),
         ((last_word, known), (last_gap, GAPS)),
         ((next_word, known),),

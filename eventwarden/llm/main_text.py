@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from eventwarden.llm.arrays import text_function
 from eventwarden.llm.page_lines import CONTAINERS, HEADINGS, Element, Line, PageLines
 
+WHOLE_PAGE = frozenset({"html", "body"})
+MAIN_PARTS = frozenset({"article", "main"})
+
 MAX_LINK_SHARE = 0.7
+MIN_STORY_CHARS = 400
 MIN_SIBLING_SHARE = 0.25
 
 
@@ -35,44 +39,91 @@ def upper_cluster(values: np.ndarray) -> np.ndarray:
     return (values >= descending[explained.argmax()]) & (values > 0)
 
 
-def _regions(page: PageLines) -> dict[Element, Element | None]:
+def _is_story(element: Element) -> bool:
+    """Whether this is a container with the page's title and a body of text under it."""
+    if element.tag not in CONTAINERS - WHOLE_PAGE or not element.has_title or element.lines <= 2:
+        return False
+    return element.chars >= MIN_STORY_CHARS or 4 * element.chars > element.parent.chars
+
+
+def _innermost_stories(page: PageLines) -> set[Element]:
+    stories, holding_one = set(), set()
+    for element in reversed(page.elements):
+        if element not in holding_one and _is_story(element):
+            stories.add(element)
+        if element in holding_one or element in stories:
+            holding_one.add(element.parent)
+    return stories
+
+
+def _is_furniture(element: Element, page_chars: int) -> bool:
+    """Markup that calls itself furniture is believed, unless it wraps the title and most text."""
+    is_wrapper = element.tag in ("div", "form", "section", "main", "article") and _is_story(element)
+    return element.is_furniture and not (is_wrapper and 2 * element.chars > page_chars)
+
+
+def _regions(page: PageLines, stories: set[Element]) -> dict[Element, Element | None]:
     """The region in which each element's text lies, or ``None`` for furniture.
 
-    A region is the outermost article, or else the nearest container of several lines. Markup that
-    calls itself furniture is believed, unless it wraps the title and most of the page's text.
+    A region is the outermost article, else a story, else the nearest container of
+    several lines. A lesser article inside another is a reader's reply. Of a region's own header,
+    the headings belong to it.
     """
     root = page.elements[0]
     regions: dict[Element, Element | None] = {root: root}
     for element in page.elements[1:]:
-        outer = regions[element.parent]
-        is_wrapper = element.has_title and 2 * element.chars > root.chars and element.lines > 2
-        is_wrapper &= element.tag not in ("header", "nav", "aside", "footer")
-        if outer is None or element.is_furniture and not is_wrapper:
-            regions[element] = None
-            header = element.parent
-            if element.tag in HEADINGS and (header.tag == "header" or element.tag == "h1"):
-                around = regions.get(header.parent)
-                regions[element] = around if around and around.tag in ("article", "main") else None
-        elif outer.tag == "article":
-            is_reply = element.tag == "article" and 2 * element.chars < outer.chars
-            regions[element] = None if is_reply else outer
-        else:
-            is_region = element.tag in ("article", "main") or (
-                element.tag in CONTAINERS and element.lines > 1 and not _is_story(outer)
-            )
-            regions[element] = element if is_region or _is_story(element) else outer
+        region = regions[element.parent]
+        if _is_furniture(element, root.chars):
+            region = None
+        elif region is None:
+            around = regions.get(element.parent.parent)
+            is_headline = element.tag in HEADINGS and element.parent.tag == "header"
+            if (is_headline or element.tag == "h1") and around and around.tag in MAIN_PARTS:
+                region = around
+        elif region.tag == "article":
+            if element.tag == "article" and 2 * element.chars < region.chars:
+                region = None
+        elif element.tag in MAIN_PARTS or element in stories:
+            region = element
+        elif element.tag in CONTAINERS and element.lines > 1 and region not in stories:
+            region = element
+        regions[element] = region
     return regions
 
 
-def _is_story(element: Element) -> bool:
-    """Whether this is a container with the page's title and a body of text under it."""
-    is_container = element.tag in ("article", "div", "main", "section", "td")
-    has_body = element.lines > 2 and 4 * element.chars > element.parent.chars if is_container else 0
-    return bool(element.has_title and has_body)
+def _eligible_regions(page: PageLines) -> list[Element | None]:
+    """For each line its region, if that may be the content.
 
+    Lines of links are not. Where a page has an article with the title, or else a large article or
+    a story, only those compete, for a thread of comments can be denser and longer than its article.
+    """
+    stories = _innermost_stories(page)
+    by_element = _regions(page, stories)
+
+    def region_of(line: Line) -> Element | None:
+        is_prose = line.link_chars <= MAX_LINK_SHARE * len(line.text) or line.element.tag == "h1"
+        return by_element[line.element] if is_prose else None
+
+    def standing(region: Element | None) -> int:
+        if region is None:
+            return 0
+        if region.tag == "article" and region.has_title:
+            return 3
+        is_large_article = region.tag == "article" and 4 * region.chars > page.elements[0].chars
+        return 2 if is_large_article or region in stories else 1
+
+    regions = [region_of(line) for line in page.lines]
+    standings = {region: standing(region) for region in set(regions)}
+    best = max(standings.values(), default=0)
+    return [region if standings[region] == best else None for region in regions]
 
-def _is_prose(line: Line) -> bool:
-    return line.link_chars <= MAX_LINK_SHARE * len(line.text) or line.element.tag == "h1"
+
+def _dense_lines(lines: list[Line], regions: list[Element | None], sigma: float) -> np.ndarray:
+    """The numbers of the lines whose smoothed text-to-tag ratio lies in the upper cluster."""
+    eligible = np.array([region is not None for region in regions])
+    chars = np.array([max(len(line.text) - line.link_chars, 1) for line in lines])
+    ratios = np.log1p(eligible * chars / [max(line.tags, 1) for line in lines])
+    return np.flatnonzero(upper_cluster(eligible * smooth(ratios, sigma)))
 
 
 def extract_main_text(html: str, sigma: float = 1.0) -> str:
@@ -80,47 +131,30 @@ def extract_main_text(html: str, sigma: float = 1.0) -> str:
 
     Each line's characters outside links and furniture are divided by its tags. The ratios are
     smoothed over ``sigma`` lines and clustered. The region with the most text in the upper cluster
-    is the content, a region with the page's title or an article before any other, and it is taken
-    whole so that its headings and short paragraphs stay. A page without such structure is cut
-    down to the stretch that its upper cluster spans.
+    is the content, along with sibling sections of like weight, and it is taken whole so that its
+    headings and short paragraphs stay. A page without any such structure is cut down to the
+    stretch that its upper cluster spans. A title just above the content is part of it.
     """
     page = PageLines(html)
-    by_element = _regions(page)
-    regions = [by_element[line.element] if _is_prose(line) else None for line in page.lines]
+    lines, regions = page.lines, _eligible_regions(page)
     if not any(regions):
         return ""
-
-    def standing(region: Element | None) -> tuple[bool, bool, bool]:
-        if region is None:
-            return False, False, False
-        is_article = region.tag == "article"
-        is_major = is_article and 4 * region.chars > page.elements[0].chars
-        return True, is_article and region.has_title, is_major or _is_story(region)
-
-    best = max(map(standing, set(regions)))
-    chars = np.array([len(line.text) - line.link_chars for line in page.lines]).clip(1)
-    chars *= [standing(region) == best for region in regions]
-    ratios = np.log1p(chars / [max(line.tags, 1) for line in page.lines])
-    dense = np.flatnonzero(upper_cluster(smooth(ratios, sigma) * (chars > 0)))
-
-    weights: Counter[Element] = Counter()
+    dense, weights = _dense_lines(lines, regions, sigma), Counter()
     for number in dense:
-        weights[regions[number]] += chars[number]
+        weights[regions[number]] += len(lines[number].text)
     main, most = weights.most_common(1)[0]
-    chosen = {main} | {
-        region
-        for region, weight in weights.items()
-        if (region.tag, region.parent) == (main.tag, main.parent)
-        and region.tag in ("article", "section")
-        and weight >= MIN_SIBLING_SHARE * most
-    }
-    kept = [number for number, region in enumerate(regions) if region in chosen]
-    if main.tag in ("html", "body"):
+
+    def is_content(region: Element) -> bool:
+        is_sibling = region.tag in ("article", "section") and region.parent is main.parent
+        return region is main or is_sibling and weights[region] >= MIN_SIBLING_SHARE * most
+
+    kept = [number for number, region in enumerate(regions) if region and is_content(region)]
+    if main.tag in WHOLE_PAGE:
         kept = [number for number in kept if dense[0] <= number <= dense[-1]]
     above = kept[0] - 1
-    if above >= 0 and regions[above] and page.lines[above].element.tag == "h1":
-        kept = kept if main.has_title and main.tag not in ("html", "body") else [above, *kept]
-    return "\n".join(page.lines[number].text for number in kept)
+    if above >= 0 and regions[above] and lines[above].element.tag == "h1":
+        kept.insert(0, above)
+    return "\n".join(lines[number].text for number in kept)
 
 
 def main_texts(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
