@@ -1,21 +1,25 @@
+-- Rates and minutes are rounded to whole tenths first, which keeps a half exact.
 -- The percentiles are exact here, as the job's sketch is for up to a few thousand attempts.
 -- uses: funnel_segments
 SELECT
-    platform, claim_type,
-    n[1] AS started, n[2] AS step_1, n[3] AS step_2, n[4] AS step_3, n[5] AS step_4, n[6] AS uploaded,
-    n[7] AS submitted,
-    tenths[1] / 10 AS cvr_start_to_s1, tenths[2] / 10 AS cvr_s1_to_s2, tenths[3] / 10 AS cvr_s2_to_s3,
-    tenths[4] / 10 AS cvr_s3_to_s4, tenths[5] / 10 AS cvr_s4_to_upload, tenths[6] / 10 AS cvr_upload_to_submit,
-    tenths[7] / 10 AS overall_cvr,
-    minutes[1] AS p25_minutes, minutes[2] AS p50_minutes, minutes[3] AS p90_minutes,
-    tenths[8] / 10 AS pct_submitted_with_docs,
-    -- The alert labels, most serious first.
-    [
-        'P0 — overall conversion below 55% (baseline 64%)',
-        'P1 — step 2→3 drop-off below 72% (baseline 82%)',
-        'P1 — step 3→4 drop-off below 74% (baseline 84%)',
-        'P1 — upload→submit drop below 85% (baseline 93%)',
-        'P2 — p90 time-to-submit above 45 min (baseline 28 min)'
-    ][list_position([tenths[7] < 550, tenths[3] < 720, tenths[4] < 740, tenths[6] < 850, minutes[3] > 45], true)]
-        AS alert_flag
+    platform, claim_type, started, step_1, step_2, step_3, step_4, uploaded, submitted,
+    round(1000 * step_1 / started) / 10 AS cvr_start_to_s1,
+    round(1000 * step_2 / nullif(step_1, 0)) / 10 AS cvr_s1_to_s2,
+    round(1000 * step_3 / nullif(step_2, 0)) / 10 AS cvr_s2_to_s3,
+    round(1000 * step_4 / nullif(step_3, 0)) / 10 AS cvr_s3_to_s4,
+    round(1000 * uploaded / nullif(step_4, 0)) / 10 AS cvr_s4_to_upload,
+    round(1000 * submitted / nullif(uploaded, 0)) / 10 AS cvr_upload_to_submit,
+    round(1000 * submitted / started) / 10 AS overall_cvr,
+    round(p25_micros / 6000000) / 10 AS p25_minutes,
+    round(p50_micros / 6000000) / 10 AS p50_minutes,
+    round(p90_micros / 6000000) / 10 AS p90_minutes,
+    round(1000 * submitted_with_docs / nullif(submitted, 0)) / 10 AS pct_submitted_with_docs,
+    -- The alert thresholds and their labels, most serious first.
+    CASE
+        WHEN overall_cvr < 55 THEN 'P0 — overall conversion below 55% (baseline 64%)'
+        WHEN cvr_s2_to_s3 < 72 THEN 'P1 — step 2→3 drop-off below 72% (baseline 82%)'
+        WHEN cvr_s3_to_s4 < 74 THEN 'P1 — step 3→4 drop-off below 74% (baseline 84%)'
+        WHEN cvr_upload_to_submit < 85 THEN 'P1 — upload→submit drop below 85% (baseline 93%)'
+        WHEN p90_minutes > 45 THEN 'P2 — p90 time-to-submit above 45 min (baseline 28 min)'
+    END AS alert_flag
 FROM funnel_segments

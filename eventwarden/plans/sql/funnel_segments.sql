@@ -1,23 +1,19 @@
--- The started attempts per segment. Rates are whole tenths of a percent, halves rounded up.
+-- The started attempts per segment: how many reach each stage, and how long submitting takes.
 -- uses: funnel_attempts
-WITH totals AS (
-    SELECT
-        upper(platform) AS platform, claim_type,
-        [
-            count(*), sum(did_step_1), sum(did_step_2), sum(did_step_3), sum(did_step_4), sum(did_upload),
-            sum(did_submit), sum(did_submit * did_upload)
-        ]::BIGINT[] AS n,
-        list_sort(list(ts_submitted - ts_started) FILTER (did_submit = 1)) AS durations
-    FROM funnel_attempts
-    WHERE did_start = 1
-    GROUP BY 1, 2
-)
 SELECT
-    *,
-    [
-        (2000 * n[pair[1]] + n[pair[2]]) // nullif(2 * n[pair[2]], 0)
-        FOR pair IN [[2, 1], [3, 2], [4, 3], [5, 4], [6, 5], [7, 6], [7, 1], [8, 7]]
-    ] AS tenths,
-    [durations[(pct * len(durations) + 99) // 100] FOR pct IN [25, 50, 90]] AS picked,
-    [((2 * micros + sign(micros) * 6000000::BIGINT) // 12000000) / 10 FOR micros IN picked] AS minutes
-FROM totals
+    upper(platform) AS platform,
+    claim_type,
+    count(*) AS started,
+    count(*) FILTER (did_step_1 = 1) AS step_1,
+    count(*) FILTER (did_step_2 = 1) AS step_2,
+    count(*) FILTER (did_step_3 = 1) AS step_3,
+    count(*) FILTER (did_step_4 = 1) AS step_4,
+    count(*) FILTER (did_upload = 1) AS uploaded,
+    count(*) FILTER (did_submit = 1) AS submitted,
+    count(*) FILTER (did_submit = 1 AND did_upload = 1) AS submitted_with_docs,
+    quantile_disc(ts_submitted - ts_started, 0.25) AS p25_micros,
+    quantile_disc(ts_submitted - ts_started, 0.5) AS p50_micros,
+    quantile_disc(ts_submitted - ts_started, 0.9) AS p90_micros
+FROM funnel_attempts
+WHERE did_start = 1
+GROUP BY 1, 2
