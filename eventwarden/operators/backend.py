@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from eventwarden.functions.dates import HOUR, SECOND
 from eventwarden.functions.events import EVENT_ORDER, app_version, count_devices, named
-from eventwarden.functions.logic import as_rows, first_match, record, translate
+from eventwarden.functions.logic import aliased, as_rows, first_match, record, translate
 from eventwarden.functions.params import amount_param, string_params
 from eventwarden.functions.text import is_filled
 from eventwarden.operators.conversions import CONVERSION_KEY, conversion_rows
-from eventwarden.operators.keyed import first_per_key, lookup, stack
+from eventwarden.operators.keyed import lookup, stack
 from eventwarden.operators.timeline import Measure, running
 from eventwarden.vocabulary import BUSINESS_KEYS, CLAIM, PAYMENT
 
@@ -28,20 +28,16 @@ def is_success() -> Column:
 
 
 def backend_outcomes(
-    payments: DataFrame | None = None, claims: DataFrame | None = None
+    payments: DataFrame | None = None, claims: DataFrame | None = None, **totals: Column
 ) -> DataFrame:
     """One row per id in either backend table, under the name of the conversion it stands for.
 
     ``succeeded`` says whether it ever did, ``confirmed_micros`` when it first did if that is
-    known, and ``backend_statuses`` lists the states it has been in.
+    known, and ``backend_statuses`` lists the states it has been in. ``totals`` are further
+    aggregates over the tables' columns.
     """
     states = stack(
-        table.select(
-            F.lit(name).alias("event_name"),
-            F.col(BUSINESS_KEYS[name]).alias("business_key"),
-            "status",
-            "confirmed_micros",
-        )
+        table.withColumns({"event_name": F.lit(name), "business_key": F.col(BUSINESS_KEYS[name])})
         for name, table in ((PAYMENT, payments), (CLAIM, claims))
         if table is not None
     )
@@ -52,6 +48,7 @@ def backend_outcomes(
             F.bool_or(is_success()).alias("succeeded"),
             F.min(F.when(is_success(), F.col("confirmed_micros"))).alias("confirmed_micros"),
             F.array_join(F.sort_array(F.collect_set("status")), ",").alias("backend_statuses"),
+            *aliased(totals),
         )
     )
 
@@ -62,14 +59,21 @@ def dated_successes(payments: DataFrame) -> DataFrame:
     return payments.where(is_success() & dated & is_filled("transaction_id"))
 
 
+def settlement() -> Column:
+    """Aggregate: the ``amount`` and ``currency`` of a transaction's first dated success.
+
+    Ties go to the smallest known amount, then currency.
+    """
+    confirmed, amount, currency = map(F.col, ("confirmed_micros", "amount", "currency"))
+    order = F.struct(confirmed, amount.isNull(), amount, currency.isNull(), currency)
+    return F.min_by(F.struct(amount, currency), F.when(is_success() & confirmed.isNotNull(), order))
+
+
 def settled_payments(payments: DataFrame) -> DataFrame:
-    """Each transaction's first success. Ties go to the smallest known amount, then currency."""
-    amount, currency = F.col("amount"), F.col("currency")
-    return first_per_key(
-        dated_successes(payments).drop("status"),
-        ["transaction_id"],
-        order=["confirmed_micros", amount.isNull(), amount, currency.isNull(), currency],
-    )
+    """The time and the :func:`settlement` of each transaction's first success."""
+    first = F.min("confirmed_micros").alias("confirmed_micros"), settlement().alias("settlement")
+    settled = dated_successes(payments).groupBy("transaction_id").agg(*first)
+    return settled.select("transaction_id", "confirmed_micros", "settlement.*")
 
 
 def _with_outcomes(events: DataFrame, outcomes: DataFrame, *columns: Column | str) -> DataFrame:
@@ -134,6 +138,7 @@ def match_confirmations(paid: DataFrame, successes: DataFrame, within: int = HOU
         {"candidate": Measure(F.min, confirmed_at)},
         backwards=True,
         time="moment",
+        distinct=True,
     )
     match = F.when(F.try_subtract("candidate", sent_at) <= within, F.col("candidate"))
     verdicts = {"unconfirmed": match.isNull(), "early": sent_at < match}

@@ -8,26 +8,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventwarden.functions.events import last_time, named
-from eventwarden.functions.logic import each, holds
+from eventwarden.functions.logic import holds
 from eventwarden.functions.params import param
 from eventwarden.functions.text import is_filled
 from eventwarden.operators.events import filter_events
-from eventwarden.operators.keyed import lookup, stack
+from eventwarden.operators.keyed import stack
 from eventwarden.operators.timeline import Measure, running
-from eventwarden.sources.scratch import materialize
 from eventwarden.vocabulary import CONSENT_EVENTS
 
 PURPOSES = ("analytics", "marketing", "personalization")
 
-# A device with more choices than this is busy: sorting them in with its events is cheaper than
-# comparing each event with all of them.
-BUSY_ABOVE = 512
-MAX_BUSY_DEVICES = 10_000
-
 SNAPSHOT_SCHEMA = """
     user_pseudo_id string, analytics boolean, marketing boolean, personalization boolean,
     choice_micros bigint
@@ -56,82 +50,46 @@ def consent_choices(events: DataFrame) -> DataFrame:
     )
 
 
-def _attach_by_period(rows: DataFrame, choices: DataFrame, purposes: Sequence[str]) -> DataFrame:
-    """For devices with few choices: join each row to the period of validity that contains it."""
-    moment = F.col("event_timestamp")
-    in_order = Window.partitionBy("user_pseudo_id").orderBy(moment)
-    periods = choices.select(
-        "user_pseudo_id",
-        moment.alias("choice_micros"),
-        F.lead(moment).over(in_order).alias("replaced_micros"),
-        *(F.bool_and(name).over(in_order.rangeBetween(0, 0)).alias(name) for name in purposes),
-    )
-    in_force = (moment >= F.col("choice_micros")) & ~holds(moment >= F.col("replaced_micros"))
-    return lookup(rows, periods, ["user_pseudo_id"], where=in_force).select(
-        *rows.columns,
-        *each(holds, purposes),
-        "choice_micros",
-        F.lit(1).cast("long").alias("copies"),
-    )
+def attach_consent(
+    rows: DataFrame,
+    choices: DataFrame,
+    purposes: Sequence[str] = ("analytics",),
+    *,
+    distinct: bool = False,
+) -> DataFrame:
+    """Add the purposes that each row's device had granted at its timestamp.
 
+    ``choice_micros`` is the time of the choice in force, null if there was none. Every row comes
+    back once, or with ``distinct`` every distinct row. Choices may repeat or contradict each other.
 
-def _attach_by_timeline(rows: DataFrame, choices: DataFrame, purposes: Sequence[str]) -> DataFrame:
-    """For any device: sort rows and choices together, and carry the latest choice forward."""
+    Rows and choices are sorted together and the latest choice is carried forward, so the work per
+    row does not depend on how many choices its device has made.
+    """
     chosen_at = F.when(F.col("is_choice"), F.col("event_timestamp"))
     denials = {
         f"{purpose}_denied": Measure(F.max, F.when(~F.col(purpose), chosen_at))
         for purpose in purposes
     }
+    choices = choices.select("user_pseudo_id", "event_timestamp", *purposes)
     timeline = running(
         stack([rows, choices.withColumn("is_choice", F.lit(True))]),
         ["user_pseudo_id"],
         {"choice_micros": Measure(F.max, chosen_at), **denials},
+        distinct=distinct,
     )
     # A purpose is granted if the latest choice is not also its latest denial.
     granted = (
         (~F.col("choice_micros").eqNullSafe(F.col(denial))).alias(purpose)
         for purpose, denial in zip(purposes, denials, strict=True)
     )
-    return timeline.where(F.col("is_choice").isNull()).select(
-        *rows.columns, *granted, "choice_micros", "copies"
-    )
-
-
-def attach_consent(
-    rows: DataFrame,
-    choices: DataFrame,
-    purposes: Sequence[str] = ("analytics",),
-    *,
-    busy_above: int = BUSY_ABOVE,
-    max_busy: int = MAX_BUSY_DEVICES,
-) -> DataFrame:
-    """Add the purposes that each row's device had granted at its timestamp.
-
-    ``choice_micros`` is the time of the choice in force, null if there was none. Equal rows may
-    come back as one, with their number in ``copies``. Choices may repeat or contradict each other.
-
-    Nearly all devices make a handful of choices, and a single join serves them. The few busy ones
-    take the costlier timeline, which has no limit; if they are too many to list, all devices do.
-    """
-    device = F.col("user_pseudo_id")
-    choices = materialize(choices.select(device, "event_timestamp", *purposes))
-    crowded = choices.groupBy(device).count().where(F.col("count") > busy_above)
-    busy = [row.user_pseudo_id for row in crowded.take(max_busy + 1)]
-    if len(busy) > max_busy:
-        return _attach_by_timeline(rows, choices, purposes)
-    if not busy:
-        return _attach_by_period(rows, choices, purposes)
-    is_busy = device.isin(busy)
-    is_quiet = ~holds(is_busy)
-    return _attach_by_period(rows.where(is_quiet), choices.where(is_quiet), purposes).unionByName(
-        _attach_by_timeline(rows.where(is_busy), choices.where(is_busy), purposes)
-    )
+    asked = timeline.where(F.col("is_choice").isNull())
+    return asked.select(*rows.columns, *granted, "choice_micros")
 
 
 def consent_state(events: DataFrame) -> DataFrame:
     """For every event, the three purposes and the time of the choice that was in force."""
-    moments = events.select("event_id", "user_pseudo_id", "event_timestamp").distinct()
-    attached = attach_consent(moments, consent_choices(events), PURPOSES)
+    moments = events.select("event_id", "user_pseudo_id", "event_timestamp")
+    attached = attach_consent(moments, consent_choices(events), PURPOSES, distinct=True)
     return attached.select("event_id", *PURPOSES, "choice_micros")
 
 

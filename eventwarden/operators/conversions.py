@@ -190,6 +190,7 @@ def duplicate_gaps(
         {"previous": Measure(F.max, F.struct(*EVENT_ORDER))},
         strict=True,
         tiebreak="event_id",
+        distinct=True,
     )
     gap = F.try_subtract("event_timestamp", "previous.event_timestamp")
     causes = {

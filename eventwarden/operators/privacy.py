@@ -156,7 +156,7 @@ def events_without_consent(events: DataFrame) -> DataFrame:
         attach_consent(collected, consent_choices(events))
         .where(~F.col("analytics"))
         .groupBy("event_name", "platform", status.alias("consent_status"), kind.alias("kind"))
-        .agg(F.sum("copies").alias("events"), count_devices())
+        .agg(F.count("*").alias("events"), count_devices())
     )
 
 

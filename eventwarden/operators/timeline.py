@@ -5,7 +5,7 @@ running aggregates over a window partitioned by key. Such a window sorts all of
 single task, which a cloned device or a placeholder id would overwhelm. So keys are counted first.
 Ordinary ones take the plain window. The timelines of hot ones are cut into slices of equal size,
 which are sorted independently, each starting from a seed row that sums up the slices before it.
-Both ways give the same result.
+Both ways give the same rows, and any number of keys may be hot.
 """
 
 from __future__ import annotations
@@ -17,13 +17,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from eventwarden.functions.logic import aliased, all_hold
-from eventwarden.operators.keyed import stack
+from eventwarden.operators.keyed import broadcast_if_small, lookup, stack
 from eventwarden.sources.scratch import materialize
 
-# Of the keys with more distinct rows than this, the largest are sliced. Any that is left out
-# therefore holds less than one in MAX_HOT_KEYS of all rows.
-HOT_ABOVE = 50_000
-MAX_HOT_KEYS = 10_000
+# The timeline of a key with more rows than this session setting is sliced.
+HOT_KEY_SETTING = "eventwarden.timeline.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 50_000
 
 # Sentinel times at the very ends of a bigint are moved in by a step, or a frame would overflow.
 LATEST_TIME = 2**63 - 2
@@ -48,19 +47,18 @@ def running(
     backwards: bool = False,
     time: str = "event_timestamp",
     tiebreak: str | None = None,
-    hot_above: int = HOT_ABOVE,
+    distinct: bool = False,
 ) -> DataFrame:
-    """Give each distinct row the measures, combined over its key's rows up to its time.
+    """Give each row the measures, combined over its key's rows up to its time.
 
     With ``strict``, only rows before it count. With ``backwards``, time runs the other way, so the
     later rows count. Rows with equal times are simultaneous unless ``tiebreak`` names a column
     that tells all of them apart. Times must not be null.
 
-    Equal rows are folded into one before any shuffle, and contribute once. The added column
-    ``copies`` says how many there were.
+    Every input row gives one output row. With ``distinct``, equal rows count as one, which for
+    ordinary keys takes no shuffle of its own.
     """
-    distinct = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
-    timeline = distinct.withColumns({name: measure.value for name, measure in measures.items()})
+    values = {name: measure.value for name, measure in measures.items()}
     totals = {name: measure.combine(name) for name, measure in measures.items()}
     moment = F.greatest(F.least(time, F.lit(LATEST_TIME)), F.lit(-LATEST_TIME))
     direction = F.desc if backwards else F.asc
@@ -70,14 +68,22 @@ def running(
     frame = in_order.rowsBetween if tiebreak else in_order.rangeBetween
     so_far = frame(Window.unboundedPreceding, -1 if strict else Window.currentRow)
 
-    key_hash = F.xxhash64(*keys)
-    sizes = distinct.groupBy(key_hash).count().where(F.col("count") > hot_above)
-    hot = [key for key, _ in sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
-    ordinary = _accumulate(timeline.where(~key_hash.isin(hot)), totals, so_far)
-    if not hot:
-        return ordinary
-    sliced = _accumulate_in_slices(timeline.where(key_hash.isin(hot)), keys, totals, order, strict)
-    return ordinary.unionByName(sliced)
+    stored = materialize(rows.withColumn("_key", F.xxhash64(*keys)))
+    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    hot_keys = stored.groupBy("_key").count().where(F.col("count") > limit).select("_key")
+
+    def in_one_window(ordinary: DataFrame) -> DataFrame:
+        by_key = ordinary.drop("_key").repartition(*keys)
+        timeline = (by_key.distinct() if distinct else by_key).withColumns(values)
+        return _accumulate(timeline, totals, so_far)
+
+    if hot_keys.isEmpty():
+        return in_one_window(stored)
+    hot_keys = broadcast_if_small(materialize(hot_keys))
+    hot = lookup(stored, hot_keys, ["_key"], "left_semi").drop("_key")
+    hot = (hot.distinct() if distinct else hot).withColumns(values)
+    sliced = _accumulate_in_slices(hot, keys, totals, order, strict)
+    return in_one_window(lookup(stored, hot_keys, ["_key"], "left_anti")).unionByName(sliced)
 
 
 def _accumulate(rows: DataFrame, totals: Mapping[str, Column], window: WindowSpec) -> DataFrame:
@@ -97,11 +103,13 @@ def _accumulate_in_slices(
     only_asks = all_hold(F.isnull(name) for name in totals)
     roles = F.when(only_asks, F.lit([False])).otherwise(F.lit([False, True]))
     order = [*order, gives.asc() if strict else gives.desc()]
+    # Stored numbers tell equal rows apart, in the same way however often a task is repeated.
+    numbered = materialize(timeline.withColumn("_number", F.monotonically_increasing_id()))
     # Storing the slices fixes their sampled bounds for the two readers below.
     slices = materialize(
-        timeline.withColumn("_gives", F.explode(roles))
+        numbered.withColumn("_gives", F.explode(roles))
         .withColumns({name: F.when(gives, F.col(name)) for name in totals})
-        .repartitionByRange(*keys, *order, F.xxhash64(*timeline.columns))
+        .repartitionByRange(*keys, *order, "_number")
         .withColumn("_slice", F.spark_partition_id())
     )
 

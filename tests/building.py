@@ -135,6 +135,22 @@ def backend_row(key, at, *, day=YESTERDAY, status="succeeded", amount=None) -> d
     return {"transaction_id": key, "status": status, "amount": amount, "confirmed_micros": micros}
 
 
+def backend_claim(key, at, *, day=YESTERDAY, status="succeeded") -> dict:
+    """The same for a claim."""
+    return backend_row(key, at, day=day, status=status) | {"claim_id": key}
+
+
+def listed(name, **changes) -> dict:
+    """A catalog entry of a current P1 event for both platforms, unless changed."""
+    entry = {"priority": "P1", "platforms": "iOS|Android", "owner_team": "app", "deprecated": False}
+    return {"event_name": name} | entry | changes
+
+
+def required(name, key, **changes) -> dict:
+    """A dictionary entry of a required string parameter, unless changed."""
+    return {"event_name": name, "param": key, "value_type": "string", "required": True} | changes
+
+
 def arrow_table(rows, table="app_events") -> pa.Table:
     return pa.Table.from_pylist(list(rows), schema=pa.schema(SCHEMAS[table]))
 

@@ -9,6 +9,9 @@ import duckdb
 from eventwarden.plans.sql import specification
 from tests.building import SCHEMAS
 
+# The DuckDB types that Spark calls by another name.
+SPARK_TYPES = {"VARCHAR": "string", "VARCHAR[]": "array<string>", "INTEGER": "int"}
+
 
 def column(result, name) -> list:
     """One column's values, in the result's order."""
@@ -40,18 +43,19 @@ def _as_bag(rows) -> Counter:
 
 
 def run_sql(source, statement):
-    """The column names and rows of a DuckDB query over a source folder."""
+    """The columns, with their types as Spark names them, and the rows of a DuckDB query."""
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             connection.sql(f"CREATE VIEW {table} AS FROM '{source}/{table}.parquet'")
         relation = connection.sql(statement)
-        return list(relation.columns), relation.fetchall()
+        types = (SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types)
+        return list(zip(relation.columns, types, strict=True)), relation.fetchall()
 
 
 def assert_as_specified(result, name, source) -> int:
-    """Check for the specification's columns and rows, to the last digit; return how many rows."""
+    """Check for the specification's columns, types and rows, to the last digit; count the rows."""
     columns, rows = run_sql(source, specification(name))
-    assert result.columns == columns
+    assert result.dtypes == columns
     actual, expected = bag(result), _as_bag(rows)
     surplus, lacking = list(actual - expected), list(expected - actual)
     assert (sorted(surplus, key=str)[:3], sorted(lacking, key=str)[:3]) == ([], [])

@@ -7,6 +7,7 @@ import pytest
 
 from eventwarden.session import build_session
 from eventwarden.sources.scratch import scratch_scope
+from tests.building import write_tables
 from tests.unruly import write_unruly_tables
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -46,17 +47,20 @@ def configure(spark):
 
     def change(settings):
         for key, value in settings.items():
-            previous.setdefault(key, spark.conf.get(key))
+            previous.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield change
     for key, value in previous.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture(scope="session")
 def samples():
-    return Path(os.environ["TEST_DATA_DIR"])
+    return Path(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set"))
 
 
 @pytest.fixture(scope="session")
@@ -64,6 +68,17 @@ def unruly(tmp_path_factory):
     return write_unruly_tables(tmp_path_factory.mktemp("unruly"), seed=1)
 
 
+@pytest.fixture
+def run(spark, tmp_path_factory):
+    """Run a job on a new source folder with these events and other tables."""
+
+    def run_job(job, events, **tables):
+        folder = tmp_path_factory.mktemp("source")
+        return job(spark, write_tables(folder, app_events=events, **tables))
+
+    return run_job
+
+
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")

@@ -1,6 +1,7 @@
 import pytest
 
 from eventwarden.operators import consent, privacy
+from eventwarden.operators.timeline import HOT_KEY_SETTING
 from eventwarden.sources.shards import scan_events
 from tests.building import event, frame, moment
 from tests.comparing import assert_as_specified, bag, keyed, per_event
@@ -35,18 +36,24 @@ def test_denial_wins_a_tie_for_each_purpose_and_blank_devices_cannot_choose(spar
     }
 
 
-@pytest.mark.parametrize(
-    "limits",
-    [{"busy_above": 10**6}, {"busy_above": 40}, {"busy_above": 1, "max_busy": 2}],
-    ids=["no busy device", "some busy devices", "too many to list"],
-)
-def test_every_way_of_attaching_consent_gives_the_same_state(spark, unruly, limits):
+@pytest.mark.parametrize("hot_above", [10**6, 2], ids=["whole", "sliced"])
+def test_equal_rows_stay_apart_however_busy_their_device_is(spark, configure, hot_above):
+    configure({HOT_KEY_SETTING: hot_above})
+    grants = [event("consent_granted", at) for at in range(600)]
+    choices = consent.consent_choices(frame(spark, grants))
+    rows = frame(spark, [event("x", 5)] * 3).select("user_pseudo_id", "event_timestamp")
+    assert bag(consent.attach_consent(rows, choices)) == {("d1", moment(5), True, moment(5)): 3}
+
+
+@pytest.mark.parametrize("hot_above", [10**6, 400, 0], ids=["none hot", "some hot", "all hot"])
+def test_every_way_of_attaching_consent_gives_the_same_state(spark, configure, unruly, hot_above):
+    configure({HOT_KEY_SETTING: hot_above})
     events = scan_events(spark, unruly)
     # Taken shard by shard, simultaneous choices reach the lookup unreconciled.
     halves = (events.where(f"day(shard_date) % 2 = {parity}") for parity in (0, 1))
     first, second = map(consent.consent_choices, halves)
     moments = events.select("event_id", "user_pseudo_id", "event_timestamp").distinct()
-    state = consent.attach_consent(moments, first.union(second), consent.PURPOSES, **limits)
+    state = consent.attach_consent(moments, first.union(second), consent.PURPOSES)
     columns = ("event_id", *consent.PURPOSES, "choice_micros")
     assert_as_specified(state.select(*columns), "consent_state", unruly)
 

@@ -12,7 +12,6 @@ from pathlib import Path
 from random import Random
 
 from eventwarden.functions.dates import DAY, HOUR, MINUTE, SECOND, midnight_micros
-from eventwarden.operators.consent import BUSY_ABOVE
 from tests.building import days_ago, entry, write_tables
 
 BLANKS = [None, "", " "]
@@ -144,12 +143,12 @@ def _floods(random: Random, first_id: int) -> list[dict]:
 
 
 def _changes_of_mind(random: Random, first_id: int) -> list[dict]:
-    """Enough consent choices, a few minutes apart, to make the hot device a busy one."""
+    """Hundreds of consent choices on the hot device, a few minutes apart."""
     start = midnight_micros(days_ago(3))
     choice = {"event_name": "consent_updated", "user_pseudo_id": "hot"}
     return [
         _event(random, first_id + step) | choice | {"event_timestamp": start + 5 * step * MINUTE}
-        for step in range(BUSY_ABOVE + 1)
+        for step in range(513)
     ]
 
 
