@@ -67,12 +67,11 @@ def reconcile_counts(
 
 
 def transaction_match_rate(
-    events: DataFrame, outcomes: DataFrame, above_pct: float = 99
+    conversions: DataFrame, outcomes: DataFrame, above_pct: float = 99
 ) -> DataFrame:
     """Per date, the share of logged transaction ids that the backend knows in any state."""
     logged = (
-        conversion_rows(events.where(named(PAYMENT)))
-        .where(is_filled("business_key"))
+        conversions.where(named(PAYMENT) & is_filled("business_key"))
         .select("business_key", event_date())
         .distinct()
     )
@@ -88,7 +87,14 @@ def transaction_match_rate(
 
 def reconciliation_checks(events: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Both count signals and the transaction match rate. Any failure is a P0 issue."""
-    return reconcile_counts(events, outcomes).unionByName(transaction_match_rate(events, outcomes))
+    matched = transaction_match_rate(conversion_rows(events), outcomes)
+    return reconcile_counts(events, outcomes).unionByName(matched)
+
+
+def reconcile_conversions(conversions: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The same checks on rows whose ``business_key`` has been read already."""
+    matched = transaction_match_rate(conversions, outcomes)
+    return reconcile_counts(conversions, outcomes).unionByName(matched)
 
 
 def _key_days(events: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -157,13 +163,15 @@ def revenue_gap(
     Each side counts a transaction once, under its own date and currency. A grain is ``day``,
     ``week``, ``month``, ``quarter`` or ``year``.
     """
-    logged = earliest_payments(
-        events, *string_params("currency"), amount_param().alias("analytics_amount")
-    ).select(event_date(), "currency", "analytics_amount")
-    settled = settled_payments(payments).select(
-        _confirmation_date(), "currency", F.col("amount").alias("backend_amount")
-    )
-    day = F.col("event_date")
+    logged = earliest_payments(events, *string_params("currency"), amount_param().alias("amount"))
+    return compare_revenue(logged, settled_payments(payments), grains)
+
+
+def compare_revenue(logged: DataFrame, settled: DataFrame, grains: Sequence[str]) -> DataFrame:
+    """The :func:`revenue_gap` of two tables that each have one row per transaction."""
+    amount, day = F.col("amount"), F.col("event_date")
+    logged = logged.select(event_date(), "currency", amount.alias("analytics_amount"))
+    settled = settled.select(_confirmation_date(), "currency", amount.alias("backend_amount"))
     periods = as_rows(
         record(grain=grain, period_start=day if grain == "day" else F.trunc(day, grain))
         for grain in grains

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventwarden.functions.dates import HOUR, utc_date
+from eventwarden.functions.dates import DAY, HOUR, utc_date
 from eventwarden.functions.events import (
     SESSION,
     app_version,
@@ -24,18 +21,18 @@ from eventwarden.functions.numbers import percent, ratio_shift_pct
 from eventwarden.functions.params import param
 from eventwarden.functions.text import blank_to_null
 from eventwarden.operators.consent import consent_choices
-from eventwarden.operators.events import extract_params, filter_events
-from eventwarden.operators.keyed import broadcast_if_small
-from eventwarden.operators.reconciliation import SIGNAL_EVENTS, reconciliation_checks
+from eventwarden.operators.conversions import CONVERSION_KEY
+from eventwarden.operators.events import extract_params
+from eventwarden.operators.keyed import MAX_BROADCAST_BYTES, broadcast_if_small
+from eventwarden.operators.reconciliation import SIGNAL_EVENTS, reconcile_conversions
 from eventwarden.operators.validity import inspect_context, inspect_payloads
 from eventwarden.sources.scratch import materialize
-from eventwarden.vocabulary import CLAIM, CONSENT_EVENTS, CONVERSIONS, MOBILE_PLATFORMS, PAYMENT
+from eventwarden.vocabulary import CLAIM, CONVERSIONS, MOBILE_PLATFORMS, PAYMENT
 
 # A release is judged on its first two days, against the thirty days before its rollout.
 OBSERVATION = 48 * HOUR
 BASELINE = 720 * HOUR
-
-MAX_LISTED_RELEASES = 50
+PARITY_BELOW_PCT = 30
 
 # The names of the post-release checks: per conversion, and for the release as a whole.
 NULL_KEY_CHECKS = {PAYMENT: "null_transaction_id", CLAIM: "null_claim_id"}
@@ -49,55 +46,58 @@ def _since_rollout(start: int, end: int) -> Column:
     return (moment >= rollout + start) & (moment < rollout + end)
 
 
-def _near_rollouts(events: DataFrame, releases: DataFrame, start: int, end: int) -> DataFrame:
-    """Narrow the scan to a period around each rollout, unless there are too many to list."""
-    rollouts = releases.select("rollout_micros").take(MAX_LISTED_RELEASES + 1)
-    if len(rollouts) > MAX_LISTED_RELEASES:
-        return events
-    moment = F.col("event_timestamp")
-    periods = (moment.between(rollout + start, rollout + end) for (rollout,) in rollouts)
-    return events.where(reduce(operator.or_, periods, F.lit(False)))
-
-
-def _of_releases(events: DataFrame, releases: DataFrame) -> DataFrame:
-    versioned = events.withColumn("app_version", app_version())
-    return versioned.join(broadcast_if_small(releases), "app_version")
-
-
-def release_events(events: DataFrame, releases: DataFrame) -> DataFrame:
-    """The events that each release sent in its first two days."""
-    observed = _near_rollouts(events, releases, 0, OBSERVATION)
-    return _of_releases(observed, releases).where(_since_rollout(0, OBSERVATION))
-
-
-def _baselines(events: DataFrame, releases: DataFrame) -> DataFrame:
-    """Per release, the traffic of all versions before its rollout.
-
-    Listing the dates that a baseline touches turns the range join into an equi-join.
-    """
-    rollout = F.col("rollout_micros")
-    dates = F.sequence(utc_date(rollout - BASELINE), utc_date(rollout))
-    covered = broadcast_if_small(releases.withColumn("event_date", F.explode(dates)))
-    return (
-        _near_rollouts(events, releases, -BASELINE, 0)
-        .select("platform", "event_timestamp", event_date())
-        .join(covered, "event_date")
-        .where(_since_rollout(-BASELINE, 0))
-        .groupBy("app_version")
-        .agg(*platform_counts("base_{}"))
-    )
+class Rollouts:
+    """The releases to judge. Their span of time is read once, and narrows every scan."""
+
+    def __init__(self, releases: DataFrame) -> None:
+        rollout = F.col("rollout_micros")
+        self.first, self.last = releases.agg(F.min(rollout), F.max(rollout)).first()
+        # The baselines repeat each release once per day.
+        self.releases = broadcast_if_small(releases, MAX_BROADCAST_BYTES * DAY // (BASELINE + DAY))
+
+    def around(self, events: DataFrame, start: int, end: int) -> DataFrame:
+        """The events from ``start`` after the first rollout up to ``end`` after the last."""
+        earliest, latest = F.lit(self.first).cast("long"), F.lit(self.last).cast("long")
+        return events.where(F.col("event_timestamp").between(earliest + start, latest + end))
+
+    def observed(self, versioned: DataFrame) -> DataFrame:
+        """The rows that the release named in ``app_version`` sent in its first two days."""
+        of_releases = self.around(versioned, 0, OBSERVATION).join(self.releases, "app_version")
+        return of_releases.where(_since_rollout(0, OBSERVATION))
+
+    def baselines(self, events: DataFrame) -> DataFrame:
+        """Per release, the traffic of all versions before its rollout.
+
+        Listing the dates that a baseline touches turns the range join into an equi-join.
+        """
+        rollout = F.col("rollout_micros")
+        dates = F.sequence(utc_date(rollout - BASELINE), utc_date(rollout))
+        return (
+            self.around(events, -BASELINE, 0)
+            .select("platform", "event_timestamp", event_date())
+            .join(self.releases.withColumn("event_date", F.explode(dates)), "event_date")
+            .where(_since_rollout(-BASELINE, 0))
+            .groupBy("app_version")
+            .agg(*platform_counts("base_{}"))
+        )
 
 
 def post_release_checks(
-    events: DataFrame, releases: DataFrame, parity_below_pct: float = 30
+    events: DataFrame, releases: DataFrame, parity_below_pct: float = PARITY_BELOW_PCT
 ) -> DataFrame:
     """Six verdicts for every release that sent events in its first two days.
 
     Missing keys, duplicates and debug events are counts that pass at 0. Platform parity is the
     shift of the iOS to Android ratio from its baseline, and fails if it cannot be computed.
     """
+    return _post_release_checks(events, Rollouts(releases), parity_below_pct)
+
+
+def _post_release_checks(
+    events: DataFrame, rollouts: Rollouts, parity_below_pct: float
+) -> DataFrame:
     per_key = (
-        release_events(events, releases)
+        rollouts.observed(events.withColumn("app_version", app_version()))
         .groupBy("app_version", "event_name", blank_to_null(business_key()).alias("business_key"))
         .agg(
             F.count("*").alias("rows"),
@@ -121,7 +121,7 @@ def post_release_checks(
         for check in faults
     ]
     parity = record(check_name=PARITY_CHECK, observed=shift, passed=holds(shift < parity_below_pct))
-    compared = totals.join(_baselines(events, releases), "app_version", "left")
+    compared = totals.join(rollouts.baselines(events), "app_version", "left")
     return compared.select("app_version", as_rows([*verdicts, parity]))
 
 
@@ -132,7 +132,8 @@ def release_event_rates(events: DataFrame, releases: DataFrame, catalog: DataFra
     """
     build = ["app_version", "platform"]
     released = (
-        _of_releases(events, releases)
+        events.withColumn("app_version", app_version())
+        .join(broadcast_if_small(releases), "app_version")
         .withColumn("platform", upper_platform())
         .where(F.col("platform").isin(*MOBILE_PLATFORMS))
     )
@@ -185,10 +186,12 @@ def event_signoff(
     One faulty event fails payload, timing or consent. Reconciliation fails if it failed on any
     date on which the release sent the conversion.
     """
-    relevant = materialize(filter_events(events, [*CONVERSIONS, *CONSENT_EVENTS]))
-    payloads = inspect_payloads(release_events(relevant, releases), dictionary, "app_version")
+    rollouts = Rollouts(releases)
+    whole_dates = rollouts.around(events, -DAY, OBSERVATION + DAY)
+    payloads = materialize(inspect_payloads(whole_dates, dictionary, app_version()))
+    outcomes = materialize(outcomes.select(*CONVERSION_KEY, "confirmed_micros"))
     reconciled = (
-        reconciliation_checks(relevant, outcomes)
+        reconcile_conversions(payloads, outcomes)
         .groupBy(translate("signal", SIGNAL_EVENTS).alias("event_name"), "event_date")
         .agg(F.bool_and("passed").alias("reconciliation_ok"))
     )
@@ -196,12 +199,12 @@ def event_signoff(
     event_flags = ("payload_ok", "timing_ok", "consent_ok")
     flags = (*event_flags, "release_ok", "reconciliation_ok")
     return (
-        inspect_context(payloads, consent_choices(relevant), outcomes)
+        inspect_context(rollouts.observed(payloads), consent_choices(events), outcomes)
         .withColumn("payload_ok", F.col("params_ok") & F.col("user_ok"))
         .groupBy(*release, event_date())
         .agg(F.count("*").alias("events"), *each(F.bool_and, event_flags))
         .join(reconciled, ["event_name", "event_date"])
-        .join(_release_verdicts(post_release_checks(events, releases)), release)
+        .join(_release_verdicts(_post_release_checks(events, rollouts, PARITY_BELOW_PCT)), release)
         .groupBy(*release)
         .agg(F.sum("events").alias("events"), *each(F.bool_and, flags))
         .withColumn("signed_off", all_hold(flags))

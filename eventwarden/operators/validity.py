@@ -5,24 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventwarden.functions.events import SESSION, in_session, named
+from eventwarden.functions.events import EVENT_ORDER, SESSION, business_key, in_session, named
 from eventwarden.functions.logic import all_hold, as_rows, holds, record
-from eventwarden.functions.params import param, string_params
+from eventwarden.functions.params import amount_param, param, string_params
 from eventwarden.functions.text import is_blank, is_filled
-from eventwarden.operators.backend import (
-    backend_outcomes,
-    exactly_once,
-    fired_before_confirmation,
-    fired_without_success,
-)
+from eventwarden.operators.backend import backend_outcomes, settlement
 from eventwarden.operators.consent import attach_consent, consent_choices
-from eventwarden.operators.conversions import CONVERSION_KEY, conflicting_outcomes, conversion_rows
+from eventwarden.operators.conversions import CONVERSION_KEY, conversion_rows
 from eventwarden.operators.dictionary import attach_expectations, is_missing
 from eventwarden.operators.events import filter_events
-from eventwarden.operators.keyed import flag_first, lookup, stack
-from eventwarden.operators.reconciliation import revenue_gap, revenue_gap_streaks
+from eventwarden.operators.keyed import first_per_key, flag_first, lookup, stack
+from eventwarden.operators.reconciliation import compare_revenue, revenue_gap_streaks
 from eventwarden.sources.scratch import materialize
-from eventwarden.vocabulary import CLAIM, CONVERSIONS, PAYMENT
+from eventwarden.vocabulary import BUSINESS_KEYS, CLAIM, CONVERSIONS, PAYMENT
+
+FAILED_PAYMENT = "payment_failed"
 
 VALIDITY_FLAGS = ("params_ok", "timing_ok", "user_ok", "consent_ok", "unique_ok")
 
@@ -54,7 +51,7 @@ def inspect_context(conversions: DataFrame, choices: DataFrame, outcomes: DataFr
 
     ``timing_ok``: the backend had confirmed it by then. ``consent_ok``: consent was granted then.
     """
-    consented = attach_consent(conversions.distinct(), choices)
+    consented = attach_consent(conversions, choices, distinct=True)
     return lookup(consented, outcomes, CONVERSION_KEY).select(
         *conversions.columns,
         holds(F.col("confirmed_micros") <= F.col("event_timestamp")).alias("timing_ok"),
@@ -77,43 +74,69 @@ def event_validity(events: DataFrame, dictionary: DataFrame, outcomes: DataFrame
     return judged.select("event_id", "event_name", *VALIDITY_FLAGS, valid)
 
 
+def _failure(event_name: Column | str, rule: str, is_broken: Column | bool) -> Column:
+    return record(event_name=event_name, rule=rule, is_broken=is_broken)
+
+
+def _failures_by_event(firings: DataFrame, outcomes: DataFrame) -> DataFrame:
+    name = F.col("event_name")
+    failures = [
+        _failure(name, "key_populated", is_blank("business_key")),
+        _failure(name, "after_confirmation", F.col("event_timestamp") < F.col("confirmed_micros")),
+        _failure(name, "only_on_success", ~F.col("succeeded")),
+        _failure(CLAIM, "user_populated", named(CLAIM) & F.col("is_anonymous")),
+    ]
+    conversions = filter_events(firings, CONVERSIONS)
+    return lookup(conversions, outcomes, CONVERSION_KEY).select(as_rows(failures))
+
+
+def _failures_by_key(firings: DataFrame, outcomes: DataFrame) -> DataFrame:
+    def fired(name: str) -> Column:
+        return F.count_if(named(name) & F.col("event_id").isNotNull())
+
+    failures = F.array(
+        _failure(CLAIM, "exactly_once", F.bool_or("succeeded") & (fired(CLAIM) != 1)),
+        _failure(PAYMENT, "no_duplicates", fired(PAYMENT) > 1),
+        _failure(PAYMENT, "exclusive_outcome", F.least(fired(PAYMENT), fired(FAILED_PAYMENT)) > 0),
+    )
+    rows = stack([firings.where(is_filled("business_key")), outcomes.where(named(CLAIM))])
+    return rows.groupBy("business_key").agg(failures.alias("failures")).select(F.inline("failures"))
+
+
+def _revenue_failures(firings: DataFrame, outcomes: DataFrame) -> DataFrame:
+    paid = firings.where(named(PAYMENT) & is_filled("business_key"))
+    settled = outcomes.where(named(PAYMENT)).dropna(subset="confirmed_micros")
+    gaps = compare_revenue(
+        first_per_key(paid, ["business_key"]), settled.select("*", "settlement.*"), ["day"]
+    )
+    return revenue_gap_streaks(gaps).select(as_rows([_failure(PAYMENT, "revenue_tolerance", True)]))
+
+
 def event_contract_qa(events: DataFrame, payments: DataFrame, claims: DataFrame) -> DataFrame:
     """The number of failures under each of the eleven QA rules, 0 included.
 
-    Every count is the length of a list that another operator gives in full. The log is read once,
-    for the three event names that those lists draw on.
+    Every count is the length of a list that another operator gives in full. The log and each
+    backend table are read once, and only the few values that the rules need are kept.
     """
-    relevant = materialize(filter_events(events, [*CONVERSIONS, "payment_failed"]))
-    outcomes = backend_outcomes(payments, claims)
-    firings = conversion_rows(relevant, *string_params("user_id")).distinct()
-    transactions = firings.where(named(PAYMENT) & is_filled("business_key")).groupBy("business_key")
-
-    def about(event_name: str, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("event_name", F.lit(event_name))
-
-    offenders = {
-        "key_populated": firings.where(is_blank("business_key")),
-        "after_confirmation": fired_before_confirmation(relevant, outcomes),
-        "only_on_success": fired_without_success(relevant, outcomes),
-        "user_populated": firings.where(named(CLAIM) & is_blank("user_id")),
-        "exactly_once": about(CLAIM, exactly_once(relevant, outcomes)),
-        "no_duplicates": about(PAYMENT, transactions.count().where(F.col("count") > 1)),
-        "exclusive_outcome": about(PAYMENT, conflicting_outcomes(relevant)),
-        "revenue_tolerance": about(PAYMENT, revenue_gap_streaks(revenue_gap(relevant, payments))),
-    }
-    zeros = as_rows(
-        record(event_name=name, rule=rule, failures=0)
-        for name, rules in QA_RULES.items()
-        for rule in rules
-    )
-    every_rule = events.sparkSession.range(0, 1, numPartitions=1).select(zeros)
-    failures = (
-        rows.select("event_name", F.lit(rule).alias("rule"), F.lit(1).alias("failures"))
-        for rule, rows in offenders.items()
+    keys = {**BUSINESS_KEYS, FAILED_PAYMENT: "transaction_id"}
+    narrow = filter_events(events, list(keys)).select(
+        *EVENT_ORDER,
+        "event_name",
+        business_key(keys),
+        is_blank(param("user_id")).alias("is_anonymous"),
+        *string_params("currency"),
+        amount_param().alias("amount"),
     )
+    firings = materialize(narrow.distinct())
+    reduced = backend_outcomes(payments, claims, settlement=settlement())
+    outcomes = materialize(reduced.drop("backend_statuses"))
+
+    unbroken = (_failure(name, rule, False) for name, rules in QA_RULES.items() for rule in rules)
+    every_rule = events.sparkSession.range(0, 1, numPartitions=1).select(as_rows(unbroken))
+    parts = (_failures_by_event, _failures_by_key, _revenue_failures)
     return (
-        stack([every_rule, *failures])
+        stack([every_rule, *(part(firings, outcomes) for part in parts)])
         .groupBy("event_name", "rule")
-        .agg(F.sum("failures").alias("failures"))
+        .agg(F.count_if("is_broken").alias("failures"))
         .withColumn("passed", F.col("failures") == 0)
     )
