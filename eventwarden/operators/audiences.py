@@ -9,33 +9,33 @@ from pyspark.sql import functions as F
 
 from eventwarden.functions.events import event_date, last_time, named
 from eventwarden.functions.logic import aliased, each, first_match, holds
-from eventwarden.functions.params import param
-from eventwarden.functions.text import is_filled
+from eventwarden.functions.params import param, string_params
+from eventwarden.functions.text import blank_to_null, is_filled
 from eventwarden.operators.catalog import migrate_param_keys
 from eventwarden.operators.consent import attach_consent, consent_choices, current_consent
+from eventwarden.operators.events import filter_events
 from eventwarden.operators.fences import select_once
 from eventwarden.operators.keyed import first_per_key, lookup
 from eventwarden.operators.trust import is_non_production
-from eventwarden.sources.scratch import materialize
 from eventwarden.vocabulary import CLAIM_SUBMISSIONS
 
 # The events that move an account through its lifecycle, retired names included.
 MILESTONES = {
     "onboarding": ("onboarding_started", "onboarding_step_completed", "step_done"),
     "onboarded": ("onboarding_completed",),
-    "claiming": ("claim_started",),
     "claimed": CLAIM_SUBMISSIONS,
 }
 ONBOARDING_STEPS = 6
 
+# An event that seems to have taken longer than this to arrive comes from a wrong clock.
+MAX_LAG_DAYS = 21
 
-def _reachable_activity(events: DataFrame) -> DataFrame:
-    """What each account last did, for accounts whose devices all allow marketing today.
 
-    Activity counts only if it is production traffic that was collected with consent.
-    """
+def _actions(events: DataFrame) -> DataFrame:
+    """The signed-in events; ``usable`` are those of production that were collected with consent."""
     step = param("step_index", "integer")
     is_step = named(*MILESTONES["onboarding"]) & step.between(1, ONBOARDING_STEPS)
+    is_plausible = F.datediff("shard_date", event_date()).between(0, MAX_LAG_DAYS)
     actions = select_once(
         migrate_param_keys(events),
         "user_pseudo_id",
@@ -43,27 +43,47 @@ def _reachable_activity(events: DataFrame) -> DataFrame:
         "event_name",
         param("user_id").alias("user_id"),
         F.when(is_step, step).alias("step"),
-        # A clock that runs ahead must not make an account look active.
-        F.least(event_date(), "shard_date").alias("active_on"),
+        F.when(named("claim_started"), blank_to_null(param("claim_id"))).alias("claim_id"),
+        F.when(is_plausible, event_date()).otherwise(F.col("shard_date")).alias("active_on"),
         (~is_non_production()).alias("is_production"),
     )
-    choices = materialize(consent_choices(events).drop("consent_source"))
+    signed_in = actions.where(is_filled("user_pseudo_id") & is_filled("user_id"))
     usable = F.col("analytics") & F.col("is_production")
+    return attach_consent(signed_in, consent_choices(events)).withColumn("usable", usable)
+
+
+def _marketable_devices(events: DataFrame) -> DataFrame:
+    latest = current_consent(consent_choices(events))
+    return latest.where("analytics AND marketing").select("user_pseudo_id")
+
+
+def _reachable_activity(events: DataFrame, run_date: date) -> DataFrame:
+    """What each account had last done by the run date, if all its devices allow marketing."""
+    known = events.where(F.col("shard_date") <= run_date)
+    usable, has_id = F.col("usable"), F.col("claim_id").isNotNull()
     latest = {
         "last_active": F.max(F.when(usable, F.col("active_on"))),
         "last_onboarding_step": F.max(F.when(usable, F.col("step"))),
+        "started_without_id": last_time(usable & named("claim_started") & ~has_id),
         **{name: last_time(usable & named(*names)) for name, names in MILESTONES.items()},
     }
-    per_device = (
-        attach_consent(actions.where(is_filled("user_pseudo_id") & is_filled("user_id")), choices)
-        .groupBy("user_id", "user_pseudo_id")
+    per_claim = (
+        _actions(known)
+        .groupBy("user_id", "user_pseudo_id", F.when(usable, F.col("claim_id")).alias("claim_id"))
         .agg(*aliased(latest))
     )
-    permitted = holds(F.col("analytics") & F.col("marketing"))
+    submitted = filter_events(known, CLAIM_SUBMISSIONS).select(*string_params("claim_id"))
+    submitted = submitted.distinct().withColumn("is_submitted", F.lit(True))
+    devices = _marketable_devices(known).intersect(_marketable_devices(events))
+    devices = devices.withColumn("permitted", F.lit(True))
     return (
-        lookup(per_device, current_consent(choices), ["user_pseudo_id"])
+        lookup(lookup(per_claim, submitted, ["claim_id"]), devices, ["user_pseudo_id"])
         .groupBy("user_id")
-        .agg(F.bool_and(permitted).alias("permitted"), *each(F.max, latest))
+        .agg(
+            F.bool_and(holds("permitted")).alias("permitted"),
+            F.bool_or(has_id & ~holds("is_submitted")).alias("has_open_claim"),
+            *each(F.max, latest),
+        )
         .where("permitted")
     )
 
@@ -78,28 +98,30 @@ def reengagement_audience(
 ) -> DataFrame:
     """One row per CRM account to contact, with the most specific trigger that applies.
 
-    ``claim_unfinished``: its latest claim was never followed by a submission.
+    ``claim_unfinished``: it started a claim of which the log has no submission, whoever sent it
+    and when; a start without a claim id counts until the account next submits anything.
     ``onboarding_stalled``: it began onboarding and did not complete it. Both need ``stalled_days``
-    of silence. ``dormant``: it has been silent for ``dormant_days``.
+    of silence. ``dormant``: it has been silent for ``dormant_days``. Where an event's clock is
+    implausible, the day of its arrival counts.
 
-    Consent is denied by default here too: a single device of the account that does not currently
-    grant both analytics and marketing keeps it out.
+    Consent is denied by default here too: a single device of the account that does not grant both
+    analytics and marketing keeps it out. Of shards after the run date only withdrawals count.
     """
     created, segment = F.col("created_date"), F.col("segment")
     accounts = first_per_key(
         crm_users, ["user_id"], order=[segment.isNull(), created.isNull(), created, segment]
     )
-    silence = F.datediff(F.lit(run_date), "last_active")
+    silence, started = F.datediff(F.lit(run_date), "last_active"), F.col("started_without_id")
     stalled = silence >= stalled_days
-    claim_open = F.col("claiming").isNotNull() & ~holds(F.col("claimed") >= F.col("claiming"))
+    start_unanswered = started.isNotNull() & ~holds(F.col("claimed") >= started)
     onboarding_open = F.col("onboarding").isNotNull() & F.col("onboarded").isNull()
     triggers = {
-        "claim_unfinished": stalled & claim_open,
+        "claim_unfinished": stalled & (F.col("has_open_claim") | start_unanswered),
         "onboarding_stalled": stalled & onboarding_open,
         "dormant": silence >= dormant_days,
     }
     return (
-        accounts.join(_reachable_activity(events), "user_id")
+        accounts.join(_reachable_activity(events, run_date), "user_id")
         .select(
             "user_id",
             "segment",

@@ -45,3 +45,37 @@ def test_nobody_is_contacted_without_current_consent_on_every_device(spark):
     )
     unasked = event("logout", day=days_ago(25), device="tablet", user_id="second device")
     assert column(audience(spark, accounts, withdrawal, unasked), "user_id") == ["reachable"]
+
+
+def test_a_claim_is_open_until_that_very_claim_is_submitted(spark):
+    def start(age, claim):
+        return "claim_started", age, {"claim_id": claim}
+
+    def submit(age, claim):
+        return "claim_submitted", age, {"claim_id": claim}
+
+    histories = {
+        "interleaved": [start(9, "a"), start(8, "b"), submit(7, "a")],
+        "submitted before its start": [start(8, "c"), submit(9, "c")],
+        "submitted while signed out": [start(8, "d")],
+    }
+    accounts = {user: account(user, *actions) for user, actions in histories.items()}
+    chosen = audience(spark, accounts, event("claim_submitted", device="kiosk", claim_id="d"))
+    assert keyed(chosen, "user_id", "trigger") == {"interleaved": "claim_unfinished"}
+
+
+def test_a_clock_that_is_years_behind_gives_way_to_the_day_of_arrival(spark):
+    rows = account("u", ("logout", 5000, {"shard": days_ago(16)}))
+    grant = event("consent_granted", day=days_ago(5001), shard=days_ago(17), device="u")
+    assert column(audience(spark, {"u": rows}, grant), "days_inactive") == [16]
+
+
+def test_a_back_dated_run_heeds_only_the_withdrawals_among_later_events(spark):
+    accounts = {
+        "came back later": account("came back later", ("logout", 20, {}), ("logout", -3, {})),
+        "withdrew": account("withdrew", ("logout", 20, {}), ("consent_declined", -3, {})),
+        "granted later": account("granted later", ("logout", 20, {}), marketing="denied"),
+    }
+    grant = {"day": days_ago(-3), "device": "granted later", "consent_marketing": "granted"}
+    chosen = audience(spark, accounts, event("consent_granted", **grant))
+    assert keyed(chosen, "user_id", "days_inactive") == {"came back later": 20}
