@@ -2,41 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventwarden.functions.events import EVENT_ORDER, business_key, named
 from eventwarden.functions.logic import first_match, holds
 from eventwarden.functions.params import param
-from eventwarden.functions.text import is_blank
+from eventwarden.functions.text import is_blank, is_filled
 from eventwarden.operators.catalog import attach_catalog, is_system_event, migrate_event_names
-from eventwarden.operators.consent import attach_consent, consent_choices
+from eventwarden.operators.consent import attach_consent, grants
 from eventwarden.operators.conversions import CONVERSION_KEY
 from eventwarden.operators.events import drop_redeliveries
-from eventwarden.operators.fences import select_once
-from eventwarden.operators.keyed import flag_first
+from eventwarden.operators.keyed import broadcast_if_small, flag_first, stack
 from eventwarden.sources.scratch import materialize
 from eventwarden.vocabulary import CONSENT_EVENTS, CONVERSIONS, NON_PRODUCTION
 
+REJECTION = ("shard_date", "event_id", "verdict")
 TRUSTED = "trusted"
 
+# Together these notice an event from about 50,000 copies on.
+FLOOD_SAMPLE = 0.0002
+FLOOD_SIGHTINGS = 10
+
 
 def is_non_production() -> Column:
     """True for events from debug and staging builds; never null."""
     return holds(param("environment").isin(*NON_PRODUCTION))
 
 
-def _rejections(events: DataFrame, choices: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The id and verdict of every event that is not trusted, worked out on a few narrow columns."""
-    facts = select_once(
-        attach_catalog(events, catalog, "deprecated"),
+def trust_evidence(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """For each row of the log, the few narrow columns on which all verdicts rest."""
+    is_choice = named(*CONSENT_EVENTS) & is_filled("user_pseudo_id")
+    as_sent = events.withColumn("grants_analytics", F.when(is_choice, grants("analytics")))
+    return attach_catalog(migrate_event_names(as_sent, catalog), catalog, "deprecated").select(
         *EVENT_ORDER,
         "user_pseudo_id",
         "event_name",
         business_key(),
         (holds(~F.col("deprecated")) | is_system_event()).alias("is_approved"),
         is_non_production().alias("is_test_traffic"),
+        "grants_analytics",
+        "shard_date",
     )
+
+
+def rejections(evidence: DataFrame) -> DataFrame:
+    """The shard, the id and the ``verdict`` of every event that is not trusted.
+
+    The verdict is the first that applies of ``unapproved``, ``non_production``, ``no_consent``,
+    ``missing_key`` and ``duplicate``. Only conversions that pass the earlier tests compete to be
+    the first of their key, so a debug firing cannot displace the real one.
+    """
     verdict = first_match(
         {
             "unapproved": ~F.col("is_approved"),
@@ -45,28 +61,55 @@ def _rejections(events: DataFrame, choices: DataFrame, catalog: DataFrame) -> Da
             "missing_key": named(*CONVERSIONS) & is_blank("business_key"),
         }
     )
+    choices = evidence.withColumnRenamed("grants_analytics", "analytics").dropna(subset="analytics")
     rejected = F.col("verdict").isNotNull()
     suspects = materialize(
-        attach_consent(facts, choices)
-        .select(*EVENT_ORDER, *CONVERSION_KEY, verdict.alias("verdict"))
+        attach_consent(evidence.drop("grants_analytics"), choices, distinct=True)
+        .select("shard_date", *EVENT_ORDER, *CONVERSION_KEY, verdict.alias("verdict"))
         .where(rejected | named(*CONVERSIONS))
     )
-    repeats = (
-        flag_first(suspects.where(~rejected), CONVERSION_KEY)
-        .where(~F.col("is_first"))
-        .select("event_id", F.lit("duplicate").alias("verdict"))
-    )
-    return suspects.where(rejected).select("event_id", "verdict").unionByName(repeats).distinct()
+    repeats = flag_first(suspects.where(~rejected), CONVERSION_KEY).where(~F.col("is_first"))
+    repeats = repeats.withColumn("verdict", F.lit("duplicate"))
+    return stack([suspects.where(rejected), repeats]).select(*REJECTION)
 
 
-def judge_events(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every event once, under its current name, with a ``verdict``.
+def thin_floods(events: DataFrame, evidence: DataFrame, share: float = FLOOD_SAMPLE) -> DataFrame:
+    """The same events, but one that was redelivered a great many times comes only once.
 
-    The verdict is the first that applies of ``unapproved``, ``non_production``, ``no_consent``,
-    ``missing_key`` and ``duplicate``, else ``trusted``. Only conversions that pass the earlier
-    tests compete to be the first of their key, so a debug firing cannot displace the real one.
+    Such events show up repeatedly in a small sample of the evidence. One that the sample misses
+    is deduplicated later like any other.
+    """
+    sampled = evidence.select("event_id").sample(share, seed=0).groupBy("event_id").count()
+    floods = materialize(sampled.where(F.col("count") >= FLOOD_SIGHTINGS).select("event_id"))
+    if floods.isEmpty():
+        return events
+    floods = broadcast_if_small(floods)
+    flooded = drop_redeliveries(events.join(floods, "event_id", "left_semi"))
+    return events.join(floods, "event_id", "left_anti").unionByName(flooded)
+
+
+def judge_events(
+    events: DataFrame, catalog: DataFrame, rejected: DataFrame, parts: int
+) -> DataFrame:
+    """Every event once, under its current name, with its verdict in ``rejected`` or ``trusted``.
+
+    The whole rows are shuffled once, into ``parts`` pieces per shard. An event's copies and its
+    rejection share its shard and id, so they meet there, and the result lies ready to be written
+    by shard.
     """
     current = migrate_event_names(events, catalog).drop("original_name")
-    rejections = _rejections(current, consent_choices(events), catalog)
-    judged = drop_redeliveries(current).join(rejections, "event_id", "left")
-    return judged.fillna({"verdict": TRUSTED})
+    rejection_first = (
+        Window.partitionBy("shard_date", "part", "event_id")
+        .orderBy(F.asc_nulls_last("verdict"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    place, verdict = F.row_number().over(rejection_first), F.first("verdict").over(rejection_first)
+    first_copy = F.when(F.col("verdict").isNull(), 1).otherwise(2)
+    return (
+        stack([current, rejected])
+        .withColumn("part", F.pmod(F.xxhash64("event_id"), F.lit(parts)))
+        .repartition("shard_date", "part")
+        .withColumns({"place": place, "verdict": verdict})
+        .where((F.col("place") <= 2) & (F.col("place") == first_copy))
+        .select(*current.columns, F.coalesce("verdict", F.lit(TRUSTED)).alias("verdict"))
+    )

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventwarden.operators import catalog, events, trust
-from eventwarden.operators.gates import with_route
+from eventwarden.operators.gates import ACCEPTED, QUARANTINE, with_route
 from eventwarden.plans.common import DEFAULT_RUN_DATE
-from eventwarden.sources.scratch import output_path, scratch_folder
+from eventwarden.sources.filesystem import is_folder, join_path
+from eventwarden.sources.scratch import materialize, output_path, scratch_folder
 from eventwarden.sources.shards import ALL_SHARDS, Shards, land_shards, scan_events
-from eventwarden.sources.sinks import gathered, replace_partitions, replace_table
+from eventwarden.sources.sinks import StagedWrite, read_like, replace_partitions, replace_table
 from eventwarden.sources.tables import EVENT_CATALOG
 
+EVENTS_PER_FILE = 1_000_000
+
 MIGRATED_PARAMS = {
     "user_id": "string",
     "transaction_id": "string",
@@ -77,13 +81,52 @@ def enrich_with_catalog(
     return catalog.enrich_with_catalog(names, entries)
 
 
-def trusted_events(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
+def _routed_events(
+    log: DataFrame, entries: DataFrame, rejected: DataFrame, sizes: Mapping[date, int]
+) -> DataFrame:
+    parts = max(sizes.values(), default=0) // EVENTS_PER_FILE + 1
+    judged = trust.judge_events(log, entries, rejected, parts)
+    return with_route(judged, F.col("verdict") == trust.TRUSTED)
+
+
+def _shards_with_new_verdicts(rejected: DataFrame, quarantine: str) -> set[date]:
+    if is_folder(rejected.sparkSession, quarantine):
+        both = rejected.union(read_like(rejected, quarantine))
+        rejected = both.groupBy(*trust.REJECTION).count().where(F.col("count") == 1)
+    return {shard for (shard,) in rejected.select("shard_date").distinct().collect()}
+
+
+def trusted_events(
+    spark: SparkSession, source: str, *, output: str | None = None, shards: Shards = ALL_SHARDS
+) -> DataFrame:
     """Split the log into the events that reports may trust and a quarantine; return all verdicts.
 
     Reports read the folder ``route=accepted``, which has every column of the export by shard.
+
+    By default the table is rebuilt, as it must be after a change of the catalog. A daily run names
+    its new ``shards``. Verdicts are then worked out on a narrow table of evidence that is kept
+    beside the result, and of older shards only those are read and rewritten in which a late choice
+    or a late first conversion has changed a verdict.
     """
-    judged = trust.judge_events(scan_events(spark, source), EVENT_CATALOG.read(spark, source))
-    routed = with_route(judged, F.col("verdict") == trust.TRUSTED)
+    log, entries = scan_events(spark, source), EVENT_CATALOG.read(spark, source)
     path = output_path(spark, output, "trusted_events")
-    stored = replace_table(gathered(routed, "route", "shard_date"), path, "route", "shard_date")
-    return stored.select("event_id", "event_name", "verdict")
+    evidence_path = output_path(spark, output, "trust_evidence")
+    arrived = trust.trust_evidence(shards.of(log), entries)
+    store = replace_table if shards == ALL_SHARDS else replace_partitions
+    evidence = store(arrived, evidence_path, "shard_date")
+    sizes = dict(evidence.groupBy("shard_date").count().collect())
+    log, rejected = trust.thin_floods(log, evidence), trust.rejections(evidence)
+
+    if shards == ALL_SHARDS:
+        routed = _routed_events(log, entries, rejected, sizes)
+        StagedWrite(routed, path, ["route", "shard_date"]).publish_as()
+    else:
+        rejected = materialize(rejected)
+        stale = _shards_with_new_verdicts(rejected, join_path(path, f"route={QUARANTINE}"))
+        stale = sorted(stale | {shard for shard in sizes if shard in shards})
+        routed = _routed_events(log.where(log.shard_date.isin(stale)), entries, rejected, sizes)
+        # The quarantine goes last, so that a shard left half done is found stale by the next run.
+        routes = (ACCEPTED, QUARANTINE)
+        folders = [f"route={route}/shard_date={shard}" for shard in stale for route in routes]
+        StagedWrite(routed, path, ["route", "shard_date"]).publish_folders(folders)
+    return read_like(routed, path).select("event_id", "event_name", "verdict")

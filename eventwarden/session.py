@@ -18,11 +18,6 @@ SESSION_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # One micro-batch generates more classes than the default of 100, and would compile all anew.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # The deduplicating stream remembers every key, which must not have to fit in memory.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Folding the case of platform names does not need ICU, whose tables take seconds to build.
     "spark.sql.icu.caseMappings.enabled": "false",
 }

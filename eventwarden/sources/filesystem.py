@@ -43,3 +43,26 @@ def partition_values(spark: SparkSession, table: str, column: str) -> list[str]:
     prefix = f"{column}="
     names = (status.getPath().getName() for status in file_system.listStatus(location))
     return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+
+def file_version(spark: SparkSession, path: str) -> str:
+    """A file's size and time of change, which tell it from its other versions."""
+    file_system, location = resolve(spark, path)
+    status = file_system.getFileStatus(location)
+    return f"{status.getLen()}-{status.getModificationTime()}"
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, unless it exists."""
+    file_system, location = resolve(spark, path)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder, if it exists, to a path that is free."""
+    (file_system, origin), (_, destination) = resolve(spark, source), resolve(spark, target)
+    if not file_system.exists(origin):
+        return
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(origin, destination):
+        raise OSError(f"Cannot move {source} to {target}.")

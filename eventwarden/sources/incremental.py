@@ -2,26 +2,30 @@
 
 Each batch writes one new folder and never touches an earlier one. A folder counts only once its
 write has committed, so a stop leaves the last complete state, and writing a batch that is already
-stored does nothing.
+stored does nothing. A reader can name the ``partitions`` that it needs, as values of the first
+partitioning column; the folders of the others are then not even listed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventwarden.sources.filesystem import is_complete, join_path, partition_values
 from eventwarden.sources.scratch import materialize
-from eventwarden.sources.sinks import marked_writer
+from eventwarden.sources.sinks import StagedWrite, gathered
 from eventwarden.sources.tables import empty_table
 
+Partitions = Collection[int] | None
+
 
 @dataclass(frozen=True)
-class BatchLog:
-    """An append-only Parquet table with one ``batch=N`` folder per batch."""
+class BatchFolders:
+    """A Parquet table with one ``batch=N`` folder per batch."""
 
     spark: SparkSession
     path: str
@@ -37,35 +41,83 @@ class BatchLog:
             stored.pop()
         return stored
 
-    def append(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store a batch unless it is stored already, and return it as stored."""
-        folder = self._folder(batch)
-        if not is_complete(self.spark, folder):
-            marked_writer(rows).partitionBy(*self.partition_by).parquet(folder)
-        return self.spark.read.schema(self.schema).parquet(folder)
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Store a batch unless it is stored already."""
+        if not is_complete(self.spark, self._folder(batch)):
+            staged = StagedWrite(gathered(rows, *self.partition_by), self.path, self.partition_by)
+            staged.publish_as(f"batch={batch}")
 
-    def read_batches(self, batches: Sequence[int]) -> DataFrame:
+    def read(self, batches: Sequence[int], partitions: Partitions = None) -> DataFrame:
         """The rows of these batches, each with its number in the column ``batch``."""
-        schema = f"{self.schema}, batch bigint"
-        if not batches:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batches))
-
-    def read(self, through: int | None = None) -> DataFrame:
-        """All rows, or those up to and including batch ``through``."""
-        return self.read_batches(self.batches(through)).drop("batch")
+        nothing = empty_table(self.spark, f"{self.schema}, batch bigint")
+        folders = [self._folder(batch) for batch in batches]
+        if partitions is not None:
+            column = self.partition_by[0]
+            folders = [
+                join_path(folder, f"{column}={value}")
+                for folder in folders
+                for value in partition_values(self.spark, folder, column)
+                if int(value) in partitions
+            ]
+        if not folders:
+            return nothing
+        reader = self.spark.read.schema(nothing.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*nothing.columns)
 
     def _folder(self, batch: int) -> str:
         return join_path(self.path, f"batch={batch}")
 
 
+class BatchLog:
+    """An append-only table of batches that are numbered from 0 without gaps.
+
+    Every ``fan_in`` batches are merged into one folder of the next tier, and so on upwards. A
+    read thus opens, and a row is rewritten, a number of times that is logarithmic in the log's age.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        fan_in: int = 16,
+    ) -> None:
+        self._root = BatchFolders(spark, path, schema, partition_by)
+        self._fan_in = fan_in
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Store a batch unless it is stored already, and merge the folders that it completes."""
+        self._tier(1).append(rows, batch)
+        span = 1
+        while (batch + 1) % (span * self._fan_in) == 0:
+            parts = [batch - span * back for back in range(self._fan_in)]
+            merged = self._tier(span).read(parts).drop("batch")
+            span *= self._fan_in
+            self._tier(span).append(merged, batch)
+
+    def read(self, through: int | None = None, partitions: Partitions = None) -> DataFrame:
+        """All rows, or those up to and including batch ``through``."""
+        spans = {1, *map(int, partition_values(self._root.spark, self._root.path, "span"))}
+        parts, covered = [], -1
+        for tier in map(self._tier, sorted(spans, reverse=True)):
+            further = [batch for batch in tier.batches(through) if batch > covered]
+            covered = max(further, default=covered)
+            parts.append(tier.read(further, partitions))
+        return reduce(DataFrame.union, parts).drop("batch")
+
+    def _tier(self, span: int) -> BatchFolders:
+        """The folders that each hold ``span`` batches, under the number of the last."""
+        return replace(self._root, path=join_path(self._root.path, f"span={span}"))
+
+
 class UpsertTable:
     """A table with one current row per key.
 
     A batch stores only the rows it changes, so its cost follows the batch and not the table.
     Once ``snapshot_every`` batches have piled up, the whole table is stored afresh, which keeps
     reads short. Folders older than the last two snapshots are not read again and may be archived.
+    A key must always lie in the same partition.
     """
 
     def __init__(
@@ -74,12 +126,13 @@ class UpsertTable:
         path: str,
         schema: str,
         keys: Sequence[str],
+        partition_by: Sequence[str] = (),
         snapshot_every: int = 20,
     ) -> None:
         self.keys = list(keys)
         self._snapshot_every = snapshot_every
-        self._snapshots = BatchLog(spark, join_path(path, "snapshots"), schema)
-        self._changes = BatchLog(spark, join_path(path, "changes"), schema)
+        self._snapshots = BatchFolders(spark, join_path(path, "snapshots"), schema, partition_by)
+        self._changes = BatchFolders(spark, join_path(path, "changes"), schema, partition_by)
 
     def next_batch(self) -> int:
         """The number that follows the last complete batch."""
@@ -103,7 +156,10 @@ class UpsertTable:
         self.upsert(changes(stored, arrived), self.next_batch())
 
     def read(
-        self, through: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        through: int | None = None,
+        partitions: Partitions = None,
+        only: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
         """The current rows, or the rows as they stood after batch ``through``.
 
@@ -111,7 +167,8 @@ class UpsertTable:
         rest. It must pick by columns that never change for a key.
         """
         snapshot, changes = self._layers(through)
-        versions = self._snapshots.read_batches(snapshot).union(self._changes.read_batches(changes))
+        versions = self._snapshots.read(snapshot, partitions)
+        versions = versions.union(self._changes.read(changes, partitions))
         columns = versions.drop("batch").columns
         if only:
             versions = only(versions)

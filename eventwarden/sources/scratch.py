@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,15 +19,20 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _scope: ContextVar[list[str]] = ContextVar("scratch_scope")
 
 
+@cache
+def _local_folder() -> str:
+    """In local mode there is one machine, and so any folder is a shared one."""
+    return tempfile.mkdtemp(prefix="eventwarden-")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if shared:
         return shared
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="eventwarden-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def scratch_folder(spark: SparkSession) -> str:

@@ -12,10 +12,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventwarden.sources.filesystem import same_path
+from eventwarden.sources.filesystem import partition_values, same_path
 from eventwarden.sources.sinks import gathered, replace_partitions
 from eventwarden.sources.tables import APP_EVENTS
 
+PLATFORM_SETTING = "eventwarden.platformColumn"
+
 
 @dataclass(frozen=True)
 class Shards:
@@ -40,6 +42,9 @@ class Shards:
     def __str__(self) -> str:
         return f"{self.first or ''}..{self.last or ''}"
 
+    def __contains__(self, shard: date) -> bool:
+        return (self.first or shard) <= shard <= (self.last or shard)
+
     def of(self, events: DataFrame) -> DataFrame:
         """The events in these shards."""
         if self.first is not None:
@@ -52,15 +57,28 @@ class Shards:
 ALL_SHARDS = Shards()
 
 
+def _read_shards(spark: SparkSession, source: str, shards: Shards) -> DataFrame:
+    """Of an export in daily folders, the newest wanted one is checked, as a change shows there."""
+    first, last = str(shards.first or date.min), str(shards.last or date.max)
+    stored = sorted(partition_values(spark, APP_EVENTS.path(source), "shard_date"))
+    newest = [f"shard_date={day}" for day in stored if first <= day <= last][-1:]
+    return shards.of(APP_EVENTS.read_checked(spark, source, *newest))
+
+
 def scan_events(
-    spark: SparkSession, source: str, shards: Shards = ALL_SHARDS, platform_column: str = "platform"
+    spark: SparkSession,
+    source: str,
+    shards: Shards = ALL_SHARDS,
+    platform_column: str | None = None,
 ) -> DataFrame:
-    """Read shards of the export, by default all.
+    """Read shards of the export, by default all. An export that lacks a field is refused.
 
-    Exports that leave ``platform`` empty can name ``device.operating_system`` as its source.
+    Exports that leave ``platform`` empty can name ``device.operating_system`` as its source, here
+    or, for every job at once, in the session setting ``eventwarden.platformColumn``.
     """
-    events = shards.of(APP_EVENTS.read(spark, source))
-    return events.withColumn("platform", F.col(platform_column))
+    events = _read_shards(spark, source, shards)
+    platform = platform_column or spark.conf.get(PLATFORM_SETTING, "platform")
+    return events.withColumn("platform", F.col(platform))
 
 
 def land_shards(spark: SparkSession, source: str, target: str, shards: Shards = ALL_SHARDS) -> None:
@@ -71,6 +89,6 @@ def land_shards(spark: SparkSession, source: str, target: str, shards: Shards =
     """
     if same_path(spark, source, target):
         raise ValueError("The shards must be landed outside the folder of the raw export.")
-    events = shards.of(APP_EVENTS.read_checked(spark, source))
+    events = _read_shards(spark, source, shards)
     arranged = gathered(events, "shard_date").sortWithinPartitions("shard_date", "event_name")
     replace_partitions(arranged, APP_EVENTS.path(target), "shard_date")

@@ -1,29 +1,70 @@
 """Writing result tables. Every writer can be rerun without doubling rows.
 
+Nothing is written in place. New content is staged beside its table and takes the place of the old
+only once it has committed, so a run that fails leaves the table as it was. What it replaces is kept
+under ``_versions``, from where it can be restored.
+
 Rows that still lie as they were read from daily shards are written without a shuffle. Rows that a
 shuffle has scattered over many partitions should be :func:`gathered` first.
 """
 
 from __future__ import annotations
 
+import posixpath
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from eventwarden.sources.filesystem import is_complete, join_path, partition_values
+from eventwarden.sources.filesystem import (
+    is_complete,
+    join_path,
+    make_folder,
+    move,
+    partition_values,
+)
 from eventwarden.sources.tables import empty_table
 
 
-def marked_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces a whole folder and marks it complete, whatever the session says."""
-    options = {
-        "partitionOverwriteMode": "static",
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-    }
-    return rows.write.mode("overwrite").options(**options)
+class StagedWrite:
+    """Rows that are written and marked complete beside a table, but are not yet part of it."""
+
+    def __init__(
+        self, rows: DataFrame, table: str, partition_by: Sequence[str] = (), **options: int | str
+    ) -> None:
+        self._spark, self._table = rows.sparkSession, table
+        parent, name = posixpath.split(join_path(table))
+        version = posixpath.join(parent, "_versions", name, uuid.uuid4().hex)
+        self._staged, self._replaced = f"{version}-staged", f"{version}-replaced"
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.options(**options).partitionBy(*partition_by).parquet(self._staged)
+
+    def publish_as(self, *folder: str) -> None:
+        """Let all the rows replace one folder of the table, or by default the table itself."""
+        self._switch(self._staged, folder)
+
+    def publish_folders(self, folders: Sequence[str]) -> None:
+        """Replace these partition folders one by one, also those that now have no rows."""
+        make_folder(self._spark, self._table)
+        for folder in folders:
+            self._switch(join_path(self._staged, folder), [folder])
+
+    def publish_partitions(self, column: str) -> None:
+        """Replace the partitions of the first partitioning column that have rows."""
+        values = partition_values(self._spark, self._staged, column)
+        self.publish_folders([f"{column}={value}" for value in values])
+
+    def _switch(self, staged: str, folder: Sequence[str]) -> None:
+        target, kept = join_path(self._table, *folder), join_path(self._replaced, *folder)
+        move(self._spark, target, kept)
+        try:
+            move(self._spark, staged, target)
+        except BaseException:
+            move(self._spark, kept, target)
+            raise
 
 
 def gathered(rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -31,20 +72,21 @@ def gathered(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
-def _overwrite(rows: DataFrame, path: str, mode: str, partition_by: Sequence[str]) -> DataFrame:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
-    writer.partitionBy(*partition_by).parquet(path)
+def read_like(rows: DataFrame, path: str) -> DataFrame:
+    """Read a stored table with the columns of ``rows``."""
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Make ``rows`` the whole content of a table, and return it as stored."""
-    return _overwrite(rows, path, "static", partition_by)
+    StagedWrite(rows, path, partition_by).publish_as()
+    return read_like(rows, path)
 
 
-def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> DataFrame:
     """Replace the partitions that occur in ``rows``, keep the others, and return the table."""
-    return _overwrite(rows, path, "dynamic", partition_by)
+    StagedWrite(rows, path, [partition_by]).publish_partitions(partition_by)
+    return read_like(rows, path)
 
 
 @dataclass(frozen=True)
@@ -52,7 +94,7 @@ class RunHistory:
     """The results of a daily job, as a Parquet table partitioned by ``run_date``.
 
     Each run is a write of its own into its own folder. So a run without rows still replaces an
-    earlier one, and a run that was stopped lacks its commit marker and does not count.
+    earlier one, and a folder without a commit marker does not count.
     """
 
     spark: SparkSession
@@ -65,11 +107,9 @@ class RunHistory:
         return sorted(day for day in begun if is_complete(self.spark, self._folder(day)))
 
     def write(self, rows: DataFrame, run_date: date) -> None:
-        """Store one run in place of any earlier attempt at it.
-
-        The rebalance makes Spark compute all rows before it touches the folder.
-        """
-        marked_writer(rows.drop("run_date").hint("rebalance")).parquet(self._folder(run_date))
+        """Store one run in place of any earlier attempt at it."""
+        staged = StagedWrite(rows.drop("run_date").hint("rebalance"), self.path)
+        staged.publish_as(f"run_date={run_date.isoformat()}")
 
     def read_run(self, run_date: date) -> DataFrame:
         """The rows of one run."""

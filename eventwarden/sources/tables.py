@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
@@ -34,16 +35,23 @@ class Table:
         """Read the table with its declared schema."""
         return spark.read.schema(self.schema).parquet(self.path(source))
 
-    def read_checked(self, spark: SparkSession, source: str) -> DataFrame:
+    def read_checked(self, spark: SparkSession, source: str, *partition: str) -> DataFrame:
         """Read the table, but refuse it if a declared field is absent or has another type.
 
-        Spark fills an absent column with nulls, which would pass for missing identifiers.
+        Spark fills an absent column with nulls, which would pass for missing identifiers. One file
+        is looked at, from the ``partition`` folder if one is named. A table without files passes.
         """
-        stored = set(_leaves(spark.read.parquet(self.path(source)).schema))
-        table = self.read(spark, source)
-        lacking = [leaf for leaf in _leaves(table.schema) if leaf not in stored]
+        table, path = self.read(spark, source), self.path(source)
+        try:
+            stored = spark.read.option("basePath", path) if partition else spark.read
+            fields = set(_leaves(stored.parquet(join_path(path, *partition)).schema))
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return table
+        lacking = [leaf for leaf in _leaves(table.schema) if leaf not in fields]
         if lacking:
-            raise SchemaError(f"{self.path(source)} lacks {', '.join(lacking)}")
+            raise SchemaError(f"{path} lacks {', '.join(lacking)}")
         return table
 
     def read_csv(self, spark: SparkSession, path: str) -> DataFrame:
@@ -88,6 +96,12 @@ APP_EVENTS = Table(
     """,
 )
 
+HELP_EVENTS = Table("help_events", APP_EVENTS.schema)
+
+SEARCH_LOG = Table(
+    "search_log", "search_id bigint, user_pseudo_id string, searched_micros bigint, query string"
+)
+
 TRACKER_CALLS = Table(
     "tracker_calls",
     """
@@ -110,6 +124,14 @@ BACKEND_CLAIMS = Table("backend_claims", "claim_id string, status string, confir
 
 CRM_USERS = Table("crm_users", "user_id string, segment string, created_date date")
 
+CRM_CONTACTS = Table(
+    "crm_contacts",
+    """
+    contact_id bigint, user_id string, given_name string, family_name string, street string,
+    town string
+    """,
+)
+
 EVENT_CATALOG = Table(
     "event_catalog",
     """

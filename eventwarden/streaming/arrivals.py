@@ -6,36 +6,51 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventwarden.sources.filesystem import is_complete, is_folder, join_path
-from eventwarden.sources.sinks import marked_writer
+from eventwarden.sources.filesystem import file_version, is_folder, join_path, partition_values
+from eventwarden.sources.sinks import StagedWrite
 from eventwarden.sources.tables import Table
 
 MAX_FILES_PER_BATCH = 2000
 REPLAY_PARTS = 24
 
 
+class SourceChangedError(RuntimeError):
+    """A file that a stream has taken in has changed, so that its new rows cannot be told."""
+
+
+def _parts_of_file(spark: SparkSession, source: str, table: Table, folder: str) -> str:
+    """The folder that holds a single file cut into parts, which the first call makes."""
+    copies = join_path(folder, "arrivals", table.name)
+    version = file_version(spark, table.path(source))
+    taken_in = partition_values(spark, copies, "version")
+    if not taken_in:
+        rows = table.read_checked(spark, source)
+        rows_per_part = math.ceil(rows.count() / REPLAY_PARTS)
+        StagedWrite(rows, copies, maxRecordsPerFile=rows_per_part).publish_as(f"version={version}")
+    elif version not in taken_in:
+        raise SourceChangedError(
+            f"{table.path(source)} has changed since the stream took it in. Start over with a new "
+            "output, and deliver a growing table as a folder of files."
+        )
+    return join_path(copies, f"version={version}")
+
+
 def open_stream(
     spark: SparkSession, source: str, table: Table, folder: str, min_batches: int | None = None
 ) -> DataFrame:
     """Read a table as a stream of bounded micro-batches.
 
     A table that is a folder is watched in place, and files added later are picked up. A single
-    file can only be read in one go, so it is first cut into parts under the job's ``folder``.
-    ``min_batches`` spreads even a small backlog over that many batches, if it has enough files.
+    file can only be read in one go, so it is first cut into parts under the job's ``folder``, and
+    refused if it changes afterwards. ``min_batches`` spreads even a small backlog over that many
+    batches, if it has enough files.
     """
     path = table.path(source)
     if not is_folder(spark, path):
-        path = join_path(folder, "arrivals", table.name)
-        if not is_complete(spark, path):
-            _cut_into_parts(table.read(spark, source), path)
+        path = _parts_of_file(spark, source, table, folder)
     per_batch = MAX_FILES_PER_BATCH
     if min_batches:
         files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
         per_batch = min(per_batch, math.ceil(files / min_batches) or 1)
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
     return reader.parquet(path)
-
-
-def _cut_into_parts(rows: DataFrame, path: str) -> None:
-    rows_per_part = math.ceil(rows.count() / REPLAY_PARTS)
-    marked_writer(rows).option("maxRecordsPerFile", rows_per_part).parquet(path)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -18,11 +20,13 @@ BACKLOG_BATCHES = 3
 class StreamJob(ABC):
     """A streaming query whose checkpoint and tables lie in ``folder``.
 
-    Its inputs are the ``streamed`` tables followed by the ``static`` ones.
+    Its inputs are the ``streamed`` tables followed by the ``static`` ones. ``settings`` apply to
+    the query wherever the session makes no choice of its own.
     """
 
     streamed: tuple[Table, ...] = (APP_EVENTS,)
     static: tuple[Table, ...] = ()
+    settings: Mapping[str, str] = MappingProxyType({})
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -47,7 +51,16 @@ class StreamJob(ABC):
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(*inputs).option("checkpointLocation", self.path("checkpoint"))
-        return writer.trigger(**trigger).start()
+        # A query copies the session's settings as it starts, so they can be put back at once.
+        conf = self.spark.conf
+        unset = [key for key in self.settings if conf.get(key, None) is None]
+        try:
+            for key in unset:
+                conf.set(key, self.settings[key])
+            return writer.trigger(**trigger).start()
+        finally:
+            for key in unset:
+                conf.unset(key)
 
     def run(self, source: str, interval: str | None = None) -> None:
         """Start on the files of a source folder, and wait for the query's end."""

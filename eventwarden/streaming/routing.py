@@ -5,6 +5,9 @@ Both routes are folders of one file sink, so a micro-batch commits to them toget
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -19,7 +22,24 @@ from eventwarden.sources.tables import APP_EVENTS, TRACKER_CALLS
 from eventwarden.streaming.job import StreamJob
 from eventwarden.vocabulary import CONVERSIONS
 
-DEDUPE_LANES = 64
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def _thin_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per key of each Arrow batch, as the map-side step that deduplication lacks."""
+
+    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", [range(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return rows.mapInArrow(first_rows, rows.schema)
 
 
 class RoutingStream(StreamJob):
@@ -64,23 +84,20 @@ class AdmissionStream(RoutingStream):
 class DedupeStream(RoutingStream):
     """Passes on the first arrival of each conversion, and quarantines those without a key.
 
-    Keys stay in the state store for good, because a retry can come at any time. The session's
-    settings therefore choose RocksDB, which keeps them on disk.
+    Each key has one entry in the state store, for good, because a retry can come at any time.
+    RocksDB keeps the entries on disk.
     """
 
     schema = f"{APP_EVENTS.schema}, business_key string"
+    settings = STATE_ON_DISK
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
         keyed = is_filled("business_key")
         # A conversion without a key equals only its own redeliveries.
         identity = [*CONVERSION_KEY, "keyless_id"]
-        # Deduplication has no map-side step. Lanes stand in for it: they spread a hot key over
-        # many tasks, and each lets one row through to the task that decides.
-        firsts = (
+        conversions = (
             filter_events(events, CONVERSIONS)
-            .select("*", business_key(), (F.spark_partition_id() % DEDUPE_LANES).alias("lane"))
+            .select("*", business_key())
             .withColumn("keyless_id", F.when(~keyed, F.col("event_id")))
-            .dropDuplicates([*identity, "lane"])
-            .dropDuplicates(identity)
         )
-        return self.route(firsts, keyed)
+        return self.route(_thin_out(conversions, identity).dropDuplicates(identity), keyed)

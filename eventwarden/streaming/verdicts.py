@@ -4,6 +4,8 @@ The evidence is kept in tables rather than in per-key state, where a busy device
 value in one task. A micro-batch stores its new evidence, judges its own rows, and judges again
 those stored rows that the new evidence concerns. It reads the tables only as they stood at its
 own batch number, so a replay comes to the same result.
+
+Rows are stored by the week of their timestamp, and a batch opens only the weeks that it can touch.
 """
 
 from __future__ import annotations
@@ -14,8 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from eventwarden.functions.events import event_date, is_custom, named
-from eventwarden.functions.logic import first_match
+from eventwarden.functions.dates import DAY, HOUR
+from eventwarden.functions.events import is_custom, named
+from eventwarden.functions.logic import first_match, holds
+from eventwarden.functions.numbers import quotient
 from eventwarden.functions.params import string_params
 from eventwarden.functions.text import is_filled
 from eventwarden.operators.backend import dated_successes, match_confirmations
@@ -24,13 +28,17 @@ from eventwarden.operators.events import filter_events
 from eventwarden.operators.fences import select_once
 from eventwarden.operators.keyed import lookup, stack
 from eventwarden.operators.sequences import FLOW, closing_events, first_openings, flag_orphans
-from eventwarden.sources.incremental import BatchLog, UpsertTable
+from eventwarden.sources.incremental import BatchLog, Partitions, UpsertTable
 from eventwarden.sources.scratch import materialize, scratch_scope
 from eventwarden.sources.tables import APP_EVENTS, BACKEND_PAYMENTS
 from eventwarden.streaming.job import StreamJob
 from eventwarden.vocabulary import CONSENT_EVENTS, OPENING_EVENTS, PAYMENT
 
-MAX_LISTED_DAYS = 1000
+WEEK = 7 * DAY
+# Clocks before 1970 or after 2100 share the first and the last week, which bounds their number.
+LAST_WEEK = 6800
+DEVICE_BUCKETS = 8
+CONFIRMATION_WINDOW = HOUR
 
 
 def _sharing_keys(stored: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
@@ -38,19 +46,18 @@ def _sharing_keys(stored: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
     return lookup(stored, rows.select(*keys).distinct(), keys, "left_semi")
 
 
-def _days_in(arrived: DataFrame) -> list[int] | None:
-    """The UTC dates of a batch as days since 1970, or ``None`` if they are too many to list."""
-    days = arrived.select(F.unix_date(event_date())).distinct().take(MAX_LISTED_DAYS + 1)
-    return [day for (day,) in days] if len(days) <= MAX_LISTED_DAYS else None
+def _week(time: str = "event_timestamp", shift: int = 0) -> Column:
+    moment = F.greatest(F.least(time, F.lit(LAST_WEEK * WEEK)), F.lit(0))
+    return quotient(moment + shift, WEEK).cast("int").alias("week")
+
 
+def _device_bucket() -> Column:
+    return F.pmod(F.hash("user_pseudo_id"), F.lit(DEVICE_BUCKETS)).alias("bucket")
 
-def _near(days: list[int] | None, margin: int = 0) -> Column:
-    """A filter on ``event_date`` with which Parquet skips the history that a batch cannot touch."""
-    if days is None:
-        return F.lit(True)
-    wanted = {day + offset for day in days for offset in range(-margin, margin + 1)}
-    dates = ", ".join(f"date_from_unix_date({day})" for day in sorted(wanted))
-    return F.expr(f"event_date IN ({dates})") if dates else F.lit(False)
+
+def _partitions(rows: DataFrame, *numbers: Column | str) -> set[int]:
+    """The weeks or the buckets that occur in some rows."""
+    return {number for (number,) in rows.select(F.explode(F.array(*numbers))).distinct().collect()}
 
 
 class RevisingStream(StreamJob):
@@ -81,7 +88,8 @@ class ConsentGateStream(RevisingStream):
 
     ``events`` holds each event under the verdict it got on arrival. ``corrections`` lists the
     events whose verdict a late choice has overturned, which consumers of the first verdicts need
-    to withdraw or deliver. :meth:`accepted` and :meth:`blocked` apply them.
+    to withdraw or deliver. :meth:`accepted` and :meth:`blocked` apply them. ``activity`` says from
+    when to when each device sent events in each week, and so where a late choice has to look.
     """
 
     COLUMNS = ("event_id", "user_pseudo_id", "event_name", "event_timestamp")
@@ -91,50 +99,64 @@ class ConsentGateStream(RevisingStream):
         self.choices = BatchLog(
             spark,
             self.path("choices"),
-            "user_pseudo_id string, event_timestamp bigint, analytics boolean",
+            "user_pseudo_id string, event_timestamp bigint, analytics boolean, bucket int",
+            partition_by=["bucket"],
+        )
+        self.activity = BatchLog(
+            spark,
+            self.path("activity"),
+            "user_pseudo_id string, week int, first_micros bigint, last_micros bigint, bucket int",
+            partition_by=["bucket"],
         )
         self.events = BatchLog(
             spark,
             self.path("events"),
             """
             event_id bigint, user_pseudo_id string, event_name string, event_timestamp bigint,
-            first_verdict string
+            week int, first_verdict string
             """,
-            partition_by=["first_verdict"],
+            partition_by=["week", "first_verdict"],
         )
         self.corrections = UpsertTable(
-            spark, self.path("corrections"), "event_id bigint, accepted boolean", ["event_id"]
+            spark,
+            self.path("corrections"),
+            "event_id bigint, accepted boolean, week int",
+            ["event_id"],
+            partition_by=["week"],
         )
 
     def select(self, events: DataFrame) -> DataFrame:
         is_choice = named(*CONSENT_EVENTS)
         matters = F.when(is_choice, is_filled("user_pseudo_id")).otherwise(is_custom())
         analytics = F.when(is_choice, grants("analytics")).alias("analytics")
-        return events.where(matters).select(*self.COLUMNS, analytics)
+        return events.where(matters).select(*self.COLUMNS, analytics, _week(), _device_bucket())
 
     def process(self, arrived: DataFrame, batch: int) -> None:
-        is_choice = F.col("analytics").isNotNull()
-        chosen = arrived.where(is_choice).drop("event_id", "event_name").distinct()
-        new_choices = self.choices.append(chosen, batch)
-        events = arrived.where(~is_choice).drop("analytics")
-        rows = stack([events, self._governed_by(new_choices, through=batch - 1)]).drop("event_name")
-        choices = _sharing_keys(self.choices.read(through=batch), arrived, "user_pseudo_id")
+        moment, is_choice = F.col("event_timestamp"), F.col("analytics").isNotNull()
+        chosen, events = arrived.where(is_choice), arrived.where(~is_choice).drop("analytics")
+        buckets = _partitions(arrived, "bucket")
+        self.choices.append(chosen.drop("event_id", "event_name", "week").distinct(), batch)
+        choices = _sharing_keys(self.choices.read(batch, buckets), arrived, "user_pseudo_id")
+        governed = self.governed_by(chosen, batch - 1, buckets)
 
         # Only the exceptions are kept: new events that are refused, and overturned verdicts.
         is_new = F.col("accepted").isNull().alias("is_new")
+        rows = stack([events, governed]).drop("event_name", "week", "bucket")
         exceptions = materialize(
-            attach_consent(rows, choices)
+            attach_consent(rows, choices, distinct=True)
             .where(F.col("analytics") != F.coalesce("accepted", F.lit(True)))
-            .select("event_id", F.col("analytics").alias("accepted"), is_new)
-            .distinct()
+            .select("event_id", F.col("analytics").alias("accepted"), _week(), is_new)
         )
-        verdict = first_match({"blocked": F.col("is_new")}, "accepted").alias("first_verdict")
-        gated = lookup(events, exceptions.where("is_new"), ["event_id"])
         self.corrections.upsert(exceptions.where(~F.col("is_new")).drop("is_new"), batch)
-        self.events.append(gated.select(*self.COLUMNS, verdict), batch)
+
+        span = F.min(moment).alias("first_micros"), F.max(moment).alias("last_micros")
+        self.activity.append(events.groupBy("user_pseudo_id", "week", "bucket").agg(*span), batch)
+        verdict = first_match({"blocked": F.col("is_new")}, "accepted").alias("first_verdict")
+        gated = lookup(events, exceptions.where("is_new").drop("week"), ["event_id"])
+        self.events.append(gated.select(*self.COLUMNS, "week", verdict), batch)
 
     def result(self) -> DataFrame:
-        return self._corrected(self.events.read())
+        return self._corrected(self.events.read(), self.corrections.read())
 
     def accepted(self) -> DataFrame:
         """The events that had consent, by all that is known now."""
@@ -144,44 +166,61 @@ class ConsentGateStream(RevisingStream):
         """The events that had no consent, by all that is known now."""
         return self.result().where(~F.col("accepted"))
 
-    def _corrected(self, stored: DataFrame, through: int | None = None) -> DataFrame:
+    def governed_by(self, chosen: DataFrame, through: int, buckets: Partitions = None) -> DataFrame:
+        """The stored events, with their current verdicts, that these new choices may overturn.
+
+        A device's new choices rule from the first of them until the stored choice that follows
+        the last. Only the weeks in which it was active during that time are opened, so a choice
+        that comes on time, or from a clock that is years behind, usually opens none.
+        """
+        device, moment = "user_pseudo_id", F.col("event_timestamp")
+        since, until = F.col("since"), F.col("until")
+        ends = F.min(moment).alias("since"), F.max(moment).alias("last")
+        ranges, later = chosen.groupBy(device).agg(*ends), moment > F.col("last")
+        following = lookup(self.choices.read(through, buckets), ranges, [device], "inner", later)
+        limits = following.groupBy(device).agg(F.min(moment).alias("until"))
+        periods = ranges.join(limits, device, "left")
+        overlaps = (F.col("last_micros") >= since) & ~holds(F.col("first_micros") >= until)
+        active = lookup(self.activity.read(through, buckets), periods, [device], "inner", overlaps)
+        reopened = materialize(active.select(device, "week", since, until).distinct())
+
+        weeks = _partitions(reopened, "week")
+        in_period = (moment >= since) & ~holds(moment >= until)
+        stored = self.events.read(through, weeks)
+        stored = lookup(stored, reopened, [device, "week"], "inner", in_period)
+        return self._corrected(stored, self.corrections.read(through, weeks))
+
+    def _corrected(self, stored: DataFrame, corrections: DataFrame) -> DataFrame:
         verdict = F.coalesce("accepted", F.col("first_verdict") == "accepted")
-        corrected = lookup(stored, self.corrections.read(through), ["event_id"])
+        corrected = lookup(stored, corrections.drop("week"), ["event_id"])
         return corrected.select(*self.COLUMNS, verdict.alias("accepted"))
 
-    def _governed_by(self, choices: DataFrame, through: int) -> DataFrame:
-        """The stored events, with their current verdicts, that these choices may overturn."""
-        moment = F.col("event_timestamp")
-        (earliest,) = choices.agg(F.min(moment)).first()
-        since = choices.groupBy("user_pseudo_id").agg(F.min(moment).alias("since"))
-        stored = self.events.read(through).where(moment >= F.lit(earliest))
-        on_devices = lookup(stored, since, ["user_pseudo_id"], "inner", moment >= F.col("since"))
-        return self._corrected(on_devices, through)
-
 
 class PaymentConfirmationStream(RevisingStream):
     """Matches payment events with backend successes, whichever of the two arrives first."""
 
     streamed = (APP_EVENTS, BACKEND_PAYMENTS)
 
-    PAYMENT_COLUMNS = ("event_id", "transaction_id", "event_timestamp", "event_date")
-    SUCCESS_COLUMNS = ("transaction_id", "confirmed_micros", "event_date")
+    PAYMENT_COLUMNS = ("event_id", "transaction_id", "event_timestamp", "week")
+    SUCCESS_COLUMNS = ("transaction_id", "confirmed_micros", "week")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.successes = BatchLog(
             spark,
             self.path("successes"),
-            "transaction_id string, confirmed_micros bigint, event_date date",
+            "transaction_id string, confirmed_micros bigint, week int",
+            partition_by=["week"],
         )
         self.verdicts = UpsertTable(
             spark,
             self.path("verdicts"),
             """
-            event_id bigint, transaction_id string, event_timestamp bigint, event_date date,
-            confirmed_micros bigint, verdict string
+            event_id bigint, transaction_id string, event_timestamp bigint,
+            confirmed_micros bigint, verdict string, week int
             """,
             ["event_id"],
+            partition_by=["week"],
         )
 
     def select(self, events: DataFrame, payments: DataFrame) -> DataFrame:
@@ -190,28 +229,30 @@ class PaymentConfirmationStream(RevisingStream):
         successes = dated_successes(payments).select(
             "transaction_id", "confirmed_micros", F.col("confirmed_micros").alias("event_timestamp")
         )
-        both = stack([paid.where(is_filled("transaction_id")), successes])
-        return both.withColumn("event_date", event_date())
+        return stack([paid.where(is_filled("transaction_id")), successes]).select("*", _week())
 
     def process(self, arrived: DataFrame, batch: int) -> None:
-        days = _days_in(arrived)
+        # A new success reopens the events of its own and the neighbouring windows of time, and
+        # those look a further window around themselves.
+        reach = 4 * CONFIRMATION_WINDOW
+        weeks = _partitions(arrived, _week(shift=-reach), _week(shift=reach))
         is_event = F.col("event_id").isNotNull()
         confirmed = arrived.where(~is_event).select(*self.SUCCESS_COLUMNS).distinct()
-        new_successes = self.successes.append(confirmed, batch)
+        self.successes.append(confirmed, batch)
 
-        # A match may cross midnight: a new success reopens events of the neighbouring days, and
-        # those in turn are matched with successes of theirs.
         def concerned(stored: DataFrame) -> DataFrame:
-            return _sharing_keys(stored.where(_near(days, 1)), new_successes, "transaction_id")
+            around = quotient(F.col("confirmed_micros"), CONFIRMATION_WINDOW)
+            nearby = confirmed.withColumn("window", F.explode(F.sequence(around - 1, around + 1)))
+            own = quotient(F.col("event_timestamp"), CONFIRMATION_WINDOW).alias("window")
+            return _sharing_keys(stored.select("*", own), nearby, "transaction_id", "window")
 
-        reopened = self.verdicts.read(through=batch - 1, only=concerned)
+        reopened = self.verdicts.read(batch - 1, weeks, only=concerned)
         paid = stack([arrived.where(is_event), reopened]).select(*self.PAYMENT_COLUMNS)
-        in_reach = self.successes.read(through=batch).where(_near(days, 2))
-        successes = _sharing_keys(in_reach, arrived, "transaction_id")
-        self.verdicts.upsert(match_confirmations(paid, successes), batch)
+        successes = _sharing_keys(self.successes.read(batch, weeks), arrived, "transaction_id")
+        self.verdicts.upsert(match_confirmations(paid, successes, CONFIRMATION_WINDOW), batch)
 
     def result(self) -> DataFrame:
-        return self.verdicts.read().drop("event_date")
+        return self.verdicts.read().drop("week")
 
 
 class OrphanStream(RevisingStream):
@@ -222,16 +263,21 @@ class OrphanStream(RevisingStream):
         self.openings = BatchLog(
             spark,
             self.path("openings"),
-            "user_pseudo_id string, event_date date, opening_event string, opened_micros bigint",
+            """
+            user_pseudo_id string, event_date date, opening_event string, opened_micros bigint,
+            week int
+            """,
+            partition_by=["week"],
         )
         self.orphans = UpsertTable(
             spark,
             self.path("orphans"),
             """
             event_id bigint, event_name string, event_timestamp bigint, user_pseudo_id string,
-            platform string, event_date date, opening_event string, is_orphan boolean
+            platform string, event_date date, opening_event string, is_orphan boolean, week int
             """,
             ["event_id"],
+            partition_by=["week"],
         )
 
     def select(self, events: DataFrame) -> DataFrame:
@@ -240,19 +286,20 @@ class OrphanStream(RevisingStream):
         )
 
     def process(self, arrived: DataFrame, batch: int) -> None:
-        in_reach = _near(_days_in(arrived))
-        new_openings = self.openings.append(first_openings(arrived), batch)
-        closing = closing_events(arrived)
+        weeks = _partitions(arrived, _week())
+        new_openings, closing = first_openings(arrived), closing_events(arrived)
+        self.openings.append(new_openings.select("*", _week("opened_micros")), batch)
         openings = (
-            _sharing_keys(self.openings.read(through=batch).where(in_reach), closing, *FLOW)
+            _sharing_keys(self.openings.read(batch, weeks), closing, *FLOW)
             .groupBy(*FLOW)
             .agg(F.min("opened_micros").alias("opened_micros"))
         )
         found = flag_orphans(closing, openings).where("is_orphan").distinct()
-        listed = self.orphans.read(through=batch - 1, only=lambda rows: rows.where(in_reach))
-        reviewed = flag_orphans(listed.where("is_orphan").drop("is_orphan"), new_openings)
-        self.orphans.upsert(found.unionByName(reviewed.where(~F.col("is_orphan"))), batch)
+        listed = self.orphans.read(batch - 1, weeks).where("is_orphan").drop("is_orphan", "week")
+        cleared = flag_orphans(listed, new_openings).where(~F.col("is_orphan"))
+        self.orphans.upsert(found.unionByName(cleared).select("*", _week()), batch)
 
     def result(self) -> DataFrame:
-        current = self.orphans.read().where("is_orphan").drop("is_orphan", "event_timestamp")
-        return current.withColumnRenamed("opening_event", "missing_event")
+        current = self.orphans.read().where("is_orphan")
+        listed = current.drop("is_orphan", "event_timestamp", "week")
+        return listed.withColumnRenamed("opening_event", "missing_event")

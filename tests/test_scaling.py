@@ -3,17 +3,29 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from eventwarden.functions.dates import SECOND
 from eventwarden.operators.checks import run_checks
 from eventwarden.operators.events import drop_redeliveries
 from eventwarden.operators.keyed import broadcast_if_small, lookup
-from eventwarden.operators.timeline import Measure, running
-from eventwarden.plans import facts, funnels, privacy, rules, validation, volume
+from eventwarden.operators.timeline import HOT_KEY_SETTING, Measure, running
+from eventwarden.operators.trust import thin_floods
+from eventwarden.plans import (
+    facts,
+    funnels,
+    privacy,
+    reconciliation,
+    releases,
+    rules,
+    staging,
+    validation,
+    volume,
+)
 from eventwarden.sources.scratch import materialize
 from eventwarden.sources.shards import scan_events
-from tests.building import RUN_DATE
+from tests.building import RUN_DATE, moment, write_tables
 
 
 def final_plan(result) -> str:
@@ -56,23 +68,67 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(skewed, c
 def test_a_hot_timeline_is_spread_over_many_tasks(skewed, configure, clock):
     configure(
         {
+            HOT_KEY_SETTING: "1000",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.shuffle.partitions": "32",
         }
     )
     timed = skewed.withColumn("event_timestamp", F.expr(clock))
-    counted = running(timed, ["key"], {"seen": Measure(F.sum, F.lit(1))}, hot_above=1000)
+    counted = running(timed, ["key"], {"seen": Measure(F.sum, F.lit(1))})
     hot = counted.withColumn("task", F.spark_partition_id()).where("key = 0")
     tasks = hot.groupBy("task").agg(F.count("*"), F.max("seen")).collect()
     assert max(seen for _, _, seen in tasks) == 30_000
     assert max(rows for _, rows, _ in tasks) < 30_000 / 4
 
 
+@pytest.fixture
+def written(monkeypatch, configure):
+    """The schema and the plan of every table that is written, scratch tables included."""
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    tables, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, path):
+        tables.append((writer._df.schema.simpleString(), final_plan(writer._df)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    return tables
+
+
+def test_trusted_events_shuffles_whole_rows_once(spark, unruly, written):
+    staging.trusted_events(spark, unruly)
+    (plan,) = (plan for schema, plan in written if "event_params" in schema)
+    above_the_log = plan[: re.search("FileScan.*app_events", plan).start()]
+    assert above_the_log.count("Exchange") == 1
+    assert "Exchange hashpartitioning(shard_date" in above_the_log
+
+
 def test_redeliveries_are_dropped_before_the_shuffle(spark, unruly):
     plan = final_plan(drop_redeliveries(scan_events(spark, unruly)))
     assert re.search("WindowGroupLimit.*Partial", plan.split("Exchange")[-1])
 
 
+def test_a_flood_of_redeliveries_is_thinned_and_no_event_is_lost(skewed):
+    events = skewed.select(F.col("key").alias("event_id"))
+    assert thin_floods(events, events, share=0.01).count() == 60_001
+
+
+@pytest.mark.parametrize("job", [releases.event_signoff, reconciliation.event_contract_qa])
+def test_qa_jobs_read_each_backend_table_once_and_store_no_parameters(plan_of, written, job):
+    plans = "\n".join([plan_of(job), *(plan for _, plan in written)])
+    assert sorted(re.findall(r"FileScan.*backend_(\w+)\.parquet", plans)) == ["claims", "payments"]
+    assert not any("event_params" in schema or "user_id" in schema for schema, _ in written)
+
+
+def test_release_checks_prune_the_log_however_many_releases_there_are(spark, tmp_path, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000", "spark.sql.adaptive.enabled": "false"})
+    weekly = [{"app_version": f"4.{n}", "rollout_micros": moment(n * 604_800)} for n in range(200)]
+    checks = releases.post_release_checks(spark, write_tables(tmp_path, app_releases=weekly))
+    scans = re.findall("FileScan.*app_events.*", final_plan(checks))
+    assert len(scans) == 2
+    assert all("GreaterThanOrEqual(event_timestamp" in scan for scan in scans)
+
+
 def test_a_table_is_broadcast_only_if_it_measures_small(spark, skewed, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     table = spark.range(100).toDF("key")

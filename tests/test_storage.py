@@ -9,15 +9,23 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from eventwarden.plans import facts, privacy, rules, staging, validation
+from eventwarden.plans import admission, facts, privacy, rules, staging, validation
 from eventwarden.plans.validation import AlertHistory
-from eventwarden.sources.incremental import UpsertTable
+from eventwarden.sources.incremental import BatchLog, UpsertTable
 from eventwarden.sources.scratch import materialize, output_path, scratch_folder, scratch_scope
 from eventwarden.sources.shards import Shards, land_shards, scan_events
-from eventwarden.sources.sinks import RunHistory
+from eventwarden.sources.sinks import RunHistory, replace_partitions, replace_table
 from eventwarden.sources.tables import APP_EVENTS, SchemaError
-from tests.building import RUN_DATE, arrow_table, days_ago, event, moment, write_tables
-from tests.comparing import assert_as_specified, bag, column, keyed
+from tests.building import (
+    RUN_DATE,
+    arrow_table,
+    days_ago,
+    event,
+    moment,
+    payment_call,
+    write_tables,
+)
+from tests.comparing import assert_as_specified, bag, column, keyed, per_event
 
 
 def files_under(folder) -> set[Path]:
@@ -120,10 +128,75 @@ def test_a_lookback_does_not_open_other_shards(spark, tmp_path, output):
     assert scan_events(spark, output, Shards.before(RUN_DATE, days=1)).count() == 1
 
 
-def test_an_export_that_lacks_a_field_is_refused(spark, tmp_path):
-    pq.write_table(arrow_table([event("x")]).drop(["app_info"]), tmp_path / "app_events.parquet")
-    with pytest.raises(SchemaError, match="app_info.version string"):
-        staging.load_daily_shards(spark, str(tmp_path))
+@pytest.mark.parametrize("job", [staging.load_daily_shards, validation.validation_suite])
+@pytest.mark.parametrize("field", ["app_info.version string", "shard_date date"])
+def test_an_export_that_lacks_a_field_is_refused(spark, tmp_path, job, field):
+    name = field.split()[0].split(".")[0]
+    pq.write_table(arrow_table([event("x")]).drop([name]), tmp_path / "app_events.parquet")
+    with pytest.raises(SchemaError, match=field):
+        job(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("write", [replace_table, replace_partitions])
+def test_a_rerun_that_fails_while_writing_leaves_the_earlier_table(spark, output, write):
+    rows = spark.range(0, 4, numPartitions=4).selectExpr("id", "id % 2 AS part")
+    write(rows.where("id < 2"), output, "part")
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        write(rows.where(F.assert_true(F.col("id") < 3, "stopped").isNull()), output, "part")
+    assert sorted(column(spark.read.parquet(output), "id")) == [0, 1]
+    assert sorted(column(write(rows.where("id > 1"), output, "part"), "id")) == [2, 3]
+
+
+def test_a_rerun_on_an_unreadable_source_leaves_the_published_calls(spark, tmp_path, output):
+    source = write_tables(tmp_path, tracker_calls=[payment_call(1)])
+    admission.admit_payments(spark, source, output=output)
+    # Corrupted on purpose.
+    Path(source, "tracker_calls.parquet").write_text("not parquet")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        admission.admit_payments(spark, source, output=output)
+    assert column(spark.read.parquet(f"{output}/payment_calls"), "call_id") == [1]
+
+
+def test_daily_runs_of_trusted_events_equal_a_rebuild_and_spare_other_shards(
+    spark, tmp_path, output
+):
+    def arriving(name, age, late_by=0, **details):
+        return event(name, day=days_ago(age), shard=days_ago(age - late_by), **details)
+
+    rows = [
+        arriving("consent_granted", 9),
+        unconsented := arriving("logout", 6, device="asked late"),
+        retry := arriving("claim_submitted", 5, claim_id="c"),
+        retry,
+        arriving("consent_granted", 7, late_by=5, device="asked late"),
+        arriving("claim_submitted", 8, late_by=7, claim_id="c"),
+    ]
+    names = {row["event_name"] for row in rows}
+    catalog = [{"event_name": name, "deprecated": False} for name in names]
+    source = write_tables(tmp_path, app_events=rows, event_catalog=catalog)
+    runs = [
+        (Shards(last=days_ago(3)), ["no_consent", "trusted"], None),
+        (shard(2), ["trusted", "trusted"], {6, 2}),
+        (shard(1), ["trusted", "duplicate"], {5, 1}),
+    ]
+    for shards, verdicts, rewritten in runs:
+        before = files_under(f"{output}/trusted_events")
+        daily = staging.trusted_events(spark, source, output=output, shards=shards)
+        assert per_event(daily, [unconsented, retry], "verdict") == verdicts
+        folders = {part.parent.name for part in files_under(f"{output}/trusted_events") ^ before}
+        assert not rewritten or folders == {f"shard_date={days_ago(age)}" for age in rewritten}
+    assert bag(daily) == bag(staging.trusted_events(spark, source))
+
+
+def test_a_log_merges_its_folders_and_reads_the_same_at_every_batch(spark, output):
+    log = BatchLog(spark, output, "number int, parity int", ["parity"], fan_in=2)
+    for batch in [0, 1, 2, 3, 3, 4, 5, 6]:
+        log.append(spark.sql(f"SELECT {batch} AS number, {batch % 2} AS parity"), batch)
+    for through in range(-1, 7):
+        assert sorted(column(log.read(through), "number")) == list(range(through + 1))
+    assert sorted(column(log.read(partitions={1}), "number")) == [1, 3, 5]
+    folders = {"/".join(path.split("/")[-4:-2]) for path in log.read().inputFiles()}
+    assert folders == {"span=4/batch=3", "span=2/batch=5", "span=1/batch=6"}
 
 
 def test_shards_are_never_landed_over_their_source(spark, tmp_path):

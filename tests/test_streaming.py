@@ -10,12 +10,12 @@ from eventwarden.plans import live
 from eventwarden.plans.sql import specification
 from eventwarden.sources.shards import land_shards
 from eventwarden.sources.tables import APP_EVENTS
-from eventwarden.streaming.arrivals import open_stream
+from eventwarden.streaming.arrivals import SourceChangedError, open_stream
 from eventwarden.streaming.counts import PlatformVolumeStream
 from eventwarden.streaming.job import BACKLOG_BATCHES
 from eventwarden.streaming.routing import DedupeStream
 from eventwarden.streaming.verdicts import ConsentGateStream
-from tests.building import backend_row, deliver, event, moment
+from tests.building import backend_row, days_ago, deliver, event, frame, moment, write_tables
 from tests.comparing import assert_as_specified, bag, column, per_event, run_sql
 
 STREAMED_TABLES = ("app_events", "tracker_calls", "backend_payments")
@@ -147,3 +147,37 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path, output):
         assert bag(job.result(), "ios", "android", "other_platforms") == {(1, 1, 1): 1}
     finally:
         query.stop()
+
+
+def test_a_late_choice_opens_only_the_weeks_that_it_can_govern(spark, tmp_path, output):
+    history = [event("logout", day=days_ago(age)) for age in range(1, 70, 7)]
+    choices = [event("consent_granted", day=days_ago(age)) for age in (80, 20)]
+    deliver(tmp_path, [*history, *choices])
+    live.stream_consent_gate(spark, str(tmp_path), output=output)
+    gate = ConsentGateStream(spark, f"{output}/stream_consent_gate")
+
+    def weeks_opened(age):
+        chosen = frame(spark, [event("consent_declined", day=days_ago(age))])
+        return sum("/events/" in path for path in gate.governed_by(chosen, through=0).inputFiles())
+
+    assert [weeks_opened(age) for age in (5000, 30, 0)] == [0, 2, 0]
+
+
+def test_dedupe_keeps_one_entry_per_key_on_disk_and_thins_a_hot_key(spark, tmp_path, output):
+    keys = ["hot"] * 500 + ["a", "b"]
+    for _ in range(4):
+        deliver(tmp_path, [event("claim_submitted", claim_id=key) for key in keys])
+    query = DedupeStream(spark, output).start(open_stream(spark, str(tmp_path), APP_EVENTS, output))
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 3
+    assert state.customMetrics["numDroppedDuplicateRows"] <= 3 * 3
+    assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
+
+
+def test_a_single_file_that_has_changed_is_refused(spark, tmp_path, output):
+    source = write_tables(tmp_path, app_events=[event("x")])
+    live.stream_platform_volume(spark, source, output=output)
+    write_tables(tmp_path, app_events=[event("x"), event("y"), event("z")])
+    with pytest.raises(SourceChangedError):
+        live.stream_platform_volume(spark, source, output=output)

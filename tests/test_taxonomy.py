@@ -96,7 +96,9 @@ def test_each_event_gets_the_first_verdict_that_applies(spark):
         (event("os_update", 4), "trusted"),
     ]
     rows, verdicts = map(list, zip(*cases, strict=True))
-    judged = trust.judge_events(frame(spark, rows + rows), frame(spark, CATALOG, "event_catalog"))
+    log, entries = frame(spark, rows + rows), frame(spark, CATALOG, "event_catalog")
+    rejected = trust.rejections(trust.trust_evidence(log, entries))
+    judged = trust.judge_events(log, entries, rejected, parts=3)
     assert per_event(judged, rows, "verdict") == verdicts
 
 
