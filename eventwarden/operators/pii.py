@@ -8,57 +8,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventwarden.functions.events import shard_span
-from eventwarden.functions.logic import as_rows, holds, record
-from eventwarden.functions.params import param
+from eventwarden.functions.logic import holds
 from eventwarden.functions.text import is_filled
 from eventwarden.operators.dictionary import param_entries
-from eventwarden.operators.keyed import lookup, stack
-from eventwarden.sources.scratch import materialize
 
 # Keys that are meant for personal data and must not be sent at all.
 DENIED_KEYS = ("name", "full_name", "email", "phone", "address", "query", "search_query")
 
-# Those among them whose values are examples of each kind of free text.
-DECLARING_KEYS = {
-    "person_name": ("name", "full_name"),
-    "postal_address": ("address",),
-    "search_text": ("query", "search_query"),
-}
-
-WORD = r"[\p{L}\p{N}]+"
 EMAIL = r"[A-Za-z0-9]@[A-Za-z0-9.-]+\.[A-Za-z]{2}"
 PHONE = r"\+[0-9](?:[ -]?[0-9]){7}"
 
-# Every repeat below is possessive or bounded, so matching stays linear on very long values.
-_START, _END = r"(?<![\p{L}\p{N}_.-])", r"(?![\p{L}\p{N}_])"
-_CAPITALIZED = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
-_HOUSE_NUMBER = r"[0-9]{1,5}[A-Za-z]?"
-_STREET_AFTER_NAME = "street|st|road|rd|avenue|ave|lane|drive|boulevard|square|terrace|crescent"
-_STREET_BEFORE_NAME = "rue|avenue|boulevard|chemin|allée|impasse|quai|calle|avenida"
-_STREET_ENDING = r"straße|strasse|str\.|gasse|weg|platz|allee|straat|laan|gatan|vej"
-POSTAL_ADDRESS = (
-    rf"{_START}(?iu:"
-    rf"{_HOUSE_NUMBER},? (?:\p{{L}}++ ){{1,3}}(?:{_STREET_AFTER_NAME})"
-    rf"|{_HOUSE_NUMBER},? (?:{_STREET_BEFORE_NAME})(?: \p{{L}}++){{1,3}}"
-    rf"|\p{{L}}{{2,40}}(?:{_STREET_ENDING}) {_HOUSE_NUMBER}"
-    rf"){_END}"
-)
-_TITLE = r"(?:Mr|Mrs|Ms|Mx|Dr|Mme|Herr|Frau)\.?"
-PERSON_NAME = rf"{_START}(?:{_TITLE}|{_CAPITALIZED}) {_CAPITALIZED}{_END}"
-
-# Words of screen titles and error messages, which are capitalized without being anyone's name.
-INTERFACE_WORDS = (
-    "Account|Bad|Card|Claim|Connection|Denied|Details|Error|Exception|Expired|Failed|Found|"
-    "Gateway|Home|Internal|Invalid|My|Network|New|Not|Page|Pay|Payment|Policy|Request|Screen|"
-    "Server|Service|Settings|The|Timeout|Unavailable|Unknown"
-)
 
-
-def _has_key(keys: tuple[str, ...]) -> Column:
+def has_key(keys: tuple[str, ...]) -> Column:
+    """Whether an entry's key is one of these, in any case; never null."""
     return holds(F.lower("param").isin(*keys))
 
 
-def _kinds(tests: Mapping[str, Column]) -> Column:
+def kinds_found(tests: Mapping[str, Column]) -> Column:
     """One row per test that holds, with its name in the column ``kind``."""
     found = F.array_compact(F.array(*(F.when(test, kind) for kind, test in tests.items())))
     return F.explode(found).alias("kind")
@@ -68,100 +34,14 @@ def pii_in_params(events: DataFrame) -> DataFrame:
     """Email addresses, phone numbers and denied keys, per event, key and kind of finding."""
     value = F.col("string_value")
     tests = {
-        "denied_key": _has_key(DENIED_KEYS),
+        "denied_key": has_key(DENIED_KEYS),
         "email": value.contains("@") & value.rlike(EMAIL),
         "phone": value.contains("+") & value.rlike(PHONE),
     }
     return (
         param_entries(events, "event_name", "shard_date")
         .where(is_filled(value) & F.greatest(*tests.values()))
-        .select("event_name", "param", "shard_date", _kinds(tests))
+        .select("event_name", "param", "shard_date", kinds_found(tests))
         .groupBy("event_name", "param", "kind")
         .agg(F.count("*").alias("entries"), *shard_span())
     )
-
-
-def _free_texts(events: DataFrame) -> DataFrame:
-    """Every distinct value of several words per event and key, so that each is examined once."""
-    text = F.col("string_value")
-    query_length = param("query_length", "integer").alias("query_length")
-    return (
-        param_entries(events, "event_name", "shard_date", query_length)
-        .where(text.contains(" ") & F.trim(text).contains(" "))
-        .groupBy(
-            "event_name",
-            "param",
-            text.alias("text"),
-            holds(F.length(text) == F.col("query_length")).alias("fits_query"),
-        )
-        .agg(F.count("*").alias("entries"), *shard_span())
-    )
-
-
-def _shapes() -> dict[str, Column]:
-    prose = F.regexp_replace("text", f"{POSTAL_ADDRESS}|{_START}(?:{INTERFACE_WORDS}){_END}", "#")
-    return {
-        "person_name": prose.rlike(PERSON_NAME),
-        "postal_address": F.col("text").rlike(POSTAL_ADDRESS),
-        "search_text": F.col("fits_query"),
-    }
-
-
-def _examine(texts: DataFrame) -> DataFrame:
-    """Replace each text by hashes and one row per kind, so that no value reaches scratch space.
-
-    ``phrases`` is what can give the text away if the log declares it elsewhere: the whole text
-    and, for names, any two adjacent words. Case and punctuation are ignored.
-    """
-    words = F.col("words")
-    whole = F.array(F.when(F.size(words) > 0, F.array_join(words, " ")))
-    following = F.slice(words, 2, F.size(words))
-    pairs = F.zip_with(words, following, lambda one, two: F.concat(one, F.lit(" "), two))
-
-    def hashed(phrases: Column) -> Column:
-        return F.transform(F.array_compact(phrases), lambda phrase: F.xxhash64(phrase))
-
-    kinds = as_rows(
-        record(
-            kind=kind,
-            has_shape=has_shape,
-            is_declared=_has_key(DECLARING_KEYS[kind]),
-            phrases=hashed(F.array_union(whole, pairs) if kind == "person_name" else whole),
-        )
-        for kind, has_shape in _shapes().items()
-    )
-    return (
-        texts.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))
-        .select("*", F.sha2("text", 256).alias("digest"), kinds)
-        .drop("text", "words")
-    )
-
-
-def pii_in_free_text(events: DataFrame) -> DataFrame:
-    """Names, postal addresses and search text under keys that do not announce them.
-
-    A value of several words is suspect on two kinds of evidence. Its shape: a street with a house
-    number, two capitalized words, or exactly the length of the search that its event reports. Or
-    what the log gives away elsewhere: it repeats a value sent under a key such as ``full_name``
-    or ``search_query``, or holds two adjacent words of such a name.
-    """
-    examined = materialize(_examine(_free_texts(events)))
-    phrase = F.explode("phrases").alias("phrase")
-    declared = examined.where("is_declared").select("kind", phrase).distinct()
-    suspects = examined.where(~_has_key(DENIED_KEYS))
-    repeating = lookup(
-        suspects.where(~F.col("has_shape")).select("*", phrase),
-        declared,
-        declared.columns,
-        "left_semi",
-    )
-    return (
-        stack([suspects.where("has_shape"), repeating.drop("phrases", "phrase").distinct()])
-        .groupBy("event_name", "param", "kind")
-        .agg(
-            F.sum("entries").alias("entries"),
-            F.count_distinct("digest").alias("distinct_values"),
-            F.min("first_shard").alias("first_shard"),
-            F.max("last_shard").alias("last_shard"),
-        )
-    )

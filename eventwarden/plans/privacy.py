@@ -7,12 +7,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventwarden.operators import consent, pii, privacy
+from eventwarden.operators import consent, free_text, pii, privacy
 from eventwarden.plans.common import DEFAULT_LOADS, DEFAULT_RUN_DATE
 from eventwarden.sources.incremental import UpsertTable
 from eventwarden.sources.scratch import output_path
 from eventwarden.sources.shards import Shards, scan_events
 from eventwarden.sources.sinks import gathered, replace_partitions, replace_table
+from eventwarden.sources.tables import CRM_CONTACTS, HELP_EVENTS, SEARCH_LOG
 
 
 def consent_audit(
@@ -89,4 +90,11 @@ def pii_in_params(spark: SparkSession, source: str) -> DataFrame:
 
 def pii_in_free_text(spark: SparkSession, source: str) -> DataFrame:
     """Counts of names, postal addresses and search text hidden under harmless keys."""
-    return pii.pii_in_free_text(scan_events(spark, source))
+    return free_text.pii_in_free_text(scan_events(spark, source))
+
+
+def help_centre_pii(spark: SparkSession, source: str) -> DataFrame:
+    """The same counts for the help centre's export, helped by the CRM's people and its searches."""
+    contacts, searches = CRM_CONTACTS.read(spark, source), SEARCH_LOG.read(spark, source)
+    events = HELP_EVENTS.read_checked(spark, source)
+    return free_text.pii_in_free_text(events, free_text.known_texts(contacts, searches))

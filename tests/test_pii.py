@@ -1,7 +1,14 @@
 """All names, addresses, emails and numbers here are made up for the tests."""
 
-from eventwarden.operators import pii
+from pathlib import Path
+
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
+from eventwarden.operators import free_text, pii
+from eventwarden.operators.dictionary import param_entries
 from eventwarden.plans import privacy
+from eventwarden.sources.tables import CRM_CONTACTS, HELP_EVENTS
 from tests.building import event, frame
 from tests.comparing import bag
 
@@ -42,11 +49,24 @@ def test_names_and_addresses_are_found_by_their_shape(spark):
         "Jo Vantreek, Farnholzstraße 7a": {"person_name", "postal_address"},
         "  at app.Wallet.run(line 4)\n" * 1000 + "for Jo Vantreek": {"person_name"},
         "  at app.Wallet.run(line 4)\n" * 1000: set(),
+        "Isolde\nVantreek": {"person_name"},
+        "Isolde+Vantreek": {"person_name"},
+        "Isolde_Vantreek.pdf": {"person_name"},
+        "ISOLDE VANTREEK": {"person_name"},
+        "Vantreek, Isolde": {"person_name"},
+        "Isolde de la Vantreek": {"person_name"},
+        "Isolde Page": {"person_name"},
+        "Page, Isolde": {"person_name"},
+        "VIA QUARROW 92\nFENWOLD": {"postal_address"},
+        "help://find?q=knee&page=1": {"search_text"},
+        "Water Damage": set(),
+        "Home Page": set(),
+        "10 Street": set(),
         "Internal Server Error": set(),
         "Socket closed by peer": set(),
         "20 tiles came off": set(),
     }
-    assert findings(spark, pii.pii_in_free_text, expected) == expected
+    assert findings(spark, free_text.pii_in_free_text, expected) == expected
 
 
 def test_values_that_the_log_declares_elsewhere_are_found_in_any_case(spark):
@@ -54,14 +74,15 @@ def test_values_that_the_log_declares_elsewhere_are_found_in_any_case(spark):
     expected = {
         "call anne vantreek back": {"person_name"},
         "KNEE  scan refund?": {"search_text"},
+        "vantreek,anne": {"person_name"},
         "scan refund": set(),
     }
-    assert findings(spark, pii.pii_in_free_text, expected, declared) == expected
+    assert findings(spark, free_text.pii_in_free_text, expected, declared) == expected
 
 
 def test_text_as_long_as_the_reported_search_is_search_text(spark):
     rows = [event("search_performed", query_length=9, label="lost keys", environment="nine_long")]
-    found = pii.pii_in_free_text(frame(spark, rows + rows))
+    found = free_text.pii_in_free_text(frame(spark, rows + rows))
     assert bag(found, "param", "kind", "entries", "distinct_values") == {
         ("label", "search_text", 2, 1): 1
     }
@@ -72,3 +93,46 @@ def test_only_the_free_text_key_of_the_samples_is_reported(spark, samples):
     assert set(bag(found, "param", "kind")) == {("note", "person_name"), ("note", "postal_address")}
     texts = [name for name, data_type in found.dtypes if data_type == "string"]
     assert texts == ["event_name", "param", "kind"]
+
+
+def test_a_search_of_one_word_is_found_by_its_length_or_as_a_known_one(spark):
+    rows = [
+        event("search_performed", query_length=8, label="diabetes"),
+        event("search_performed", query_length=6, search_query="asthma"),
+        event("x", detail="Asthma", context="rain"),
+    ]
+    found = free_text.pii_in_free_text(frame(spark, rows))
+    assert set(bag(found, "param", "kind")) == {("label", "search_text"), ("detail", "search_text")}
+
+
+def test_wording_from_many_devices_is_the_apps_own_unless_it_is_a_known_name(spark):
+    rows = [
+        event("x", device=f"d{number}", title="Hill Walking", by="Jo Vantreek", note="solar panel")
+        for number in range(30)
+    ]
+    rows += [event("x", shouted="SOLAR ROOF", query="hill walking", full_name="Jo Vantreek")]
+    found = free_text.pii_in_free_text(frame(spark, rows))
+    assert bag(found, "param", "kind", "entries") == {("by", "person_name", 30): 1}
+
+
+def test_no_value_reaches_scratch_space(spark):
+    def stored():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("part-*"))
+
+    before = stored()
+    free_text.pii_in_free_text(frame(spark, [event("x", note="Isolde Vantreek, 3 Quarrow Lane")]))
+    content = str([pq.read_table(part).to_pylist() for part in stored() - before]).lower()
+    assert "note" in content
+    assert not any(word in content for word in ("isolde", "vantreek", "quarrow"))
+
+
+def test_the_help_centres_customers_are_found_without_being_known(spark, samples):
+    events, people = (table.read(spark, samples / "sf0.1") for table in (HELP_EVENTS, CRM_CONTACTS))
+    found = free_text.suspect_values(events, salt="test").where("kind = 'person_name'")
+    digest = F.xxhash64(F.lit("test"), "string_value").alias("digest")
+    values = param_entries(events, "event_name").where("param = 'label'").select("*", digest)
+    values = values.distinct().join(found, ["event_name", "param", "digest"], "left")
+    names = people.select(F.concat("given_name", F.lit(" "), "family_name").alias("string_value"))
+    customers = bag(values.join(names, "string_value", "left_semi"), "kind")
+    assert customers["person_name",] > 0.95 * customers.total() > 50
+    assert set(bag(values.where("event_name = 'help_article_viewed'"), "kind")) == {(None,)}
