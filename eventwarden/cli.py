@@ -20,6 +20,7 @@ from eventwarden.plans import (
     funnels,
     lifecycle,
     live,
+    monitoring,
     privacy,
     reconciliation,
     releases,
@@ -32,11 +33,12 @@ from eventwarden.plans import (
 )
 from eventwarden.session import build_session
 from eventwarden.sources.scratch import scratch_scope
-from eventwarden.sources.shards import Shards
+from eventwarden.sources.shards import PLATFORM_SETTING, Shards
 
 Job = Callable[..., DataFrame]
 
 JOB_MODULES = (
+    monitoring,
     staging,
     admission,
     validation,
@@ -96,9 +98,10 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--source", required=True, help="the folder of the input tables")
         command.add_argument("--save", help="write the result as Parquet to this new folder")
         command.add_argument("--show", type=int, default=20, help="how many result rows to print")
+        command.add_argument("--platform-column", help="such as device.operating_system")
         hints = get_type_hints(job)
         for parameter in inspect.signature(job).parameters.values():
-            if parameter.kind is parameter.KEYWORD_ONLY:
+            if parameter.kind is parameter.KEYWORD_ONLY and parameter.name != "platform_column":
                 _add_option(command, parameter.name, hints[parameter.name], parameter.default)
     return parser
 
@@ -108,6 +111,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     name, source, save, show = map(options.pop, ("job", "source", "save", "show"))
     spark = build_session(f"eventwarden {name}")
+    if platform_column := options.pop("platform_column"):
+        spark.conf.set(PLATFORM_SETTING, platform_column)
     with scratch_scope(spark):
         result = list_jobs()[name](spark, source, **options)
         if save:

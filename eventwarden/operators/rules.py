@@ -1,4 +1,4 @@
-"""The rule catalog: completeness, uniqueness and conformity of events.
+"""The rule catalog: completeness, uniqueness, conformity, timeliness and consistency of events.
 
 A rule is data: what it looks at, what violates it and how much of that is tolerated. Results are
 alerts per UTC date, platform and event name, and unlike the daily checks they keep the OK rows.
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventwarden.functions.events import EVENT_ORDER, event_date, named
+from eventwarden.functions.events import EVENT_ORDER, app_version, event_date, named
 from eventwarden.functions.logic import as_rows, first_match, holds, record, translate
 from eventwarden.functions.numbers import percent
 from eventwarden.functions.params import number_param, param, unpacked_params
@@ -180,7 +180,24 @@ def rule_catalog(rule_ids: Sequence[str] = ()) -> list[Rule]:
     return [rule for rule in rules if not rule_ids or rule.rule_id in rule_ids]
 
 
-def _tally_row_rules(events: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
+def timeliness_consistency_rules(
+    allowed_lag_days: int = 1, warning_above: float = 1, critical_above: float = 5
+) -> list[RowRule]:
+    """Events arrive neither late nor before they happen, and their fields agree with each other."""
+    lag, platform = F.datediff("shard_date", event_date()), F.upper("platform")
+    urgent, minor = (Severity(level, warning_above, critical_above) for level in ("P1", "P2"))
+    return [
+        RowRule("T-01", urgent, lag > allowed_lag_days),
+        RowRule("T-02", minor, lag < 0),
+        RowRule("CS-01", urgent, F.upper(param("platform")) != platform),
+        RowRule("CS-02", minor, F.upper("device.operating_system") != platform),
+        RowRule("CS-03", urgent, param("app_version") != app_version()),
+    ]
+
+
+def _tally_row_rules(
+    events: DataFrame, rules: Sequence[RowRule], group: Sequence[str] = GROUP
+) -> DataFrame:
     """Count for any number of rules in one scan and one aggregation."""
     if all(rule.events for rule in rules):
         events = filter_events(events, sorted({name for rule in rules for name in rule.events}))
@@ -193,10 +210,10 @@ def _tally_row_rules(events: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
         events = select_once(events, *events.drop("event_params").columns, unpacked_params())
     return (
         events.withColumn("event_date", event_date())
-        .select(*GROUP, *(rule.verdict().alias(name) for name, rule in verdicts.items()))
-        .groupBy(*GROUP)
+        .select(*group, *(rule.verdict().alias(name) for name, rule in verdicts.items()))
+        .groupBy(*group)
         .agg(F.array(*tallies).alias("tallies"))
-        .select(*GROUP, F.inline("tallies"))
+        .select(*group, F.inline("tallies"))
         .where(F.col("total") > 0)
     )
 
@@ -224,6 +241,25 @@ def _tally_unique_rules(events: DataFrame, rules: Sequence[UniqueRule]) -> DataF
     )
 
 
+def _graded(tallies: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    rate = F.col("anomaly_rate_pct")
+    priorities = {rule.rule_id: rule.severity.priority for rule in rules}
+    statuses = {rule.rule_id: rule.severity.status(rate) for rule in rules}
+    return (
+        tallies.withColumn("anomaly_rate_pct", percent("anomaly_count", "total"))
+        .withColumn("priority", translate("check_id", priorities))
+        .withColumn("alert_status", translate("check_id", statuses))
+    )
+
+
+def evaluate_by_shard(events: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
+    """Row rules per day of arrival, which unlike the event's date does not rest on its clock."""
+    group = ("shard_date", "platform", "event_name")
+    figures = ("total", "anomaly_count", "anomaly_rate_pct")
+    graded = _graded(_tally_row_rules(events, rules, group), rules)
+    return graded.select("check_id", *group, "priority", *figures, "alert_status")
+
+
 def evaluate_rules(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One alert row per rule, UTC date, platform and event name that has events in scope."""
     tallies = []
@@ -231,14 +267,7 @@ def evaluate_rules(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         of_kind = [rule for rule in rules if isinstance(rule, kind)]
         if of_kind:
             tallies.append(tally(events, of_kind))
-    rate = F.col("anomaly_rate_pct")
-    return as_alerts(
-        stack(tallies).withColumn("anomaly_rate_pct", percent("anomaly_count", "total")),
-        priority=translate("check_id", {rule.rule_id: rule.severity.priority for rule in rules}),
-        alert_status=translate(
-            "check_id", {rule.rule_id: rule.severity.status(rate) for rule in rules}
-        ),
-    )
+    return as_alerts(_graded(stack(tallies), rules))
 
 
 def rule_pass_rate(results: DataFrame) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventwarden.operators import gates
+from eventwarden.operators import delivery, gates
+from eventwarden.plans.common import read_outcomes
 from eventwarden.sources.scratch import output_path
+from eventwarden.sources.shards import scan_events
 from eventwarden.sources.sinks import replace_table
-from eventwarden.sources.tables import TRACKER_CALLS
+from eventwarden.sources.tables import EVENT_CATALOG, TRACKER_CALLS
 
 
 def _deliver(calls: DataFrame, path: str) -> DataFrame:
@@ -25,3 +27,13 @@ def admit_payments(spark: SparkSession, source: str, *, output: str | None = Non
     """Store the payloads of valid, consented payment calls; quarantine the rest with a reason."""
     calls = gates.admit_payments(TRACKER_CALLS.read(spark, source))
     return _deliver(calls, output_path(spark, output, "payment_calls"))
+
+
+def tracker_delivery(spark: SparkSession, source: str) -> DataFrame:
+    """Conversions that were lost on the way, sent although blocked, or sent past the tracker."""
+    return delivery.tracker_delivery(
+        TRACKER_CALLS.read(spark, source),
+        scan_events(spark, source),
+        EVENT_CATALOG.read(spark, source),
+        read_outcomes(spark, source),
+    )

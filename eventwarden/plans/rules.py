@@ -73,3 +73,21 @@ def rule_pass_rate(
 ) -> DataFrame:
     """The daily share of rule evaluations that pass, the headline figure for data quality."""
     return rules.rule_pass_rate(_evaluate(rules.rule_catalog(), spark, source, run_date))
+
+
+def timeliness_consistency_rules(
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    allowed_lag_days: int = 1,
+    warning_above: float = 1,
+    critical_above: float = 5,
+    platform_column: str | None = None,
+) -> DataFrame:
+    """Store a status per shard for whether events come on time and their fields agree."""
+    events = scan_events(spark, source, Shards.before(run_date), platform_column)
+    chosen = rules.timeliness_consistency_rules(allowed_lag_days, warning_above, critical_above)
+    path = output_path(spark, output, "timeliness_consistency_history")
+    return publish_report(rules.evaluate_by_shard(events, chosen), path, run_date)

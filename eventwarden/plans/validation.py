@@ -54,7 +54,7 @@ def validation_suite(
     *,
     output: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
-    platform_column: str = "platform",
+    platform_column: str | None = None,
 ) -> DataFrame:
     """Run the five daily checks, store their alerts in the history and return them by urgency."""
     events = scan_events(spark, source, platform_column=platform_column)
@@ -70,11 +70,13 @@ def alert_feed(
     output: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
     priority: str = "P0",
+    platform_column: str | None = None,
 ) -> DataFrame:
     """A run's P0 or P1 alerts as a feed of their own; the checks run only if it is not stored."""
     history = AlertHistory(spark, output)
     if run_date not in history.run_dates():
-        history.append_alerts(checks.run_checks(scan_events(spark, source), [run_date]), [run_date])
+        events = scan_events(spark, source, platform_column=platform_column)
+        history.append_alerts(checks.run_checks(events, [run_date]), [run_date])
     return history.feed(run_date, priority)
 
 
@@ -86,7 +88,7 @@ def alert_history_backfill(
     first_run: date = DEFAULT_RUN_DATE - timedelta(days=6),
     last_run: date = DEFAULT_RUN_DATE,
     rerun: Sequence[date] | None = None,
-    platform_column: str = "platform",
+    platform_column: str | None = None,
 ) -> DataFrame:
     """Fill in the run dates that the alert history lacks, and return the whole history.
 
@@ -107,11 +109,16 @@ def alert_history_backfill(
 
 
 def alert_triage(
-    spark: SparkSession, source: str, *, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    source: str,
+    *,
+    run_date: date = DEFAULT_RUN_DATE,
+    platform_column: str | None = None,
 ) -> DataFrame:
     """The day's alerts as incidents, each with its owning team and known audit findings."""
+    events = scan_events(spark, source, platform_column=platform_column)
     return alerts.triage_alerts(
-        _one_run(checks.run_checks, scan_events(spark, source), run_date),
+        _one_run(checks.run_checks, events, run_date),
         EVENT_CATALOG.read(spark, source),
         AUDIT_FINDINGS.read(spark, source),
     )
@@ -124,6 +131,7 @@ def incident_durations(
     output: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
     runs: int = 7,
+    platform_column: str | None = None,
 ) -> DataFrame:
     """How long each incident in the alert history lasted, against the time allowed to fix it.
 
@@ -131,7 +139,13 @@ def incident_durations(
     """
     first_run = run_date - timedelta(days=runs - 1)
     history = alert_history_backfill(
-        spark, source, output=output, first_run=first_run, last_run=run_date, rerun=[]
+        spark,
+        source,
+        output=output,
+        first_run=first_run,
+        last_run=run_date,
+        rerun=[],
+        platform_column=platform_column,
     )
     return alerts.incident_durations(history, run_date)
 

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventwarden.operators import forecast, profiling, volume
+from eventwarden.operators import forecast, profiling, repeats, volume
 from eventwarden.plans.common import DEFAULT_RUN_DATE
 from eventwarden.sources.scratch import output_path
 from eventwarden.sources.shards import Shards, scan_events
@@ -36,7 +36,7 @@ def volume_zscores(
     *,
     run_date: date = DEFAULT_RUN_DATE,
     min_avg: float = 100,
-    platform_column: str = "platform",
+    platform_column: str | None = None,
 ) -> DataFrame:
     """Last week's z-score and status for every monitored series, the unremarkable ones too."""
     events = scan_events(spark, source, Shards.before(run_date, LOOKBACK_DAYS), platform_column)
@@ -51,7 +51,7 @@ def volume_alerts(
     output: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
     min_avg: float = 100,
-    platform_column: str = "platform",
+    platform_column: str | None = None,
 ) -> DataFrame:
     """Publish the days on which an event's volume strayed from its baseline, most urgent first."""
     scores = volume_zscores(
@@ -81,3 +81,8 @@ def volume_forecast(
 def approx_event_reach(spark: SparkSession, source: str) -> DataFrame:
     """Devices per event by day and trailing week, to tell broad changes from a looping device."""
     return profiling.approx_event_reach(scan_events(spark, source))
+
+
+def rapid_repeats(spark: SparkSession, source: str) -> DataFrame:
+    """Builds that double or over-fire events without a business key, such as screen views."""
+    return repeats.rapid_repeats(scan_events(spark, source))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -16,24 +17,24 @@ JOBS = list_jobs()
 SPECIFIED = [name for name in JOBS if name in specified_names()]
 
 
-def test_only_estimates_heuristics_and_arrival_order_lack_a_specification():
+def test_only_estimates_heuristics_arrival_order_and_free_wording_lack_a_specification():
     assert set(JOBS) - set(SPECIFIED) == {
         "approx_param_profile",
         "claim_abandonment_model",
         "volume_forecast",
         "pii_in_free_text",
+        "help_centre_pii",
         "stream_dedupe",
+        "daily_monitoring_run",
     }
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, session, samples, unruly, tmp_path_factory):
+def comparisons(request, session, unruly, tmp_path_factory):
     """The selected comparisons, run a few at a time since a small job keeps only one core busy."""
-    sources = {
-        "sample": str(samples / "sf0.01"),
-        "unruly": unruly,
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+    sources = {"unruly": unruly, "empty": write_tables(tmp_path_factory.mktemp("empty"))}
+    if samples := os.environ.get("TEST_DATA_DIR"):
+        sources["sample"] = os.path.join(samples, "sf0.01")
 
     def compare(name, tables):
         with scratch_scope(session):
@@ -42,12 +43,14 @@ def comparisons(request, session, samples, unruly, tmp_path_factory):
     selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
     cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
     pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(compare, *case) for case in cases}
+    yield {case: pool.submit(compare, *case) for case in cases if case[1] in sources}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["sample", "unruly", "empty"])
 @pytest.mark.parametrize("name", SPECIFIED)
 def test_job_returns_what_its_specification_returns(comparisons, name, tables):
+    if (name, tables) not in comparisons:
+        pytest.skip("TEST_DATA_DIR is not set")
     rows_compared = comparisons[name, tables].result()
     assert rows_compared > 0 or tables == "empty"

@@ -1,10 +1,12 @@
+from collections import Counter
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from eventwarden.operators.timeline import Measure, running
-from tests.comparing import keyed
+from eventwarden.cli import list_jobs
+from eventwarden.operators.timeline import HOT_KEY_SETTING, Measure, running
+from tests.comparing import assert_as_specified, bag
 
 
 @pytest.fixture
@@ -21,25 +23,28 @@ def rows():
 
 @pytest.mark.parametrize("hot_above", [60, 1000], ids=["hot keys", "no hot key"])
 @pytest.mark.parametrize("strict", [False, True])
-@pytest.mark.parametrize(("tiebreak", "backwards"), [(None, False), (None, True), ("id", False)])
+@pytest.mark.parametrize(
+    ("tiebreak", "backwards", "distinct"),
+    [(None, False, False), (None, True, True), ("id", False, True)],
+)
 def test_running_equals_looking_at_every_earlier_row(
-    spark, configure, rows, hot_above, strict, tiebreak, backwards
+    spark, configure, rows, hot_above, strict, tiebreak, backwards, distinct
 ):
     def position(row):
         return (-row[2] if backwards else row[2], row[0] if tiebreak else 0)
 
-    expected = {}
-    for row in set(rows):
+    counted, expected = set(rows) if distinct else rows, Counter()
+    for row in counted:
         values = [
             other[3]
-            for other in set(rows)
+            for other in counted
             if other[1] == row[1] and other[3] is not None
             if position(other) < position(row) or (position(other) == position(row) and not strict)
         ]
         measures = (sum(values), min(values)) if values else (None, None)
-        expected[row[0]] = (*measures, rows.count(row))
+        expected[row[0], *measures] += 1
 
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False, HOT_KEY_SETTING: hot_above})
     result = running(
         spark.createDataFrame(rows, "id bigint, key string, event_timestamp bigint, value bigint"),
         ["key"],
@@ -47,6 +52,26 @@ def test_running_equals_looking_at_every_earlier_row(
         strict=strict,
         backwards=backwards,
         tiebreak=tiebreak,
-        hot_above=hot_above,
+        distinct=distinct,
     )
-    assert keyed(result, "id", "total", "lowest", "copies") == expected
+    assert bag(result, "id", "total", "lowest") == expected
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "consent_history",
+        "consent_state",
+        "duplicate_gaps",
+        "event_validity",
+        "events_without_consent",
+        "push_attribution",
+        "rapid_repeats",
+        "session_measures",
+        "stream_payment_confirmation",
+        "trusted_events",
+    ],
+)
+def test_jobs_give_the_same_result_when_nearly_every_key_is_sliced(spark, configure, unruly, name):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", HOT_KEY_SETTING: 2})
+    assert_as_specified(list_jobs()[name](spark, unruly), name, unruly)
