@@ -39,7 +39,7 @@ CURRENT_DEVICES = 3
 
 # Every repeat below is possessive or bounded, so matching stays linear on very long values.
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-_GAP, _WORD = r"[\s ,+_]{1,3}", r"\p{L}[\p{L}\p{M}'’-]{0,40}+"
+_GAP, _WORD = r"[\s\u00a0,+_]{1,3}", r"\p{L}[\p{L}\p{M}'’-]{0,40}+"
 _HOUSE_NUMBER = r"[0-9]{1,5}[A-Za-z]?"
 _STREET_AFTER_NAME = (
     "street|st|road|rd|avenue|ave|lane|drive|boulevard|square|terrace|crescent|quay"

@@ -20,7 +20,7 @@ def column(result, name) -> list:
 
 def bag(result, *names) -> Counter:
     """The rows, or the named columns of them, as a multiset of tuples."""
-    return _as_bag(result.select(*(names or result.columns)).collect())
+    return _as_bag(result.select(*(names or ["*"])).collect())
 
 
 def keyed(result, key, *names) -> dict:
