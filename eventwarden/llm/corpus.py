@@ -29,6 +29,12 @@ def join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return docs.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "doc_id", how)
 
 
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is null or not listed, with their columns as they are."""
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    return join_ids(rows, ids.select("doc_id"), "left_anti").select("row.*")
+
+
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     """At most ``size`` rows to fit a model on, chosen by ``doc_id`` whatever the partitioning."""
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLING_RANGE))

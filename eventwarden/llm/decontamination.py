@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from eventwarden.llm.arrays import slices
-from eventwarden.llm.corpus import id_and_text, join_ids
+from eventwarden.llm.corpus import id_and_text, without_ids
 from eventwarden.llm.latent_index import (
     PASSAGE_WORDS,
     LatentIndex,
@@ -157,16 +157,18 @@ def _search_block(
     shared = texts.sparkSession.sparkContext.broadcast(astuple(fitted))
 
     def leaks_in(docs: pa.RecordBatch, index: LatentIndex) -> list[dict]:
-        passages, best = Passages.of(docs["text"]), {}
+        passages, best, examined_to = Passages.of(docs["text"]), {}, {}
         for passage, query, cosine in index.search(passages, settings.min_cosine):
             doc, number = pair = int(passages.owners[passage]), item_numbers[query]
             best_share = best[pair]["lcs_share"] if pair in best else 0
-            if best_share == 1:
-                continue
             item, first = items[number], passages.first_words[passage]
+            if best_share == 1 or first <= examined_to.get(pair, -1):
+                continue
             words = passages.hashes[slice(*passages.words.bounds[doc : doc + 2])]
+            # A stretch also serves the hits that follow closely, or a long item would be quadratic.
             reach = len(item.words)
-            stretch = words[max(first - reach, 0) : first + PASSAGE_WORDS + reach]
+            examined_to[pair] = first + reach // 4
+            stretch = words[max(first - reach, 0) : examined_to[pair] + PASSAGE_WORDS + reach]
             evidence = item.examine(stretch.tolist(), settings)
             if evidence and evidence["lcs_share"] > best_share:
                 ids = {"doc_id": docs["doc_id"][doc].as_py(), "item_id": item.item_id}
@@ -221,4 +223,4 @@ def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The documents whose id has no leak, with all their columns. Rows without an id stay."""
-    return join_ids(docs, leaks.select("doc_id"), "left_anti").select(*docs.columns)
+    return without_ids(docs, leaks)

@@ -6,6 +6,7 @@ The folder holds ``documents``, ``pages``, ``labels`` and ``benchmark`` as ``<na
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from eventwarden.llm.corpus import join_ids, read_table
 from eventwarden.llm.cross_entropy import cross_entropy_difference
 from eventwarden.llm.decontamination import find_leaks, flag_contaminated
+from eventwarden.llm.fixity import MerkleForest, locate_corruption
 from eventwarden.llm.licenses import common_licenses, scan_licenses
 from eventwarden.llm.main_text import main_texts
 from eventwarden.llm.near_duplicates import near_duplicate_classes
@@ -20,6 +22,7 @@ from eventwarden.llm.packing import pack_documents
 from eventwarden.llm.personal_data import find_personal_data, train_tagger
 from eventwarden.llm.quality import judge_quality, learn_quality_rules
 from eventwarden.llm.spans import PATTERN_KINDS
+from eventwarden.llm.warc import hash_records, read_archives
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
@@ -73,6 +76,12 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     return judge_quality(docs, learn_quality_rules(docs, read_table(spark, source, "labels")))
 
 
+def audit_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """Where the web archives in these folders, one for each replica's name, are corrupt."""
+    forest = MerkleForest.of(hash_records(read_archives(spark, folders)))
+    return locate_corruption(forest, list(folders))
+
+
 def page_texts(spark: SparkSession, source: str) -> DataFrame:
     """The main text of every page."""
     return main_texts(read_table(spark, source, "pages"))

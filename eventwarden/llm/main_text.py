@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from eventwarden.llm.page_lines import CONTAINERS, HEADINGS, Element, Line, Page
 
 WHOLE_PAGE = frozenset({"html", "body"})
 MAIN_PARTS = frozenset({"article", "main"})
+PROSE_TAGS = HEADINGS | {"p", "blockquote"}
 
 MAX_LINK_SHARE = 0.7
 MIN_STORY_CHARS = 400
@@ -91,19 +93,23 @@ def _regions(page: PageLines, stories: set[Element]) -> dict[Element, Element |
     return regions
 
 
+def _is_prose(lines: list[Line]) -> Iterator[bool]:
+    """A line of links is a menu, unless it is the title or a single linked paragraph or heading."""
+    linked = [False, *(line.link_chars > MAX_LINK_SHARE * len(line.text) for line in lines), False]
+    for line, before, own, after in zip(lines, linked, linked[1:], linked[2:], strict=False):
+        is_single = line.links == 1 and line.element.tag in PROSE_TAGS and not (before or after)
+        yield not own or is_single or line.element.tag == "h1"
+
+
 def _eligible_regions(page: PageLines) -> list[Element | None]:
     """For each line its region, if that may be the content.
 
-    Lines of links are not. Where a page has an article with the title, or else a large article or
-    a story, only those compete, for a thread of comments can be denser and longer than its article.
+    Menus are not. Where a page has an article with the title, or else a large article or a
+    story, only those compete, for a thread of comments can be denser and longer than its article.
     """
     stories = _innermost_stories(page)
     by_element = _regions(page, stories)
 
-    def region_of(line: Line) -> Element | None:
-        is_prose = line.link_chars <= MAX_LINK_SHARE * len(line.text) or line.element.tag == "h1"
-        return by_element[line.element] if is_prose else None
-
     def standing(region: Element | None) -> int:
         if region is None:
             return 0
@@ -112,7 +118,8 @@ def _eligible_regions(page: PageLines) -> list[Element | None]:
         is_large_article = region.tag == "article" and 4 * region.chars > page.elements[0].chars
         return 2 if is_large_article or region in stories else 1
 
-    regions = [region_of(line) for line in page.lines]
+    prose = zip(page.lines, _is_prose(page.lines), strict=True)
+    regions = [by_element[line.element] if is_prose else None for line, is_prose in prose]
     standings = {region: standing(region) for region in set(regions)}
     best = max(standings.values(), default=0)
     return [region if standings[region] == best else None for region in regions]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventwarden.llm.arrays import text_function
 from eventwarden.llm.bagminhash import Bags, band_keys, parity_bitmaps, signatures, weighted_jaccard
-from eventwarden.llm.corpus import id_and_text, join_ids
+from eventwarden.llm.corpus import id_and_text, join_ids, without_ids
 from eventwarden.operators.identity import connected_components
 from eventwarden.operators.keyed import first_per_key, lookup
 from eventwarden.sources.scratch import materialize
@@ -195,7 +195,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     A null text is empty, and texts without words are copies of each other. A text of fewer words
     than a shingle matches only the same words. Rows without an id are left out, repeated rows
-    are repeated in the result, and other columns are ignored.
+    are repeated in the result, different texts under one id may join their classes, and other
+    columns are ignored.
     """
     texts = id_and_text(docs).where(F.col("doc_id").isNotNull())
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
@@ -223,10 +224,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     by_id = near_duplicate_classes(docs, similarity).groupBy("doc_id")
     verdicts = by_id.agg(F.bool_and("is_duplicate").alias("goes"), F.count("*").alias("copies"))
     affected = materialize(verdicts.where("goes OR copies > 1"))
-    kept = join_ids(docs, affected.select("doc_id"), "left_anti")
+    kept = without_ids(docs, affected)
     repeated = affected.where("NOT goes").select("doc_id")
     if not repeated.isEmpty():
         rows = join_ids(docs, repeated, "left_semi").groupBy("doc_id")
         least = F.min_by(F.struct("*"), F.struct("text")).alias("row")
         kept = kept.union(rows.agg(least).select("row.*"))
-    return kept.select(*docs.columns)
+    return kept

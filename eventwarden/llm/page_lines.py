@@ -66,6 +66,7 @@ class Line:
 
     text: str
     tags: int
+    links: int
     link_chars: int
     element: Element
 
@@ -92,8 +93,8 @@ class PageLines(HTMLParser):
         self._open: list[tuple[str, bool]] = []
         self._depth: Counter[str] = Counter()
         self._parts: list[str] = []
-        self._muted = self._tags = self._link_chars = 0
-        self.feed(OVERLONG_REFERENCE.sub("�", html))
+        self._muted = self._tags = self._links = self._link_chars = 0
+        self.feed(OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
         self.close()
         while self._open:
             self._pop()
@@ -111,6 +112,7 @@ class PageLines(HTMLParser):
                 self._close(self._block.tag)
             self._end_line()
         self._tags += 1
+        self._links += tag == "a"
         if tag in VOID:
             return
         attributes = dict(attrs)
@@ -159,8 +161,8 @@ class PageLines(HTMLParser):
         if self._muted or not self._parts:
             return
         if text := " ".join("".join(self._parts).split()):
-            self.lines.append(Line(text, self._tags, self._link_chars, self._block))
+            self.lines.append(Line(text, self._tags, self._links, self._link_chars, self._block))
             self._block.chars += len(text)
             self._block.lines += 1
             self._tags = 0
-        self._parts, self._link_chars = [], 0
+        self._parts, self._links, self._link_chars = [], 0, 0

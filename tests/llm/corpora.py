@@ -15,7 +15,7 @@ _ZIPF = list(accumulate(1 / rank for rank in range(1, len(VOCABULARY) + 1)))
 # Names that the operators use for their own columns.
 CLASHING_COLUMNS = """
     block bucket class_id digest group host ids key kept lines n_words other part path possible row
-    rule score spans start statistics verdict
+    rule score spans start statistics text.length verdict
 """.split()
 
 

@@ -11,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from eventwarden.llm.fixity import MerkleForest, locate_corruption
-from eventwarden.llm.warc import hash_records, read_archives, split_records
+from eventwarden.llm.jobs import audit_replicas
+from eventwarden.llm.warc import hash_records, split_records
 from tests.comparing import bag
 from tests.llm.corpora import table, with_clashing_columns
 
@@ -88,14 +89,14 @@ def test_files_are_compared_by_their_path_within_each_replica(spark, tmp_path):
             path.parent.mkdir(parents=True, exist_ok=True)
             path.write_bytes(content)
     folders = {replica: str(tmp_path / f"site {replica}") for replica in REPLICAS}
-    forest = MerkleForest.of(hash_records(read_archives(spark, folders)))
     columns = ("replica", "archive", "offset", "record_id", "finding")
-    assert set(bag(locate_corruption(forest, REPLICAS), *columns)) == {
+    assert set(bag(audit_replicas(spark, folders), *columns)) == {
         ("b", "day 1/x.warc.gz", len(first), "<urn:2>", "altered"),
         ("b", "y.warc.gz", len(first), "<urn:2>", "unexpected"),
         ("c", "y.warc.gz", 0, "<urn:1>", "missing"),
     }
-    assert bag(locate_corruption(forest, ["a", "b"]), "finding") == {("disputed",): 4}
+    del folders["c"]
+    assert bag(audit_replicas(spark, folders), "finding") == {("disputed",): 4}
 
 
 def test_null_empty_long_and_repeated_archives_are_sound_if_they_agree(spark):

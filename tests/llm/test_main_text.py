@@ -58,6 +58,11 @@ def test_references_are_decoded_and_white_space_is_folded_within_blocks():
     assert extract_main_text(html) == "a&amp;b 𝔘 bold link…\none\ntwo\n# why\ntail"
 
 
+def test_a_single_linked_paragraph_is_text_and_a_row_of_links_is_not():
+    html = f"<article><p>{FIRST}<p><a>Source</a><p>{SECOND}<p><a>Previous</a> | <a>Next</a>"
+    assert extract_main_text(html) == f"{FIRST}\nSource\n{SECOND}"
+
+
 def test_a_short_article_beats_long_furniture_and_furniture_alone_is_nothing():
     furniture = f"<nav>{MENU}</nav><div class=ad>{REMARK}</div><footer>{REMARK}</footer>"
     assert extract_main_text(f"{furniture}<article><p>Hi</article>") == "Hi"

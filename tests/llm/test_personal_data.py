@@ -119,7 +119,7 @@ def test_masks_replace_spans_and_odd_rows_pass_unchanged(spark, tagger):
     masked = mask_personal_data(docs.selectExpr("*", "0L AS n_chars"), tagger)
     expected = 'ka +[CARD] lo [EMAIL] mi token = "[SECRET]" ne'
     assert bag(masked.where("doc_id = 9"), "text", "n_chars") == {(expected, len(expected)): 1}
-    untouched = bag(masked.where("n_chars = 0"), *docs.columns)
+    untouched = bag(masked.where("n_chars = 0").drop("n_chars"))
     assert untouched == bag(docs.where("doc_id IS DISTINCT FROM 9"))
     assert column(find_personal_data(docs.where("doc_id < 4"), tagger), "spans") == [[]] * 4
 
