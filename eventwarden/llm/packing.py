@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched, pairwise
 from pathlib import Path
 
@@ -16,17 +18,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from eventwarden.llm.arrays import bounds_of, slices
+from eventwarden.llm.arrays import bounds_of
 from eventwarden.llm.corpus import id_and_text
 
 TOKEN_ID = np.dtype("<u4")
 SEQUENCES_PER_WORKER = 1 << 32
 WORD_TABLE_BYTES = 32 << 20
-WORDS_PER_CALL = 512
+WORDS_PER_CALL = 256
+WORD_MARKER = " ~ "
 SEQUENCES_PER_BATCH = 256
 
 # Tells tokenizers that drop white space and never look across it from the others.
-SPACING_PROBE = " It's  two\twords,\n\nor 12 3 ?! ́e é \r\n"
+SPACING_PROBE = " It's  two\twords,\n\nor 12 3 ?! \u0301e é \r\n"
 
 PIECES = pa.schema(
     [
@@ -123,38 +126,72 @@ class HarmonicPacker:
         return self.last_class, taken
 
 
+def _encode(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(encoding.ids, TOKEN_ID)
+
+
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    for text in texts:
-        yield np.array(tokenizer.encode(text.as_py(), add_special_tokens=False).ids, TOKEN_ID)
+    return (_encode(tokenizer, text.as_py()) for text in texts)
+
 
+def _encode_words(tokenizer: Tokenizer, words: Sequence[str]) -> pa.Array:
+    """The list of ids of each word.
+
+    One call with a marker after each word is fastest. If a word has the marker's id too, the ends
+    cannot be told, and each word gets a call of its own.
+    """
+    marker = _encode(tokenizer, WORD_MARKER)
+    marked = _encode(tokenizer, WORD_MARKER.join([*words, ""]))
+    ends = np.flatnonzero(np.isin(marked, marker))
+    if len(marker) == 1 and len(ends) == len(words):
+        lengths = np.diff(ends, prepend=-1) - 1
+        return pa.ListArray.from_arrays(bounds_of(lengths), np.delete(marked, ends))
+    return pa.array([_encode(tokenizer, word) for word in words], pa.list_(pa.uint32()))
+
+
+class WordTable:
+    """Tokenises each distinct word once, and puts texts together from the results.
+
+    The table starts afresh when it has outgrown ``WORD_TABLE_BYTES``.
+    """
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    """Tokenise each distinct word once, and put the texts together from the results."""
-    split = pc.ascii_split_whitespace(texts)
-    text_bounds, words = split.offsets.to_pylist(), split.flatten().dictionary_encode()
-    ids, lengths = [np.empty(0, TOKEN_ID)], [np.empty(0, np.int64)]
-    for start in range(0, len(words.dictionary), WORDS_PER_CALL):
-        some = words.dictionary[start : start + WORDS_PER_CALL].to_numpy(False).tolist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, TOKEN_ID))
-        lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    table = pa.ListArray.from_arrays(bounds_of(np.concatenate(lengths)), np.concatenate(ids))
-    for start, end in pairwise(text_bounds):
-        yield table.take(words.indices[start:end]).values.to_numpy()
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer = tokenizer
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = split.flatten().dictionary_encode()
+        rows = self._rows_of(words.dictionary)[words.indices.to_numpy()]
+        for start, end in pairwise(split.offsets.to_pylist()):
+            yield self.ids.take(rows[start:end]).values.to_numpy()
+
+    def _rows_of(self, distinct_words: pa.Array) -> np.ndarray:
+        if self.words.nbytes + self.ids.nbytes > WORD_TABLE_BYTES:
+            self.words, self.ids = self.words[:0], self.ids[:0]
+        places = pc.index_in(self.words, distinct_words)
+        rows = np.full(len(distinct_words), -1)
+        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        new = distinct_words.filter(rows < 0)
+        rows[rows < 0] = len(self.words) + np.arange(len(new))
+        calls = batched(new.to_numpy(False), WORDS_PER_CALL)
+        encoded = [_encode_words(self.tokenizer, some) for some in calls]
+        self.words = pa.concat_arrays([self.words, new])
+        self.ids = pa.concat_arrays([self.ids, *encoded])
+        return rows
 
 
 def _documents(
     batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, end_id: int
 ) -> Iterator[Piece]:
-    probe = pa.array([SPACING_PROBE])
-    separable = np.array_equal(*_encode_by_word(tokenizer, probe), *_encode_whole(tokenizer, probe))
-    encode = _encode_by_word if separable else _encode_whole
-    end = np.array([end_id], TOKEN_ID)
+    by_word, whole = WordTable(tokenizer).encode, partial(_encode_whole, tokenizer)
+    probe, end = pa.array([SPACING_PROBE]), np.array([end_id], TOKEN_ID)
+    encode = by_word if np.array_equal(*by_word(probe), *whole(probe)) else whole
     for batch in batches:
-        for part in slices(batch["text"], max_bytes=WORD_TABLE_BYTES):
-            doc_ids, texts = batch["doc_id"][part].to_pylist(), batch["text"][part]
-            for doc_id, ids in zip(doc_ids, encode(tokenizer, texts), strict=True):
-                yield Piece(doc_id, len(ids) + 1, 0, np.concatenate((ids, end)))
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"]), strict=True):
+            yield Piece(doc_id, len(ids) + 1, 0, np.concatenate((ids, end)))
 
 
 def _piece_rows(numbered_bins: Iterable[tuple[int, Bin]]) -> Iterator[tuple]:
@@ -190,6 +227,8 @@ def pack_documents(
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()

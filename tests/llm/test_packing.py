@@ -56,7 +56,8 @@ def test_little_is_padding(count):
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_the_pieces_give_back_the_ids_of_every_document(spark, tokenizers, name):
     random = Random(1)
-    parts = [" ", "\n", "\xa0", "\x1c", "it", "'s", "É", "́", "Σ", "12", "?!", "<|endoftext|>"]
+    parts = [" ", "\n", "\xa0", "\x1c", "it", "'s", "É", "\u0301", "Σ", "12", "?!", "~"]
+    parts += ["<|endoftext|>"]
     texts = ["".join(random.choices(parts, k=random.randrange(30))) for _ in range(300)]
     texts += [prose(random, random.randrange(400)) for _ in range(100)]
     path, docs = os.path.join(tokenizers, name), documents(spark, enumerate(texts))
