@@ -9,16 +9,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # The increment and the two multipliers of the SplitMix64 generator.
 STRIDE = np.uint64(0x9E3779B97F4A7C15)
 FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
 SLICE_BYTES = 1 << 19
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one."""
@@ -85,6 +90,37 @@ def slices(*texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise([0, *starts[1:].tolist(), len(sizes)]))
 
 
+def regrouped(batches: Batches, max_bytes: int) -> Batches:
+    """The same rows in batches of about ``max_bytes`` of ``text``, be they larger or smaller."""
+    waiting, size = [], 0
+    for batch in batches:
+        for part in slices(batch["text"], max_bytes=min(max_bytes, SLICE_BYTES)):
+            waiting.append(batch[part])
+            if (size := size + waiting[-1].nbytes) >= max_bytes:
+                yield pa.concat_batches(waiting)
+                waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen, send texts to Python in small batches.
+
+    The JVM holds several copies of a batch outside its heap, which at Spark's default of 64 MB
+    can take an executor beyond its memory overhead.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def map_batches(
+    rows: DataFrame, transform: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for wide rows, such as whole texts."""
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(transform, schema)
+
+
 def text_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """Make a column function from one that maps arrays of texts to an array of the same length.
 
@@ -95,4 +131,5 @@ def text_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..
         texts = [column.fill_null("") for column in columns]
         return pa.concat_arrays([compute(*(t[part] for t in texts)) for part in slices(*texts)])
 
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(apply, returns)

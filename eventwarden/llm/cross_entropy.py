@@ -18,7 +18,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventwarden.llm.arrays import bounds_of, expand, mix, pack, runs_of, slices, unpack
+from eventwarden.llm.arrays import (
+    Batches,
+    bounds_of,
+    expand,
+    map_batches,
+    mix,
+    pack,
+    regrouped,
+    runs_of,
+    slices,
+    unpack,
+)
 from eventwarden.llm.words import Words, fold_case
 from eventwarden.sources.scratch import materialize
 
@@ -63,13 +74,12 @@ def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _vocabulary(target: DataFrame, settings: NgramSettings) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"], max_bytes=settings.block_bytes):
-                hashes, _ = _hashed_words(batch["text"][part])
-                yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["word", "n"])
+    def count(batches: Batches) -> Batches:
+        for batch in regrouped(batches, settings.block_bytes):
+            hashes, _ = _hashed_words(batch["text"])
+            yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["word", "n"])
 
-    partial = target.select("text").mapInArrow(count, "word long, n long")
+    partial = map_batches(target.select("text"), count, "word long, n long")
     totals = partial.groupBy("word").agg(F.sum("n").alias("n"))
     commonest = totals.where(F.col("n") >= settings.min_count).orderBy(F.desc("n"), "word")
     return commonest.limit(settings.max_vocabulary).toArrow()["word"].to_numpy()
@@ -79,23 +89,22 @@ def _blocks(texts: DataFrame, vocabulary: np.ndarray, settings: NgramSettings) -
     """The documents as token ids, each closed by a boundary, in numbered blocks."""
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Batches) -> Batches:
         index = pd.Index(shared.value)
-        for batch in batches:
-            for part in slices(batch["text"], max_bytes=settings.block_bytes):
-                hashes, counts = _hashed_words(batch["text"][part])
-                ids = index.get_indexer(hashes) + FIRST_WORD
-                block = {
-                    "doc_ids": pa.ListArray.from_arrays([0, len(counts)], batch["doc_id"][part]),
-                    "in_target": [pack(batch["in_target"][part].to_numpy(False))],
-                    "lengths": [pack(counts + 1)],
-                    "tokens": [pack(np.insert(ids, counts.cumsum(), BOUNDARY))],
-                }
-                yield pa.record_batch(block)
+        for batch in regrouped(batches, settings.block_bytes):
+            hashes, counts = _hashed_words(batch["text"])
+            ids = index.get_indexer(hashes) + FIRST_WORD
+            block = {
+                "doc_ids": pa.ListArray.from_arrays([0, len(counts)], batch["doc_id"]),
+                "in_target": [pack(batch["in_target"].to_numpy(False))],
+                "lengths": [pack(counts + 1)],
+                "tokens": [pack(np.insert(ids, counts.cumsum(), BOUNDARY))],
+            }
+            yield pa.record_batch(block)
 
     schema = "doc_ids array<long>, in_target binary, lengths binary, tokens binary"
-    numbered = texts.mapInArrow(encode, schema).withColumn("block", F.monotonically_increasing_id())
-    return materialize(numbered)
+    blocks = map_batches(texts, encode, schema)
+    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
 def _open_block(block: pa.Table | pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -133,13 +142,13 @@ def _block_counts(blocks: DataFrame, shards: int, settings: NgramSettings) -> Da
             columns = dict(zip(("keys", "target", "background"), map(pack, table[:, rows])))
             yield {"block": block["block"][0].as_py(), "shard": int(shard[rows[0]]), **columns}
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         for batch in batches:
             for row in range(len(batch)):
                 yield pa.RecordBatch.from_pylist(list(count_block(batch.slice(row, 1))))
 
     schema = "block long, shard long, keys binary, target binary, background binary"
-    return blocks.drop("doc_ids").mapInArrow(count, schema)
+    return map_batches(blocks.drop("doc_ids"), count, schema)
 
 
 def _total_counts(shard: pa.Table) -> pa.Table:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from eventwarden.llm.arrays import slices
+from eventwarden.llm.arrays import Batches, map_batches, slices
 from eventwarden.llm.corpus import id_and_text, without_ids
 from eventwarden.llm.latent_index import (
     PASSAGE_WORDS,
@@ -175,13 +175,13 @@ def _search_block(
                 best[pair] = {**ids, **evidence, "cosine": min(cosine, 1.0)}
         return list(best.values())
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Batches) -> Batches:
         index = LatentIndex(*shared.value)
         for batch in batches:
             for part in slices(batch["text"]):
                 yield pa.RecordBatch.from_pylist(leaks_in(batch[part], index), LEAKS)
 
-    return materialize(texts.mapInArrow(search, from_arrow_schema(LEAKS)))
+    return materialize(map_batches(texts, search, from_arrow_schema(LEAKS)))
 
 
 def find_leaks(

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventwarden.llm.arrays import bounds_of, expand, runs_of, slices
+from eventwarden.llm.arrays import Batches, bounds_of, expand, map_batches, runs_of, slices
 from eventwarden.llm.corpus import bounded_sample
 from eventwarden.llm.words import Words, fold_case
 from eventwarden.sources.scratch import materialize
@@ -85,7 +85,7 @@ def _sum_over(
     """Let each task add its batches into an array, and sum these in a tree, part by part."""
     parts = -(-size // VALUES_PER_PART)
 
-    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def accumulate(batches: Batches) -> Batches:
         total = np.zeros((parts, VALUES_PER_PART))
         for batch in batches:
             add(batch, total.ravel()[:size])
@@ -97,7 +97,7 @@ def _sum_over(
         return pa.table({"part": partial["part"][:1], "values": [total.astype("f4").tobytes()]})
 
     schema = "part long, values binary"
-    sums = rows.mapInArrow(accumulate, schema)
+    sums = map_batches(rows, accumulate, schema)
     sums = sums.withColumn("branch", F.floor(F.spark_partition_id() / TASKS_PER_BRANCH))
     sums = sums.groupBy("part", "branch").applyInArrow(merge, schema)
     total = np.zeros((parts, VALUES_PER_PART), np.float32)
@@ -124,7 +124,7 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
 def sample_passages(texts: DataFrame, documents: int) -> DataFrame:
     """The ``terms`` of the middle passage of at most so many documents."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Batches:
         for batch in batches:
             for part in slices(batch["text"]):
                 passages = Passages.of(batch["text"][part])
@@ -133,7 +133,7 @@ def sample_passages(texts: DataFrame, documents: int) -> DataFrame:
                 yield pa.record_batch({"terms": [row.tobytes() for row in rows]})
 
     chosen = F.broadcast(bounded_sample(texts.select("doc_id"), documents))
-    passages = texts.join(chosen, "doc_id", "left_semi").mapInArrow(cut, "terms binary")
+    passages = map_batches(texts.join(chosen, "doc_id", "left_semi"), cut, "terms binary")
     return materialize(passages.distinct().orderBy("terms").limit(documents))
 
 

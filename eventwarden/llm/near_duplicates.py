@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventwarden.llm.arrays import text_function
+from eventwarden.llm.arrays import Batches, map_batches, text_function
 from eventwarden.llm.bagminhash import Bags, band_keys, parity_bitmaps, signatures, weighted_jaccard
 from eventwarden.llm.corpus import id_and_text, join_ids, without_ids
 from eventwarden.operators.identity import connected_components
@@ -159,13 +159,13 @@ def _unrefuted_in_tile(tile: dict, threshold: float) -> Iterator[tuple[int, int]
 
 
 def _open_pairs(tiles: DataFrame, threshold: float) -> DataFrame:
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Batches) -> Batches:
         for batch in batches:
             for tile in batch.to_struct_array():
                 if pairs := list(_unrefuted_in_tile(tile.as_py(), threshold)):
                     yield pa.record_batch(list(np.array(pairs).T), ["doc_id", "other"])
 
-    return tiles.mapInArrow(search, "doc_id long, other long").distinct()
+    return map_batches(tiles, search, "doc_id long, other long").distinct()
 
 
 def _links(originals: DataFrame, all_texts: DataFrame, similarity: Similarity) -> DataFrame:

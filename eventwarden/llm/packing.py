@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from eventwarden.llm.arrays import bounds_of
+from eventwarden.llm.arrays import Batches, bounds_of, map_batches
 from eventwarden.llm.corpus import id_and_text
 
 TOKEN_ID = np.dtype("<u4")
@@ -184,7 +184,7 @@ class WordTable:
 
 
 def _documents(
-    batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, end_id: int
+    batches: Batches, tokenizer: Tokenizer, end_id: int
 ) -> Iterator[Piece]:
     by_word, whole = WordTable(tokenizer).encode, partial(_encode_whole, tokenizer)
     probe, end = pa.array([SPACING_PROBE]), np.array([end_id], TOKEN_ID)
@@ -226,7 +226,7 @@ def pack_documents(
         raise ValueError("capacity and classes must be positive")
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
-    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack_partition(batches: Batches) -> Batches:
         # A task has one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(definition.value)
@@ -239,4 +239,4 @@ def pack_documents(
             yield pa.record_batch(list(zip(*_piece_rows(some))), schema=PIECES)
 
     ordered = id_and_text(docs).sortWithinPartitions("doc_id", "text")
-    return ordered.mapInArrow(pack_partition, from_arrow_schema(PIECES))
+    return map_batches(ordered, pack_partition, from_arrow_schema(PIECES))

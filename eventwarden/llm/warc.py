@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from eventwarden.llm.arrays import Batches, map_batches
 from eventwarden.operators.keyed import stack
 from eventwarden.sources.filesystem import resolve
 
@@ -104,7 +105,7 @@ def hash_records(archives: DataFrame) -> DataFrame:
     Null content is empty. Rows without a replica or an archive name are left out.
     """
 
-    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def rows_of(batches: Batches) -> Iterator[tuple]:
         for batch in batches:
             for replica, archive, stored in zip(*batch.columns, strict=True):
                 names = replica.as_py(), archive.as_py()
@@ -113,9 +114,9 @@ def hash_records(archives: DataFrame) -> DataFrame:
                     digest = hashlib.sha256(content[start:end]).digest()
                     yield *names, start, end - start, record_id, digest
 
-    def hash_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hash_all(batches: Batches) -> Batches:
         for rows in batched(rows_of(batches), RECORDS_PER_BATCH):
             yield pa.record_batch(list(zip(*rows, strict=True)), schema=RECORDS)
 
     named = archives.select("replica", "archive", "content").dropna(subset=["replica", "archive"])
-    return named.mapInArrow(hash_all, from_arrow_schema(RECORDS))
+    return map_batches(named, hash_all, from_arrow_schema(RECORDS))
