@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventwarden.llm.arrays import Batches, map_batches, text_function
+from eventwarden.llm.arrays import Batches, bounds_of, map_batches, text_function
 from eventwarden.llm.bagminhash import Bags, band_keys, parity_bitmaps, signatures, weighted_jaccard
 from eventwarden.llm.corpus import id_and_text, join_ids, without_ids
 from eventwarden.operators.identity import connected_components
@@ -52,6 +52,19 @@ def _outline(text: str, similarity: Similarity) -> Column:
     return text_function(compute, "size long, bitmap binary")(text)
 
 
+def _bag(text: str, similarity: Similarity) -> Column:
+    def compute(texts: pa.Array) -> pa.Array:
+        bags = Bags.of_shingles(texts, similarity.shingle_words)
+        order, counts = np.argsort(bags.owners), np.bincount(bags.owners, minlength=bags.count)
+        fields = [bags.elements.view(np.int64)[order], bags.weights[order]]
+        entries = pa.StructArray.from_arrays(fields, ["shingle", "weight"])
+        shingles = pa.ListArray.from_arrays(bounds_of(counts), entries)
+        return pa.StructArray.from_arrays([bags.sizes(), shingles], ["size", "shingles"])
+
+    entry = "struct<shingle: long, weight: long>"
+    return text_function(compute, f"size long, shingles array<{entry}>")(text)
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of ``doc_id`` and ``other`` whose exact multiset overlap reaches the threshold."""
 
@@ -91,32 +104,59 @@ def _known_groups(spokes: DataFrame) -> DataFrame:
     return followed.select("doc_id", F.coalesce("next_hook", "hook").alias("group"))
 
 
-def _tiles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Cut each bucket that still spans several groups into tiles of two bounded blocks.
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of buckets that still span several groups, but for the anchors, which are done.
 
-    The members outside the anchor's group fill the first blocks. Every tile has one of those, so
-    the anchor's group, however large, is never set against itself.
+    ``is_main`` marks those of the anchor's group; the others are strays.
     """
-    is_anchor = F.col("doc_id") == F.col("anchor.doc_id")
-    shares = members.groupBy("bucket", "group").agg(
-        F.count_if(~is_anchor).alias("size"), F.bool_or(is_anchor).alias("is_main")
+    is_anchor, group = F.col("doc_id") == F.col("anchor.doc_id"), F.col("group")
+    buckets = members.groupBy("bucket").agg(
+        F.max(F.when(is_anchor, group)).alias("main_group"),
+        (F.min(group) != F.max(group)).alias("is_mixed"),
     )
+    mixed = lookup(members.where(~is_anchor), buckets.where("is_mixed"), ["bucket"], "inner")
+    is_main = (group == F.col("main_group")).alias("is_main")
+    return mixed.select("bucket", "mates", "doc_id", "group", is_main)
+
 
-    def blocks_for(included: Column) -> Column:
-        return F.ceil(F.sum(F.when(included, F.col("size")).otherwise(0)) / similarity.block_size)
+def _with_a_chance(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that could still be linked to another group, found in linear work.
 
-    layouts = shares.groupBy("bucket").agg(
-        F.max(F.when(F.col("is_main"), F.col("group"))).alias("main_group"),
-        blocks_for(F.col("is_main")).alias("main_blocks"),
-        blocks_for(~F.col("is_main")).alias("stray_blocks"),
+    A text can share with another group only those of its shingles that occur outside its own. If
+    they are too few even for the smallest text of its bucket, it is proven to have no link there.
+    That empties the large buckets that a common passage or heavily edited copies make.
+    """
+    involved = lookup(members.select("doc_id", "group").distinct(), texts, ["doc_id"], "inner")
+    bags = involved.select("doc_id", "group", _bag("text", similarity).alias("bag"))
+    shingles = materialize(bags).select("doc_id", "group", "bag.size", F.inline("bag.shingles"))
+    spread = shingles.groupBy("shingle").agg((F.min("group") != F.max("group")).alias("is_shared"))
+    shares = (
+        lookup(shingles, spread.where("is_shared"), ["shingle"], "inner")
+        .groupBy("doc_id", "size")
+        .agg(F.sum("weight").alias("shared"))
     )
-    unsettled = lookup(
-        members.where(~is_anchor), layouts.where("stray_blocks > 0"), ["bucket"], "inner"
+    sized = materialize(lookup(members, shares, ["doc_id"], "inner"))
+    smallest = sized.groupBy("bucket").agg(F.min("size").alias("smallest"))
+    least_union = F.col("size") + F.greatest("smallest", "shared") - F.col("shared")
+    is_possible = F.col("shared") / least_union >= similarity.threshold
+    return lookup(sized, smallest, ["bucket"], "inner").where(is_possible).select(*members.columns)
+
+
+def _tiles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Cut each bucket that has strays into tiles of two bounded blocks.
+
+    The strays fill the first blocks. Every tile has one of those, so the anchor's group, however
+    large, is never set against itself.
+    """
+    is_main = F.col("is_main")
+    layouts = members.groupBy("bucket").agg(
+        F.ceil(F.count_if(is_main) / similarity.block_size).alias("main_blocks"),
+        F.ceil(F.count_if(~is_main) / similarity.block_size).alias("stray_blocks"),
     )
+    unsettled = lookup(members, layouts.where("stray_blocks > 0"), ["bucket"], "inner")
     outlines = texts.select("doc_id", _outline("text", similarity).alias("outline"))
 
     strays, mains, lot = F.col("stray_blocks"), F.col("main_blocks"), F.xxhash64("doc_id")
-    is_main = F.col("group") == F.col("main_group")
     block = F.when(is_main, strays + F.pmod(lot, mains)).otherwise(F.pmod(lot, strays))
     last_partner = F.when(is_main, strays).otherwise(strays + mains) - 1
     member = F.struct("doc_id", "group", "block", "outline.size", "outline.bitmap")
@@ -179,8 +219,12 @@ def _links(originals: DataFrame, all_texts: DataFrame, similarity: Similarity) -
     spokes = materialize(_verified(to_anchor, texts, similarity))
 
     crowded = lookup(members.where("mates > 2"), _known_groups(spokes), ["doc_id"])
-    crowded = crowded.withColumn("group", F.coalesce("group", "doc_id"))
-    remaining = _open_pairs(_tiles(crowded, texts, similarity), similarity.threshold)
+    unsettled = materialize(_unsettled(crowded.withColumn("group", F.coalesce("group", "doc_id"))))
+    is_large = F.col("mates") > similarity.block_size
+    if not unsettled.where(is_large).isEmpty():
+        thinned = materialize(_with_a_chance(unsettled.where(is_large), texts, similarity))
+        unsettled = unsettled.where(~is_large).union(thinned)
+    remaining = _open_pairs(_tiles(unsettled, texts, similarity), similarity.threshold)
     return spokes.drop("rank").unionByName(_verified(remaining, texts, similarity))
 
 
@@ -190,8 +234,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     A class is a connected component of the links, named by its lowest id; its other documents
     are duplicates. Equal texts are folded first. The rest are bucketed by bands of their
     BagMinHash signatures and verified against one anchor per bucket, which settles a group of
-    copies in linear work. Bucket mates that this leaves apart are then screened, tile by tile,
-    with a bound that loses no link, and verified too. No bucket or partner list is capped.
+    copies in linear work. Bucket mates that this leaves apart are then screened with bounds that
+    lose no link, at last tile by tile, and verified too. No bucket or partner list is capped.
 
     A null text is empty, and texts without words are copies of each other. A text of fewer words
     than a shingle matches only the same words. Rows without an id are left out, repeated rows

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from eventwarden.llm import near_duplicates
 from eventwarden.llm.bagminhash import Bags, parity_bitmaps, signatures, weighted_jaccard
 from eventwarden.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from tests.comparing import bag, keyed
@@ -88,6 +89,22 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, block_size):
     assert keyed(classes, "doc_id", "class_id") == classes_by_all_pairs(texts)
 
 
+def test_a_common_passage_and_heavy_edits_leave_few_texts_to_compare(spark, monkeypatch):
+    random, tiled = Random(5), []
+    passage, original = prose(random, 100), prose(random, 150)
+    texts = [f"{prose(random, 25)} {passage}" for _ in range(1500)]
+    texts += [edited(random, original, edits) for edits in (1, 8) for _ in range(750)]
+
+    def recording_tiles(members, *arguments, tiles=near_duplicates._tiles):
+        tiled.append(len(bag(members.where("mates > 64 AND NOT is_main"), "doc_id")))
+        return tiles(members, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_tiles", recording_tiles)
+    classes = near_duplicate_classes(documents(spark, enumerate(texts)), Similarity(block_size=64))
+    assert bag(classes.where("is_duplicate"), "class_id") == {(1500,): 749}
+    assert tiled[0] < 20
+
+
 def test_of_odd_rows_one_per_class_stays_with_its_columns(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     kept = drop_near_duplicates(docs)
