@@ -27,6 +27,8 @@ SECRET_PHRASES = (
     *('secret = "{}"', "secret: {}", 'password = "{}"', "password: {}", "Bearer {}"),
     *('TOKEN = "{}"', "SECRET={}", "API_KEY={}", "PASSWORD={}", "Token: {}", "Password: {}"),
 )
+# How the access keys of widely used services begin; such a key needs no introduction.
+KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "xoxb-")
 ADDRESSES = (
     *("{number} {word} Street", "{number} {word} Road", "{number} {word} Avenue"),
     *("{number} {word} Lane", "{word} Straße {number}", "{word} Weg {number}"),
@@ -65,10 +67,13 @@ def _introduce(templates: Sequence[str], entity: str, kind: str, rng: random.Ran
     return [(before, None), (entity, kind), (after, None)]
 
 
-def _phrases(rng: random.Random) -> list[Phrase]:
+def _phrases(rng: random.Random, background: Sequence[str]) -> list[Phrase]:
     """A name is introduced once and then recurs bare, as decoys do: only a skip edge tells."""
     phrases = [[(_fill(rng.choice(DECOYS), rng), None)]] * rng.randint(1, 3)
-    stammer = " ".join([_word(rng)] * rng.choice((1, 1, 1, 2, 4, 9)))
+    # A common word where a title would stand shows that the title matters, and not its shape.
+    common = min(rng.sample(background, 3), key=len).strip(string.punctuation).capitalize()
+    phrases.append([(f"{common}{rng.choice(('.', '.', ':', ''))} {_word(rng)}", None)])
+    stammer = " ".join([rng.choice((_word(rng), _word(rng), common))] * rng.choice((1, 1, 1, 3, 9)))
     phrases += [[(stammer, None)]] * rng.randint(0, 3)
     if rng.random() < 0.8:
         parts = [_word(rng) for _ in range(rng.choice((1, 2, 2)))]
@@ -78,6 +83,8 @@ def _phrases(rng: random.Random) -> list[Phrase]:
     if rng.random() < 0.3:
         phrases.append(_introduce(SECRET_PHRASES, code := _code(rng), "secret", rng))
         phrases += [[(code, "secret")]] * rng.randint(0, 1)
+    if rng.random() < 0.1:
+        phrases.append([(rng.choice(KEY_PREFIXES) + _code(rng) + _code(rng), "secret")])
     if rng.random() < 0.3:
         phrases += [[(_fill(rng.choice(ADDRESSES), rng), "address")]] * rng.choice((1, 1, 2))
     return phrases
@@ -91,7 +98,7 @@ def invent_examples(backgrounds: Sequence[str], count: int, seed: int = 0) -> li
         words = backgrounds[number % len(backgrounds)].split(" ") if backgrounds else []
         while len(words) < 20:
             words.append(_word(rng).lower() + rng.choice(("", "", ",", ".")))
-        phrases = _phrases(rng)
+        phrases = _phrases(rng, words)
         placed = dict(zip(rng.sample(range(len(words)), len(phrases)), phrases, strict=True))
         text, spans = "", []
         for position, word in enumerate(words):

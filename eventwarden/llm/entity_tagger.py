@@ -64,8 +64,10 @@ def _gaps_after(words: Words) -> np.ndarray:
     return kinds
 
 
-def _caseless(words: Words) -> np.ndarray:
-    return span_hashes(words.data, words.starts, words.ends, CASE_BITS)
+def _identities(words: Words, shapes: np.ndarray) -> np.ndarray:
+    """Hashes without regard to case. A long code stands for its first four characters."""
+    ends = np.where(shapes == LONG_MIXED, words.starts + 4, words.ends)
+    return span_hashes(words.data, words.starts, ends, CASE_BITS)
 
 
 def _token_graph(words: Words, lexicon: pd.Index) -> tuple[TokenGraph, int]:
@@ -87,10 +89,10 @@ def _token_graph(words: Words, lexicon: pd.Index) -> tuple[TokenGraph, int]:
         moved[lasts] = 0
         return moved
 
-    lengths, hashes = words.ends - words.starts, _caseless(words)
+    shape, next_gap = _shapes(words), _gaps_after(words)
+    lengths, hashes = words.ends - words.starts, _identities(words, shape)
     word, known = lexicon.get_indexer(hashes) + 1, len(lexicon) + 1
     is_stammer = (hashes == before(hashes)) | (hashes == after(hashes))
-    shape, next_gap = _shapes(words), _gaps_after(words)
     last_word, last_shape, last_gap = before(word), before(shape), before(next_gap, LINE_BREAK)
     # Words further away say something only within the same phrase.
     joined_to_last, joined_to_next = last_gap == SPACE, next_gap == SPACE
@@ -137,7 +139,7 @@ class EntityTagger:
         if not kinds:
             raise ValueError("the examples mark no entity")
         words = Words.of(pa.array([text for text, _ in examples]), split_at_punctuation=True)
-        hashes, counts = np.unique(_caseless(words), return_counts=True)
+        hashes, counts = np.unique(_identities(words, _shapes(words)), return_counts=True)
         commonest = np.argsort(-counts, kind="stable")[:MAX_LEXICON]
         lexicon = pd.Index(hashes[commonest[counts[commonest] >= MIN_LEXICON_COUNT]])
 
