@@ -103,7 +103,9 @@ def _tally(rule: Rule, examples: pd.DataFrame, is_bad: np.ndarray) -> tuple[int,
 def _prune(conditions: list[Condition], examples: pd.DataFrame, is_bad: np.ndarray) -> Rule:
     """Drop the last conditions as far as that costs no accuracy on examples held out."""
     shortest_first = (Rule(tuple(conditions[: n + 1])) for n in range(len(conditions)))
-    return max(shortest_first, key=lambda rule: _tally(rule, examples, is_bad)[1])
+    best = max(shortest_first, key=lambda rule: _tally(rule, examples, is_bad)[1])
+    tightest = {(part.statistic, part.above): part for part in best.conditions}
+    return Rule(tuple(tightest.values()))
 
 
 def learn_rules(examples: pd.DataFrame, is_bad: np.ndarray) -> list[Rule]:
