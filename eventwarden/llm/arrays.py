@@ -121,15 +121,20 @@ def map_batches(
     return rows.mapInArrow(transform, schema)
 
 
+def as_text(column: Column | str) -> Column:
+    """A null as an empty text, and bytes that are not UTF-8 as replacement characters."""
+    text = (F.col(column) if isinstance(column, str) else column).cast("string")
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 def text_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """Make a column function from one that maps arrays of texts to an array of the same length.
 
-    ``compute`` sees slices of bounded size, in which nulls have become empty texts.
+    ``compute`` sees slices of bounded size, of what :func:`as_text` makes of the columns.
     """
 
-    def apply(*columns):
-        texts = [column.fill_null("") for column in columns]
+    def apply(*texts):
         return pa.concat_arrays([compute(*(t[part] for t in texts)) for part in slices(*texts)])
 
     _limit_batches(SparkSession.active())
-    return F.arrow_udf(apply, returns)
+    return lambda *columns: F.arrow_udf(apply, returns)(*map(as_text, columns))

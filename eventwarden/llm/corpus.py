@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventwarden.llm.arrays import as_text
 from eventwarden.sources.filesystem import join_path
 
 MAX_BROADCAST_IDS = 2_000_000
@@ -18,7 +19,7 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, with a null text as an empty one."""
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    return docs.select(F.col("doc_id").cast("long"), as_text("text").alias("text"))
 
 
 def join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:

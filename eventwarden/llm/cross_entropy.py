@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -20,16 +19,16 @@ from pyspark.sql import functions as F
 
 from eventwarden.llm.arrays import (
     Batches,
+    as_text,
     bounds_of,
     expand,
     map_batches,
-    mix,
     pack,
     regrouped,
-    runs_of,
     slices,
     unpack,
 )
+from eventwarden.llm.count_exchange import MESSAGE_SCHEMA, contents, exchange_totals, message
 from eventwarden.llm.words import Words, fold_case
 from eventwarden.sources.scratch import materialize
 
@@ -44,7 +43,7 @@ class NgramSettings:
     The vocabulary is the commonest ``max_vocabulary`` of the words that the target has at least
     ``min_count`` times; any other word is one unknown word. Each order is smoothed towards the
     next lower one with a Dirichlet prior of ``prior_weight``, the lowest towards the uniform
-    distribution. ``block_bytes`` only sizes the units of work.
+    distribution. ``block_bytes`` and ``fan_out`` only size the units of work.
     """
 
     order: int = 2
@@ -52,10 +51,13 @@ class NgramSettings:
     min_count: int = 2
     prior_weight: float = 2000.0
     block_bytes: int = 8 << 20
+    fan_out: int = 512
 
     def __post_init__(self) -> None:
         if not 1 <= self.order * self.id_bits <= 63:
             raise ValueError("n-grams of this order and vocabulary do not fit in 63 bits")
+        if self.fan_out < 2:
+            raise ValueError("fan_out must be at least 2")
 
     @property
     def id_bits(self) -> int:
@@ -123,10 +125,10 @@ def _ngrams(
         yield keys
 
 
-def _block_counts(blocks: DataFrame, shards: int, settings: NgramSettings) -> DataFrame:
-    """Each block's n-grams with their counts, by shard. Key 0 counts all tokens."""
+def _block_counts(blocks: DataFrame, settings: NgramSettings) -> DataFrame:
+    """For each block, a message of its n-grams and their counts. Key 0 counts all tokens."""
 
-    def count_block(block: pa.RecordBatch) -> Iterator[dict]:
+    def count_block(block: pa.RecordBatch) -> dict:
         tokens, lengths, in_target = _open_block(block)
         is_target = np.repeat(in_target.astype(bool), lengths)
         tables = [np.array([[0], [is_target.sum()], [len(tokens)]])]
@@ -135,33 +137,14 @@ def _block_counts(blocks: DataFrame, shards: int, settings: NgramSettings) -> Da
             target_keys, target_counts = np.unique(ngrams[is_target], return_counts=True)
             tables.append(np.stack((keys, np.zeros_like(keys), counts)))
             tables[-1][1, np.searchsorted(keys, target_keys)] = target_counts
-        table = np.concatenate(tables, axis=1)
-        shard = (mix(table[0].view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
-        order = np.argsort(shard, kind="stable")
-        for rows in np.split(order, runs_of(shard[order])[0][1:]):
-            columns = dict(zip(("keys", "target", "background"), map(pack, table[:, rows])))
-            yield {"block": block["block"][0].as_py(), "shard": int(shard[rows[0]]), **columns}
+        return message(1, block["block"][0].as_py(), np.concatenate(tables, axis=1))
 
     def count(batches: Batches) -> Batches:
         for batch in batches:
             for row in range(len(batch)):
-                yield pa.RecordBatch.from_pylist(list(count_block(batch.slice(row, 1))))
+                yield pa.RecordBatch.from_pylist([count_block(batch.slice(row, 1))])
 
-    schema = "block long, shard long, keys binary, target binary, background binary"
-    return map_batches(blocks.drop("doc_ids"), count, schema)
-
-
-def _total_counts(shard: pa.Table) -> pa.Table:
-    """Replace each block's own counts by the sums over all blocks."""
-    keys = [unpack(packed) for packed in shard["keys"].to_pylist()]
-    entry, _ = pd.factorize(np.concatenate(keys))
-    bounds = bounds_of(np.array([len(some) for some in keys]))
-    for name in ("target", "background"):
-        counts = np.concatenate([unpack(packed) for packed in shard[name].to_pylist()])
-        totals = np.bincount(entry, counts).astype(np.int64)[entry]
-        replies = pa.array([pack(totals[start:end]) for start, end in pairwise(bounds)])
-        shard = shard.set_column(shard.column_names.index(name), name, replies)
-    return shard
+    return map_batches(blocks.drop("doc_ids"), count, MESSAGE_SCHEMA)
 
 
 def _score_block(
@@ -169,12 +152,9 @@ def _score_block(
 ) -> pa.Table:
     tokens, lengths, in_target = _open_block(block)
     firsts = bounds_of(lengths)[:-1]
-
-    def gathered(name: str) -> np.ndarray:
-        return np.concatenate([unpack(packed) for packed in totals[name].to_pylist()])
-
-    index = pd.Index(gathered("keys"))
-    entries = [index.get_indexer(keys) for keys in _ngrams(tokens, lengths, settings)]
+    keys, target_counts, background_counts = contents(totals)
+    index = pd.Index(keys)
+    entries = [index.get_indexer(ngrams) for ngrams in _ngrams(tokens, lengths, settings)]
 
     def entropies(counts: np.ndarray, itself: np.ndarray | int) -> np.ndarray:
         probability, context, prior = 1 / symbols, counts[index.get_loc(0)], settings.prior_weight
@@ -185,8 +165,8 @@ def _score_block(
             context[firsts] = counts[index.get_loc(BOUNDARY)]
         return np.add.reduceat(-np.log2(probability), firsts) / lengths
 
-    target = entropies(gathered("target"), np.repeat(in_target, lengths))
-    background = entropies(gathered("background"), 1)
+    target = entropies(target_counts, np.repeat(in_target, lengths))
+    background = entropies(background_counts, 1)
     scores = {
         "doc_id": block["doc_ids"][0].values,
         "n_tokens": lengths,
@@ -213,18 +193,17 @@ def cross_entropy_difference(
     """
     texts = docs.select(
         F.col("doc_id").cast("long"),
-        F.coalesce("text", F.lit("")).alias("text"),
+        as_text("text").alias("text"),
         F.coalesce(in_target, F.lit(False)).alias("in_target"),
     )
     vocabulary = _vocabulary(texts.where("in_target"), settings)
     symbols = len(vocabulary) + FIRST_WORD - BOUNDARY
     blocks = _blocks(texts, vocabulary, settings)
-    counts = _block_counts(blocks, max(blocks.count(), 1), settings)
-    totals = counts.groupBy("shard").applyInArrow(_total_counts, counts.schema)
+    totals = exchange_totals(_block_counts(blocks, settings), blocks.count(), settings.fan_out)
 
     def score(block: pa.Table, its_totals: pa.Table) -> pa.Table:
         return _score_block(block, its_totals, symbols, settings)
 
     entropies = "target_entropy double, background_entropy double, score double"
-    by_block = blocks.groupBy("block").cogroup(totals.groupBy("block"))
+    by_block = blocks.groupBy("block").cogroup(totals.groupBy("sender"))
     return by_block.applyInArrow(score, f"doc_id long, n_tokens long, {entropies}")

@@ -38,11 +38,13 @@ def entropies_by_hand(texts: list[str], targets: range, settings: NgramSettings)
     return list(zip(entropies(targets), entropies(range(len(texts)))))
 
 
-@pytest.mark.parametrize(("order", "block_bytes"), [(1, 10**6), (2, 10**6), (2, 900), (3, 900)])
-def test_entropies_equal_those_of_plain_count_tables(spark, order, block_bytes):
+@pytest.mark.parametrize(
+    ("order", "block_bytes", "fan_out"), [(1, 10**6, 99), (2, 10**6, 99), (2, 900, 3), (3, 900, 99)]
+)
+def test_entropies_equal_those_of_plain_count_tables(spark, order, block_bytes, fan_out):
     random = Random(order)
     texts = [prose(random, random.randrange(60)).title() for _ in range(90)] + ["", "ka " * 300]
-    settings = NgramSettings(order=order, prior_weight=5, block_bytes=block_bytes)
+    settings = NgramSettings(order=order, prior_weight=5, block_bytes=block_bytes, fan_out=fan_out)
     docs = documents(spark, enumerate(texts))
     scores = cross_entropy_difference(docs, F.col("doc_id") < 30, settings)
     found = keyed(scores, "doc_id", "target_entropy", "background_entropy", "score")

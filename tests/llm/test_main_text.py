@@ -99,3 +99,9 @@ def test_odd_pages(spark):
         (4, 5000 * (len(FIRST) + 1)): 1,
     }
     assert main_texts(pages(spark, [])).isEmpty()
+
+
+def test_bytes_that_are_not_utf_8_become_replacement_characters(spark):
+    # Corrupted on purpose: FF begins no character.
+    page = spark.sql("SELECT 1 AS page_id, 'u' AS url, CAST(X'61FF62' AS string) AS html")
+    assert bag(main_texts(page), "text") == {("a\N{REPLACEMENT CHARACTER}b",): 1}
