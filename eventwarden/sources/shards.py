@@ -76,9 +76,13 @@ def scan_events(
     Exports that leave ``platform`` empty can name ``device.operating_system`` as its source, here
     or, for every job at once, in the session setting ``eventwarden.platformColumn``.
     """
-    events = _read_shards(spark, source, shards)
-    platform = platform_column or spark.conf.get(PLATFORM_SETTING, "platform")
-    return events.withColumn("platform", F.col(platform))
+    return with_platform(_read_shards(spark, source, shards), platform_column)
+
+
+def with_platform(events: DataFrame, platform_column: str | None = None) -> DataFrame:
+    """Take ``platform`` from the named column, by default the session's. Works on a stream."""
+    chosen = platform_column or events.sparkSession.conf.get(PLATFORM_SETTING, "platform")
+    return events.withColumn("platform", F.col(chosen))
 
 
 def land_shards(spark: SparkSession, source: str, target: str, shards: Shards = ALL_SHARDS) -> None:

@@ -46,7 +46,9 @@ def open_stream(
     batches, if it has enough files.
     """
     path = table.path(source)
-    if not is_folder(spark, path):
+    if is_folder(spark, path):
+        table.read_checked(spark, source)
+    else:
         path = _parts_of_file(spark, source, table, folder)
     per_batch = MAX_FILES_PER_BATCH
     if min_batches:

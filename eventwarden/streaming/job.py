@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventwarden.sources.filesystem import join_path
+from eventwarden.sources.shards import with_platform
 from eventwarden.sources.tables import APP_EVENTS, Table
 from eventwarden.streaming.arrivals import open_stream
 
@@ -68,6 +69,7 @@ class StreamJob(ABC):
         inputs = [
             open_stream(self.spark, source, table, self.folder, batches) for table in self.streamed
         ]
+        inputs = [with_platform(rows) if "platform" in rows.columns else rows for rows in inputs]
         inputs += [table.read(self.spark, source) for table in self.static]
         query = self.start(*inputs, interval=interval)
         try:
