@@ -14,7 +14,6 @@ from eventwarden.llm.words import Words, fold_case
 # Arrival times are integers, so that they do not depend on how many points are drawn at once.
 TICKS_PER_UNIT = float(1 << 36)
 NEVER = np.iinfo(np.int64).max
-MIN_POINTS_PER_STEP = 2048
 PARITY_BITS_PER_SHINGLE = 4
 
 
@@ -76,7 +75,8 @@ def signatures(bags: Bags, size: int) -> np.ndarray:
 
     earliest = np.full((bags.count, size), NEVER)
     while len(state):
-        steps = np.arange(1, MIN_POINTS_PER_STEP // len(state) + 2, dtype=np.uint64)
+        # Few processes draw many points at once, to repay the look at all slots that follows.
+        steps = np.arange(1, earliest.size // (4 * len(state)) + 2, dtype=np.uint64)
         states = state + steps[:, None] * STRIDE
         for_time = mix(states)
         for_place = (mix(for_time) >> 1).view(np.int64)
