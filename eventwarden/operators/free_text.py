@@ -232,15 +232,19 @@ def suspect_values(events: DataFrame, known: DataFrame | None = None, *, salt: s
 
     Known is what the log sends under keys such as ``full_name``, and the rows of ``known``.
     """
-    examined = materialize(_examine(_distinct_values(events), salt))
+    # Most values are ids without a plain word, which the tests on words then need not read.
+    examined = _examine(_distinct_values(events), salt)
+    examined = materialize(examined.withColumn("has_words", F.size("usages") > 0), "has_words")
     kind = first_match({kind: has_key(keys) for kind, keys in DECLARING_KEYS.items()})
     declared = examined.withColumn("kind", kind).dropna(subset="kind")
     if known is not None:
         examples = known.where(is_filled("text")).select("kind", "text").distinct()
-        declared = stack([declared, materialize(_examine(examples, salt))])
+        declared = stack([declared, _examine(examples, salt)])
+    declared = materialize(declared.select("kind", "wording", "pairs"))
 
     values = examined.where(~has_key(DENIED_KEYS))
-    in_pairs = _found_in_pairs(values, declared, _ordinary_words(values, salt))
+    worded = values.where("has_words")
+    in_pairs = _found_in_pairs(worded, declared, _ordinary_words(worded, salt))
     found = stack([in_pairs, _found_in_values(values, declared)])
     return found.select(*VALUE, "kind", "entries", "first_shard", "last_shard").distinct()
 

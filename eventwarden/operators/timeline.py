@@ -68,21 +68,23 @@ def running(
     frame = in_order.rowsBetween if tiebreak else in_order.rangeBetween
     so_far = frame(Window.unboundedPreceding, -1 if strict else Window.currentRow)
 
-    stored = materialize(rows.withColumn("_key", F.xxhash64(*keys)))
+    # Stored numbers tell equal rows apart, in the same way however often a task is repeated.
+    number = F.lit(0) if distinct else F.monotonically_increasing_id()
+    stored = materialize(rows.withColumn("_number", number)).withColumn("_key", F.xxhash64(*keys))
     limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    hot_keys = stored.groupBy("_key").count().where(F.col("count") > limit).select("_key")
+    hot_keys = materialize(stored.groupBy("_key").count().where(F.col("count") > limit))
 
     def in_one_window(ordinary: DataFrame) -> DataFrame:
-        by_key = ordinary.drop("_key").repartition(*keys)
+        by_key = ordinary.select(*rows.columns).repartition(*keys)
         timeline = (by_key.distinct() if distinct else by_key).withColumns(values)
         return _accumulate(timeline, totals, so_far)
 
     if hot_keys.isEmpty():
         return in_one_window(stored)
-    hot_keys = broadcast_if_small(materialize(hot_keys))
+    hot_keys = broadcast_if_small(hot_keys.select("_key"))
     hot = lookup(stored, hot_keys, ["_key"], "left_semi").drop("_key")
     hot = (hot.distinct() if distinct else hot).withColumns(values)
-    sliced = _accumulate_in_slices(hot, keys, totals, order, strict)
+    sliced = _accumulate_in_slices(hot, keys, totals, order, strict).drop("_number")
     return in_one_window(lookup(stored, hot_keys, ["_key"], "left_anti")).unionByName(sliced)
 
 
@@ -103,13 +105,11 @@ def _accumulate_in_slices(
     only_asks = all_hold(F.isnull(name) for name in totals)
     roles = F.when(only_asks, F.lit([False])).otherwise(F.lit([False, True]))
     order = [*order, gives.asc() if strict else gives.desc()]
-    # Stored numbers tell equal rows apart, in the same way however often a task is repeated.
-    numbered = materialize(timeline.withColumn("_number", F.monotonically_increasing_id()))
     # Storing the slices fixes their sampled bounds for the two readers below.
     slices = materialize(
-        numbered.withColumn("_gives", F.explode(roles))
+        timeline.withColumn("_gives", F.explode(roles))
         .withColumns({name: F.when(gives, F.col(name)) for name in totals})
-        .repartitionByRange(*keys, *order, "_number")
+        .repartitionByRange(*keys, *order, F.xxhash64(*timeline.columns))
         .withColumn("_slice", F.spark_partition_id())
     )
 

@@ -64,9 +64,10 @@ def rejections(evidence: DataFrame) -> DataFrame:
     choices = evidence.withColumnRenamed("grants_analytics", "analytics").dropna(subset="analytics")
     rejected = F.col("verdict").isNotNull()
     suspects = materialize(
-        attach_consent(evidence.drop("grants_analytics"), choices, distinct=True)
+        attach_consent(evidence.drop("grants_analytics"), choices)
         .select("shard_date", *EVENT_ORDER, *CONVERSION_KEY, verdict.alias("verdict"))
         .where(rejected | named(*CONVERSIONS))
+        .distinct()
     )
     repeats = flag_first(suspects.where(~rejected), CONVERSION_KEY).where(~F.col("is_first"))
     repeats = repeats.withColumn("verdict", F.lit("duplicate"))
@@ -110,6 +111,6 @@ def judge_events(
         .withColumn("part", F.pmod(F.xxhash64("event_id"), F.lit(parts)))
         .repartition("shard_date", "part")
         .withColumns({"place": place, "verdict": verdict})
-        .where((F.col("place") <= 2) & (F.col("place") == first_copy))
+        .where(F.col("place") == first_copy)
         .select(*current.columns, F.coalesce("verdict", F.lit(TRUSTED)).alias("verdict"))
     )

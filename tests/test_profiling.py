@@ -28,7 +28,7 @@ def test_reach_beyond_the_sketch_size_is_close_and_ignores_repeats(spark):
 def test_the_profile_is_exact_but_for_a_close_distinct_count(spark, samples, unruly):
     for source in (str(samples / "sf0.01"), unruly):
         columns, rows = run_sql(source, specification("exact_param_profile"))
-        exact = {row[:2]: dict(zip(columns, row, strict=True)) for row in rows}
+        exact = {row[:2]: dict(zip(dict(columns), row, strict=True)) for row in rows}
         for figures in exact.values():
             figures["distinct_strings"] = pytest.approx(figures["distinct_strings"], rel=0.1, abs=2)
         profile = taxonomy.approx_param_profile(spark, source).collect()
