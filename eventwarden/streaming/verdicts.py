@@ -169,20 +169,24 @@ class ConsentGateStream(RevisingStream):
     def governed_by(self, chosen: DataFrame, through: int, buckets: Partitions = None) -> DataFrame:
         """The stored events, with their current verdicts, that these new choices may overturn.
 
-        A device's new choices rule from the first of them until the stored choice that follows
-        the last. Only the weeks in which it was active during that time are opened, so a choice
-        that comes on time, or from a clock that is years behind, usually opens none.
+        A device's new choices of one week rule from the first of them until the stored choice that
+        follows the last. Only the weeks in which it was active during that time are opened, so a
+        choice that comes on time, or from a clock that is years behind, usually opens none.
         """
         device, moment = "user_pseudo_id", F.col("event_timestamp")
         since, until = F.col("since"), F.col("until")
         ends = F.min(moment).alias("since"), F.max(moment).alias("last")
-        ranges, later = chosen.groupBy(device).agg(*ends), moment > F.col("last")
-        following = lookup(self.choices.read(through, buckets), ranges, [device], "inner", later)
-        limits = following.groupBy(device).agg(F.min(moment).alias("until"))
-        periods = ranges.join(limits, device, "left")
+        ranges = chosen.groupBy(device, _week()).agg(*ends).drop("week")
+        stored_choices, later = self.choices.read(through, buckets), moment > F.col("last")
+        following = lookup(stored_choices, ranges, [device], "inner", later)
+        limits = following.groupBy(device, "since").agg(F.min(moment).alias("until"))
+        periods = ranges.join(limits, [device, "since"], "left")
+
         overlaps = (F.col("last_micros") >= since) & ~holds(F.col("first_micros") >= until)
         active = lookup(self.activity.read(through, buckets), periods, [device], "inner", overlaps)
-        reopened = materialize(active.select(device, "week", since, until).distinct())
+        latest = F.when(F.bool_and(until.isNotNull()), F.max(until)).alias("until")
+        reopened = active.groupBy(device, "week").agg(F.min(since).alias("since"), latest)
+        reopened = materialize(reopened)
 
         weeks = _partitions(reopened, "week")
         in_period = (moment >= since) & ~holds(moment >= until)

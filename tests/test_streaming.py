@@ -156,11 +156,12 @@ def test_a_late_choice_opens_only_the_weeks_that_it_can_govern(spark, tmp_path,
     live.stream_consent_gate(spark, str(tmp_path), output=output)
     gate = ConsentGateStream(spark, f"{output}/stream_consent_gate")
 
-    def weeks_opened(age):
-        chosen = frame(spark, [event("consent_declined", day=days_ago(age))])
+    def weeks_opened(*ages):
+        chosen = frame(spark, [event("consent_declined", day=days_ago(age)) for age in ages])
         return sum("/events/" in path for path in gate.governed_by(chosen, through=0).inputFiles())
 
     assert [weeks_opened(age) for age in (5000, 30, 0)] == [0, 2, 0]
+    assert weeks_opened(5000, 0) == 0
 
 
 def test_dedupe_keeps_one_entry_per_key_on_disk_and_thins_a_hot_key(spark, tmp_path, output):
