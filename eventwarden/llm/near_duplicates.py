@@ -96,14 +96,6 @@ def _anchored_members(originals: DataFrame) -> DataFrame:
     return lookup(members, anchors, ["bucket"], "inner")
 
 
-def _known_groups(spokes: DataFrame) -> DataFrame:
-    """Follow each linked text to its best anchor, and on to that one's: its ``group`` so far."""
-    best = F.min_by("other", F.struct("rank", "other"))
-    hooks = spokes.groupBy("doc_id").agg(best.alias("hook"))
-    followed = lookup(hooks, hooks.toDF("hook", "next_hook"), ["hook"])
-    return followed.select("doc_id", F.coalesce("next_hook", "hook").alias("group"))
-
-
 def _unsettled(members: DataFrame) -> DataFrame:
     """The members of buckets that still span several groups, but for the anchors, which are done.
 
@@ -208,24 +200,27 @@ def _open_pairs(tiles: DataFrame, threshold: float) -> DataFrame:
     return map_batches(tiles, search, "doc_id long, other long").distinct()
 
 
-def _links(originals: DataFrame, all_texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Verified pairs that connect whatever all similar pairs of bucket mates would connect."""
+def _components(originals: DataFrame, all_texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each linked text as a ``node`` with its ``leader``, as if all bucket mates were verified."""
     members = materialize(_anchored_members(originals))
     involved = materialize(members.select("doc_id").distinct())
     texts = materialize(join_ids(all_texts, involved, "left_semi").distinct())
 
-    to_anchor = members.select("doc_id", F.col("anchor.doc_id").alias("other"), "anchor.rank")
-    to_anchor = to_anchor.where("doc_id != other").distinct()
-    spokes = materialize(_verified(to_anchor, texts, similarity))
+    to_anchor = members.select("doc_id", F.col("anchor.doc_id").alias("other"))
+    spokes = _verified(to_anchor.where("doc_id != other").distinct(), texts, similarity)
+    groups = materialize(connected_components(spokes.toDF("one", "other")))
 
-    crowded = lookup(members.where("mates > 2"), _known_groups(spokes), ["doc_id"])
+    crowded = lookup(members.where("mates > 2"), groups.toDF("doc_id", "group"), ["doc_id"])
     unsettled = materialize(_unsettled(crowded.withColumn("group", F.coalesce("group", "doc_id"))))
     is_large = F.col("mates") > similarity.block_size
     if not unsettled.where(is_large).isEmpty():
         thinned = materialize(_with_a_chance(unsettled.where(is_large), texts, similarity))
         unsettled = unsettled.where(~is_large).union(thinned)
     remaining = _open_pairs(_tiles(unsettled, texts, similarity), similarity.threshold)
-    return spokes.drop("rank").unionByName(_verified(remaining, texts, similarity))
+    bridges = materialize(_verified(remaining, texts, similarity))
+    if bridges.isEmpty():
+        return groups
+    return materialize(connected_components(groups.union(bridges).toDF("one", "other")))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -248,8 +243,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     signed = materialize(texts.select("doc_id", digest, buckets))
     originals = materialize(first_per_key(signed, ["digest"], ["doc_id"]))
 
-    links = _links(originals, texts, similarity).toDF("one", "other")
-    components = materialize(connected_components(links))
+    components = _components(originals, texts, similarity)
     names = components.groupBy("leader").agg(F.min("node").alias("lowest"))
     named = lookup(components, names, ["leader"], "inner")
 

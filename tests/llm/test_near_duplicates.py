@@ -5,6 +5,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from eventwarden.llm import near_duplicates
 from eventwarden.llm.bagminhash import Bags, parity_bitmaps, signatures, weighted_jaccard
@@ -69,8 +70,11 @@ def test_overlap_is_exact_and_bitmaps_never_overstate_a_difference():
         assert differing <= (one | other).total() - (one & other).total()
 
 
-@pytest.mark.parametrize("block_size", [512, 4], ids=["one tile a bucket", "many tiles"])
-def test_classes_equal_those_of_comparing_all_pairs(spark, block_size):
+@pytest.mark.parametrize(("block_size", "one_bucket"), [(512, False), (4, False), (16, True)])
+def test_classes_equal_those_of_comparing_all_pairs(spark, monkeypatch, block_size, one_bucket):
+    if one_bucket:
+        # A single anchor then leaves most links for the tiles to find.
+        monkeypatch.setattr(near_duplicates, "_buckets", lambda *_: F.array(F.lit(0)))
     random = Random(4)
     original, passage = prose(random, 200), prose(random, 60)
     copies = [edited(random, original, random.randint(0, 7)) for _ in range(90)]
@@ -89,11 +93,15 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, block_size):
     assert keyed(classes, "doc_id", "class_id") == classes_by_all_pairs(texts)
 
 
-def test_a_common_passage_and_heavy_edits_leave_few_texts_to_compare(spark, monkeypatch):
+def test_a_common_passage_heavy_edits_and_drift_leave_few_texts_to_compare(spark, monkeypatch):
     random, tiled = Random(5), []
     passage, original = prose(random, 100), prose(random, 150)
     texts = [f"{prose(random, 25)} {passage}" for _ in range(1500)]
-    texts += [edited(random, original, edits) for edits in (1, 8) for _ in range(750)]
+    texts += [edited(random, original, 8) for _ in range(750)]
+    drifting = [original]
+    while len(drifting) < 8:
+        drifting.append(edited(random, drifting[-1], 1))
+    texts += [edited(random, random.choice(drifting), 1) for _ in range(1500)]
 
     def recording_tiles(members, *arguments, tiles=near_duplicates._tiles):
         tiled.append(len(bag(members.where("mates > 64 AND NOT is_main"), "doc_id")))
@@ -101,7 +109,7 @@ def test_a_common_passage_and_heavy_edits_leave_few_texts_to_compare(spark, monk
 
     monkeypatch.setattr(near_duplicates, "_tiles", recording_tiles)
     classes = near_duplicate_classes(documents(spark, enumerate(texts)), Similarity(block_size=64))
-    assert bag(classes.where("is_duplicate"), "class_id") == {(1500,): 749}
+    assert bag(classes.where("is_duplicate"), "class_id") == {(2250,): 1499}
     assert tiled[0] < 20
 
 
