@@ -15,6 +15,7 @@ from eventwarden.llm.page_lines import CONTAINERS, HEADINGS, Element, Line, Page
 
 WHOLE_PAGE = frozenset({"html", "body"})
 MAIN_PARTS = frozenset({"article", "main"})
+WRAPPER_TAGS = MAIN_PARTS | {"div", "form", "section"}
 PROSE_TAGS = HEADINGS | {"p", "blockquote"}
 
 MAX_LINK_SHARE = 0.7
@@ -41,17 +42,17 @@ def upper_cluster(values: np.ndarray) -> np.ndarray:
     return (values >= descending[explained.argmax()]) & (values > 0)
 
 
-def _is_story(element: Element) -> bool:
+def _is_story(element: Element, page_chars: int) -> bool:
     """Whether this is a container with the page's title and a body of text under it."""
-    if element.tag not in CONTAINERS - WHOLE_PAGE or not element.has_title or element.lines <= 2:
+    if element.tag not in CONTAINERS - WHOLE_PAGE or not element.has_title or element.lines < 2:
         return False
-    return element.chars >= MIN_STORY_CHARS or 4 * element.chars > element.parent.chars
+    return element.chars >= MIN_STORY_CHARS or 4 * element.chars > page_chars
 
 
 def _innermost_stories(page: PageLines) -> set[Element]:
     stories, holding_one = set(), set()
     for element in reversed(page.elements):
-        if element not in holding_one and _is_story(element):
+        if element not in holding_one and _is_story(element, page.elements[0].chars):
             stories.add(element)
         if element in holding_one or element in stories:
             holding_one.add(element.parent)
@@ -60,8 +61,10 @@ def _innermost_stories(page: PageLines) -> set[Element]:
 
 def _is_furniture(element: Element, page_chars: int) -> bool:
     """Markup that calls itself furniture is believed, unless it wraps the title and most text."""
-    is_wrapper = element.tag in ("div", "form", "section", "main", "article") and _is_story(element)
-    return element.is_furniture and not (is_wrapper and 2 * element.chars > page_chars)
+    if not element.is_furniture:
+        return False
+    could_wrap = element.tag in WRAPPER_TAGS and _is_story(element, page_chars)
+    return not (could_wrap and 2 * element.chars > page_chars)
 
 
 def _regions(page: PageLines, stories: set[Element]) -> dict[Element, Element | None]:

@@ -46,11 +46,12 @@ NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 STATE_CLASS = re.compile(r"\S*(?<![a-z])(?:has|with|no|tag|category)[-_]\S+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,}+;?")
+MIN_TITLE_CHARS = 12
 
 
 @dataclass(eq=False)
 class Element:
-    """A block element, and how much of the page's text it holds."""
+    """A block element, and how many lines and characters outside links it holds."""
 
     tag: str
     parent: Element | None
@@ -93,6 +94,7 @@ class PageLines(HTMLParser):
         self._open: list[tuple[str, bool]] = []
         self._depth: Counter[str] = Counter()
         self._parts: list[str] = []
+        self._title = ""
         self._muted = self._tags = self._links = self._link_chars = 0
         self.feed(OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
         self.close()
@@ -137,7 +139,9 @@ class PageLines(HTMLParser):
             self._end_line()
 
     def handle_data(self, data: str) -> None:
-        if not self._muted:
+        if self._depth["title"] and not self._depth["svg"]:
+            self._title = " ".join(data.split())
+        elif not self._muted:
             self._parts.append(data)
             self._link_chars += len(data.strip()) if self._depth["a"] else 0
 
@@ -157,12 +161,18 @@ class PageLines(HTMLParser):
         self._muted -= mutes
         return tag
 
+    def _is_title(self, text: str) -> bool:
+        """Whether a line and the page's own title begin alike, as far as the shorter one goes."""
+        shared = min(len(text), len(self._title))
+        return shared >= MIN_TITLE_CHARS and text[:shared] == self._title[:shared]
+
     def _end_line(self) -> None:
         if self._muted or not self._parts:
             return
         if text := " ".join("".join(self._parts).split()):
             self.lines.append(Line(text, self._tags, self._links, self._link_chars, self._block))
-            self._block.chars += len(text)
+            self._block.chars += max(len(text) - self._link_chars, 0)
+            self._block.has_title |= self._is_title(text) and not self._link_chars
             self._block.lines += 1
             self._tags = 0
         self._parts, self._links, self._link_chars = [], 0, 0

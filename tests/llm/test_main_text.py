@@ -10,9 +10,9 @@ from tests.comparing import bag
 from tests.llm.corpora import pages, prose, with_clashing_columns
 
 FIRST, SECOND, THIRD, REMARK = (prose(Random(seed), 60) for seed in range(4))
-TITLE = "<h1>The title</h1>"
+TITLE = "<h1>The title of it</h1>"
 BODY = f"<p>{FIRST}</p><p>Short.</p><h2>Part</h2><p>{SECOND}</p><p>{THIRD}</p>"
-TEXT = f"The title\n{FIRST}\nShort.\nPart\n{SECOND}\n{THIRD}"
+TEXT = f"The title of it\n{FIRST}\nShort.\nPart\n{SECOND}\n{THIRD}"
 MENU = "<ul>" + '<li><a href="/">A section</a></li>' * 8 + "</ul>"
 REMARKS = f"<div><span><a href='/u'>Reader</a></span><p>{REMARK}</p></div>" * 9
 
@@ -30,6 +30,9 @@ LAYOUTS = {
     "unnamed": f"""
         <div>{MENU}</div><div>{REMARK}</div>
         <div><div>{TITLE}{BODY}</div><div><h3>Replies</h3>{REMARKS}</div></div><div>© Site</div>""",
+    "known by the page's title": f"""
+        <title>The title of it – Site</title><div><div><h1>Site</h1>{MENU}</div></div>
+        <div><div>The title of it</div>{BODY}</div><div>{f"<p>{REMARK}" * 9}</div>""",
     "title apart from the body": f"<div>{MENU}</div>{TITLE}<div>{BODY}</div><div>© Site</div>",
     "body in a container": f"<div>{MENU}</div><div>{TITLE}<div>{BODY}</div></div><p>© Site",
     "flat": f"<body>{MENU}<p>Log in</p>{MENU}{TITLE}{BODY}{MENU}<p>© Site</p>",
