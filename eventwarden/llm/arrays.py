@@ -117,8 +117,16 @@ def map_batches(
     rows: DataFrame, transform: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow`` for wide rows, such as whole texts."""
+
+    def run(batches: Batches) -> Batches:
+        # A worker lives on, and would keep freed memory through all later stages. With Arrow on
+        # the allocator that NumPy uses, the two reuse each other's and one call returns it all.
+        pa.set_memory_pool(pa.system_memory_pool())
+        yield from transform(batches)
+        pa.default_memory_pool().release_unused()
+
     _limit_batches(rows.sparkSession)
-    return rows.mapInArrow(transform, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def as_text(column: Column | str) -> Column:
