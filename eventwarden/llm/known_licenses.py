@@ -1,8 +1,9 @@
-"""Public licence texts and one-line notices, under their SPDX identifiers."""
+"""Public licence texts, notices and digests, under their SPDX identifiers."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -83,10 +84,21 @@ the original software.
 3. This notice may not be removed or altered from any source distribution.
 """
 
-APACHE_HEADER = """
+# The opening paragraphs of the two usual file headers.
+APACHE_NOTICE = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at
+"""
+
+APACHE_FOUNDATION_NOTICE = """
+Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements.
+See the NOTICE file distributed with this work for additional information regarding copyright
+ownership. The ASF licenses this file to You under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License. You may obtain a copy of the
+License at
+"""
 
+APACHE_HEADER = f"""{APACHE_NOTICE}
     http://www.apache.org/licenses/LICENSE-2.0
 
 Unless required by applicable law or agreed to in writing, software distributed under the License
@@ -139,10 +151,73 @@ NOTICE_OPENINGS = (
     "This project is licensed under",
 )
 
+# The paragraph by which a file is put under a GNU licence, and the words that fill its blanks.
+GNU_NOTICE = """
+This {work} is free software; you can redistribute it and/or modify it under the terms of the
+GNU {name} Public License as published by the Free Software Foundation; either version
+{version}{of_the_license}, or (at your option) any later version.
+"""
+GNU_WORKS = ("program", "library", "file", "package")
+GNU_LICENSES = {
+    "GPL-2.0-or-later": ("General", "2"),
+    "GPL-3.0-or-later": ("General", "3"),
+    "LGPL-2.0-or-later": ("Library General", "2"),
+    "LGPL-2.1-or-later": ("Lesser General", "2.1"),
+    "LGPL-3.0-or-later": ("Lesser General", "3"),
+    "AGPL-3.0-or-later": ("Affero General", "3"),
+}
+
+# What ``license_digests`` gives for licences too long to spell out here: first for the published
+# text, then for the text cut after "END OF TERMS AND CONDITIONS", as projects often ship it.
+DIGESTS = {
+    "Apache-2.0": (
+        "465c0b1710f277ed651a3b35aacd3e49cb686e679f396dd77faef754769697c8",
+        "108472c690cd6c30d0f89b9d8902ac6eae5a43c1cf01710dc5389b04dada733a",
+    ),
+    "Artistic-1.0-Perl": ("5f57d6b61084743b67446ff3e70e44dffcfa2c06c2d4c951b32fe38987af371a",),
+    "CC0-1.0": ("b721575ca5fb1bf68a95a5bfbee82f7452e409712204268fb6af0fa054b2d22a",),
+    "GFDL-1.2-only": ("addb910c36e51ff5cf47135e4af33f21e95f6538f8d458c6b53548c348146663",),
+    "GFDL-1.3-only": ("1c69351d70f093fb02eadb6f1093f8d31d33bca853fac3a726baccb111c2fc47",),
+    "GPL-1.0-only": (
+        "415e1cbe182c8e01d8eef529a7989e725e12684f9996e71989919c2c294624d8",
+        "a55397f8727ae7acc389584246534d95bed1ac7c8d39baeafa4eccdb4c20637b",
+    ),
+    "GPL-2.0-only": (
+        "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae",
+        "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017",
+    ),
+    "GPL-3.0-only": (
+        "b689a527ff3330ae8fefb6c4db95a9e7c8268acb7d9938fae86558fb2dfd560e",
+        "7fcd902aa0da0d6989674f01ac9882fb3e8c4fe407ed1a8282b525465b261903",
+    ),
+    "LGPL-2.0-only": (
+        "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4",
+        "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674",
+    ),
+    "LGPL-2.1-only": (
+        "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce",
+        "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9",
+    ),
+    "LGPL-3.0-only": ("a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98",),
+    "MPL-1.1": ("6a73418c469b880b609f6c16f1c936e49c495fe907a7e1c4f270c4a290179d6d",),
+    "MPL-2.0": ("86def89f6c27e0d338c450dcb879a9cb010f8115eadfcaf3b374f338af6f9723",),
+}
+
+
+def known_digests() -> Iterator[tuple[str, str]]:
+    """The long licences, as pairs of identifier and digest."""
+    return ((identifier, digest) for identifier, digests in DIGESTS.items() for digest in digests)
+
 
 def known_texts() -> Iterator[tuple[str, str]]:
     """Every wording that identifies a licence, as pairs of identifier and text."""
     yield "LicenseRef-All-Rights-Reserved", "All rights reserved."
+    yield "Apache-2.0", APACHE_NOTICE
+    yield "Apache-2.0", APACHE_FOUNDATION_NOTICE
+    for identifier, (name, version) in GNU_LICENSES.items():
+        for work, ending in product(GNU_WORKS, (" of the License", "")):
+            notice = GNU_NOTICE.format(work=work, name=name, version=version, of_the_license=ending)
+            yield identifier, notice
     for identifier, (title, text) in TEXTS.items():
         for heading in ("", title, f"The {title}", f"The {title} ({identifier})"):
             yield identifier, heading + text

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventwarden.llm.corpus import id_and_text
-from eventwarden.llm.known_licenses import known_texts
+from eventwarden.llm.known_licenses import known_digests, known_texts
 from eventwarden.operators.keyed import broadcast_if_small, lookup
 
 # Spellings that do not change a licence, and the form that stands for each.
@@ -53,32 +54,46 @@ def _digest(lines: Column | str) -> Column:
     return F.sha2(F.replace(lines, F.lit("\n")), 256)
 
 
-def license_digests(known: DataFrame) -> DataFrame:
-    """From rows of ``license_id`` and ``text``, each ``digest`` with its ``license_id``.
+def license_digests(texts: DataFrame) -> DataFrame:
+    """From rows of ``license_id`` and ``text``, rows of ``license_id`` and ``digest``.
 
-    Rows without an id or without any terms are skipped. Of ids with equal texts the least wins.
+    Null texts and texts without any terms are skipped.
     """
-    lines = known.select("license_id", canonical_lines("text").alias("lines"))
-    usable = lines.where(F.col("license_id").isNotNull() & F.col("lines").rlike(r"[^\n]"))
-    by_digest = usable.groupBy(_digest("lines").alias("digest"))
-    return by_digest.agg(F.min("license_id").alias("license_id"))
+    lines = texts.select("license_id", canonical_lines("text").alias("lines"))
+    usable = lines.where(F.col("lines").rlike(r"[^\n]"))
+    return usable.select("license_id", _digest("lines").alias("digest"))
 
 
-def common_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in ``license_id`` and ``text`` rows; union your own with them."""
-    rows = [{"license_id": identifier, "text": text} for identifier, text in known_texts()]
-    parsed = F.from_json(F.lit(json.dumps(rows)), "array<struct<license_id: string, text: string>>")
+def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The digests of a folder of files named ``<license_id>.txt``, such as the SPDX list's."""
+    files = spark.read.text(folder, wholetext=True)
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    identifier = F.regexp_replace(name, r"\.txt$", "").alias("license_id")
+    return license_digests(files.select(identifier, F.col("value").alias("text")))
+
+
+def _built_in(spark: SparkSession, pairs: Iterable[tuple[str, str]], column: str) -> DataFrame:
+    rows = json.dumps([{"license_id": identifier, column: value} for identifier, value in pairs])
+    parsed = F.from_json(F.lit(rows), f"array<struct<license_id: string, {column}: string>>")
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
+def common_licenses(spark: SparkSession) -> DataFrame:
+    """The built-in ``license_id`` and ``digest`` rows; union your own with them."""
+    short = license_digests(_built_in(spark, known_texts(), "text"))
+    return short.union(_built_in(spark, known_digests(), "digest"))
+
+
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     """Look up each document's entire text, and each of its paragraphs and lines, by digest.
 
+    ``known`` has rows of ``license_id`` and ``digest``; of ids that share a digest the least wins.
     Returns ``doc_id``, the ``digest`` of the entire text, the ``license_id`` that this text is,
-    if any, and the sorted ``licenses`` that it or its parts are. A changed word is no match.
+    if any, and its sorted ``licenses``: that one, or else those that its parts are, since a
+    licence may quote notices that it does not give. A changed word is no match.
 
     A null text is empty and matches nothing. Rows equal in id and canonical text give one row,
-    and null ids count as equal. Other columns are ignored.
+    and null ids count as equal. Known rows with a null are skipped. Other columns are ignored.
     """
     lines = F.col("lines")
     paragraphs = F.when(lines.contains("\n\n"), F.split(lines, "\n\n")).otherwise(F.array())
@@ -91,12 +106,13 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
         .select("doc_id", "entire", F.explode_outer(parts).alias("part"))
         .withColumns({"is_entire": is_entire, "digest": F.coalesce(_digest("part"), "entire")})
     )
-    looked_up = lookup(units, broadcast_if_small(license_digests(known)), ["digest"])
+    by_digest = known.groupBy("digest").agg(F.min("license_id").alias("license_id"))
+    itself = F.max(F.when(F.col("is_entire"), F.col("license_id")))
+    stated = F.sort_array(F.collect_set("license_id"))
+    licenses = F.when(itself.isNull(), stated).otherwise(F.array(itself))
     return (
-        looked_up.where(F.col("is_entire") | F.col("license_id").isNotNull())
+        lookup(units, broadcast_if_small(by_digest), ["digest"])
+        .where(F.col("is_entire") | F.col("license_id").isNotNull())
         .groupBy("doc_id", F.col("entire").alias("digest"))
-        .agg(
-            F.max(F.when(F.col("is_entire"), F.col("license_id"))).alias("license_id"),
-            F.sort_array(F.collect_set("license_id")).alias("licenses"),
-        )
+        .agg(itself.alias("license_id"), licenses.alias("licenses"))
     )

@@ -1,9 +1,12 @@
 import textwrap
+from pathlib import Path
 
 import pyarrow as pa
+import pyspark
+import pytest
 
-from eventwarden.llm.known_licenses import MIT, TEXTS
-from eventwarden.llm.licenses import common_licenses, scan_licenses
+from eventwarden.llm.known_licenses import MIT, TEXTS, known_digests
+from eventwarden.llm.licenses import common_licenses, license_digests, read_licenses, scan_licenses
 from tests.comparing import bag, keyed
 from tests.llm.corpora import documents, executed_plan, odd_rows, table, with_clashing_columns
 
@@ -41,9 +44,43 @@ def test_notices_are_found_as_whole_lines_or_paragraphs(spark):
     assert scanned(spark, expected, "licenses") == expected
 
 
+def test_the_stored_digests_are_those_of_the_published_texts(spark):
+    texts = {path.read_text() for path in Path("/usr/share/common-licenses").glob("*")}
+    if not texts:
+        pytest.skip("this system ships no licence texts")
+    texts |= {"".join(text.partition("END OF TERMS AND CONDITIONS")[:2]) for text in texts}
+    commented = [textwrap.indent(text.upper(), "// ") for text in texts]
+    found = scanned(spark, commented, "license_id", "digest", "licenses").values()
+    assert {row[:2] for row in found} >= set(known_digests())
+    assert all(list(licenses) == [itself] for itself, _, licenses in found if itself)
+
+
+def test_file_headers_are_found_above_their_code(spark):
+    gnu = """/* This library is free software: you can redistribute it and/or
+        * modify it under the terms of the GNU Lesser General Public Licence as published by the
+        * Free Software Foundation, either version 2.1 of the Licence, or (at your option) any
+        * later version.
+        */
+        int main();"""
+    expected = {
+        Path(pyspark.__file__).read_text(): ["Apache-2.0"],
+        gnu: ["LGPL-2.1-or-later"],
+        gnu.replace("2.1", "9"): [],
+    }
+    assert scanned(spark, expected, "licenses") == expected
+
+
+def test_a_folder_of_texts_extends_the_list(spark, tmp_path):
+    for name, text in {"Own 1+.txt": "Use it\nas you like.", "Blank.txt": ""}.items():
+        (tmp_path / name).write_text(text)
+    known = common_licenses(spark).union(read_licenses(spark, str(tmp_path)))
+    found = scan_licenses(documents(spark, enumerate(["USE IT AS YOU LIKE", MIT, ""])), known)
+    assert keyed(found, "doc_id", "license_id") == {0: "Own 1+", 1: "MIT", 2: None}
+
+
 def test_odd_rows_and_an_odd_catalogue_need_no_python(spark):
     own = [("B", "ß 𝔘"), ("B", "𝔘 ß"), ("A", "𝔘, ß!"), ("C", "..."), ("D", None), (None, "x")]
-    known = table(spark, own, license_id=pa.string(), text=pa.string())
+    known = license_digests(table(spark, own, license_id=pa.string(), text=pa.string()))
     found = scan_licenses(with_clashing_columns(documents(spark, odd_rows())), known)
     expected = {doc_id: None for doc_id, _ in odd_rows()} | {-7: "A"}
     assert keyed(found, "doc_id", "license_id") == expected
