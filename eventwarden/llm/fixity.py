@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventwarden.functions.logic import first_match
+from eventwarden.functions.logic import as_rows, first_match, record
 from eventwarden.operators.keyed import lookup
 from eventwarden.sources.scratch import materialize
 
@@ -64,49 +64,85 @@ class MerkleForest:
         return nodes
 
 
+def _departures(suspects: DataFrame, replicas: list[str]) -> DataFrame:
+    """The offsets at which a replica's ``held`` record is not the ``majority``'s, or in dispute."""
+    copy, copies = F.struct("replica", "digest", "length", "record_id"), F.col("copies")
+
+    def holders(digest: Column) -> Column:
+        return F.size(F.filter(copies, lambda other: other.digest == digest))
+
+    majority = F.get(F.filter(copies, lambda one: 2 * holders(one.digest) > len(replicas)), 0)
+    absent_from_most = 2 * F.size(F.array_distinct(copies.replica)) < len(replicas)
+    held = F.explode_outer(F.filter(copies, lambda one: one.replica == F.col("replica")))
+    return (
+        suspects.groupBy(*NODE)
+        .agg(F.collect_set(copy).alias("copies"))
+        .withColumn("majority", majority)
+        .withColumn("is_disputed", F.col("majority").isNull() & ~absent_from_most)
+        .withColumn("replica", F.explode(F.lit(replicas)))
+        .withColumn("held", held)
+        .where(F.col("is_disputed") | ~F.col("held.digest").eqNullSafe(F.col("majority.digest")))
+        .drop("copies")
+    )
+
+
+def _with_moves(departures: DataFrame) -> DataFrame:
+    """Add ``held_moved`` and ``majority_moved``, true for a record that only lies elsewhere.
+
+    A replica's archive holds such a record out of place exactly as often as it lacks it in place.
+    """
+    content = ["replica", "archive", "digest"]
+    signs = {"held": 1, "majority": -1}
+    entries = (record(digest=F.col(side).digest, sign=sign) for side, sign in signs.items())
+    balanced = (
+        departures.select("replica", "archive", as_rows(entries))
+        .dropna(subset="digest")
+        .groupBy(*content)
+        .agg((F.sum("sign") == 0).alias("moved"))
+        .where("moved")
+    )
+    for side in signs:
+        marked = lookup(departures.withColumn("digest", F.col(side).digest), balanced, content)
+        departures = marked.drop("digest").withColumnRenamed("moved", f"{side}_moved")
+    return departures
+
+
+def _finding(verdict: Column | str, held: Column, majority: Column) -> Column:
+    return record(
+        length=F.coalesce(majority["length"], held["length"]),
+        record_id=F.coalesce(majority.record_id, held.record_id),
+        finding=verdict,
+        found=F.lower(F.hex(held.digest)),
+        expected=F.lower(F.hex(majority.digest)),
+    )
+
+
 def locate_corruption(forest: MerkleForest, replicas: Sequence[str]) -> DataFrame:
-    """A row for each replica and offset at which it departs from what most replicas hold.
+    """A row for each record in which a replica departs from what most replicas hold.
 
     Columns: ``replica``, ``archive``, ``offset``, ``length``, ``record_id``, ``finding``, and the
     ``found`` and ``expected`` digests. A record is ``altered``, ``missing`` or ``unexpected``;
     where no version has a majority, as between two replicas, every replica is ``disputed``. A
-    lost archive is missing record by record, and bytes put in or taken out displace all later
-    records of their archive. Sound or empty replicas give no rows, and unlisted ones are ignored.
+    lost archive is missing record by record. Bytes put in or taken out shift all later records
+    of their archive: these are intact, and listed as ``displaced`` at the offset where they
+    belong. Sound or empty replicas give no rows, and unlisted ones are ignored.
     """
     replicas = sorted(set(replicas))
-    copy = F.struct("replica", "digest", "length", "record_id")
-    records = forest.suspect_records(replicas).groupBy(*NODE)
-    copies = F.col("copies")
-
-    def holders(digest):
-        return F.size(F.filter(copies, lambda other: other.digest == digest))
-
-    majority = F.get(F.filter(copies, lambda one: 2 * holders(one.digest) > len(replicas)), 0)
-    absent_from_most = 2 * F.size(F.array_distinct(copies.replica)) < len(replicas)
-    held = F.explode_outer(F.filter(copies, lambda one: one.replica == F.col("replica")))
-    found, expected = F.col("held.digest"), F.col("majority.digest")
-    finding = first_match(
+    departures = materialize(_departures(forest.suspect_records(replicas), replicas))
+    held = F.when(F.col("held_moved").isNull() | F.col("is_disputed"), F.col("held"))
+    wanted = F.when(F.col("majority_moved").isNull(), F.col("majority"))
+    damage = first_match(
         {
-            "disputed": expected.isNull() & ~absent_from_most,
-            "missing": found.isNull() & expected.isNotNull(),
-            "unexpected": found.isNotNull() & expected.isNull(),
-            "altered": found != expected,
+            "disputed": F.col("is_disputed"),
+            "missing": held.isNull() & wanted.isNotNull(),
+            "unexpected": held.isNotNull() & wanted.isNull(),
+            "altered": held.digest != wanted.digest,
         }
     )
+    move, intact = F.when(F.col("majority_moved"), "displaced"), F.col("majority")
+    findings = as_rows([_finding(damage, held, wanted), _finding(move, intact, intact)])
     return (
-        records.agg(F.collect_set(copy).alias("copies"))
-        .withColumn("majority", majority)
-        .withColumn("replica", F.explode(F.lit(replicas)))
-        .withColumn("held", held)
-        .select(
-            "replica",
-            "archive",
-            F.col("position").alias("offset"),
-            F.coalesce("majority.length", "held.length").alias("length"),
-            F.coalesce("majority.record_id", "held.record_id").alias("record_id"),
-            finding.alias("finding"),
-            F.lower(F.hex(found)).alias("found"),
-            F.lower(F.hex(expected)).alias("expected"),
-        )
-        .where(F.col("finding").isNotNull())
+        _with_moves(departures)
+        .select("replica", "archive", F.col("position").alias("offset"), findings)
+        .dropna(subset="finding")
     )

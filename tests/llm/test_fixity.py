@@ -76,6 +76,27 @@ def test_the_descent_finds_what_comparing_every_record_finds_and_looks_at_little
     assert sorted(bag(forest.roots(), "root").values()) == [1, 1, 1, 9]
 
 
+def test_records_behind_a_shift_are_displaced_and_only_the_damage_is_named(spark):
+    parts = [record(number, b"text " * (9 + number % 2)) for number in range(9)]
+    changes = {
+        "grown": [record(3, b"text " * 20)],
+        "lost": [],
+        "added": [record(77, b"text"), parts[3]],
+    }
+    rows = [(replica, name, b"".join(parts)) for replica in "ab" for name in changes]
+    rows += [("c", name, b"".join(parts[:3] + new + parts[4:])) for name, new in changes.items()]
+    findings = locate_corruption(forest_of(spark, rows, range_bytes=256, fan_in=2), REPLICAS)
+
+    offsets = [0, *accumulate(map(len, parts))]
+    expected = [("grown", 3, 3, "altered"), ("lost", 3, 3, "missing")]
+    expected += [("added", 3, 77, "unexpected"), ("added", 3, 3, "displaced")]
+    expected += [(name, number, number, "displaced") for name in changes for number in range(4, 9)]
+    assert bag(findings, "replica", "archive", "offset", "record_id", "finding") == Counter(
+        ("c", name, offsets[place], f"<urn:{number}>", finding)
+        for name, place, number, finding in expected
+    )
+
+
 def test_files_are_compared_by_their_path_within_each_replica(spark, tmp_path):
     first, second = (gzip.compress(record(number, b"text " * 50)) for number in (1, 2))
     contents = {
