@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched, pairwise
@@ -44,6 +44,16 @@ PIECES = pa.schema(
     ]
 )
 
+SEQUENCES = pa.schema(
+    [
+        ("sequence_id", pa.int64()),
+        ("ids", pa.binary()),
+        ("doc_ids", pa.list_(pa.int64())),
+        ("starts", pa.list_(pa.int64())),
+        ("lengths", pa.list_(pa.int64())),
+    ]
+)
+
 
 @dataclass(frozen=True)
 class Piece:
@@ -183,9 +193,7 @@ class WordTable:
         return rows
 
 
-def _documents(
-    batches: Batches, tokenizer: Tokenizer, end_id: int
-) -> Iterator[Piece]:
+def _documents(batches: Batches, tokenizer: Tokenizer, end_id: int) -> Iterator[Piece]:
     by_word, whole = WordTable(tokenizer).encode, partial(_encode_whole, tokenizer)
     probe, end = pa.array([SPACING_PROBE]), np.array([end_id], TOKEN_ID)
     encode = by_word if np.array_equal(*by_word(probe), *whole(probe)) else whole
@@ -203,6 +211,46 @@ def _piece_rows(numbered_bins: Iterable[tuple[int, Bin]]) -> Iterator[tuple]:
             offset += len(piece.ids)
 
 
+def _sequence_rows(
+    numbered_bins: Iterable[tuple[int, Bin]], capacity: int, pad_id: int
+) -> Iterator[tuple]:
+    for sequence_id, (_, pieces) in numbered_bins:
+        ids = np.concatenate([piece.ids for piece in pieces])
+        if len(ids).bit_count() > 1:
+            ids = np.pad(ids, (0, capacity - len(ids)), constant_values=pad_id)
+        places = ((piece.doc_id, piece.start, len(piece.ids)) for piece in pieces)
+        yield sequence_id, ids.tobytes(), *zip(*places, strict=True)
+
+
+def _pack(
+    docs: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    shape: tuple[int, int, float],
+    rows_of: Callable[[Iterable[tuple[int, Bin]]], Iterator[tuple]],
+    schema: pa.Schema,
+) -> DataFrame:
+    capacity, classes, max_slack = shape
+    if capacity < 1 or classes < 1:
+        raise ValueError("capacity and classes must be positive")
+    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+
+    def pack_partition(batches: Batches) -> Batches:
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(definition.value)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        packer = HarmonicPacker(capacity, classes, max_slack)
+        bins = packer.pack(_documents(batches, tokenizer, end_id))
+        first_id = TaskContext.get().partitionId() * SEQUENCES_PER_WORKER
+        for some in batched(enumerate(bins, first_id), SEQUENCES_PER_BATCH):
+            yield pa.record_batch(list(zip(*rows_of(some), strict=True)), schema=schema)
+
+    ordered = id_and_text(docs).sortWithinPartitions("doc_id", "text")
+    return map_batches(ordered, pack_partition, from_arrow_schema(schema))
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_file: str,
@@ -222,21 +270,24 @@ def pack_documents(
     A null or empty text is just ``end_id``. Every row is packed, also with a null or repeated
     id. Other columns are ignored, and an empty table gives no pieces.
     """
-    if capacity < 1 or classes < 1:
-        raise ValueError("capacity and classes must be positive")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    return _pack(docs, tokenizer_file, end_id, (capacity, classes, max_slack), _piece_rows, PIECES)
 
-    def pack_partition(batches: Batches) -> Batches:
-        # A task has one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        packer = HarmonicPacker(capacity, classes, max_slack)
-        bins = packer.pack(_documents(batches, tokenizer, end_id))
-        first_id = TaskContext.get().partitionId() * SEQUENCES_PER_WORKER
-        for some in batched(enumerate(bins, first_id), SEQUENCES_PER_BATCH):
-            yield pa.record_batch(list(zip(*_piece_rows(some))), schema=PIECES)
 
-    ordered = id_and_text(docs).sortWithinPartitions("doc_id", "text")
-    return map_batches(ordered, pack_partition, from_arrow_schema(PIECES))
+def pack_sequences(
+    docs: DataFrame,
+    tokenizer_file: str,
+    *,
+    end_id: int,
+    pad_id: int,
+    capacity: int = 4096,
+    classes: int = 32,
+    max_slack: float = 0.02,
+) -> DataFrame:
+    """The packing of ``pack_documents`` as a trainer reads it; a row of ``SEQUENCES`` per sequence.
+
+    ``ids`` is padded to the capacity, unless its length is a power of two. The three lists
+    describe the pieces in their order, from which attention masks and positions follow. Nothing
+    is shuffled, and odd rows are treated as there.
+    """
+    rows_of = partial(_sequence_rows, capacity=capacity, pad_id=pad_id)
+    return _pack(docs, tokenizer_file, end_id, (capacity, classes, max_slack), rows_of, SEQUENCES)

@@ -1,6 +1,6 @@
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from eventwarden.llm.jobs import TOKENIZER_FILE, packing_manifest
-from eventwarden.llm.packing import HarmonicPacker, Piece, pack_documents
+from eventwarden.llm.packing import HarmonicPacker, Piece, pack_documents, pack_sequences
 from tests.comparing import bag
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 
@@ -75,6 +75,24 @@ def test_the_pieces_give_back_the_ids_of_every_document(spark, tokenizers, name)
     assert max(ends.values()) == 128
 
 
+def test_sequences_are_their_pieces_in_order_and_then_padding(spark, tokenizers):
+    random, path = Random(2), os.path.join(tokenizers, TOKENIZER_FILE)
+    rows = odd_rows() + [(100 + n, prose(random, random.randrange(900))) for n in range(200)]
+    docs, shape = with_clashing_columns(documents(spark, rows)), {"end_id": 2, "capacity": 500}
+    by_sequence = defaultdict(list)
+    for piece in pack_documents(docs, path, **shape).orderBy("offset").collect():
+        by_sequence[piece.sequence_id].append(piece)
+
+    expected = Counter()
+    for sequence_id, pieces in by_sequence.items():
+        ids = b"".join(piece.ids for piece in pieces)
+        padding = 0 if len(ids) // 4 in [2**power for power in range(9)] else 500 - len(ids) // 4
+        places = zip(*((piece.doc_id, piece.start, piece.length) for piece in pieces))
+        expected[sequence_id, ids + b"\7\0\0\0" * padding, *places] += 1
+    assert bag(pack_sequences(docs, path, pad_id=7, **shape)) == expected
+    assert pack_sequences(documents(spark, []), path, pad_id=7, **shape).isEmpty()
+
+
 def test_odd_rows_are_all_packed(spark, tokenizers):
     manifest = packing_manifest(with_clashing_columns(documents(spark, odd_rows())), tokenizers)
     openings = bag(manifest.where("start = 0"), "doc_id", "ids_crc32")
