@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import astuple, dataclass
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -49,8 +50,9 @@ class LeakSettings:
     A ``copy`` has ``copy_lcs`` of an item's words in their order. A ``paraphrase`` has only
     ``paraphrase_lcs`` of them, but also the answer. Both need ``min_coverage`` of the item's words
     by IDF weight, which function words alone cannot reach. An ``excerpt`` has ``excerpt_words``
-    in a row. The space is fitted on one passage each of at most ``fit_documents`` documents, and
-    the benchmark is searched for in blocks of about ``block_bytes``, which bounds every broadcast.
+    in a row. Each block of about ``block_bytes`` of the benchmark gets a space of its own, fitted
+    on it and on one passage each of at most ``fit_documents`` documents. Blocks share a pass over
+    the corpus until their indexes reach ``pass_bytes``, which bounds every broadcast.
     """
 
     rank: int = 192
@@ -62,6 +64,7 @@ class LeakSettings:
     min_item_words: int = 8
     fit_documents: int = 5000
     block_bytes: int = 256 << 10
+    pass_bytes: int = 96 << 20
 
 
 def longest_common_subsequence(first: Sequence[int], second: Sequence[int]) -> int:
@@ -144,24 +147,28 @@ def _item_blocks(
         yield block
 
 
-def _search_block(
-    texts: DataFrame,
-    items: list[Item],
-    background: DataFrame,
-    idf: np.ndarray,
-    settings: LeakSettings,
-) -> DataFrame:
-    queries = [(number, row) for number, item in enumerate(items) for row in item.passages()]
-    item_numbers, rows = zip(*queries, strict=True)
-    fitted = LatentIndex.fit(np.stack(rows), background, idf, settings.rank)
-    shared = texts.sparkSession.sparkContext.broadcast(astuple(fitted))
-
-    def leaks_in(docs: pa.RecordBatch, index: LatentIndex) -> list[dict]:
-        passages, best, examined_to = Passages.of(docs["text"]), {}, {}
-        for passage, query, cosine in index.search(passages, settings.min_cosine):
-            doc, number = pair = int(passages.owners[passage]), item_numbers[query]
+@dataclass(frozen=True)
+class Block:
+    """Some items, the index of their passages, and the number of each passage's item."""
+
+    items: list[Item]
+    index: LatentIndex
+    item_numbers: tuple[int, ...]
+
+    @classmethod
+    def fit(cls, items: list[Item], background: DataFrame, idf: np.ndarray, rank: int) -> Block:
+        """Index the items."""
+        queries = [(number, row) for number, item in enumerate(items) for row in item.passages()]
+        item_numbers, rows = zip(*queries, strict=True)
+        return cls(items, LatentIndex.fit(np.stack(rows), background, idf, rank), item_numbers)
+
+    def leaks_in(self, passages: Passages, doc_ids: pa.Array, settings: LeakSettings) -> list[dict]:
+        """The best evidence for each document and each of the items that it leaks."""
+        best, examined_to = {}, {}
+        for passage, query, cosine in self.index.search(passages, settings.min_cosine):
+            doc, number = pair = int(passages.owners[passage]), self.item_numbers[query]
             best_share = best[pair]["lcs_share"] if pair in best else 0
-            item, first = items[number], passages.first_words[passage]
+            item, first = self.items[number], passages.first_words[passage]
             if best_share == 1 or first <= examined_to.get(pair, -1):
                 continue
             words = passages.hashes[slice(*passages.words.bounds[doc : doc + 2])]
@@ -171,17 +178,37 @@ def _search_block(
             stretch = words[max(first - reach, 0) : examined_to[pair] + PASSAGE_WORDS + reach]
             evidence = item.examine(stretch.tolist(), settings)
             if evidence and evidence["lcs_share"] > best_share:
-                ids = {"doc_id": docs["doc_id"][doc].as_py(), "item_id": item.item_id}
+                ids = {"doc_id": doc_ids[doc].as_py(), "item_id": item.item_id}
                 best[pair] = {**ids, **evidence, "cosine": min(cosine, 1.0)}
         return list(best.values())
 
+
+def _passes(blocks: Iterable[Block], max_bytes: int) -> Iterator[list[Block]]:
+    together, size = [], 0
+    for block in blocks:
+        together.append(block)
+        if (size := size + block.index.own_bytes) >= max_bytes:
+            yield together
+            together, size = [], 0
+    if together:
+        yield together
+
+
+def _search(texts: DataFrame, blocks: list[Block], settings: LeakSettings) -> DataFrame:
+    # A plain broadcast would name the classes, which executors need not have.
+    shared = texts.sparkSession.sparkContext.broadcast(cloudpickle.dumps(blocks))
+
     def search(batches: Batches) -> Batches:
-        index = LatentIndex(*shared.value)
+        searched = cloudpickle.loads(shared.value)
         for batch in batches:
             for part in slices(batch["text"]):
-                yield pa.RecordBatch.from_pylist(leaks_in(batch[part], index), LEAKS)
+                passages, doc_ids = Passages.of(batch["text"][part]), batch["doc_id"][part]
+                found = (block.leaks_in(passages, doc_ids, settings) for block in searched)
+                yield pa.RecordBatch.from_pylist(list(chain.from_iterable(found)), LEAKS)
 
-    return materialize(map_batches(texts, search, from_arrow_schema(LEAKS)))
+    leaks = materialize(map_batches(texts, search, from_arrow_schema(LEAKS)))
+    shared.destroy()
+    return leaks
 
 
 def find_leaks(
@@ -203,8 +230,9 @@ def find_leaks(
     texts = id_and_text(docs)
     idf = inverse_frequencies(texts)
     background = sample_passages(texts, settings.fit_documents)
-    blocks = _item_blocks(benchmark, idf, answer_column, settings)
-    found = [_search_block(texts, items, background, idf, settings) for items in blocks]
+    item_blocks = _item_blocks(benchmark, idf, answer_column, settings)
+    blocks = (Block.fit(items, background, idf, settings.rank) for items in item_blocks)
+    found = [_search(texts, some, settings) for some in _passes(blocks, settings.pass_bytes)]
     return stack(found or [empty_table(docs.sparkSession, from_arrow_schema(LEAKS))])
 
 

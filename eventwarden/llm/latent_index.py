@@ -207,6 +207,11 @@ class LatentIndex:
         retained = np.maximum((latent**2).sum(axis=1), 1e-12)
         return cls(idf, vector_rows, term_vectors, latent.T / retained)
 
+    @property
+    def own_bytes(self) -> int:
+        """The size of the index without the IDF, which all indexes of a corpus share."""
+        return self.vector_rows.nbytes + self.term_vectors.nbytes + self.probes.nbytes
+
     def search(self, passages: Passages, min_cosine: float) -> Iterator[tuple[int, int, float]]:
         """Each passage and query whose cosine reaches the bound, with that cosine.
 

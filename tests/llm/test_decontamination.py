@@ -79,6 +79,17 @@ def test_retrieval_finds_what_comparing_every_item_with_every_document_finds(spa
     assert len(found) >= 0.97 * len(expected)
 
 
+def test_blocks_share_a_pass_over_the_corpus_as_far_as_their_indexes_fit(spark):
+    random = Random(3)
+    items = [prose(random, 40) for _ in range(3)]
+    docs = documents(spark, enumerate(f"{prose(random, 50)} {item}" for item in items))
+    for pass_bytes, passes in ((LeakSettings.pass_bytes, 1), (1, 3)):
+        search = LeakSettings(block_bytes=1, pass_bytes=pass_bytes)
+        leaks = find_leaks(docs, benchmark(spark, enumerate(items)), search)
+        assert keyed(leaks, "doc_id", "item_id") == {0: 0, 1: 1, 2: 2}
+        assert len({file.rpartition("/")[0] for file in leaks.inputFiles()}) == passes
+
+
 def test_copies_paraphrases_and_excerpts_are_told_apart(spark):
     question = (
         "Which narrow river flows through the old harbour town of Velmora before it reaches the "
