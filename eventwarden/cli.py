@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import UnionType
 from typing import Any, get_args, get_origin, get_type_hints
@@ -76,7 +76,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, hint: Any, default:
     is_list = get_origin(hint) is Sequence
     value_type = get_args(hint)[0] if is_list else hint
     # A scheduled run must not fall back on a fixed date or on scratch space.
-    required = hint is date or name in ("output", "loads")
+    required = hint is date or name in ("output", "loads") or default is inspect.Parameter.empty
     command.add_argument(
         f"--{name.replace('_', '-')}",
         type=PARSERS.get(value_type, value_type),
@@ -87,11 +87,11 @@ def _add_option(command: argparse.ArgumentParser, name: str, hint: Any, default:
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job."""
-    parser = argparse.ArgumentParser(prog="eventwarden", description="Check app event data.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one command per job; by default, for the jobs on app events."""
+    parser = argparse.ArgumentParser(prog="eventwarden", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in list_jobs().items():
+    for name, job in (jobs or list_jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -106,15 +106,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job, print the first rows of its result and remove its scratch space."""
-    options = vars(build_parser().parse_args(arguments))
+    jobs = jobs or list_jobs()
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, source, save, show = map(options.pop, ("job", "source", "save", "show"))
     spark = build_session(f"eventwarden {name}")
     if platform_column := options.pop("platform_column"):
         spark.conf.set(PLATFORM_SETTING, platform_column)
     with scratch_scope(spark):
-        result = list_jobs()[name](spark, source, **options)
+        result = jobs[name](spark, source, **options)
         if save:
             result.write.parquet(save)
             result = spark.read.schema(result.schema).parquet(save)
