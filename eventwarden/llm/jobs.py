@@ -6,7 +6,7 @@ The folder holds ``documents``, ``pages``, ``labels`` and ``benchmark`` as ``<na
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +15,14 @@ from eventwarden.llm.corpus import join_ids, read_table
 from eventwarden.llm.cross_entropy import cross_entropy_difference
 from eventwarden.llm.decontamination import find_leaks, flag_contaminated
 from eventwarden.llm.fixity import MerkleForest, locate_corruption
-from eventwarden.llm.licenses import common_licenses, scan_licenses
+from eventwarden.llm.licenses import common_licenses, read_licenses, scan_licenses
 from eventwarden.llm.main_text import main_texts
 from eventwarden.llm.near_duplicates import near_duplicate_classes
-from eventwarden.llm.packing import pack_documents
+from eventwarden.llm.packing import pack_documents, pack_sequences
 from eventwarden.llm.personal_data import find_personal_data, train_tagger
 from eventwarden.llm.quality import judge_quality, learn_quality_rules
 from eventwarden.llm.spans import PATTERN_KINDS
+from eventwarden.llm.urls import UrlRule, judge_urls
 from eventwarden.llm.warc import hash_records, read_archives
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -65,9 +66,15 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     return flag_contaminated(docs, find_leaks(docs, read_table(spark, source, "benchmark")))
 
 
-def document_licenses(spark: SparkSession, source: str) -> DataFrame:
-    """For every document, the well-known licences that it is or states."""
-    return scan_licenses(read_table(spark, source, "documents"), common_licenses(spark))
+def document_licenses(spark: SparkSession, source: str, *, texts: str | None = None) -> DataFrame:
+    """For every document, the well-known licences that it is or states.
+
+    ``texts`` names a folder of further licences, each as ``<license_id>.txt``.
+    """
+    known = common_licenses(spark)
+    if texts:
+        known = known.union(read_licenses(spark, texts))
+    return scan_licenses(read_table(spark, source, "documents"), known)
 
 
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
@@ -82,6 +89,26 @@ def audit_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame
     return locate_corruption(forest, list(folders))
 
 
+def archive_fixity(spark: SparkSession, source: str, *, mirrors: Sequence[str]) -> DataFrame:
+    """Where the web archives in the source folder and in its mirrors are corrupt."""
+    return audit_replicas(spark, {folder: folder for folder in (source, *mirrors)})
+
+
+def page_verdicts(
+    spark: SparkSession,
+    source: str,
+    *,
+    listed: str,
+    allow: Sequence[str] = (),
+    block: Sequence[str] = (),
+) -> DataFrame:
+    """Every page judged by rules such as ``example.org/shop/`` and by text files of listed URLs."""
+    rules = [UrlRule.parse("block", name) for name in block]
+    rules += [UrlRule.parse("allow", name) for name in allow]
+    urls = spark.read.text(listed).select(F.trim("value").alias("url"))
+    return judge_urls(read_table(spark, source, "pages"), urls, rules)
+
+
 def page_texts(spark: SparkSession, source: str) -> DataFrame:
     """The main text of every page."""
     return main_texts(read_table(spark, source, "pages"))
@@ -105,3 +132,17 @@ def packing_manifest(docs: DataFrame, tokenizer_folder: str | None = None) -> Da
 def packed_sequences(spark: SparkSession, source: str) -> DataFrame:
     """The packing manifest of all documents."""
     return packing_manifest(read_table(spark, source, "documents"))
+
+
+def training_sequences(
+    spark: SparkSession,
+    source: str,
+    *,
+    tokenizer_file: str,
+    end_id: int,
+    pad_id: int,
+    capacity: int = 4096,
+) -> DataFrame:
+    """All documents as padded sequences of token ids."""
+    docs = read_table(spark, source, "documents")
+    return pack_sequences(docs, tokenizer_file, end_id=end_id, pad_id=pad_id, capacity=capacity)

@@ -29,6 +29,12 @@ class UrlRule:
     host: str
     path: str = "/"
 
+    @classmethod
+    def parse(cls, verdict: str, name: str) -> UrlRule:
+        """The rule written as ``host`` or ``host/path``."""
+        host, _, path = name.partition("/")
+        return cls(verdict, host.lower(), f"/{path}")
+
     @property
     def name(self) -> str:
         """The rule as it is usually written."""
