@@ -33,68 +33,70 @@ def _confirmation_date() -> Column:
     return utc_date(F.col("confirmed_micros")).alias("event_date")
 
 
-def _as_results(counts: DataFrame, signal: Column, value: Column, passes: Column) -> DataFrame:
-    return counts.select(
-        signal.alias("signal"),
-        "event_date",
-        "analytics_count",
-        "backend_count",
-        value.alias("value_pct"),
-        holds(passes).alias("passed"),
-        F.when(~holds(passes), "P0").alias("priority"),
-    )
-
+def _daily_tallies(conversions: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per conversion and date, the ``logged`` rows, ``confirmed`` keys, ``ids`` and ``known_ids``.
 
-def reconcile_counts(
-    events: DataFrame, outcomes: DataFrame, tolerances: Mapping[str, float] = COUNT_TOLERANCES
-) -> DataFrame:
-    """Per date, the gap between conversion rows and backend successes, for each listed event."""
-    logged = events.select("event_name", event_date(), F.lit(True).alias("logged"))
-    confirmed = outcomes.dropna(subset="confirmed_micros").select(
-        "event_name", _confirmation_date(), F.lit(False).alias("logged")
-    )
-    counts = (
-        filter_events(logged.unionByName(confirmed), list(tolerances))
+    Rows are counted first, so the window holds a key at most once per date.
+    """
+    logged = conversions.groupBy(*CONVERSION_KEY, event_date()).agg(F.count("*").alias("rows"))
+    recorded = outcomes.select(*CONVERSION_KEY, _confirmation_date(), F.lit(0).alias("rows"))
+    is_record = F.col("rows") == 0
+    is_id = ~is_record & is_filled("business_key")
+    return (
+        logged.unionByName(recorded)
+        .withColumn("is_known", F.bool_or(is_record).over(Window.partitionBy(*CONVERSION_KEY)))
+        .dropna(subset="event_date")
         .groupBy("event_name", "event_date")
         .agg(
-            F.count_if("logged").alias("analytics_count"),
-            F.count_if(~F.col("logged")).alias("backend_count"),
+            F.sum("rows").alias("logged"),
+            F.count_if(is_record).alias("confirmed"),
+            F.count_if(is_id).alias("ids"),
+            F.count_if(is_id & F.col("is_known")).alias("known_ids"),
         )
     )
-    gap = percent(F.abs(F.col("analytics_count") - F.col("backend_count")), "backend_count")
-    signal, tolerance = translate("event_name", COUNT_SIGNALS), translate("event_name", tolerances)
-    return _as_results(counts, signal, gap, gap < tolerance)
 
 
-def transaction_match_rate(
-    conversions: DataFrame, outcomes: DataFrame, above_pct: float = 99
-) -> DataFrame:
-    """Per date, the share of logged transaction ids that the backend knows in any state."""
-    logged = (
-        conversions.where(named(PAYMENT) & is_filled("business_key"))
-        .select("business_key", event_date())
-        .distinct()
+def _result(signal: Column, counts: tuple[str, str], value: Column, passes: Column) -> Column:
+    analytics, backend = map(F.col, counts)
+    return record(
+        signal=signal,
+        event_date=F.col("event_date"),
+        analytics_count=analytics,
+        backend_count=backend,
+        value_pct=value,
+        passed=holds(passes),
+        priority=F.when(~holds(passes), "P0"),
     )
-    known = outcomes.where(named(PAYMENT)).select("business_key", F.lit(True).alias("known"))
-    counts = (
-        logged.join(known, "business_key", "left")
-        .groupBy("event_date")
-        .agg(F.count("*").alias("analytics_count"), F.count("known").alias("backend_count"))
-    )
-    found = percent("backend_count", "analytics_count")
-    return _as_results(counts, F.lit(MATCH_SIGNAL), found, found > above_pct)
 
 
-def reconciliation_checks(events: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Both count signals and the transaction match rate. Any failure is a P0 issue."""
-    matched = transaction_match_rate(conversion_rows(events), outcomes)
-    return reconcile_counts(events, outcomes).unionByName(matched)
+def reconcile_counts(tolerances: Mapping[str, float]) -> Column:
+    """A day's gap between conversion rows and backend successes."""
+    gap = percent(F.abs(F.col("logged") - F.col("confirmed")), "confirmed")
+    signal, tolerance = translate("event_name", COUNT_SIGNALS), translate("event_name", tolerances)
+    return _result(signal, ("logged", "confirmed"), gap, gap < tolerance)
+
+
+def transaction_match_rate(above_pct: float) -> Column:
+    """A day's share of logged transaction ids that the backend knows in any state, if any."""
+    found = percent("known_ids", "ids")
+    signal = F.when(named(PAYMENT) & (F.col("ids") > 0), MATCH_SIGNAL)
+    return _result(signal, ("ids", "known_ids"), found, found > above_pct)
 
 
-def reconcile_conversions(conversions: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The same checks on rows whose ``business_key`` has been read already."""
-    matched = transaction_match_rate(conversions, outcomes)
-    return reconcile_counts(conversions, outcomes).unionByName(matched)
+def reconcile_conversions(
+    conversions: DataFrame,
+    outcomes: DataFrame,
+    tolerances: Mapping[str, float] = COUNT_TOLERANCES,
+    match_above_pct: float = 99,
+) -> DataFrame:
+    """Both count signals and the transaction match rate, in one pass over each input."""
+    signals = [reconcile_counts(tolerances), transaction_match_rate(match_above_pct)]
+    return _daily_tallies(conversions, outcomes).select(as_rows(signals)).dropna(subset="signal")
+
+
+def reconciliation_checks(events: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The log's conversions reconciled with the backend. Any failure is a P0 issue."""
+    return reconcile_conversions(conversion_rows(events), outcomes)
 
 
 def _key_days(events: DataFrame, outcomes: DataFrame) -> DataFrame:

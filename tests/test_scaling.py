@@ -120,6 +120,12 @@ def test_qa_jobs_read_each_backend_table_once_and_store_no_parameters(plan_of, w
     assert not any("event_params" in schema or "user_id" in schema for schema, _ in written)
 
 
+def test_reconciliation_reads_each_table_once(plan_of, written):
+    plans = [plan_of(reconciliation.reconciliation_checks), *(plan for _, plan in written)]
+    tables = re.findall(r"FileScan.*/(app_events|backend_\w+)\.parquet", "\n".join(plans))
+    assert sorted(tables) == ["app_events", "backend_claims", "backend_payments"]
+
+
 def test_release_checks_prune_the_log_however_many_releases_there_are(spark, tmp_path, configure):
     configure({"spark.sql.maxMetadataStringLength": "2000", "spark.sql.adaptive.enabled": "false"})
     weekly = [{"app_version": f"4.{n}", "rollout_micros": moment(n * 604_800)} for n in range(200)]
