@@ -1,9 +1,9 @@
 """Scoring documents by cross-entropy difference (Moore and Lewis, 2010).
 
-Both n-gram tables are counted over all their documents and stay spread over the cluster. Documents
-travel in blocks, and a block names each of its n-grams once, however often it occurs, so that the
-commonest words weigh on no task. The message that brings a block's counts to a shard of the
-tables is also its request for their totals.
+The vocabulary and both n-gram tables are counted over all their documents and stay spread over the
+cluster. Documents travel in blocks, and a block names each of its words and n-grams once, however
+often it occurs, so that the commonest words weigh on no task. The message that brings a block's
+counts to a shard of the tables is also its request for their totals.
 """
 
 from __future__ import annotations
@@ -23,8 +23,10 @@ from eventwarden.llm.arrays import (
     bounds_of,
     expand,
     map_batches,
+    mix,
     pack,
     regrouped,
+    salted,
     slices,
     unpack,
 )
@@ -35,35 +37,32 @@ from eventwarden.sources.scratch import materialize
 # Token ids are digits of an n-gram's key. None is 0, so that keys of different lengths differ.
 BOUNDARY, UNKNOWN, FIRST_WORD = 1, 2, 3
 
+# An n-gram whose digits need more bits is hashed to so many, and marked by the next higher one.
+KEY_BITS = 62
+
 
 @dataclass(frozen=True)
 class NgramSettings:
     """What both models share.
 
-    The vocabulary is the commonest ``max_vocabulary`` of the words that the target has at least
-    ``min_count`` times; any other word is one unknown word. Each order is smoothed towards the
-    next lower one with a Dirichlet prior of ``prior_weight``, the lowest towards the uniform
-    distribution. ``block_bytes`` and ``fan_out`` only size the units of work.
+    The vocabulary is every word that the target has at least ``min_count`` times; any other word
+    is one unknown word. Each order is smoothed towards the next lower one with a Dirichlet prior
+    of ``prior_weight``, the lowest towards the uniform distribution. ``block_bytes`` and
+    ``fan_out`` only size the units of work.
     """
 
     order: int = 2
-    max_vocabulary: int = 65_000
     min_count: int = 2
     prior_weight: float = 2000.0
     block_bytes: int = 8 << 20
     fan_out: int = 512
 
     def __post_init__(self) -> None:
-        if not 1 <= self.order * self.id_bits <= 63:
-            raise ValueError("n-grams of this order and vocabulary do not fit in 63 bits")
+        if self.order < 1:
+            raise ValueError("order must be at least 1")
         if self.fan_out < 2:
             raise ValueError("fan_out must be at least 2")
 
-    @property
-    def id_bits(self) -> int:
-        """The width of a token id."""
-        return (self.max_vocabulary + FIRST_WORD).bit_length()
-
 
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words, and how many each text has."""
@@ -75,7 +74,21 @@ def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(counts)
 
 
-def _vocabulary(target: DataFrame, settings: NgramSettings) -> np.ndarray:
+def _numbered(words: DataFrame) -> DataFrame:
+    """Each ``word`` with the next free token ``id``, in their order and in no single task."""
+    places = {"part": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
+    placed = materialize(words.withColumns(places))
+    parts = sorted(placed.groupBy("part").agg(F.min("row"), F.count("*")).collect())
+    shifts, next_id = np.zeros(parts[-1].part + 1 if parts else 1, np.int64), FIRST_WORD
+    for part, first_row, size in parts:
+        shifts[part] = next_id - first_row
+        next_id += size
+    return placed.select("word", (F.col("row") + F.lit(shifts)[F.col("part")]).alias("id"))
+
+
+def _vocabulary(target: DataFrame, settings: NgramSettings) -> DataFrame:
+    """The ``id`` of each known ``word``. Common words get small ones, which pack better."""
+
     def count(batches: Batches) -> Batches:
         for batch in regrouped(batches, settings.block_bytes):
             hashes, _ = _hashed_words(batch["text"])
@@ -84,55 +97,78 @@ def _vocabulary(target: DataFrame, settings: NgramSettings) -> np.ndarray:
     partial = map_batches(target.select("text"), count, "word long, n long")
     totals = partial.groupBy("word").agg(F.sum("n").alias("n"))
     commonest = totals.where(F.col("n") >= settings.min_count).orderBy(F.desc("n"), "word")
-    return commonest.limit(settings.max_vocabulary).toArrow()["word"].to_numpy()
+    return _numbered(commonest.select("word"))
 
 
-def _blocks(texts: DataFrame, vocabulary: np.ndarray, settings: NgramSettings) -> DataFrame:
-    """The documents as token ids, each closed by a boundary, in numbered blocks."""
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+def _local_blocks(texts: DataFrame, settings: NgramSettings) -> DataFrame:
+    """The documents in numbered blocks, whose token ids count along the block's own ``words``."""
 
     def encode(batches: Batches) -> Batches:
-        index = pd.Index(shared.value)
         for batch in regrouped(batches, settings.block_bytes):
             hashes, counts = _hashed_words(batch["text"])
-            ids = index.get_indexer(hashes) + FIRST_WORD
+            places, words = pd.factorize(hashes)
             block = {
                 "doc_ids": pa.ListArray.from_arrays([0, len(counts)], batch["doc_id"]),
                 "in_target": [pack(batch["in_target"].to_numpy(False))],
                 "lengths": [pack(counts + 1)],
-                "tokens": [pack(np.insert(ids, counts.cumsum(), BOUNDARY))],
+                "tokens": [pack(np.insert(places + FIRST_WORD, counts.cumsum(), BOUNDARY))],
+                "words": pa.ListArray.from_arrays([0, len(words)], words),
             }
             yield pa.record_batch(block)
 
     schema = "doc_ids array<long>, in_target binary, lengths binary, tokens binary"
-    blocks = map_batches(texts, encode, schema)
+    blocks = map_batches(texts, encode, f"{schema}, words array<long>")
     return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
+def _blocks(texts: DataFrame, vocabulary: DataFrame, settings: NgramSettings) -> DataFrame:
+    """The documents as token ids, each closed by a boundary, in numbered blocks."""
+
+    def translate(block: pa.Table, its_words: pa.Table) -> pa.Table:
+        tokens = unpack(block["tokens"][0].as_py())
+        ids = np.full(tokens.max() + 1, UNKNOWN)
+        ids[BOUNDARY] = BOUNDARY
+        ids[its_words["place"].to_numpy() + FIRST_WORD] = its_words["id"].to_numpy()
+        return block.set_column(block.column_names.index("tokens"), "tokens", [[pack(ids[tokens])]])
+
+    local = _local_blocks(texts, settings)
+    words = F.posexplode("words").alias("place", "word")
+    asked = local.select(F.col("block").alias("asker"), words)
+    # The hint keeps the vocabulary from being broadcast, however small it is on disk.
+    known = asked.join(vocabulary.hint("merge"), "word").drop("word")
+    blocks = local.drop("words")
+    by_block = blocks.groupBy("block").cogroup(known.groupBy("asker"))
+    return materialize(by_block.applyInArrow(translate, blocks.schema))
+
+
 def _open_block(block: pa.Table | pa.RecordBatch) -> Iterator[np.ndarray]:
     return (unpack(block[name][0].as_py()) for name in ("tokens", "lengths", "in_target"))
 
 
 def _ngrams(
-    tokens: np.ndarray, lengths: np.ndarray, settings: NgramSettings
+    tokens: np.ndarray, lengths: np.ndarray, symbols: int, settings: NgramSettings
 ) -> Iterator[np.ndarray]:
     """For each order, the key of the n-gram that ends at each token, padded with boundaries."""
-    keys, (_, positions) = tokens, expand(lengths)
+    keys, (_, positions), id_bits = tokens, expand(lengths), symbols.bit_length()
     yield keys
     for back in range(1, settings.order):
         earlier = np.where(positions < back, BOUNDARY, np.roll(tokens, back))
-        keys = keys | earlier << (back * settings.id_bits)
+        if (back + 1) * id_bits <= KEY_BITS:
+            keys = keys | earlier << (back * id_bits)
+        else:
+            hashes = mix(salted(mix(keys.view(np.uint64)), earlier))
+            keys = (hashes >> (64 - KEY_BITS)).view(np.int64) | 1 << KEY_BITS
         yield keys
 
 
-def _block_counts(blocks: DataFrame, settings: NgramSettings) -> DataFrame:
+def _block_counts(blocks: DataFrame, symbols: int, settings: NgramSettings) -> DataFrame:
     """For each block, a message of its n-grams and their counts. Key 0 counts all tokens."""
 
     def count_block(block: pa.RecordBatch) -> dict:
         tokens, lengths, in_target = _open_block(block)
         is_target = np.repeat(in_target.astype(bool), lengths)
         tables = [np.array([[0], [is_target.sum()], [len(tokens)]])]
-        for ngrams in _ngrams(tokens, lengths, settings):
+        for ngrams in _ngrams(tokens, lengths, symbols, settings):
             keys, counts = np.unique(ngrams, return_counts=True)
             target_keys, target_counts = np.unique(ngrams[is_target], return_counts=True)
             tables.append(np.stack((keys, np.zeros_like(keys), counts)))
@@ -154,7 +190,7 @@ def _score_block(
     firsts = bounds_of(lengths)[:-1]
     keys, target_counts, background_counts = contents(totals)
     index = pd.Index(keys)
-    entries = [index.get_indexer(ngrams) for ngrams in _ngrams(tokens, lengths, settings)]
+    entries = [index.get_indexer(ngrams) for ngrams in _ngrams(tokens, lengths, symbols, settings)]
 
     def entropies(counts: np.ndarray, itself: np.ndarray | int) -> np.ndarray:
         probability, context, prior = 1 / symbols, counts[index.get_loc(0)], settings.prior_weight
@@ -197,9 +233,10 @@ def cross_entropy_difference(
         F.coalesce(in_target, F.lit(False)).alias("in_target"),
     )
     vocabulary = _vocabulary(texts.where("in_target"), settings)
-    symbols = len(vocabulary) + FIRST_WORD - BOUNDARY
+    symbols = vocabulary.count() + FIRST_WORD - BOUNDARY
     blocks = _blocks(texts, vocabulary, settings)
-    totals = exchange_totals(_block_counts(blocks, settings), blocks.count(), settings.fan_out)
+    counts = _block_counts(blocks, symbols, settings)
+    totals = exchange_totals(counts, blocks.count(), settings.fan_out)
 
     def score(block: pa.Table, its_totals: pa.Table) -> pa.Table:
         return _score_block(block, its_totals, symbols, settings)

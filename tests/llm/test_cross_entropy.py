@@ -52,6 +52,22 @@ def test_entropies_equal_those_of_plain_count_tables(spark, order, block_bytes,
         assert found[number] == pytest.approx((target, background, target - background))
 
 
+@pytest.mark.parametrize("order", [2, 4], ids=["exact keys", "hashed keys"])
+def test_a_large_vocabulary_keeps_every_word_that_is_frequent_enough(spark, configure, order):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    random = Random(order)
+    words = [f"w{number}" for number in range(70_000)] * 2 + ["once"]
+    random.shuffle(words)
+    texts = [" ".join(words[start::50]) for start in range(50)]
+    texts += [f"{text[:900]} once {prose(random, 50)}" for text in texts[:10]]
+    settings = NgramSettings(order=order, prior_weight=5, block_bytes=100_000)
+    docs = documents(spark, enumerate(texts))
+    scores = cross_entropy_difference(docs, F.col("doc_id") < 50, settings)
+    found = keyed(scores, "doc_id", "target_entropy", "background_entropy")
+    for number, expected in enumerate(entropies_by_hand(texts, range(50), settings)):
+        assert found[number] == pytest.approx(expected, rel=1e-9)
+
+
 def test_held_out_documents_of_the_target_score_lowest_by_word_order_alone(spark):
     random = Random(1)
     texts = [prose(random, 80) for _ in range(600)]
