@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from heapq import merge
 from itertools import chain, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,7 @@ from eventwarden.llm.latent_index import (
     sample_passages,
     terms_of,
 )
+from eventwarden.llm.run_index import RunIndex
 from eventwarden.operators.keyed import stack
 from eventwarden.sources.scratch import materialize
 from eventwarden.sources.tables import empty_table
@@ -149,24 +153,49 @@ def _item_blocks(
 
 @dataclass(frozen=True)
 class Block:
-    """Some items, the index of their passages, and the number of each passage's item."""
+    """Some items, the index of their passages with each one's item, and those of their runs."""
 
     items: list[Item]
     index: LatentIndex
     item_numbers: tuple[int, ...]
+    runs: list[RunIndex]
 
     @classmethod
-    def fit(cls, items: list[Item], background: DataFrame, idf: np.ndarray, rank: int) -> Block:
-        """Index the items."""
+    def fit(
+        cls, items: list[Item], background: DataFrame, idf: np.ndarray, settings: LeakSettings
+    ) -> Block:
+        """Index the items. One that is shorter than an excerpt is a single run."""
         queries = [(number, row) for number, item in enumerate(items) for row in item.passages()]
         item_numbers, rows = zip(*queries, strict=True)
-        return cls(items, LatentIndex.fit(np.stack(rows), background, idf, rank), item_numbers)
+        index = LatentIndex.fit(np.stack(rows), background, idf, settings.rank)
+        by_width = defaultdict(dict)
+        for number, item in enumerate(items):
+            by_width[min(len(item.words), settings.excerpt_words)][number] = item.words
+        runs = [RunIndex.of(texts, width) for width, texts in by_width.items()]
+        return cls(items, index, item_numbers, runs)
+
+    @property
+    def own_bytes(self) -> int:
+        """The size of the indexes without the IDF."""
+        return self.index.own_bytes + sum(runs.own_bytes for runs in self.runs)
+
+    def _hits(self, passages: Passages, min_cosine: float) -> Iterator[tuple]:
+        """In order, each passage and item that are close (with the cosine) or share a run."""
+        found = self.index.search(passages, min_cosine)
+        close = ((passage, self.item_numbers[query], cosine) for passage, query, cosine in found)
+        verbatim = merge(*(runs.search(passages) for runs in self.runs))
+        return merge(close, ((*hit, None) for hit in verbatim), key=itemgetter(0))
+
+    def _cosine(self, passages: Passages, passage: int, number: int) -> float:
+        ends = bisect_left(self.item_numbers, number), bisect_right(self.item_numbers, number)
+        return self.index.cosine(passages, passage, slice(*ends))
 
     def leaks_in(self, passages: Passages, doc_ids: pa.Array, settings: LeakSettings) -> list[dict]:
         """The best evidence for each document and each of the items that it leaks."""
         best, examined_to = {}, {}
-        for passage, query, cosine in self.index.search(passages, settings.min_cosine):
-            doc, number = pair = int(passages.owners[passage]), self.item_numbers[query]
+        for passage, number, cosine in self._hits(passages, settings.min_cosine):
+            doc = int(passages.owners[passage])
+            pair = doc, number
             best_share = best[pair]["lcs_share"] if pair in best else 0
             item, first = self.items[number], passages.first_words[passage]
             if best_share == 1 or first <= examined_to.get(pair, -1):
@@ -178,6 +207,8 @@ class Block:
             stretch = words[max(first - reach, 0) : examined_to[pair] + PASSAGE_WORDS + reach]
             evidence = item.examine(stretch.tolist(), settings)
             if evidence and evidence["lcs_share"] > best_share:
+                if cosine is None:
+                    cosine = self._cosine(passages, passage, number)
                 ids = {"doc_id": doc_ids[doc].as_py(), "item_id": item.item_id}
                 best[pair] = {**ids, **evidence, "cosine": min(cosine, 1.0)}
         return list(best.values())
@@ -187,7 +218,7 @@ def _passes(blocks: Iterable[Block], max_bytes: int) -> Iterator[list[Block]]:
     together, size = [], 0
     for block in blocks:
         together.append(block)
-        if (size := size + block.index.own_bytes) >= max_bytes:
+        if (size := size + block.own_bytes) >= max_bytes:
             yield together
             together, size = [], 0
     if together:
@@ -220,8 +251,10 @@ def find_leaks(
     """A row of ``LEAKS`` for each document and each item (``item_id``, ``text``) that it holds.
 
     Every passage of every document is folded into the latent space and compared with the items'
-    passages. Around each hit, the document is verified word by word, without regard to case and
-    punctuation. Where an item has no answer, its closing words stand in, as in a completion task.
+    passages. Every run of ``excerpt_words`` of an item, or all of a shorter item, is also looked up
+    exactly, so that no verbatim leak depends on its cosine. Around each hit, the document is
+    verified word by word, without regard to case and punctuation. Where an item has no answer, its
+    closing words stand in, as in a completion task.
 
     Null and empty texts hold nothing. Items of fewer than ``min_item_words`` words identify no
     document and are skipped; repeated items count once. Each document row is searched on its own,
@@ -231,7 +264,7 @@ def find_leaks(
     idf = inverse_frequencies(texts)
     background = sample_passages(texts, settings.fit_documents)
     item_blocks = _item_blocks(benchmark, idf, answer_column, settings)
-    blocks = (Block.fit(items, background, idf, settings.rank) for items in item_blocks)
+    blocks = (Block.fit(items, background, idf, settings) for items in item_blocks)
     found = [_search(texts, some, settings) for some in _passes(blocks, settings.pass_bytes)]
     return stack(found or [empty_table(docs.sparkSession, from_arrow_schema(LEAKS))])
 

@@ -58,6 +58,12 @@ class Passages:
         """A row of terms for each passage."""
         return np.hstack((self.cells[self.first_cells], self.cells[self.first_cells + 1]))
 
+    def holding(self, places: np.ndarray) -> np.ndarray:
+        """For each of these words, counted through all texts, the last passage that holds it."""
+        owners = np.searchsorted(self.words.bounds, places, "right") - 1
+        first, end = np.searchsorted(self.owners, (owners, owners + 1))
+        return np.minimum(first + (places - self.words.bounds[owners]) // CELL_WORDS, end - 1)
+
 
 def terms_of(hashes: np.ndarray) -> np.ndarray:
     """The term of each word hash."""
@@ -230,6 +236,14 @@ class LatentIndex:
                 passage, query = divmod(found, cosines.shape[1])
                 yield start + passage, query, cosines.item(found)
 
+    def cosine(self, passages: Passages, passage: int, queries: slice) -> float:
+        """The highest cosine of one passage with any of some queries, however low it is."""
+        first = passages.first_cells[passage]
+        terms = passages.cells[first : first + 2].ravel()
+        latent = self.term_vectors[self.vector_rows[terms]].sum(axis=0)
+        norm = tf_idf_norms(terms[None], self.idf)[0]
+        return float((latent @ self.probes[:, queries]).max() / norm)
+
 
 def _fold_in(rows: np.ndarray, term_vectors: np.ndarray) -> np.ndarray:
     latent = np.zeros((len(rows), term_vectors.shape[1]), np.float32)

@@ -55,6 +55,16 @@ def span_hashes(
     return hashes
 
 
+def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every run of ``width`` consecutive word hashes."""
+    total = max(len(hashes) - width + 1, 0)
+    combined = np.zeros(total, np.uint64)
+    for shift in range(width):
+        combined *= STRIDE
+        combined += hashes[shift : shift + total]
+    return mix(combined)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts, as ranges of their bytes laid end to end.
@@ -94,11 +104,6 @@ class Words:
 
     def windows(self, hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and a hash of every run of ``width`` words that lies within one text."""
-        total = max(len(hashes) - width + 1, 0)
-        combined = np.zeros(total, np.uint64)
-        for shift in range(width):
-            combined *= STRIDE
-            combined += hashes[shift : shift + total]
-        owners = self.owners()
-        first = np.flatnonzero(owners[:total] == owners[width - 1 :])
-        return first, mix(combined[first])
+        runs, owners = run_hashes(hashes, width), self.owners()
+        first = np.flatnonzero(owners[: len(runs)] == owners[width - 1 :])
+        return first, runs[first]

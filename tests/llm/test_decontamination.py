@@ -79,6 +79,38 @@ def test_retrieval_finds_what_comparing_every_item_with_every_document_finds(spa
     assert len(found) >= 0.97 * len(expected)
 
 
+def test_excerpts_at_every_offset_are_found_as_by_comparing_all_runs(spark):
+    def runs(words):
+        return {tuple(words[start : start + 13]) for start in range(len(words) - 12)}
+
+    random = Random(4)
+    items = [prose(random, length).split() for length in (13, 32, 33, 48, 64, 65, 100, 130)]
+    items.append(items[-1][50:70] + prose(random, 30).split())
+    texts = ["", " ".join(items[4][:6]), " ".join(items[4][6:13]), " ".join(items[4][26:38])]
+    for excerpt in sorted(set().union(*map(runs, items))):
+        before, after = (prose(random, random.randrange(50)) for _ in range(2))
+        texts.append(f"{before} {' '.join(excerpt)} {after}")
+    expected = {
+        (doc_id, item_id): 1
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if runs(item) & runs(text.split())
+    }
+    docs = documents(spark, enumerate(texts))
+    leaks = find_leaks(docs, benchmark(spark, enumerate(map(" ".join, items))))
+    found = bag(leaks.where("cosine BETWEEN -1 AND 1"), "doc_id", "item_id")
+    assert len(found) == len(expected)
+    assert found == expected
+
+
+def test_a_copy_of_few_common_words_is_found_among_rare_ones(spark):
+    item = "ka lo mi ne su té ra vo"
+    rare = " ".join(f"x{number}" for number in range(40))
+    texts = [f"{rare} {item} {rare}"] + [" ".join(reversed(item.split()))] * 200
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, [(1, item)]))
+    assert keyed(leaks, "doc_id", "kind") == {0: "copy"}
+
+
 def test_blocks_share_a_pass_over_the_corpus_as_far_as_their_indexes_fit(spark):
     random = Random(3)
     items = [prose(random, 40) for _ in range(3)]
