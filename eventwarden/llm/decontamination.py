@@ -57,6 +57,9 @@ class LeakSettings:
     in a row. Each block of about ``block_bytes`` of the benchmark gets a space of its own, fitted
     on it and on one passage each of at most ``fit_documents`` documents. Blocks share a pass over
     the corpus until their indexes reach ``pass_bytes``, which bounds every broadcast.
+
+    A question of fewer than ``min_item_words`` words leaks only as an exact ``copy``: all of it in
+    a row, then at most ``answer_gap`` words such as "the answer is", then all of its answer.
     """
 
     rank: int = 192
@@ -69,6 +72,7 @@ class LeakSettings:
     fit_documents: int = 5000
     block_bytes: int = 256 << 10
     pass_bytes: int = 96 << 20
+    answer_gap: int = 4
 
 
 def longest_common_subsequence(first: Sequence[int], second: Sequence[int]) -> int:
@@ -102,8 +106,26 @@ class Item:
         for part in np.array_split(terms, -(-len(terms) // PASSAGE_WORDS)):
             yield np.pad(part, (0, PASSAGE_WORDS - len(part)))
 
+    def reach(self, settings: LeakSettings) -> int:
+        """How many words on either side of a hit can belong to the leak."""
+        if len(self.words) < settings.min_item_words:
+            return len(self.words) + settings.answer_gap + len(self.answer)
+        return len(self.words)
+
+    def _is_answered_in(self, stretch: list[int], gap: int) -> bool:
+        asked, answered = len(self.words), len(self.answer)
+        return any(
+            self.answer in _runs(stretch[end : end + gap + answered], answered)
+            for end in range(asked, len(stretch))
+            if stretch[end - asked : end] == self.words
+        )
+
     def examine(self, stretch: list[int], settings: LeakSettings) -> dict | None:
         """The evidence that a stretch of a document leaks this item, if it does."""
+        if len(self.words) < settings.min_item_words:
+            if not self._is_answered_in(stretch, settings.answer_gap):
+                return None
+            return {"kind": "copy", "lcs_share": 1.0, "coverage": 1.0, "has_answer": True}
         shared = self.weights.keys() & stretch
         coverage = sum(self.weights[word] for word in shared) / sum(self.weights.values())
         is_covered = coverage >= settings.min_coverage
@@ -137,7 +159,7 @@ def _item_blocks(
     block, size = [], 0
     for row in rows.toLocalIterator():
         hashes, answer_hashes = _word_lists([row.text, row.answer])
-        if len(hashes) < max(settings.min_item_words, 1):
+        if len(hashes) < (1 if len(answer_hashes) else max(settings.min_item_words, 1)):
             continue
         words = hashes.tolist()
         weights = dict(zip(words, idf[terms_of(hashes)].tolist(), strict=True))
@@ -202,7 +224,7 @@ class Block:
                 continue
             words = passages.hashes[slice(*passages.words.bounds[doc : doc + 2])]
             # A stretch also serves the hits that follow closely, or a long item would be quadratic.
-            reach = len(item.words)
+            reach = item.reach(settings)
             examined_to[pair] = first + reach // 4
             stretch = words[max(first - reach, 0) : examined_to[pair] + PASSAGE_WORDS + reach]
             evidence = item.examine(stretch.tolist(), settings)
@@ -256,9 +278,10 @@ def find_leaks(
     verified word by word, without regard to case and punctuation. Where an item has no answer, its
     closing words stand in, as in a completion task.
 
-    Null and empty texts hold nothing. Items of fewer than ``min_item_words`` words identify no
-    document and are skipped; repeated items count once. Each document row is searched on its own,
-    also with a null or repeated id. Other columns are ignored.
+    Null and empty texts hold nothing. Items of fewer than ``min_item_words`` words are searched
+    together with their answer; without one they identify no document and are skipped, as are items
+    without words. Repeated items count once. Each document row is searched on its own, also with a
+    null or repeated id. Other columns are ignored.
     """
     texts = id_and_text(docs)
     idf = inverse_frequencies(texts)

@@ -145,6 +145,35 @@ def test_copies_paraphrases_and_excerpts_are_told_apart(spark):
     assert keyed(leaks, "doc_id", "kind") == {0: "copy", 1: "paraphrase", 3: "excerpt"}
 
 
+def test_a_short_question_leaks_only_verbatim_and_with_its_answer(spark):
+    # The questions and answers are made up for the test.
+    random = Random(6)
+    motto = prose(random, 60)
+    rows = [
+        (1, "Which river crosses Velmora?", "the Ostrel"),
+        (2, "Motto?", motto),
+        (3, "Who founded Velmora?", None),
+        (4, None, "the Ostrel"),
+    ]
+    leaked = [
+        (1, "WHICH river crosses Velmora? The Ostrel!"),
+        (1, "Which river crosses Velmora? The correct answer is: the Ostrel."),
+        (2, f"Q: Motto? A: {motto}"),
+    ] * 32
+    clean = [
+        "Which river crosses Velmora? Nobody knows.",
+        "Which road crosses Velmora? The Ostrel.",
+        f"Which river crosses Velmora? {prose(random, 20)} the Ostrel",
+        "Who founded Velmora? Who founded Velmora?",
+    ]
+    passages = enumerate([passage for _, passage in leaked] + clean)
+    texts = [f"{prose(random, place)} {passage} {prose(random, 40)}" for place, passage in passages]
+    items = table(spark, rows, item_id=pa.int64(), text=pa.string(), solution=pa.string())
+    leaks = find_leaks(documents(spark, enumerate(texts)), items, answer_column="solution")
+    expected = {(doc_id, item_id, "copy", True): 1 for doc_id, (item_id, _) in enumerate(leaked)}
+    assert bag(leaks, "doc_id", "item_id", "kind", "has_answer") == expected
+
+
 def test_odd_rows_are_searched_to_their_ends(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     ending = " ".join(dict(odd_rows())[5].split()[-30:])
