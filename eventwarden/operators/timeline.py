@@ -5,7 +5,8 @@ running aggregates over a window partitioned by key. Such a window sorts all of
 single task, which a cloned device or a placeholder id would overwhelm. So keys are counted first.
 Ordinary ones take the plain window. The timelines of hot ones are cut into slices of equal size,
 which are sorted independently, each starting from a seed row that sums up the slices before it.
-Both ways give the same rows, and any number of keys may be hot.
+Both ways give the same rows, and any number of keys may be hot. The number of tasks follows the
+number of rows, so a longer log does not make a task larger.
 """
 
 from __future__ import annotations
@@ -18,12 +19,16 @@ from pyspark.sql import functions as F
 
 from eventwarden.functions.logic import aliased, all_hold
 from eventwarden.operators.keyed import broadcast_if_small, lookup, stack
+from eventwarden.sizing import bounded_tasks, spread
 from eventwarden.sources.scratch import materialize
 
 # The timeline of a key with more rows than this session setting is sliced.
 HOT_KEY_SETTING = "eventwarden.timeline.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
+# Slices reach their tasks by hash, so they are cut small enough for several to meet in one.
+SLICES_PER_TASK = 4
+
 # Sentinel times at the very ends of a bigint are moved in by a step, or a frame would overflow.
 LATEST_TIME = 2**63 - 2
 
@@ -73,18 +78,20 @@ def running(
     stored = materialize(rows.withColumn("_number", number)).withColumn("_key", F.xxhash64(*keys))
     limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     hot_keys = materialize(stored.groupBy("_key").count().where(F.col("count") > limit))
+    hot_rows = hot_keys.select(F.sum("count")).first()[0] or 0
+    ordinary_rows = stored.count() - hot_rows
 
     def in_one_window(ordinary: DataFrame) -> DataFrame:
-        by_key = ordinary.select(*rows.columns).repartition(*keys)
+        by_key = spread(ordinary.select(*rows.columns), ordinary_rows, *keys)
         timeline = (by_key.distinct() if distinct else by_key).withColumns(values)
         return _accumulate(timeline, totals, so_far)
 
-    if hot_keys.isEmpty():
+    if not hot_rows:
         return in_one_window(stored)
     hot_keys = broadcast_if_small(hot_keys.select("_key"))
     hot = lookup(stored, hot_keys, ["_key"], "left_semi").drop("_key")
     hot = (hot.distinct() if distinct else hot).withColumns(values)
-    sliced = _accumulate_in_slices(hot, keys, totals, order, strict).drop("_number")
+    sliced = _accumulate_in_slices(hot, hot_rows, keys, totals, order, strict).drop("_number")
     return in_one_window(lookup(stored, hot_keys, ["_key"], "left_anti")).unionByName(sliced)
 
 
@@ -94,6 +101,7 @@ def _accumulate(rows: DataFrame, totals: Mapping[str, Column], window: WindowSpe
 
 def _accumulate_in_slices(
     timeline: DataFrame,
+    row_count: int,
     keys: Sequence[str],
     totals: Mapping[str, Column],
     order: Sequence[Column],
@@ -105,13 +113,13 @@ def _accumulate_in_slices(
     only_asks = all_hold(F.isnull(name) for name in totals)
     roles = F.when(only_asks, F.lit([False])).otherwise(F.lit([False, True]))
     order = [*order, gives.asc() if strict else gives.desc()]
+    by_role = timeline.withColumn("_gives", F.explode(roles))
+    by_role = by_role.withColumns({name: F.when(gives, F.col(name)) for name in totals})
+    room = row_count * SLICES_PER_TASK
+    cut = spread(by_role, room, *keys, *order, F.xxhash64(*timeline.columns), by_range=True)
     # Storing the slices fixes their sampled bounds for the two readers below.
-    slices = materialize(
-        timeline.withColumn("_gives", F.explode(roles))
-        .withColumns({name: F.when(gives, F.col(name)) for name in totals})
-        .repartitionByRange(*keys, *order, F.xxhash64(*timeline.columns))
-        .withColumn("_slice", F.spark_partition_id())
-    )
+    with bounded_tasks(timeline.sparkSession, row_count):
+        slices = materialize(cut.withColumn("_slice", F.spark_partition_id()))
 
     before = (Window.unboundedPreceding, -1)
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*before)
@@ -119,5 +127,6 @@ def _accumulate_in_slices(
     seeds = _accumulate(summaries, totals, earlier_slices)
 
     seed_first = Window.partitionBy(*keys, "_slice").orderBy(gives.isNotNull(), *order)
-    accumulated = _accumulate(stack([slices, seeds]), totals, seed_first.rowsBetween(*before))
+    seeded = spread(stack([slices, seeds]), room, *keys, "_slice")
+    accumulated = _accumulate(seeded, totals, seed_first.rowsBetween(*before))
     return accumulated.where(~gives).select(*timeline.columns)
