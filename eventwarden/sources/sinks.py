@@ -6,6 +6,10 @@ under ``_versions``, from where it can be restored.
 
 Rows that still lie as they were read from daily shards are written without a shuffle. Rows that a
 shuffle has scattered over many partitions should be :func:`gathered` first.
+
+By default Spark sorts all the rows of a task by folder before it writes any. Here a task keeps a
+few files open and writes rows as they come. It sorts only once it has met more folders than that,
+and its split of the input is small enough for this.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from eventwarden.sizing import bounded_tasks, session_settings
 from eventwarden.sources.filesystem import (
     is_complete,
     join_path,
@@ -28,6 +33,8 @@ from eventwarden.sources.filesystem import (
 )
 from eventwarden.sources.tables import empty_table
 
+OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": 16}
+
 
 class StagedWrite:
     """Rows that are written and marked complete beside a table, but are not yet part of it."""
@@ -40,7 +47,12 @@ class StagedWrite:
         version = posixpath.join(parent, "_versions", name, uuid.uuid4().hex)
         self._staged, self._replaced = f"{version}-staged", f"{version}-replaced"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.options(**options).partitionBy(*partition_by).parquet(self._staged)
+        writer = writer.options(**options)
+        if partition_by:
+            with bounded_tasks(self._spark), session_settings(self._spark, OPEN_FILES):
+                writer.partitionBy(*partition_by).parquet(self._staged)
+        else:
+            writer.parquet(self._staged)
 
     def publish_as(self, *folder: str) -> None:
         """Let all the rows replace one folder of the table, or by default the table itself."""
