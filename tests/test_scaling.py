@@ -23,9 +23,10 @@ from eventwarden.plans import (
     validation,
     volume,
 )
+from eventwarden.sizing import TASK_ROWS_SETTING
 from eventwarden.sources.scratch import materialize
 from eventwarden.sources.shards import scan_events
-from tests.building import RUN_DATE, moment, write_tables
+from tests.building import RUN_DATE, event, moment, write_tables
 
 
 def final_plan(result) -> str:
@@ -189,3 +190,15 @@ def test_a_string_parameter_is_searched_for_once_and_reads_only_its_slot(plan_of
     plan = plan_of(facts.conflicting_outcomes)
     assert plan.count("array_position") == 1
     assert "int_value" not in plan
+
+
+def test_the_exposure_is_sorted_in_more_tasks_as_the_log_grows(spark, tmp_path, configure):
+    configure({TASK_ROWS_SETTING: 10})
+    cores = spark.sparkContext.defaultParallelism
+    for tasks in (2 * cores, 4 * cores):
+        rows = [event("logout", device=f"d{number}") for number in range(10 * tasks)]
+        source = write_tables(tmp_path / str(tasks), app_events=rows)
+        exposure = privacy.events_without_consent(spark, source)
+        by_device = rf"hashpartitioning\(user_pseudo_id#\d+, {tasks}\), REPARTITION_BY_NUM"
+        assert re.search(by_device, final_plan(exposure))
+        assert [(row.events, row.devices) for row in exposure.collect()] == [(len(rows), len(rows))]
