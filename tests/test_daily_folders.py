@@ -11,7 +11,7 @@ from tests.comparing import assert_as_specified
 
 
 @pytest.mark.parametrize("days", [2, 20], ids=["few days", "more days than open files"])
-@pytest.mark.parametrize("job", [staging.migrate_taxonomy])
+@pytest.mark.parametrize("job", [staging.migrate_taxonomy, staging.flatten_events])
 def test_a_large_file_is_written_by_many_tasks(spark, tmp_path, output, monkeypatch, job, days):
     rows = [event("logout", at, day=days_ago(at % days), step=at) for at in range(1200)]
     source, export = write_tables(tmp_path), tmp_path / "app_events.parquet"
