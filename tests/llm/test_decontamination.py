@@ -58,7 +58,9 @@ def test_frequencies_are_counted_over_all_passages(spark):
 
 
 @pytest.mark.parametrize(
-    "search", [LeakSettings(), LeakSettings(rank=24, block_bytes=20_000)], ids=["default", "small"]
+    "search",
+    [LeakSettings(), LeakSettings(rank=24, block_bytes=20_000), LeakSettings(fit_documents=6)],
+    ids=["default", "small", "fitted on few"],
 )
 def test_retrieval_finds_what_comparing_every_item_with_every_document_finds(spark, search):
     random = Random(1)
