@@ -14,7 +14,13 @@ from eventwarden.sizing import bounded_tasks
 from eventwarden.sources.filesystem import is_folder, join_path
 from eventwarden.sources.scratch import materialize, output_path, scratch_folder
 from eventwarden.sources.shards import ALL_SHARDS, Shards, land_shards, scan_events
-from eventwarden.sources.sinks import StagedWrite, read_like, replace_partitions, replace_table
+from eventwarden.sources.sinks import (
+    StagedWrite,
+    gathered_if_mixed,
+    read_like,
+    replace_partitions,
+    replace_table,
+)
 from eventwarden.sources.tables import EVENT_CATALOG
 
 MIGRATED_PARAMS = {
@@ -45,7 +51,8 @@ def flatten_events(
 ) -> DataFrame:
     """Write a flat, typed staging table by day of arrival, replacing only the days it reads."""
     flat = events.flatten_events(scan_events(spark, source, shards))
-    stored = replace_partitions(flat, output_path(spark, output, "flat_events"), "shard_date")
+    path = output_path(spark, output, "flat_events")
+    stored = replace_partitions(gathered_if_mixed(flat, "shard_date"), path, "shard_date")
     return stored.drop("shard_date")
 
 
@@ -57,7 +64,8 @@ def migrate_taxonomy(
         scan_events(spark, source, shards), EVENT_CATALOG.read(spark, source)
     )
     path = output_path(spark, output, "migrated_events")
-    stored = replace_partitions(catalog.migrate_param_keys(renamed), path, "shard_date")
+    migrated = gathered_if_mixed(catalog.migrate_param_keys(renamed), "shard_date")
+    stored = replace_partitions(migrated, path, "shard_date")
     return events.extract_params(stored, MIGRATED_PARAMS).select(
         "event_id",
         "original_name",
@@ -106,7 +114,7 @@ def trusted_events(
     log, entries = scan_events(spark, source), EVENT_CATALOG.read(spark, source)
     path = output_path(spark, output, "trusted_events")
     evidence_path = output_path(spark, output, "trust_evidence")
-    arrived = trust.trust_evidence(shards.of(log), entries)
+    arrived = gathered_if_mixed(trust.trust_evidence(shards.of(log), entries), "shard_date")
     store = replace_table if shards == ALL_SHARDS else replace_partitions
     evidence = store(arrived, evidence_path, "shard_date")
     sizes = dict(evidence.groupBy("shard_date").count().collect())

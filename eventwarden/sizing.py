@@ -19,9 +19,14 @@ DEFAULT_TASK_ROWS = 500_000
 TASK_BYTES = 16 << 20
 
 
+def task_rows(spark: SparkSession) -> int:
+    """How many narrow rows one task should sort or group."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
 def _task_count(spark: SparkSession, row_count: int) -> int | None:
     """How many tasks so many rows need; ``None`` if one could take them all."""
-    tasks = -(-row_count // int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    tasks = -(-row_count // task_rows(spark))
     return max(tasks, spark.sparkContext.defaultParallelism) if tasks > 1 else None
 
 

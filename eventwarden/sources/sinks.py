@@ -8,8 +8,9 @@ Rows that still lie as they were read from daily shards are written without a sh
 shuffle has scattered over many partitions should be :func:`gathered` first.
 
 By default Spark sorts all the rows of a task by folder before it writes any. Here a task keeps a
-few files open and writes rows as they come. It sorts only once it has met more folders than that,
-and its split of the input is small enough for this.
+few files open and writes rows as they come. It sorts only once it has run out of those, which is
+harmless in a small split. A split is never smaller than a row group, though, so rows that come
+straight from an export should be :func:`gathered_if_mixed`.
 """
 
 from __future__ import annotations
@@ -21,9 +22,10 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventwarden.sizing import bounded_tasks, session_settings
+from eventwarden.sizing import bounded_tasks, session_settings, task_rows
 from eventwarden.sources.filesystem import (
     is_complete,
     join_path,
@@ -33,7 +35,14 @@ from eventwarden.sources.filesystem import (
 )
 from eventwarden.sources.tables import empty_table
 
-OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": 16}
+MAX_OPEN_FILES = 16
+OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": MAX_OPEN_FILES}
+
+# A split of up to so many times a task's rows is sorted where it lies, which spares a shuffle.
+SPLIT_SLACK = 2
+
+# Up to so many partitions, Spark by default writes a shuffle without holding its rows in memory.
+STREAMED_PARTITIONS = 200
 
 
 class StagedWrite:
@@ -84,6 +93,21 @@ def gathered(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
+def gathered_if_mixed(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Gather the rows if a large split spans so many partitions that its writer would sort it.
+
+    This takes a pass over the partitioning column, so ``rows`` should be cheap to compute.
+    """
+    read = rows.select(F.spark_partition_id().alias("_split"), partition_by)
+    splits = read.groupBy("_split", partition_by).count().groupBy("_split")
+    sizes = splits.agg(F.sum("count").alias("rows"), F.count("*").alias("folders"))
+    is_large = F.col("rows") > SPLIT_SLACK * task_rows(rows.sparkSession)
+    with bounded_tasks(rows.sparkSession):
+        if sizes.where(is_large & (F.col("folders") >= MAX_OPEN_FILES)).isEmpty():
+            return rows
+    return rows.hint("rebalance", STREAMED_PARTITIONS, partition_by)
+
+
 def read_like(rows: DataFrame, path: str) -> DataFrame:
     """Read a stored table with the columns of ``rows``."""
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

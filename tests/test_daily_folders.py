@@ -1,11 +1,15 @@
 """Tables are written by day without one task holding a large share of the log."""
 
+from collections import defaultdict
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from eventwarden.plans import staging
+from eventwarden.sizing import TASK_ROWS_SETTING
+from eventwarden.sources import sinks
+from eventwarden.sources.shards import scan_events
 from tests.building import arrow_table, days_ago, event, write_tables
 from tests.comparing import assert_as_specified
 
@@ -21,3 +25,27 @@ def test_a_large_file_is_written_by_many_tasks(spark, tmp_path, output, monkeypa
     sizes = [pq.read_metadata(part).num_rows for part in Path(output).rglob("part-*")]
     assert sum(sizes) == len(rows)
     assert max(sizes) * days <= 400
+
+
+@pytest.mark.parametrize(
+    "job", [staging.flatten_events, staging.migrate_taxonomy, staging.trusted_events]
+)
+def test_no_task_must_sort_a_large_row_group_of_many_days(spark, tmp_path, output, configure, job):
+    rows = [event("consent_granted", day=days_ago(50))]
+    rows += [event("screen_view", at, day=days_ago(at % 40)) for at in range(1200)]
+    source = write_tables(tmp_path, app_events=rows + rows[:5])
+    configure({TASK_ROWS_SETTING: 100, "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1})
+    assert_as_specified(job(spark, source, output=output), job.__name__, source)
+    folders = defaultdict(set)
+    for part in Path(output).rglob("part-*"):
+        folders[part.name.partition(".")[0]].add(part.parent)
+    (open_files,) = sinks.OPEN_FILES.values()
+    assert max(map(len, folders.values())) < open_files
+
+
+@pytest.mark.parametrize(("size", "days"), [(1200, 15), (200, 40)], ids=["few days", "few rows"])
+def test_a_split_that_is_easy_to_write_is_not_shuffled(spark, tmp_path, configure, size, days):
+    rows = [event("logout", at, day=days_ago(at % days)) for at in range(size)]
+    log = scan_events(spark, write_tables(tmp_path, app_events=rows))
+    configure({TASK_ROWS_SETTING: 100})
+    assert sinks.gathered_if_mixed(log, "shard_date") is log
