trusted_events: take fewer passes over the log and its evidence

Symptom: A rebuild read 91.8 million rows for a log of 4.9 million events.
Evidence: The stage profile showed the stored evidence read twice only to be copied for the consent timeline, that copy read five times, and two row counts that each repeated a neighbouring pass.
Fix: The timeline reads stored rows where they lie, with the choices among them, and the counts that size tasks come from the passes that already look for hot keys and mixed splits.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2073 -> 2064 s, shuffle 3.77 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 9.55 -> 6.67 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 9610 -> 9740 s, shuffle 24.78 -> 24.49 GB, spill 0.00 -> 0.00 GB, read 57.35 -> 40.12 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 2130 -> 1963 s, shuffle 4.92 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 9.96 -> 7.36 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -52,38 +52,48 @@ def consent_choices(events: DataFrame) -> DataFrame:
 
 def attach_consent(
     rows: DataFrame,
-    choices: DataFrame,
+    choices: DataFrame | None = None,
     purposes: Sequence[str] = ("analytics",),
     *,
     distinct: bool = False,
+    is_stored: bool = False,
 ) -> DataFrame:
     """Add the purposes that each row's device had granted at its timestamp.
 
     ``choice_micros`` is the time of the choice in force, null if there was none. Every row comes
     back once, or with ``distinct`` every distinct row. Choices may repeat or contradict each other.
 
+    Without ``choices``, the choices are among the rows, which then have a column per purpose that
+    is null unless the row is a choice. ``is_stored`` is as for :func:`running`.
+
     Rows and choices are sorted together and the latest choice is carried forward, so the work per
     row does not depend on how many choices its device has made.
     """
-    chosen_at = F.when(F.col("is_choice"), F.col("event_timestamp"))
+    if choices is None:
+        both = rows
+        is_choice, is_asked = F.coalesce(*purposes).isNotNull(), F.lit(True)
+    else:
+        choices = choices.select("user_pseudo_id", "event_timestamp", *purposes)
+        both = stack([rows, choices.withColumn("is_choice", F.lit(True))])
+        is_choice, is_asked = F.col("is_choice"), F.isnull("is_choice")
+    chosen_at = F.when(is_choice, F.col("event_timestamp"))
     denials = {
         f"{purpose}_denied": Measure(F.max, F.when(~F.col(purpose), chosen_at))
         for purpose in purposes
     }
-    choices = choices.select("user_pseudo_id", "event_timestamp", *purposes)
     timeline = running(
-        stack([rows, choices.withColumn("is_choice", F.lit(True))]),
+        both,
         ["user_pseudo_id"],
         {"choice_micros": Measure(F.max, chosen_at), **denials},
         distinct=distinct,
+        is_stored=is_stored,
     )
     # A purpose is granted if the latest choice is not also its latest denial.
     granted = (
         (~F.col("choice_micros").eqNullSafe(F.col(denial))).alias(purpose)
         for purpose, denial in zip(purposes, denials, strict=True)
     )
-    asked = timeline.where(F.col("is_choice").isNull())
-    return asked.select(*rows.columns, *granted, "choice_micros")
+    return timeline.where(is_asked).select(*rows.drop(*purposes).columns, *granted, "choice_micros")
 
 
 def consent_state(events: DataFrame) -> DataFrame:

@@ -56,10 +56,15 @@ class Sieve:
         table = placed.groupBy("_block").agg(F.array(*words).alias("_words"))
         return cls(key, blocks, materialize(table))
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows whose key may be listed, and those whose key certainly is not."""
+    def flag(self, rows: DataFrame) -> DataFrame:
+        """Add ``is_candidate``: whether the row's key may be listed. Never null."""
         block, word, mask = _address(self.key, self.blocks)
         probed = rows.join(F.broadcast(self.table), block == F.col("_block"), "left")
         is_candidate = holds(F.col("_words")[word].bitwiseAND(mask) == mask)
-        candidates, others = probed.where(is_candidate), probed.where(~is_candidate)
+        return probed.select(*rows.columns, is_candidate.alias("is_candidate"))
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key may be listed, and those whose key certainly is not."""
+        flagged, is_candidate = self.flag(rows), F.col("is_candidate")
+        candidates, others = flagged.where(is_candidate), flagged.where(~is_candidate)
         return candidates.select(*rows.columns), others.select(*rows.columns)

@@ -53,6 +53,7 @@ def running(
     time: str = "event_timestamp",
     tiebreak: str | None = None,
     distinct: bool = False,
+    is_stored: bool = False,
 ) -> DataFrame:
     """Give each row the measures, combined over its key's rows up to its time.
 
@@ -62,6 +63,9 @@ def running(
 
     Every input row gives one output row. With ``distinct``, equal rows count as one, which for
     ordinary keys takes no shuffle of its own.
+
+    The rows are read up to three times, so they are first copied to scratch space. ``is_stored``
+    spares that copy for rows that come straight from a stored table.
     """
     values = {name: measure.value for name, measure in measures.items()}
     totals = {name: measure.combine(name) for name, measure in measures.items()}
@@ -75,11 +79,9 @@ def running(
 
     # Stored numbers tell equal rows apart, in the same way however often a task is repeated.
     number = F.lit(0) if distinct else F.monotonically_increasing_id()
-    stored = materialize(rows.withColumn("_number", number)).withColumn("_key", F.xxhash64(*keys))
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    hot_keys = materialize(stored.groupBy("_key").count().where(F.col("count") > limit))
-    hot_rows = hot_keys.select(F.sum("count")).first()[0] or 0
-    ordinary_rows = stored.count() - hot_rows
+    stored = rows if is_stored else materialize(rows.withColumn("_number", number))
+    stored = stored.withColumn("_key", F.xxhash64(*keys))
+    hot_keys, hot_rows, ordinary_rows = _count_keys(stored)
 
     def in_one_window(ordinary: DataFrame) -> DataFrame:
         by_key = spread(ordinary.select(*rows.columns), ordinary_rows, *keys)
@@ -88,13 +90,28 @@ def running(
 
     if not hot_rows:
         return in_one_window(stored)
-    hot_keys = broadcast_if_small(hot_keys.select("_key"))
+    hot_keys = broadcast_if_small(hot_keys)
     hot = lookup(stored, hot_keys, ["_key"], "left_semi").drop("_key")
+    if is_stored and not distinct:
+        hot = materialize(hot.withColumn("_number", number))
     hot = (hot.distinct() if distinct else hot).withColumns(values)
     sliced = _accumulate_in_slices(hot, hot_rows, keys, totals, order, strict).drop("_number")
     return in_one_window(lookup(stored, hot_keys, ["_key"], "left_anti")).unionByName(sliced)
 
 
+def _count_keys(rows: DataFrame) -> tuple[DataFrame, int, int]:
+    """From one pass: the hot values of ``_key``, their number of rows, and that of all others."""
+    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    key, size = F.col("_key"), F.col("count")
+    # A hash is never null, so null can stand for all the ordinary keys together.
+    hot_key = F.when(size > limit, key).alias("_key")
+    per_key = rows.groupBy("_key").count()
+    sizes = materialize(per_key.groupBy(hot_key).agg(F.sum(size).alias("count")))
+    totals = (F.sum(F.when(kind, size)) for kind in (key.isNotNull(), key.isNull()))
+    hot_rows, ordinary_rows = sizes.select(*totals).first()
+    return sizes.select("_key").dropna(), hot_rows or 0, ordinary_rows or 0
+
+
 def _accumulate(rows: DataFrame, totals: Mapping[str, Column], window: WindowSpec) -> DataFrame:
     return rows.withColumns({name: total.over(window) for name, total in totals.items()})
 

@@ -17,6 +17,7 @@ from eventwarden.sources.shards import ALL_SHARDS, Shards, land_shards, scan_eve
 from eventwarden.sources.sinks import (
     StagedWrite,
     gathered_if_mixed,
+    partition_census,
     read_like,
     replace_partitions,
     replace_table,
@@ -114,12 +115,17 @@ def trusted_events(
     log, entries = scan_events(spark, source), EVENT_CATALOG.read(spark, source)
     path = output_path(spark, output, "trusted_events")
     evidence_path = output_path(spark, output, "trust_evidence")
-    arrived = gathered_if_mixed(trust.trust_evidence(shards.of(log), entries), "shard_date")
+    arrived = trust.trust_evidence(shards.of(log), entries)
+    census = partition_census(arrived, "shard_date")
     store = replace_table if shards == ALL_SHARDS else replace_partitions
-    evidence = store(arrived, evidence_path, "shard_date")
-    sizes = dict(evidence.groupBy("shard_date").count().collect())
+    evidence = store(gathered_if_mixed(arrived, "shard_date", census), evidence_path, "shard_date")
+    if shards == ALL_SHARDS:
+        row_count = sum(day.rows for day in census)
+    else:
+        sizes = dict(evidence.groupBy("shard_date").count().collect())
+        row_count = sum(sizes.values())
 
-    with bounded_tasks(spark, sum(sizes.values())):
+    with bounded_tasks(spark, row_count):
         log, rejected = trust.thin_floods(log, evidence), materialize(trust.rejections(evidence))
         if shards == ALL_SHARDS:
             routed = _routed_events(log, entries, rejected)

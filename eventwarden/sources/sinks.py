@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -93,18 +93,39 @@ def gathered(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
-def gathered_if_mixed(rows: DataFrame, partition_by: str) -> DataFrame:
-    """Gather the rows if a large split spans so many partitions that its writer would sort it.
+def partition_census(rows: DataFrame, partition_by: str, *within: str) -> list[Row]:
+    """Each partition's number of ``rows``, and whether some lie in a split that ``is_mixed``.
 
-    This takes a pass over the partitioning column, so ``rows`` should be cheap to compute.
+    A split is mixed if it is large and spans so many partitions that its writer would sort it.
+    Rows that differ in the columns ``within`` are counted apart, as if they were different tables.
     """
-    read = rows.select(F.spark_partition_id().alias("_split"), partition_by)
-    splits = read.groupBy("_split", partition_by).count().groupBy("_split")
-    sizes = splits.agg(F.sum("count").alias("rows"), F.count("*").alias("folders"))
-    is_large = F.col("rows") > SPLIT_SLACK * task_rows(rows.sparkSession)
+    read = rows.select(F.spark_partition_id().alias("_split"), *within, partition_by)
+    split = Window.partitionBy("_split", *within)
+    is_large = F.sum("count").over(split) > SPLIT_SLACK * task_rows(rows.sparkSession)
+    census = (
+        read.groupBy(*read.columns)
+        .count()
+        .withColumn("is_mixed", is_large & (F.count("*").over(split) >= MAX_OPEN_FILES))
+        .groupBy(*within, partition_by)
+        .agg(F.sum("count").alias("rows"), F.bool_or("is_mixed").alias("is_mixed"))
+        .drop(partition_by)
+    )
     with bounded_tasks(rows.sparkSession):
-        if sizes.where(is_large & (F.col("folders") >= MAX_OPEN_FILES)).isEmpty():
-            return rows
+        return census.collect()
+
+
+def gathered_if_mixed(
+    rows: DataFrame, partition_by: str, census: Sequence[Row] | None = None
+) -> DataFrame:
+    """Gather the rows if a large split spans so many partitions that its writer would sort it.
+
+    Unless their :func:`partition_census` is given, this takes a pass over the partitioning column,
+    so ``rows`` should be cheap to compute.
+    """
+    if census is None:
+        census = partition_census(rows, partition_by)
+    if not any(partition.is_mixed for partition in census):
+        return rows
     return rows.hint("rebalance", STREAMED_PARTITIONS, partition_by)
 
 

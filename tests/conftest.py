@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from itertools import takewhile
 from pathlib import Path
 
 import pytest
@@ -58,6 +59,24 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def rows_read(spark):
+    """Tell how many rows Spark's tasks have read from files since the test began."""
+    context = spark.sparkContext._jsc.sc()
+
+    def per_stage():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while stages.hasNext():
+            stage = stages.next()
+            yield stage.stageId(), stage.inputRecords()
+
+    # Stages are listed newest first.
+    latest, _ = next(per_stage(), (-1, 0))
+    return lambda: sum(rows for _, rows in takewhile(lambda stage: stage[0] > latest, per_stage()))
+
+
 @pytest.fixture(scope="session")
 def samples():
     return Path(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set"))

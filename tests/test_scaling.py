@@ -65,6 +65,17 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(skewed, c
     assert "skew=true" not in final_plan(skewed.join(per_key, "key", "left"))
 
 
+def test_equal_stored_rows_of_a_hot_key_are_kept_and_spread(skewed, configure):
+    configure({HOT_KEY_SETTING: "1000", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    stored = materialize(skewed.selectExpr("nullif(key, 0) AS key", "0L AS event_timestamp"))
+    counted = running(stored, ["key"], {"seen": Measure(F.sum, F.lit(1))}, is_stored=True)
+    tasks = counted.withColumn("task", F.spark_partition_id()).groupBy("seen", "task").count()
+    sizes = [(seen, rows) for seen, _, rows in tasks.collect()]
+    hot = [rows for seen, rows in sizes if seen == 30_000]
+    assert (sum(hot), sum(rows for seen, rows in sizes if seen == 1)) == (30_000, 60_000)
+    assert len(hot) > 2
+
+
 @pytest.mark.parametrize("clock", ["event_timestamp", "0L"], ids=["ticking", "stuck"])
 def test_a_hot_timeline_is_spread_over_many_tasks(skewed, configure, clock):
     configure(
