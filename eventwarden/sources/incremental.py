@@ -47,6 +47,11 @@ class BatchFolders:
             staged = StagedWrite(gathered(rows, *self.partition_by), self.path, self.partition_by)
             staged.publish_as(f"batch={batch}")
 
+    def partitions(self, batch: int) -> set[int]:
+        """The partitions in which a stored batch has rows, as its folder names tell."""
+        values = partition_values(self.spark, self._folder(batch), self.partition_by[0])
+        return set(map(int, values))
+
     def read(self, batches: Sequence[int], partitions: Partitions = None) -> DataFrame:
         """The rows of these batches, each with its number in the column ``batch``."""
         nothing = empty_table(self.spark, f"{self.schema}, batch bigint")
@@ -106,6 +111,14 @@ class BatchLog:
             parts.append(tier.read(further, partitions))
         return reduce(DataFrame.union, parts).drop("batch")
 
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows of one stored batch."""
+        return self._tier(1).read([batch]).drop("batch")
+
+    def partitions(self, batch: int) -> set[int]:
+        """The partitions in which one stored batch has rows."""
+        return self._tier(1).partitions(batch)
+
     def _tier(self, span: int) -> BatchFolders:
         """The folders that each hold ``span`` batches, under the number of the last."""
         return replace(self._root, path=join_path(self._root.path, f"span={span}"))

@@ -134,23 +134,32 @@ class ConsentGateStream(RevisingStream):
     def process(self, arrived: DataFrame, batch: int) -> None:
         moment, is_choice = F.col("event_timestamp"), F.col("analytics").isNotNull()
         chosen, events = arrived.where(is_choice), arrived.where(~is_choice).drop("analytics")
-        buckets = _partitions(arrived, "bucket")
+        span = F.min(moment).alias("first_micros"), F.max(moment).alias("last_micros")
+        self.activity.append(events.groupBy("user_pseudo_id", "week", "bucket").agg(*span), batch)
         self.choices.append(chosen.drop("event_id", "event_name", "week").distinct(), batch)
-        choices = _sharing_keys(self.choices.read(batch, buckets), arrived, "user_pseudo_id")
-        governed = self.governed_by(chosen, batch - 1, buckets)
+
+        # These two summaries name the batch's buckets and devices without further passes over it.
+        buckets = self.activity.partitions(batch) | self.choices.partitions(batch)
+        new_choices = self.choices.read_batch(batch)
+        devices = stack([self.activity.read_batch(batch), new_choices])
+        choices = _sharing_keys(self.choices.read(batch, buckets), devices, "user_pseudo_id")
+        governed = self.governed_by(new_choices, batch - 1, buckets)
+
+        # The batch is persisted already, so only what was looked up for it needs to be stored.
+        unused = ("event_name", "week", "bucket")
+        looked_up = materialize(stack([governed, choices]).drop(*unused))
+        rows = stack([events.drop(*unused), looked_up]).withColumn("is_event", ~is_choice)
 
         # Only the exceptions are kept: new events that are refused, and overturned verdicts.
         is_new = F.col("accepted").isNull().alias("is_new")
-        rows = stack([events, governed]).drop("event_name", "week", "bucket")
         exceptions = materialize(
-            attach_consent(rows, choices, distinct=True)
+            attach_consent(rows, distinct=True, is_stored=True)
+            .where("is_event")
             .where(F.col("analytics") != F.coalesce("accepted", F.lit(True)))
             .select("event_id", F.col("analytics").alias("accepted"), _week(), is_new)
         )
         self.corrections.upsert(exceptions.where(~F.col("is_new")).drop("is_new"), batch)
 
-        span = F.min(moment).alias("first_micros"), F.max(moment).alias("last_micros")
-        self.activity.append(events.groupBy("user_pseudo_id", "week", "bucket").agg(*span), batch)
         verdict = first_match({"blocked": F.col("is_new")}, "accepted").alias("first_verdict")
         gated = lookup(events, exceptions.where("is_new").drop("week"), ["event_id"])
         self.events.append(gated.select(*self.COLUMNS, "week", verdict), batch)

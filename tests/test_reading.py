@@ -3,9 +3,9 @@
 import pytest
 
 from eventwarden.operators.timeline import HOT_KEY_SETTING
-from eventwarden.plans import staging
-from tests.building import event, listed, write_tables
-from tests.comparing import assert_as_specified, per_event
+from eventwarden.plans import live, staging
+from tests.building import deliver, event, listed, write_tables
+from tests.comparing import assert_as_specified, bag, per_event
 
 
 @pytest.fixture
@@ -45,3 +45,26 @@ def test_trusted_events_judges_choices_copies_and_blanks(run, configure, hot_abo
     catalog = [listed("logout"), listed("consent_granted"), renamed]
     verdicts = run(staging.trusted_events, rows * 2, event_catalog=catalog)
     assert per_event(verdicts, rows, "verdict") == expected
+
+
+def test_the_consent_gate_does_not_copy_a_batch_to_judge_it(spark, tmp_path, busy_log, rows_read):
+    deliver(tmp_path, busy_log)
+    verdicts = live.stream_consent_gate(spark, str(tmp_path))
+    assert len(busy_log) <= rows_read() < 1.5 * len(busy_log)
+    assert bag(verdicts, "accepted") == {(True,): len(busy_log) - 20}
+
+
+@pytest.mark.parametrize("hot_above", [1, 1000], ids=["hot keys", "no hot key"])
+def test_the_consent_gate_keeps_copies_and_blocks_blanks(spark, tmp_path, configure, hot_above):
+    configure({HOT_KEY_SETTING: hot_above})
+    passed, overturned = event("logout", 0), event("logout", 5)
+    blanks = [event("logout", 1, device=blank) for blank in (None, "")]
+    grants = [event("consent_granted", device=device) for device in ("d1", None, "")]
+    deliver(tmp_path, [*grants, passed, overturned, *blanks, event(None, 1)] * 2)
+    deliver(tmp_path, [])
+    deliver(tmp_path, [event("consent_granted", 5), event("consent_updated", 5)])
+    assert bag(live.stream_consent_gate(spark, str(tmp_path)), "event_id", "accepted") == {
+        (passed["event_id"], True): 2,
+        (overturned["event_id"], False): 2,
+        **{(row["event_id"], False): 2 for row in blanks},
+    }
