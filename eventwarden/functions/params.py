daily_monitoring_run: let the monitors share their passes over the log

Symptom: The morning run read 64.9 million rows for a log of 4.9 million events.
Evidence: The stage profile showed 16 scans of the log; four only counted or dated it, and eight kept just a few kinds of event.
Fix: One count by shard now serves the volume, naming and parity monitors, and one narrow extract serves those that look at conversions, consent events, unique keys and test traffic.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1379 -> 1348 s, shuffle 1.76 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 9.18 -> 5.75 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 604 -> 117 MB; at 6 GB of input CPU 5264 -> 4869 s, shuffle 10.96 -> 11.15 GB, spill 0.00 -> 0.00 GB, read 55.01 -> 34.54 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 604 -> 436 MB; with hot keys, at 1 GB of input CPU 1385 -> 1340 s, shuffle 1.83 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 9.26 -> 5.80 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 604 -> 168 MB.

@@ -37,6 +37,13 @@ def unpacked_params() -> Column:
     return record(key=F.col("event_params.key"), value=F.struct(*slots)).alias("event_params")
 
 
+def only_params(*keys: str) -> Column:
+    """The list cut down to the first entry of each of these keys, null where there is none."""
+    positions = (F.array_position("event_params.key", key).cast("int") for key in keys)
+    entries = (F.get("event_params", position - 1) for position in positions)
+    return F.array(*entries).alias("event_params")
+
+
 def string_params(*keys: str) -> list[Column]:
     """One string column per key, named after it."""
     return [param(key).alias(key) for key in keys]

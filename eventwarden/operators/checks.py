@@ -58,6 +58,8 @@ PARITY_P0_EVENTS = (PAYMENT, CLAIM, "login_success", "signup_completed")
 RECENT_DAYS = 7
 BASELINE_DAYS = 30
 
+SEQUENCE_DAYS = 7
+
 RUN_SERIES = ("run_date", "event_date", "platform", "event_name")
 
 
@@ -249,7 +251,9 @@ def check_platform_parity(
     )
 
 
-def check_sequence(events: DataFrame, run_dates: Sequence[date], *, days: int = 7) -> DataFrame:
+def check_sequence(
+    events: DataFrame, run_dates: Sequence[date], *, days: int = SEQUENCE_DAYS
+) -> DataFrame:
     """Conversions that no opening event preceded on the same device and day."""
     orphans = orphan_events(per_run(events, run_dates, days), within=["run_date"])
     return as_alerts(
@@ -264,19 +268,30 @@ def check_sequence(events: DataFrame, run_dates: Sequence[date], *, days: int =
     )
 
 
-def run_checks(events: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+def run_checks(
+    events: DataFrame,
+    run_dates: Sequence[date],
+    *,
+    volumes: DataFrame | None = None,
+    flows: DataFrame | None = None,
+) -> DataFrame:
     """The alerts of all five checks.
 
     The two that look at every event share one count. The others each read a few names from a
     shorter lookback.
+
+    A caller can spare passes over the log by giving its :func:`shard_volumes` as ``volumes``, and
+    as ``flows`` a part of it that has the lookback's conversions and their opening events.
     """
-    volumes = shared(shard_volumes(lookback(run_dates, BASELINE_DAYS + RECENT_DAYS).of(events)))
+    if volumes is None:
+        volumes = shared(shard_volumes(lookback(run_dates, BASELINE_DAYS + RECENT_DAYS).of(events)))
+    flows = events if flows is None else flows
     return stack(
         [
             check_null_identifiers(events, run_dates),
-            check_duplicate_conversions(events, run_dates),
+            check_duplicate_conversions(flows, run_dates),
             check_naming(volumes, run_dates),
             check_platform_parity(volumes, run_dates),
-            check_sequence(events, run_dates),
+            check_sequence(flows, run_dates),
         ]
     )

@@ -114,13 +114,16 @@ def _device_examinations(events: DataFrame) -> DataFrame:
     return devices.select(as_rows(examinations)).dropna(subset="micros")
 
 
-def privacy_rules(events: DataFrame) -> DataFrame:
+def privacy_rules(events: DataFrame, *, consent_events: DataFrame | None = None) -> DataFrame:
     """The four privacy rules per week.
 
     P-01 and P-02: a device sends no custom event, and no account id, before it grants consent.
     P-03: its first session records an answer to the prompt. P-04: choices name their source.
+
+    ``consent_events`` is a part of the log that has all of those, and spares P-04 its own pass.
     """
-    sources = filter_events(events, CONSENT_EVENTS).select(
+    consent_events = events if consent_events is None else consent_events
+    sources = filter_events(consent_events, CONSENT_EVENTS).select(
         F.lit(CONSENT_SOURCE).alias("rule_id"),
         F.col("event_timestamp").alias("micros"),
         param("consent_source").isNull().alias("violated"),

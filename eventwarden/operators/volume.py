@@ -41,13 +41,20 @@ VOLUME_PRIORITIES = {
 }
 
 
-def daily_volume(events: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
-    """Rows per UTC date, platform and named event. A day without events has no row."""
-    return (
-        filter_events(events, exclude=exclude)
-        .groupBy(event_date(), "platform", "event_name")
-        .agg(F.count("*").alias("daily_count"))
-    )
+def _daily_counts(events: DataFrame, *series: str, counted: bool) -> DataFrame:
+    day, rows = (F.col("event_date"), F.sum("rows")) if counted else (event_date(), F.count("*"))
+    return events.groupBy(day, *series).agg(rows.alias("daily_count"))
+
+
+def daily_volume(
+    events: DataFrame, exclude: Sequence[str] = (), *, counted: bool = False
+) -> DataFrame:
+    """Rows per UTC date, platform and named event. A day without events has no row.
+
+    With ``counted``, ``events`` is not the log but its :func:`checks.shard_volumes`.
+    """
+    monitored = filter_events(events, exclude=exclude)
+    return _daily_counts(monitored, "platform", "event_name", counted=counted)
 
 
 def platform_pivot(events: DataFrame) -> DataFrame:
@@ -157,22 +164,22 @@ def volume_drop(
     event_name: str = PAYMENT,
     days: int = 7,
     max_drop_pct: float = 15,
+    counted: bool = False,
 ) -> DataFrame:
     """Compare one event's daily count with its mean over the preceding calendar days.
 
     Dates without events count as 0 and get a row, so a full outage shows. The calendar starts
-    once the log holds ``days`` of history and ends at ``last_date``.
+    once the log holds ``days`` of history and ends at ``last_date``. ``counted`` is as for
+    :func:`daily_volume`.
     """
     first_date = F.date_add(F.min("shard_date"), days)
     dates = F.when(first_date <= last_date, F.sequence(first_date, F.lit(last_date)))
     calendar = events.agg(dates.alias("dates")).select(F.explode("dates").alias("event_date"))
 
     # Each daily count goes to its own date and to the dates whose baseline it is part of.
-    count, offset = F.col("count"), F.col("offset")
+    count, offset = F.col("daily_count"), F.col("offset")
     totals = (
-        events.where(named(event_name))
-        .groupBy(event_date())
-        .count()
+        _daily_counts(events.where(named(event_name)), counted=counted)
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(days))))
         .groupBy(F.date_add("event_date", offset).alias("event_date"))
         .agg(

@@ -14,6 +14,7 @@ from tests.building import (
     RUN_DATE,
     backend_claim,
     days_ago,
+    entry,
     event,
     listed,
     required,
@@ -69,6 +70,38 @@ def test_the_feed_holds_each_monitors_urgent_findings_as_known_before_the_run(
         assert bag(own, *feed.columns) == bag(feed.where(feed.priority == priority))
 
 
+def test_the_monitors_share_their_passes_over_the_log(run, rows_read):
+    names = ["payment_completed", "claim_started", "consent_granted", *["screen_view"] * 97]
+    rows = [event(name, at, user_id="u") for at, name in enumerate(names * 20)]
+    assert run(monitoring.daily_monitoring_run, rows).collect()
+    assert len(rows) < rows_read() < 7 * len(rows)
+
+
+def test_the_feed_counts_copies_nulls_and_first_entries(run):
+    blanks = dict.fromkeys(("user_pseudo_id", "platform", "app_info"))
+    rows = [
+        event(None, day=days_ago(90), environment="debug") | blanks,
+        event("x", entries=[None, entry("environment", None)], environment="debug"),
+        event("claim_submitted") | blanks | {"event_params": None},
+        event("consent_updated", device=""),
+        event("onboarding_step_completed", day=days_ago(90), step_index=1),
+    ]
+    found = bag(run(monitoring.daily_monitoring_run, rows * 2), "subject", "message")
+    expected = {
+        ("debug", "2 events from 0 devices"): 1,
+        ("CHECK_02_DUPLICATE_CONVERSIONS", "2 anomalies in 2 events"): 1,
+        ("CHECK_05_SEQUENCE_INTEGRITY", "2 anomalies in 2 events"): 1,
+        ("P-04", "2 violations in 2 examined that week"): 1,
+        ("U-03", "1 anomalies in 2 events"): 1,
+    }
+    subjects = {subject for subject, _ in expected}
+    assert {key: times for key, times in found.items() if key[0] in subjects} == expected
+
+
+def test_an_empty_log_gives_an_empty_feed(run):
+    assert run(monitoring.daily_monitoring_run, []).isEmpty()
+
+
 def test_a_rerun_replaces_its_own_feed_with_the_platform_asked_for(spark, tmp_path, output):
     rows = [event("step_done", day=days_ago(5), environment="debug") | {"platform": "?"}]
     source = write_tables(tmp_path, app_events=rows)
